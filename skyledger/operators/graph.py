@@ -1,0 +1,175 @@
+"""Graph algorithms on a DataFrame of ``links``: distinct pairs of different, non-null ``src`` and ``dest``.
+
+A hub may hold any share of the links. Every grouping here is combined before its shuffle, and every join on
+a node goes through ``lookup``. Loops keep their state in scratch tables, which outlive lost executors. The
+links are read several times, so pass them as read from storage.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.operators.joins import lookup
+from skyledger.operators.merge import union_all
+from skyledger.sources.scratch import materialize
+
+# How many hops along the links go into one query before its result is stored and the lineage starts afresh.
+HOPS_PER_QUERY = 5
+
+
+def degrees(links: DataFrame) -> DataFrame:
+    """Every ``node`` with its number of ``out_links``, and of links in either direction as ``degree``."""
+    return (
+        links.select(F.posexplode(F.array("src", "dest")).alias("end", "node"))
+        .groupBy("node")
+        .agg(F.count_if(F.col("end") == 0).alias("out_links"), F.count("*").alias("degree"))
+    )
+
+
+def _at_both_ends(links: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """The links with a column of ``nodes`` added for each end, as ``src_<column>`` and ``dest_<column>``."""
+    for end in ("src", "dest"):
+        links = lookup(links, nodes.select(F.col("node").alias(end), F.col(column).alias(f"{end}_{column}")), end)
+    return links
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Every ``node`` with the least node that it is connected to, ignoring direction, and their number.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour with
+    the least hash, and the groups are the nodes of the next graph. That shrinks by a constant factor each
+    time, so even a long chain takes a logarithmic number of steps.
+    """
+    steps = []
+    while not steps or not links.isEmpty():
+        # Keeping a hash for two steps lets the group that took in a hub collect all of its spokes.
+        steps.append(_group_by_least_neighbour(links, seed=len(steps) // 2))
+        ends = ("src_group", "dest_group")
+        between = _at_both_ends(links, steps[-1], "group").where(F.col("src_group") != F.col("dest_group"))
+        links = materialize(between.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dest")).distinct())
+
+    # Going back from the smallest graph joins each step once, at its own size.
+    groups = steps.pop()
+    for step in reversed(steps):
+        merged = lookup(step, groups.toDF("group", "merged_into"), "group")
+        groups = merged.select("node", F.coalesce("merged_into", "group").alias("group"))
+    groups = materialize(groups)
+    components = groups.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return lookup(groups, components, "group").drop("group")
+
+
+def _group_by_least_neighbour(links: DataFrame, seed: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+
+    return (
+        links.select(F.least(ranked("src"), ranked("dest")).alias("least"), F.explode(F.array("src", "dest")))
+        .groupBy(F.col("col").alias("node"))
+        .agg(F.min("least")["node"].alias("group"))
+    )
+
+
+def shortest_paths(links: DataFrame, start: DataFrame) -> DataFrame:
+    """Every ``node`` that can be reached from a ``node`` of ``start``, with the fewest ``hops`` to it.
+
+    ``previous`` is the least node that leads to it and is one hop nearer. The search is breadth-first and
+    runs until nothing new is reached. Links into reached nodes are dropped on the way, so the long tail
+    of remote nodes is searched among the few links that are left.
+    """
+    found = materialize(start.select("node", F.lit(0).alias("hops"), F.nullif("node", "node").alias("previous")))
+    reached, frontier, hops = [found], found, 0
+    while not frontier.isEmpty():
+        links = materialize(lookup(links, found.select(F.col("node").alias("dest")), "dest", "anti"))
+        arrivals = []
+        for hops in range(hops + 1, hops + 1 + HOPS_PER_QUERY):
+            taken = lookup(links, frontier.select(F.col("node").alias("src")), "src", "semi")
+            frontier = taken.groupBy(F.col("dest").alias("node")).agg(F.min("src").alias("previous"))
+            arrivals.append(frontier.select("node", F.struct(F.lit(hops).alias("hops"), "previous").alias("arrival")))
+        first_arrivals = union_all(arrivals).groupBy("node").agg(F.min("arrival").alias("arrival"))
+        found = materialize(first_arrivals.select("node", "arrival.*"))
+        reached.append(found)
+        frontier = found.where(F.col("hops") == hops)
+    return union_all(reached)
+
+
+def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Every ``node`` with its ``score`` after exactly so many iterations from equal scores, and its ``out_links``.
+
+    A node without outgoing links passes its score to all nodes. So besides what comes along the links, an
+    iteration gives every node one equal share, and the final score is a weighted sum of walks: what arrives
+    after 0, 1, 2, ... damped hops if every node starts with 1. The walks need no total in between, so each
+    is just a join and a sum; the weights follow at the end from one total per walk.
+    """
+    nodes = materialize(degrees(links).drop("degree"))
+    shares = lookup(links, nodes.toDF("src", "out_links"), "src")
+    shares = materialize(shares.select("src", "dest", (damping / F.col("out_links")).alias("share")))
+    # Stated once here, this keeps the optimizer from filtering each use of a walk differently and computing it again.
+    shares = shares.where(F.isnotnull("dest"))
+
+    walks = [nodes.select("node", F.lit(1.0).alias("amount"), F.lit(0).alias("hops"))]
+    for done in range(0, iterations, HOPS_PER_QUERY):
+        walk, longer = walks[-1].where(F.col("hops") == done), []
+        for hops in range(done + 1, min(done + HOPS_PER_QUERY, iterations) + 1):
+            passed = lookup(shares, walk.select(F.col("node").alias("src"), "amount"), "src", "inner")
+            walk = passed.groupBy(F.col("dest").alias("node")).agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
+            longer.append(walk.withColumn("hops", F.lit(hops)))
+        walks.append(materialize(union_all(longer)))
+
+    all_walks = union_all(walks)
+    totals = dict(all_walks.groupBy("hops").sum("amount").collect())
+    weight = F.get(F.lit(_walk_weights(totals, iterations)), "hops")
+    scores = all_walks.groupBy("node").agg(F.sum(weight * F.col("amount")).alias("score"))
+    return scores.join(nodes, "node")
+
+
+def _walk_weights(totals: dict[int, float], iterations: int) -> list[float]:
+    """By number of hops, the equal share handed out that many iterations ago: whatever brought the sum to 1."""
+    weights: list[float] = []
+    for _ in range(iterations + 1):
+        under_way = math.fsum(weight * totals.get(hops, 0.0) for hops, weight in enumerate(weights, start=1))
+        weights.insert(0, (1 - under_way) / totals.get(0, 1.0))
+    return weights
+
+
+def two_hop_alternatives(links: DataFrame) -> DataFrame:
+    """Every link with the number of ``vias`` that lead from its src to its dest in two hops, and the least.
+
+    A link and its via form a triangle, which is found from the link between its two least busy corners: the
+    third is a busier neighbour of both. Among m links no node has more than sqrt(2m) busier neighbours, and a
+    hub has next to none. So those lists are short, and the pairs of a hub's neighbours are never formed.
+    """
+    upward = F.struct(F.col("src_degree").alias("degree"), F.col("src").alias("node")) < F.struct(
+        F.col("dest_degree").alias("degree"), F.col("dest").alias("node")
+    )
+    busier = (
+        _at_both_ends(links, degrees(links), "degree")
+        .groupBy(F.when(upward, F.col("src")).otherwise(F.col("dest")).alias("node"))
+        .agg(
+            F.struct(
+                F.collect_list(F.when(upward, F.col("dest"))).alias("to"),
+                F.collect_list(F.when(~upward, F.col("src"))).alias("from"),
+            ).alias("busier")
+        )
+    )
+
+    def common(of_src: str, of_dest: str) -> Column:
+        return F.array_intersect(F.col("src_busier")[of_src], F.col("dest_busier")[of_dest])
+
+    def detour(first: Column, via: Column, last: Column) -> Column:
+        return F.struct(first.alias("src"), via.alias("via"), last.alias("dest"))
+
+    src, dest = F.col("src"), F.col("dest")
+    itself = F.array(detour(src, F.lit(None), dest))
+    with_detours = F.concat(
+        itself,
+        F.transform(common("to", "from"), lambda third: detour(src, third, dest)),
+        F.transform(common("to", "to"), lambda third: detour(src, dest, third)),
+        F.transform(common("from", "from"), lambda third: detour(third, src, dest)),
+    )
+    return (
+        _at_both_ends(links, materialize(busier), "busier")
+        .select(F.inline(F.coalesce(with_detours, itself)))
+        .groupBy("src", "dest")
+        .agg(F.count("via").alias("vias"), F.min("via").alias("first_via"))
+    )
