@@ -8,7 +8,7 @@ Rows need a ``country`` and a valid ``latitude`` and ``longitude``.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup
@@ -39,29 +39,25 @@ GRIDS = (
 DOUBT = 0.5
 
 
-def _areas() -> Column:
-    """One ``area`` for each grid."""
+def _in_areas(rows: DataFrame) -> DataFrame:
+    """Each row once for each grid, with the ``area`` that it lies in there."""
 
-    def band(coordinate: str, degrees: float | None) -> Column:
-        return F.floor(F.col(coordinate) / degrees) if degrees else F.lit(0)
+    def band(coordinate: str, degrees: float | None) -> str:
+        return f"floor({coordinate} / {degrees})" if degrees else "0"
 
-    areas = [
-        F.struct(
-            F.lit(number).alias("grid"),
-            (F.lower(F.trim("country")) if grid.by_country else F.lit(None)).alias("country"),
-            band("longitude", grid.width).alias("x"),
-            band("latitude", grid.height).alias("y"),
-        )
+    areas = ", ".join(
+        f"struct({number} AS grid, {'lower(trim(country))' if grid.by_country else 'NULL'} AS country, "
+        f"{band('longitude', grid.width)} AS x, {band('latitude', grid.height)} AS y)"
         for number, grid in enumerate(GRIDS)
-    ]
-    return F.explode(F.array(*areas)).alias("area")
+    )
+    return rows.selectExpr("*", f"explode(array({areas})) AS area")
 
 
 def train(examples: DataFrame, label: str) -> DataFrame:
     """The model: each area that has examples, with its commonest label (the least of equals) and its certainty."""
     return (
-        examples.select(_areas(), F.col(label).alias("label"))
-        .groupBy("area", "label")
+        _in_areas(examples)
+        .groupBy("area", F.col(label).alias("label"))
         .count()
         .groupBy("area")
         .agg(
@@ -73,7 +69,7 @@ def train(examples: DataFrame, label: str) -> DataFrame:
 
 def predict(model: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
     """The rows, which have unique ids, with a ``prediction``. It is null only if the model is empty."""
-    votes = lookup(rows.select("*", _areas()), model, "area").withColumns(
+    votes = lookup(_in_areas(rows), model, "area").withColumns(
         {"in_country": F.isnotnull("area.country") & F.isnotnull("prediction"), "grid": F.col("area.grid")}
     )
     return latest_per_key(votes, [id_column], ["in_country", "certainty", "grid"]).select(*rows.columns, "prediction")

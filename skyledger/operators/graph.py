@@ -5,6 +5,7 @@ a node goes through ``lookup``. Loops keep their state in scratch tables, which
 links are read several times, so pass them as read from storage.
 """
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from skyledger.sources.scratch import materialize
 
 # How many hops along the links go into one query before its result is stored and the lineage starts afresh.
 HOPS_PER_QUERY = 5
+# About the most destinations that are kept in one row; a hub has several such rows.
+DESTS_PER_ROW = 2000
 
 
 def degrees(links: DataFrame) -> DataFrame:
@@ -77,19 +80,22 @@ def shortest_paths(links: DataFrame, start: DataFrame) -> DataFrame:
     runs until nothing new is reached. Links into reached nodes are dropped on the way, so the long tail
     of remote nodes is searched among the few links that are left.
     """
-    found = materialize(start.select("node", F.lit(0).alias("hops"), F.nullif("node", "node").alias("previous")))
-    reached, frontier, hops = [found], found, 0
-    while not frontier.isEmpty():
-        links = materialize(lookup(links, found.select(F.col("node").alias("dest")), "dest", "anti"))
-        arrivals = []
-        for hops in range(hops + 1, hops + 1 + HOPS_PER_QUERY):
-            taken = lookup(links, frontier.select(F.col("node").alias("src")), "src", "semi")
-            frontier = taken.groupBy(F.col("dest").alias("node")).agg(F.min("src").alias("previous"))
-            arrivals.append(frontier.select("node", F.struct(F.lit(hops).alias("hops"), "previous").alias("arrival")))
-        first_arrivals = union_all(arrivals).groupBy("node").agg(F.min("arrival").alias("arrival"))
-        found = materialize(first_arrivals.select("node", "arrival.*"))
+    no_previous = F.lit(None).cast(links.schema["src"].dataType)
+    frontier = materialize(start.select("node", no_previous.alias("previous"), F.lit(0).alias("hops")))
+    reached, arrivals = [], [frontier]
+    for hops in itertools.count(1):
+        taken = lookup(links, frontier.selectExpr("node AS src"), "src", "semi")
+        frontier = taken.groupBy("dest").agg(F.min("src"), F.lit(hops)).toDF("node", "previous", "hops")
+        arrivals.append(frontier)
+        if hops % HOPS_PER_QUERY:
+            continue
+        earliest = F.min(F.struct("hops", "previous")).alias("arrival")
+        found = materialize(union_all(arrivals).groupBy("node").agg(earliest).select("node", "arrival.*"))
         reached.append(found)
-        frontier = found.where(F.col("hops") == hops)
+        frontier, arrivals = found.where(F.col("hops") == hops), []
+        if frontier.isEmpty():
+            break
+        links = materialize(lookup(links, found.selectExpr("node AS dest"), "dest", "anti"))
     return union_all(reached)
 
 
@@ -102,17 +108,19 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     is just a join and a sum; the weights follow at the end from one total per walk.
     """
     nodes = materialize(degrees(links).drop("degree"))
-    shares = lookup(links, nodes.toDF("src", "out_links"), "src")
-    shares = materialize(shares.select("src", "dest", (damping / F.col("out_links")).alias("share")))
-    # Stated once here, this keeps the optimizer from filtering each use of a walk differently and computing it again.
-    shares = shares.where(F.isnotnull("dest"))
+    part = F.pmod(F.xxhash64("dest"), F.ceil(F.col("out_links") / DESTS_PER_ROW))
+    outgoing = materialize(
+        lookup(links, nodes.toDF("src", "out_links"), "src")
+        .groupBy("src", "out_links", part)
+        .agg(F.collect_list("dest").alias("dests"))
+        .select(F.col("src").alias("node"), "dests", (damping / F.col("out_links")).alias("share"))
+    )
 
     walks = [nodes.select("node", F.lit(1.0).alias("amount"), F.lit(0).alias("hops"))]
     for done in range(0, iterations, HOPS_PER_QUERY):
         walk, longer = walks[-1].where(F.col("hops") == done), []
         for hops in range(done + 1, min(done + HOPS_PER_QUERY, iterations) + 1):
-            passed = lookup(shares, walk.select(F.col("node").alias("src"), "amount"), "src", "inner")
-            walk = passed.groupBy(F.col("dest").alias("node")).agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
+            walk = _pass_on(walk, outgoing)
             longer.append(walk.withColumn("hops", F.lit(hops)))
         walks.append(materialize(union_all(longer)))
 
@@ -123,6 +131,12 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     return scores.join(nodes, "node")
 
 
+def _pass_on(walk: DataFrame, outgoing: DataFrame) -> DataFrame:
+    passed = lookup(outgoing, walk, "node", "inner").selectExpr("explode(dests) AS node", "amount * share AS amount")
+    # The next hop's join would add this filter to its copy of the walk alone, and so compute the walk twice.
+    return passed.where("node IS NOT NULL").groupBy("node").sum("amount").toDF("node", "amount")
+
+
 def _walk_weights(totals: dict[int, float], iterations: int) -> list[float]:
     """By number of hops, the equal share handed out that many iterations ago: whatever brought the sum to 1."""
     weights: list[float] = []
@@ -139,37 +153,30 @@ def two_hop_alternatives(links: DataFrame) -> DataFrame:
     third is a busier neighbour of both. Among m links no node has more than sqrt(2m) busier neighbours, and a
     hub has next to none. So those lists are short, and the pairs of a hub's neighbours are never formed.
     """
-    upward = F.struct(F.col("src_degree").alias("degree"), F.col("src").alias("node")) < F.struct(
-        F.col("dest_degree").alias("degree"), F.col("dest").alias("node")
-    )
+    upward = F.expr("src_degree < dest_degree OR (src_degree = dest_degree AND src < dest)")
     busier = (
         _at_both_ends(links, degrees(links), "degree")
         .groupBy(F.when(upward, F.col("src")).otherwise(F.col("dest")).alias("node"))
         .agg(
             F.struct(
-                F.collect_list(F.when(upward, F.col("dest"))).alias("to"),
-                F.collect_list(F.when(~upward, F.col("src"))).alias("from"),
+                F.collect_list(F.when(upward, F.col("dest"))).alias("outbound"),
+                F.collect_list(F.when(~upward, F.col("src"))).alias("inbound"),
             ).alias("busier")
         )
     )
-
-    def common(of_src: str, of_dest: str) -> Column:
-        return F.array_intersect(F.col("src_busier")[of_src], F.col("dest_busier")[of_dest])
-
-    def detour(first: Column, via: Column, last: Column) -> Column:
-        return F.struct(first.alias("src"), via.alias("via"), last.alias("dest"))
-
-    src, dest = F.col("src"), F.col("dest")
-    itself = F.array(detour(src, F.lit(None), dest))
-    with_detours = F.concat(
-        itself,
-        F.transform(common("to", "from"), lambda third: detour(src, third, dest)),
-        F.transform(common("to", "to"), lambda third: detour(src, dest, third)),
-        F.transform(common("from", "from"), lambda third: detour(third, src, dest)),
+    triangles = _at_both_ends(links, materialize(busier), "busier").selectExpr(
+        "*",
+        """explode_outer(array_intersect(src_busier.outbound || src_busier.inbound,
+                                         dest_busier.outbound || dest_busier.inbound)) AS third""",
     )
-    return (
-        _at_both_ends(links, materialize(busier), "busier")
-        .select(F.inline(F.coalesce(with_detours, itself)))
-        .groupBy("src", "dest")
-        .agg(F.count("via").alias("vias"), F.min("via").alias("first_via"))
+    # The link is the direct flight of its triangle, its first leg or its second. The first entry is there even
+    # without a via, so that every link is listed.
+    detours = triangles.selectExpr(
+        """stack(3,
+            true, src, dest,
+            if(array_contains(src_busier.outbound, third) AND array_contains(dest_busier.inbound, third), third, NULL),
+            array_contains(src_busier.outbound, third) AND array_contains(dest_busier.outbound, third), src, third, dest,
+            array_contains(src_busier.inbound, third) AND array_contains(dest_busier.inbound, third), third, dest, src
+        ) AS (flown, src, dest, via)"""
     )
+    return detours.where("flown").groupBy("src", "dest").agg(F.count("via").alias("vias"), F.min("via").alias("first_via"))

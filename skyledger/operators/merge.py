@@ -63,29 +63,26 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Se
     This is a join, so a side that is already partitioned by the key is not shuffled.
     """
     stored = stored.drop(OUTCOME)
-    types = {field.name: field.dataType for field in [*stored.schema, *incoming.schema]}
-    values = [name for name in types if name not in key]
-    content = [name for name in values if name not in LINEAGE_COLUMNS]
-
-    def packed(rows: DataFrame, side: str) -> DataFrame:
-        present = set(rows.columns)
-        fields = [(rows[name] if name in present else F.lit(None)).cast(types[name]).alias(name) for name in values]
-        return rows.select(*key, F.struct(*fields).alias(side))
-
-    def part(side: str, names: Sequence[str]) -> Column:
-        return F.struct(*[F.col(side)[name].alias(name) for name in names if name not in key])
-
-    outcome = (
-        F.when(F.isnull("__stored"), "inserted")
-        .when(F.isnull("__incoming"), "carried")
-        .when(part("__stored", order) > part("__incoming", order), "ignored")
-        .when(part("__stored", content) == part("__incoming", content), "refreshed")
-        .otherwise("changed")
-    )
-    return (
-        packed(stored, "__stored")
-        .join(packed(incoming, "__incoming"), list(key), "full")
-        .withColumn(OUTCOME, outcome)
-        .withColumn("__winner", F.when(F.col(OUTCOME).isin(*APPLIED), F.col("__incoming")).otherwise(F.col("__stored")))
-        .select(*[name if name in key else F.col("__winner")[name].alias(name) for name in types], OUTCOME)
-    )
+    types = dict(stored.dtypes + incoming.dtypes)
+    content = [name for name in types if name not in (*key, *LINEAGE_COLUMNS)]
+
+    def aligned(rows: DataFrame) -> DataFrame:
+        values = dict.fromkeys(types, "NULL") | {name: f"`{name}`" for name in rows.columns}
+        return rows.selectExpr(*[f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in types.items()])
+
+    def compared(names: Sequence[str], operator: str) -> str:
+        old, new = (", ".join(f"{side}.`{name}`" for name in names) for side in ("stored", "incoming"))
+        return f"struct({old}) {operator} struct({new})"
+
+    outcome = f"""CASE
+        WHEN stored.`{key[0]}` IS NULL THEN 'inserted'
+        WHEN incoming.`{key[0]}` IS NULL THEN 'carried'
+        WHEN {compared(order, ">")} THEN 'ignored'
+        WHEN {compared(content, "=")} THEN 'refreshed'
+        ELSE 'changed' END"""
+    winner = [
+        f"`{name}`" if name in key else f"if({OUTCOME} IN {APPLIED}, incoming.`{name}`, stored.`{name}`) AS `{name}`"
+        for name in types
+    ]
+    both = aligned(stored).alias("stored").join(aligned(incoming).alias("incoming"), list(key), "full")
+    return both.withColumn(OUTCOME, F.expr(outcome)).selectExpr(*winner, OUTCOME)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.datasets import AIRLINE, DATASETS, ROUTE, Dataset
 from skyledger.functions.text import MISSING_MARK, is_blank, is_hollow, names_where
+from skyledger.operators.joins import lookup
 from skyledger.operators.merge import union_all
 from skyledger.operators.quality import REJECT_REASON, is_valid, reject_reason
 from skyledger.sources.archive import BY_ARRIVAL, Archive, stamped
@@ -62,12 +63,17 @@ def profile_feed_columns(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def route_key_conflicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Find routes that one delivery states in contradicting ways, so that the load date cannot pick a winner."""
+    """Find routes that one delivery states in contradicting ways, so that the load date cannot pick a winner.
+
+    Most keys come once in a delivery. A first pass over nothing but hashes and record ids rules those out, and
+    only the rest is compared value by value; two keys that share a hash merely get compared in vain.
+    """
     group = ("batch_date", *ROUTE.key)
+    records = Archive(spark, tables).valid(ROUTE).withColumnRenamed("load_date", "batch_date")
+    records = records.withColumn("group_hash", F.xxhash64(*group))
+    repeated = records.groupBy("group_hash").agg((F.min("record_id") < F.max("record_id")).alias("several"))
     return (
-        Archive(spark, tables)
-        .valid(ROUTE)
-        .withColumnRenamed("load_date", "batch_date")
+        lookup(records, repeated.where("several"), "group_hash", "semi")
         .groupBy(*group, *ROUTE.attributes)
         .agg(F.count_distinct("record_id").alias("records"), F.max("record_id").alias("last_record_id"))
         # Rows with one record_id are copies and fall in one variant, so the variants' counts add up.

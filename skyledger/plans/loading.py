@@ -105,12 +105,12 @@ def load_deliveries(folder: str, dataset: Dataset, lake: Lake, since: date = dat
     """
     deliveries = list_deliveries(lake.spark, folder) or {date.today(): folder}
     runs = [load_folder(path, dataset, lake, day) for day, path in deliveries.items() if day >= since]
-    gold = lake.gold(dataset)
+    gold = lake.gold(dataset).current()
     return LoadReport(
         dataset=dataset.name,
         good_rows=sum(run.good_rows for run in runs),
         rejected_rows=sum(run.rejected_rows for run in runs),
-        gold_rows=gold.read().count() if gold.current() else 0,
+        gold_rows=gold.rows if gold else 0,
     )
 
 

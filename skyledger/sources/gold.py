@@ -17,13 +17,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.merge import OUTCOME, Precedence, latest_per_key, upsert
 from skyledger.sources import storage
 
 # A table gets more buckets when they have grown to twice this size.
 BUCKET_BYTES = 128 * 2**20
+# Even a small table is merged by several tasks.
+MIN_BUCKETS = 4
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -38,20 +41,35 @@ class Version:
     folder: str
     schema: str
     buckets: int
+    rows: int
 
 
 class GoldTable:
-    """A versioned table under ``path`` that holds one row per ``key``."""
+    """A versioned table under ``path`` that holds one row per ``key``.
+
+    Buckets are sized by the number of input splits, so rows should come from files, not from a shuffle.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
         self.spark = spark
         self.path = storage.qualify(spark, path)
         self.key = tuple(key)
 
+    def versions(self) -> list[Version]:
+        """Every published version, oldest first."""
+        return [self._version(number) for number in self._numbers()]
+
     def current(self) -> Version | None:
-        """The version that readers see; None if the folder is missing, empty or holds only unfinished writes."""
-        published = storage.names(self.spark, f"{self.path}/versions/*.json")
-        return self._version(int(published[-1].removesuffix(".json"))) if published else None
+        """The version that readers see; None if the folder is missing, empty or holds only unfinished writes.
+
+        A folder of plain Parquet files, as another tool leaves it, is taken over as version 0.
+        """
+        if numbers := self._numbers():
+            return self._version(numbers[-1])
+        if storage.exists(self.spark, f"{self.path}/*.parquet"):
+            plain = self.spark.read.parquet(self.path)
+            return Version(number=0, folder=".", schema=plain.schema.toDDL(), buckets=0, rows=plain.count())
+        return None
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one. Later publishes do not affect them."""
@@ -79,23 +97,26 @@ class GoldTable:
         buckets = self._bucket_count(rows, base)
         incoming = latest_per_key(rows, self.key, precedence.columns)
         if base is None:
-            stored = incoming.limit(0)
+            merged = incoming.withColumn(OUTCOME, F.lit("inserted"))
         else:
+            # Spark leaves out the repartitioning of a side that already has these buckets.
             stored = self._merged_rows(base, precedence).repartition(buckets, *self.key)
-            incoming = incoming.repartition(buckets, *self.key)
-        merged = upsert(stored, incoming, self.key, precedence.order)
+            merged = upsert(stored, incoming.repartition(buckets, *self.key), self.key, precedence.order)
         return self._publish(merged if keep_outcome else merged.drop(OUTCOME), buckets, after=base)
 
     def _bucket_count(self, incoming: DataFrame, base: Version | None = None) -> int:
         """Enough buckets for the stored bytes and for the input's splits; the present number while it will do."""
         stored_bytes = storage.size(self.spark, f"{self.path}/{base.folder}") if base else 0
-        wanted = max(1, incoming.rdd.getNumPartitions(), math.ceil(stored_bytes / BUCKET_BYTES))
+        wanted = max(MIN_BUCKETS, incoming.rdd.getNumPartitions(), math.ceil(stored_bytes / BUCKET_BYTES))
+        wanted = min(wanted, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         if base and wanted <= 2 * base.buckets:
             return base.buckets
         # Buckets and shuffle partitions use one hash. If one number divides the other, rows that were
         # shuffled by the key can be written as they lie without each task opening a file for each bucket.
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return next(n for n in itertools.count(wanted) if partitions % n == 0 or n % partitions == 0)
+        if wanted >= partitions:
+            return wanted - wanted % partitions
+        return next(count for count in itertools.count(wanted) if partitions % count == 0)
 
     def _merged_rows(self, version: Version, precedence: Precedence) -> DataFrame:
         rows = self._rows(version)
@@ -118,21 +139,26 @@ class GoldTable:
 
     def _publish(self, rows: DataFrame, buckets: int, after: Version | None) -> Version:
         number = after.number + 1 if after else 1
-        version = Version(number, f"data/{number:08d}-{uuid.uuid4().hex}", rows.schema.toDDL(), buckets)
-        self._write(rows, version)
+        folder, written = f"data/{number:08d}-{uuid.uuid4().hex}", Observation()
+        self._write(rows.observe(written, F.count("*").alias("rows")), f"{self.path}/{folder}", buckets)
+        version = Version(number, folder, rows.schema.toDDL(), buckets, written.get["rows"])
         draft = f"{self.path}/{version.folder}/_version.json"
         storage.write_text(self.spark, draft, json.dumps(asdict(version)))
-        if not storage.rename_unless_taken(self.spark, draft, self._version_file(number)):
-            raise ConcurrentPublishError(f"version {number} of {self.path} was published by another run")
+        try:
+            storage.rename(self.spark, draft, self._version_file(number))
+        except FileExistsError as error:
+            raise ConcurrentPublishError(f"version {number} of {self.path} was published by another run") from error
         return version
 
-    def _write(self, rows: DataFrame, version: Version) -> None:
-        writer = rows.write.format("parquet").option("path", f"{self.path}/{version.folder}")
-        if not version.buckets:
-            writer.save()
+    def _write(self, rows: DataFrame, folder: str, buckets: int) -> None:
+        if not buckets:
+            rows.write.parquet(folder)
             return
         with self._catalog_entry() as table:
-            writer.bucketBy(version.buckets, *self.key).saveAsTable(table)
+            rows.write.bucketBy(buckets, *self.key).saveAsTable(table, "parquet", path=folder)
+
+    def _numbers(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in storage.names(self.spark, f"{self.path}/versions/*.json")]
 
     def _version(self, number: int) -> Version:
         return Version(**json.loads(storage.read_text(self.spark, self._version_file(number))))

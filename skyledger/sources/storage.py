@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -68,8 +68,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def rename_unless_taken(spark: SparkSession, source: str, target: str) -> bool:
-    """Give a file a new path in one step. False if something has that path already."""
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path in one step. A path that is taken is refused, not overwritten."""
     file_system, destination = _locate(spark, target)
     file_system.mkdirs(destination.getParent())
-    return not file_system.exists(destination) and file_system.rename(_locate(spark, source)[1], destination)
+    if file_system.exists(destination) or not file_system.rename(_locate(spark, source)[1], destination):
+        raise FileExistsError(target) if file_system.exists(destination) else OSError(f"cannot rename {source}")

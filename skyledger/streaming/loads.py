@@ -5,11 +5,14 @@ So when Spark repeats an increment after a failure, no record is lost or stored
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.datasets import Dataset
 from skyledger.operators.merge import Precedence
 from skyledger.plans.loading import Sorted, sort_out
+from skyledger.sources import storage
+from skyledger.sources.files import write_table
 from skyledger.sources.lake import Lake
 from skyledger.streaming.runner import start
 
@@ -39,16 +42,23 @@ def load_stream(
 def sort_out_once(records: DataFrame, dataset: Dataset, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Add each ``record_id`` to silver or quarantine exactly once, however far apart its copies come.
 
-    No watermark can promise that, so the state store remembers every id.
+    No watermark can promise that, and a state store that forgets nothing would grow on the executors for ever.
+    So the ids are kept in a Parquet table. An increment drops its own copies, which are combined before the
+    shuffle, and is then checked against the stored ids within its range: as ids rise with arrival, Parquet's
+    statistics skip most of the others.
     """
+    ledger = lake.folder("seen_ids", dataset.name)
+    storage.make_folder(lake.spark, ledger)
 
     def handle(increment: DataFrame, number: int) -> None:
-        # Both writes read the increment, which should pass the state store only once.
-        increment.persist()
+        first, last = increment.agg(F.min("record_id"), F.max("record_id")).first()
+        stored = lake.spark.read.schema("record_id bigint, increment bigint").parquet(ledger)
+        seen = stored.where((F.col("increment") < number) & F.col("record_id").between(first, last))
+        fresh = increment.dropDuplicates(["record_id"]).join(seen, "record_id", "anti").persist()
         try:
-            _add_increment(increment, number, dataset, lake)
+            _add_increment(fresh, number, dataset, lake)
+            write_table(fresh.select("record_id"), f"{ledger}/increment={number}", "parquet")
         finally:
-            increment.unpersist()
+            fresh.unpersist()
 
-    unique = records.dropDuplicates(["record_id"])
-    return start(unique, handle, lake.folder("checkpoints", f"sort_out_{dataset.name}"), interval)
+    return start(records, handle, lake.folder("checkpoints", f"sort_out_{dataset.name}"), interval)

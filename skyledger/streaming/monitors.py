@@ -1,7 +1,6 @@
 """Running totals over the stream of route records, kept in tables that can be read at any time.
 
-Spark's state holds the totals and each increment upserts those that moved, so repeating an increment counts
-nothing twice. There is no watermark: a record counts however late it comes.
+There is no watermark: a record counts however late it comes.
 """
 
 from pyspark.sql import DataFrame
@@ -17,8 +16,6 @@ from skyledger.sources.gold import GoldTable
 from skyledger.sources.lake import Lake
 from skyledger.streaming.runner import start
 
-_NEWEST_TOTAL = Precedence(order=("rows_read",))
-
 
 def reject_rates_table(lake: Lake) -> GoldTable:
     """Where ``track_reject_rates`` keeps its counts."""
@@ -31,7 +28,10 @@ def unknown_airports_table(lake: Lake) -> GoldTable:
 
 
 def track_reject_rates(routes: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Count the records, rejects and late records of every clock hour of arrival."""
+    """Count the records, rejects and late records of every clock hour of arrival.
+
+    Spark's state holds the totals, one small row per hour, and each increment upserts those that moved.
+    """
     received = F.col("received_at")
     hour_start = received.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(received))
     counts = (
@@ -46,32 +46,35 @@ def track_reject_rates(routes: DataFrame, lake: Lake, interval: str | None = Non
     table = reject_rates_table(lake)
 
     def handle(moved: DataFrame, _: int) -> None:
-        table.upsert(moved, _NEWEST_TOTAL)
+        table.upsert(moved, Precedence(order=("rows_read",)))
 
     return start(counts, handle, lake.folder("checkpoints", "route_reject_rates"), interval)
 
 
 def track_unknown_airports(routes: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """List the codes in valid routes that the lake's airport gold lacks when the query starts.
+    """List the codes in valid routes that the lake's airport gold lacks, with how often and when they came.
 
-    Codes are counted first and looked up afterwards, so a hub is one row in the join. A listed code stays
-    listed; once gold has it and the query is started again, its figures no longer move.
+    The list is all the state there is. Each increment is added to it and publishes one version, so the version
+    number shows whether a repeated increment is already counted. Codes are counted first and looked up
+    afterwards, which makes a hub one row in the join. A code leaves the list once gold has it.
     """
-    mentions = (
-        routes.where(is_valid(routes, ROUTE))
-        .select("received_at", F.posexplode(F.array("src_airport", "dest_airport")).alias("end", "airport"))
-        .groupBy("airport")
-        .agg(
-            F.count_if(F.col("end") == 0).alias("as_src"),
-            F.count_if(F.col("end") == 1).alias("as_dest"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
+    mentions = routes.where(is_valid(routes, ROUTE)).selectExpr(
+        "stack(2, src_airport, 1, 0, dest_airport, 0, 1) AS (airport, as_src, as_dest)",
+        "received_at AS first_seen",
+        "received_at AS last_seen",
     )
-    known = coded(lake.gold(AIRPORT).read()).select(F.col("iata").alias("airport")).distinct()
-    table = unknown_airports_table(lake)
-
-    def handle(moved: DataFrame, _: int) -> None:
-        table.upsert(moved.join(known, "airport", "anti"), Precedence(order=("as_src", "as_dest")))
+    airports, table = lake.gold(AIRPORT), unknown_airports_table(lake)
+
+    def handle(increment: DataFrame, number: int) -> None:
+        version = table.current()
+        if version and version.number > number:
+            return
+        totals = (
+            (table.read().unionByName(increment) if version else increment)
+            .groupBy("airport")
+            .agg(F.sum("as_src"), F.sum("as_dest"), F.min("first_seen"), F.max("last_seen"))
+            .toDF(*increment.columns)
+        )
+        table.replace_unmerged(totals.join(coded(airports.read()).selectExpr("iata AS airport"), "airport", "anti"))
 
     return start(mentions, handle, lake.folder("checkpoints", "unknown_airports"), interval)

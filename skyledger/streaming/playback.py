@@ -6,6 +6,7 @@ checkpoint. Results and checkpoints go to scratch space.
 """
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.datasets import AIRLINE, AIRPORT, ROUTE, Dataset
 from skyledger.operators.quality import REJECT_REASON, split
+from skyledger.parallel import run_together
 from skyledger.plans.loading import by_load_date
+from skyledger.sources import storage
 from skyledger.sources.archive import BY_ARRIVAL, Archive, stamped, watch_feed
 from skyledger.sources.deliveries import watch_deliveries, write_deliveries
 from skyledger.sources.files import read_table, write_table
@@ -26,43 +29,60 @@ from skyledger.streaming.loads import load_stream, sort_out_once
 INCREMENTS = 3
 
 
-def _increments(rows: DataFrame, sequence: str) -> list[DataFrame]:
-    """All rows, cut into equal ranges of a column that numbers them in order of arrival."""
-    first, last = rows.agg(F.min(sequence), F.max(sequence)).fillna(0).first()
-    cuts = [first + (last + 1 - first) * step // INCREMENTS for step in range(INCREMENTS + 1)]
-    return [rows.where(F.col(sequence).between(low, high - 1)) for low, high in pairwise(cuts) if low < high]
+def _play(
+    rows: DataFrame,
+    sequence: str,
+    write: Callable[[DataFrame, str], None],
+    start_query: Callable[[str], StreamingQuery],
+) -> None:
+    """Cut all rows into ranges of a column that numbers them by arrival, and let one land after the other."""
+    spark = rows.sparkSession
+    first, last = (bound or 0 for bound in rows.agg(F.min(sequence), F.max(sequence)).first())
+    cuts = sorted({first + (last + 1 - first) * step // INCREMENTS for step in range(INCREMENTS + 1)})
+    increments = [rows.where(F.col(sequence).between(low, high - 1)) for low, high in pairwise(cuts)]
+    outside, landing = scratch_folder(spark), scratch_folder(spark)
+    run_together(spark, [partial(write, part, f"{outside}/{number}") for number, part in enumerate(increments)])
+    for number in range(len(increments)):
+        storage.rename(spark, f"{outside}/{number}", f"{landing}/{number}")
+        start_query(landing).awaitTermination()
 
 
-def _play_feed(archive: Archive, dataset: Dataset, start_query: Callable[[DataFrame], StreamingQuery]) -> None:
-    landing = scratch_folder(archive.spark)
-    for increment in _increments(archive.feed(dataset), "record_id"):
-        write_table(increment, landing, "parquet", "append")
-        start_query(watch_feed(archive.spark, landing, dataset)).awaitTermination()
+def _play_feed(feed: DataFrame, dataset: Dataset, start_query: Callable[[DataFrame], StreamingQuery]) -> None:
+    write = partial(write_table, file_format="parquet")
+    _play(feed, "record_id", write, lambda landing: start_query(watch_feed(feed.sparkSession, landing, dataset)))
+
+
+def _monitored_routes(archive: Archive) -> DataFrame:
+    return archive.feed(ROUTE).drop(*ROUTE.attributes)
 
 
 def stream_airline_files(spark: SparkSession, tables: str) -> DataFrame:
     """Load carrier CSV files as they land, through silver and quarantine into gold, and return gold."""
-    lake, landing = Lake(spark, scratch_folder(spark)), scratch_folder(spark)
-    records = watch_deliveries(spark, landing, AIRLINE)
-    for lines in _increments(Archive(spark, tables).lines(AIRLINE), "line_id"):
-        write_deliveries(lines, landing, AIRLINE)
-        load_stream(records, AIRLINE, lake, by_load_date(AIRLINE)).awaitTermination()
+    lake = Lake(spark, scratch_folder(spark))
+    _play(
+        Archive(spark, tables).lines(AIRLINE),
+        "line_id",
+        partial(write_deliveries, dataset=AIRLINE),
+        lambda landing: load_stream(watch_deliveries(spark, landing, AIRLINE), AIRLINE, lake, by_load_date(AIRLINE)),
+    )
     gold = lake.gold(AIRLINE)
-    return gold.read() if gold.current() else spark.createDataFrame([], split(records, AIRLINE).good.schema)
+    return gold.read() if gold.current() else spark.createDataFrame([], f"{AIRLINE.schema.toDDL()}, load_date date")
 
 
 def stream_upsert_routes(spark: SparkSession, tables: str) -> DataFrame:
     """Keep route gold current from a stream with late and repeated records, across restarts, and return it."""
     lake = Lake(spark, scratch_folder(spark))
-    _play_feed(Archive(spark, tables), ROUTE, lambda routes: load_stream(stamped(routes), ROUTE, lake, BY_ARRIVAL))
+    feed = Archive(spark, tables).feed(ROUTE)
+    _play_feed(feed, ROUTE, lambda routes: load_stream(stamped(routes), ROUTE, lake, BY_ARRIVAL))
     return lake.gold(ROUTE).read().select(*ROUTE.columns, "record_id", "load_date")
 
 
 def stream_airports_once(spark: SparkSession, tables: str) -> DataFrame:
     """Send each streamed airport record once to silver or quarantine, though some come twice, and list both."""
-    archive, lake = Archive(spark, tables), Lake(spark, scratch_folder(spark))
-    _play_feed(archive, AIRPORT, lambda airports: sort_out_once(stamped(airports), AIRPORT, lake))
-    layout = split(stamped(archive.feed(AIRPORT)), AIRPORT)
+    lake = Lake(spark, scratch_folder(spark))
+    feed = Archive(spark, tables).feed(AIRPORT)
+    _play_feed(feed, AIRPORT, lambda airports: sort_out_once(stamped(airports), AIRPORT, lake))
+    layout = split(stamped(feed), AIRPORT)
     silver = read_table(spark, lake.silver(AIRPORT), "parquet", layout.good.schema)
     quarantine = read_table(spark, lake.quarantine(AIRPORT), "csv", layout.rejected.schema)
     # Quarantine holds these two as delivered, which is not what they mean in silver.
@@ -72,8 +92,8 @@ def stream_airports_once(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_route_reject_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Monitor the route stream by hour of arrival and return the stored volume, rejects and late records."""
-    lake = Lake(spark, scratch_folder(spark))
-    _play_feed(Archive(spark, tables), ROUTE, lambda routes: monitors.track_reject_rates(routes, lake))
+    archive, lake = Archive(spark, tables), Lake(spark, scratch_folder(spark))
+    _play_feed(_monitored_routes(archive), ROUTE, lambda routes: monitors.track_reject_rates(routes, lake))
     return monitors.reject_rates_table(lake).read()
 
 
@@ -81,5 +101,5 @@ def stream_unknown_airports(spark: SparkSession, tables: str) -> DataFrame:
     """Check streaming routes against airport gold and return the stored list of codes that gold lacks."""
     archive, lake = Archive(spark, tables), Lake(spark, scratch_folder(spark))
     lake.gold(AIRPORT).replace(split(stamped(archive.feed(AIRPORT)), AIRPORT).good, BY_ARRIVAL)
-    _play_feed(archive, ROUTE, lambda routes: monitors.track_unknown_airports(routes, lake))
+    _play_feed(_monitored_routes(archive), ROUTE, lambda routes: monitors.track_unknown_airports(routes, lake))
     return monitors.unknown_airports_table(lake).read()
