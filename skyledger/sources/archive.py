@@ -35,9 +35,9 @@ def feed_schema(dataset: Dataset) -> StructType:
 
 
 def watch_feed(spark: SparkSession, folder: str, dataset: Dataset, max_files: int | None = None) -> DataFrame:
-    """A stream of the feed records that land in a folder as Parquet files, ``max_files`` at a time if given."""
+    """A stream of the feed records that land under a folder as Parquet files, ``max_files`` at a time if given."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
-    return reader.schema(feed_schema(dataset)).parquet(folder)
+    return reader.schema(feed_schema(dataset)).parquet(folder, recursiveFileLookup=True)
 
 
 def stamped(feed: DataFrame) -> DataFrame:
