@@ -21,6 +21,9 @@ DST_REGIONS = {
 UNKNOWN_DST_REGION = "Unknown"
 DEFAULT_TIME_ZONE = "IST"
 
+# The columns that the receiving side adds. They say when and how a record came, not what it states.
+LINEAGE_TYPES = {"record_id": "bigint", "batch_date": "date", "received_at": "timestamp_ntz", "load_date": "date"}
+
 
 @dataclass(frozen=True)
 class Dataset:

@@ -5,29 +5,38 @@ from pyspark.sql import functions as F
 
 # From narrow to wide: every value of one type is also a value of the next.
 TYPE_NAMES = ("int", "bigint", "double", "string")
+_INT, _BIGINT, _DOUBLE, _STRING = range(len(TYPE_NAMES))
 
-# The quantifiers are possessive, so a field of any length is matched without backtracking.
-_FIELD = r'(?s),((?:"(?:[^"\\]++|\\.)*+")?[^,]*+)'
+# A quote opens a quoted field only at the start of a field. The quantifiers are possessive, so a field of any
+# length is matched without backtracking.
+_QUOTED_FIELD = r'(?s)"(?<![^,]")(?:[^"\\]++|\\.)*+"'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# Every number sorts before this character, which settles most text without a pattern match.
+_AFTER_DIGITS = ":"
 
 
-def split_fields(line: Column) -> Column:
-    """All fields of a line as they are written, quotes included. A quoted comma separates nothing."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+def field_count(line: Column) -> Column:
+    """The number of fields in a line. A trailing comma adds one; a quoted comma does not."""
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
+    return F.regexp_count(unquoted, F.lit(",")) + 1
 
 
 def type_rank(value: Column) -> Column:
     """The index in ``TYPE_NAMES`` of the narrowest type that can hold the text; null for null."""
-    whole = F.when(value.rlike(_WHOLE_NUMBER), value.try_cast("bigint"))
+    whole = (
+        F.when(value.try_cast("int").isNotNull(), _INT)
+        .when(value.try_cast("bigint").isNotNull(), _BIGINT)
+        .otherwise(_DOUBLE)
+    )
     return (
-        F.when(~value.rlike(_DECIMAL_NUMBER), TYPE_NAMES.index("string"))
-        .when(whole.between(-(2**31), 2**31 - 1), TYPE_NAMES.index("int"))
-        .when(whole.isNotNull(), TYPE_NAMES.index("bigint"))
-        .when(value.isNotNull(), TYPE_NAMES.index("double"))
+        F.when(value >= _AFTER_DIGITS, _STRING)
+        .when(value.rlike(_WHOLE_NUMBER), whole)
+        .when(value.rlike(_DECIMAL_NUMBER), _DOUBLE)
+        .when(value.isNotNull(), _STRING)
     )
 
 
 def type_name(rank: Column) -> Column:
     """The type that a ``type_rank`` stands for. Without a rank nothing speaks for a number: string."""
-    return F.coalesce(F.get(F.lit(list(TYPE_NAMES)), rank), F.lit("string"))
+    return F.get(F.lit(list(TYPE_NAMES)), F.coalesce(rank, F.lit(_STRING)))

@@ -40,6 +40,11 @@ def is_hollow(value: Column) -> Column:
     return (value == MISSING_MARK) | is_blank(value)
 
 
+def squash(value: Column) -> Column:
+    """The text in lower case and without spaces, in which form careless spellings of it agree."""
+    return F.lower(F.replace(value, F.lit(" ")))
+
+
 def names_where(columns: Sequence[str], condition: Callable[[Column], Column]) -> Column:
     """The names of the columns that meet ``condition``, joined by commas; null if none does."""
     names = F.concat_ws(",", *[F.when(condition(F.col(name)), name) for name in columns])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.graph import connected_components
+from skyledger.operators.graph.components import connected_components
 from skyledger.operators.joins import lookup
 from skyledger.sources.scratch import materialize
 

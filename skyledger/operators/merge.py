@@ -1,17 +1,17 @@
 """Keeping one current row per key: a slowly changing dimension of type 1."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.datasets import LINEAGE_TYPES
+
 OUTCOME = "outcome"
 # The outcomes of an upsert after which the key holds the incoming row.
 APPLIED = ("inserted", "changed", "refreshed")
-# These say when and how a row came, not what it states, so a difference in them is no change.
-LINEAGE_COLUMNS = ("load_date", "batch_date", "record_id", "received_at")
+CHANGE = "change"
 
 _PLACE = "__place"
 
@@ -34,11 +34,6 @@ class Precedence:
         return self.order + self.tie_break
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, repeats included, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that is greatest in ``order``, for each key.
 
@@ -62,27 +57,51 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Se
 
     This is a join, so a side that is already partitioned by the key is not shuffled.
     """
-    stored = stored.drop(OUTCOME)
-    types = dict(stored.dtypes + incoming.dtypes)
-    content = [name for name in types if name not in (*key, *LINEAGE_COLUMNS)]
+    pairs, columns = _pair_up(stored, incoming, key)
+    content = [name for name in columns if name not in (*key, *LINEAGE_TYPES)]
+    outcome = f"""CASE
+        WHEN old.`{key[0]}` IS NULL THEN 'inserted'
+        WHEN new.`{key[0]}` IS NULL THEN 'carried'
+        WHEN {_values("old", order)} > {_values("new", order)} THEN 'ignored'
+        WHEN {_values("old", content)} = {_values("new", content)} THEN 'refreshed'
+        ELSE 'changed' END"""
+    winner = _either_side(columns, key, take_new=f"{OUTCOME} IN {APPLIED}")
+    return pairs.withColumn(OUTCOME, F.expr(outcome)).selectExpr(*winner, OUTCOME)
+
+
+def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What turns one state of a table into another. Both hold one row per key, none of it null.
+
+    ``change`` is ``insert`` or ``update`` beside the row as it is after, or ``delete`` beside the row as it
+    was before. Keys whose row is the same in every column are left out.
+    """
+    pairs, columns = _pair_up(before, after, key)
+    change = f"""CASE
+        WHEN old.`{key[0]}` IS NULL THEN 'insert'
+        WHEN new.`{key[0]}` IS NULL THEN 'delete'
+        WHEN {_values("old", columns)} != {_values("new", columns)} THEN 'update' END"""
+    shown = _either_side(columns, key, take_new=f"{CHANGE} != 'delete'")
+    return pairs.withColumn(CHANGE, F.expr(change)).selectExpr(*shown, CHANGE).where(F.isnotnull(CHANGE))
+
+
+def _pair_up(old: DataFrame, new: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The full join of two tables, named ``old`` and ``new``, and the columns that both were brought to."""
+    types = {name: kind for name, kind in old.dtypes + new.dtypes if name != OUTCOME}
 
     def aligned(rows: DataFrame) -> DataFrame:
         values = dict.fromkeys(types, "NULL") | {name: f"`{name}`" for name in rows.columns}
         return rows.selectExpr(*[f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in types.items()])
 
-    def compared(names: Sequence[str], operator: str) -> str:
-        old, new = (", ".join(f"{side}.`{name}`" for name in names) for side in ("stored", "incoming"))
-        return f"struct({old}) {operator} struct({new})"
+    return aligned(old).alias("old").join(aligned(new).alias("new"), list(key), "full"), list(types)
 
-    outcome = f"""CASE
-        WHEN stored.`{key[0]}` IS NULL THEN 'inserted'
-        WHEN incoming.`{key[0]}` IS NULL THEN 'carried'
-        WHEN {compared(order, ">")} THEN 'ignored'
-        WHEN {compared(content, "=")} THEN 'refreshed'
-        ELSE 'changed' END"""
-    winner = [
-        f"`{name}`" if name in key else f"if({OUTCOME} IN {APPLIED}, incoming.`{name}`, stored.`{name}`) AS `{name}`"
-        for name in types
+
+def _values(side: str, columns: Sequence[str]) -> str:
+    """SQL for some columns of one side as a struct, in which null equals null and sorts first."""
+    return "struct(" + ", ".join(f"{side}.`{name}`" for name in columns) + ")"
+
+
+def _either_side(columns: Sequence[str], key: Sequence[str], take_new: str) -> list[str]:
+    """SQL for each column of the new row where the condition ``take_new`` holds, and of the old row elsewhere."""
+    return [
+        f"`{name}`" if name in key else f"if({take_new}, new.`{name}`, old.`{name}`) AS `{name}`" for name in columns
     ]
-    both = aligned(stored).alias("stored").join(aligned(incoming).alias("incoming"), list(key), "full")
-    return both.withColumn(OUTCOME, F.expr(outcome)).selectExpr(*winner, OUTCOME)

@@ -1,15 +1,20 @@
 """Audits of what the supplier sends and of what validation makes of it. ``tables`` is the archive's folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.datasets import AIRLINE, DATASETS, ROUTE, Dataset
 from skyledger.functions.text import MISSING_MARK, is_blank, is_hollow, names_where
 from skyledger.operators.joins import lookup
-from skyledger.operators.merge import union_all
 from skyledger.operators.quality import REJECT_REASON, is_valid, reject_reason
+from skyledger.operators.unions import per_dataset
 from skyledger.sources.archive import BY_ARRIVAL, Archive, stamped
 
+# A delivery is judged against this many before it.
+BASELINE_DELIVERIES = 4
+# It is unusual if its size is off by more than this factor, or its share of rejects is more than this many times theirs.
+ALERT_FACTOR = 2
+
 
 def reconcile(feed: DataFrame, dataset: Dataset) -> DataFrame:
     """Per delivery: the rows read, the rejects by reason, the good rows and their distinct keys."""
@@ -23,14 +28,37 @@ def reconcile(feed: DataFrame, dataset: Dataset) -> DataFrame:
             F.count_if(reason.isNull()).alias("good_rows"),
             F.count_distinct(*[F.when(reason.isNull(), F.col(name)) for name in dataset.key]).alias("good_keys"),
         )
-        .select(F.lit(dataset.name).alias("dataset"), "*")
     )
 
 
 def reconcile_loads(spark: SparkSession, tables: str) -> DataFrame:
     """Account for every row of every delivery of every dataset: it is good, or rejected for one reason."""
     archive = Archive(spark, tables)
-    return union_all(reconcile(archive.feed(dataset), dataset) for dataset in DATASETS)
+    return per_dataset(DATASETS, lambda dataset: reconcile(archive.feed(dataset), dataset))
+
+
+def delivery_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Compare each delivery's size and share of rejects with the few before, to catch a cut-off or garbled one.
+
+    ``alert`` is the first of ``too_small``, ``too_large`` and ``many_rejects`` that applies, else null.
+    """
+    archive = Archive(spark, tables)
+
+    def totals(dataset: Dataset) -> DataFrame:
+        feed = archive.feed(dataset)
+        rejects = F.count_if(~is_valid(feed, dataset))
+        return feed.groupBy("batch_date").agg(F.count("*").alias("rows_read"), rejects.alias("rejected_rows"))
+
+    baseline = Window.partitionBy("dataset").orderBy("batch_date").rowsBetween(-BASELINE_DELIVERIES, -1)
+    rows, rejected = F.col("rows_read"), F.col("rejected_rows")
+    usual_rows, usual_rate = F.avg(rows).over(baseline), F.sum(rejected).over(baseline) / F.sum(rows).over(baseline)
+    alert = (
+        F.when(rows * ALERT_FACTOR < usual_rows, "too_small")
+        .when(rows > ALERT_FACTOR * usual_rows, "too_large")
+        .when(rejected / rows > ALERT_FACTOR * usual_rate, "many_rejects")
+    )
+    judged = {"usual_rows": usual_rows, "usual_reject_rate": usual_rate, "alert": alert}
+    return per_dataset(DATASETS, totals).withColumns(judged)
 
 
 def profile_feed_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -44,12 +72,12 @@ def profile_feed_columns(spark: SparkSession, tables: str) -> DataFrame:
     def text_values(dataset: Dataset) -> DataFrame:
         feed = archive.feed(dataset)
         text = [name for name, kind in feed.dtypes if kind == "string"]
-        return feed.unpivot([F.lit(dataset.name).alias("dataset")], text, "column_name", "value")
+        return feed.unpivot([], text, "column_name", "value")
 
     value = F.col("value")
     conditions = {"null_rows": value.isNull(), "marked_rows": value == MISSING_MARK, "blank_rows": is_blank(value)}
     return (
-        union_all(map(text_values, DATASETS))
+        per_dataset(DATASETS, text_values)
         .groupBy("dataset", "column_name", "value")
         .count()
         .groupBy("dataset", "column_name")

@@ -29,6 +29,22 @@ UNION ALL {_reconciliation("route", "0", ROUTE_RULES, ROUTE_KEY)}
 """
 
 
+def _totals(dataset: str, rules: str) -> str:
+    return f"""SELECT '{dataset}' AS dataset, batch_date, count(*) AS rows_read,
+        count(*) - count(*) FILTER ({rules}) AS rejected_rows FROM {dataset}_feed GROUP BY batch_date"""
+
+
+DELIVERY_ALERTS = f"""
+SELECT *, avg(rows_read) OVER baseline AS usual_rows,
+       sum(rejected_rows) OVER baseline / sum(rows_read) OVER baseline AS usual_reject_rate,
+       CASE WHEN 2 * rows_read < usual_rows THEN 'too_small' WHEN rows_read > 2 * usual_rows THEN 'too_large'
+            WHEN rejected_rows / rows_read > 2 * usual_reject_rate THEN 'many_rejects' END AS alert
+FROM ({_totals("airline", AIRLINE_RULES)} UNION ALL {_totals("airport", AIRPORT_RULES)}
+      UNION ALL {_totals("plane", PLANE_RULES)} UNION ALL {_totals("route", ROUTE_RULES)})
+WINDOW baseline AS (PARTITION BY dataset ORDER BY batch_date ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)
+"""
+
+
 def _cells(dataset: str, columns: str) -> str:
     return f"""SELECT '{dataset}' AS dataset, column_name, value
         FROM {dataset}_feed UNPIVOT INCLUDE NULLS (value FOR column_name IN ({columns}))"""

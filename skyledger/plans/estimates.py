@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.datasets import DATASETS, ROUTE
 from skyledger.functions.arrival import delay_seconds, is_late
-from skyledger.operators.merge import union_all
+from skyledger.operators.unions import per_dataset
 from skyledger.sources.archive import Archive
 
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
@@ -49,10 +49,8 @@ def approx_gold_growth(spark: SparkSession, tables: str) -> DataFrame:
 def approx_arrival_delays(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate percentiles of how late each dataset's late records come, to decide how long a load should wait."""
     archive = Archive(spark, tables)
-    delays = union_all(
-        archive.feed(dataset).where(is_late()).select(F.lit(dataset.name).alias("dataset"), delay_seconds().alias("delay"))
-        for dataset in DATASETS
-    )
+    delay = delay_seconds().alias("delay")
+    delays = per_dataset(DATASETS, lambda dataset: archive.feed(dataset).where(is_late()).select(delay))
     estimates = F.percentile_approx("delay", [pct / 100 for pct in PERCENTILES], _PERCENTILE_ACCURACY)
     return (
         delays.groupBy("dataset")
@@ -80,8 +78,9 @@ def approx_hot_route_codes(spark: SparkSession, tables: str) -> DataFrame:
             F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         )
     )
+    commonest = F.call_function("approx_top_k_estimate", F.col("sketch"), most)
     return (
-        sketches.select("column_name", "rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most)))
+        sketches.select("column_name", "rows", F.inline(commonest))
         .where(F.isnotnull("item") & (F.col("count") >= HOT_SHARE * F.col("rows")))
         .select("column_name", F.col("item").alias("code"), F.col("count").alias("estimated_rows"))
     )

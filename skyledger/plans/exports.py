@@ -13,16 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.datasets import AIRLINE
-from skyledger.operators.merge import union_all
+from skyledger.operators.unions import union_all
 from skyledger.parallel import run_together
 from skyledger.sources import storage
 from skyledger.sources.archive import Archive
-from skyledger.sources.files import UnsupportedFormatError, read_table, write_table
+from skyledger.sources.files import SAVE_MODES, UnsupportedFormatError, read_table, write_table
 from skyledger.sources.lake import Lake
 from skyledger.sources.scratch import scratch_folder
 
-SAVE_MODES = ("overwrite", "append", "ignore", "error")
-
 
 def export_gold_csv(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Export the current carriers as CSV files with a header, and return what a recipient reads from them.

@@ -1,65 +1,74 @@
 """Checks on the delivered files themselves, to run before loading them. ``tables`` is the archive's folder."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.datasets import DATASETS
-from skyledger.functions.csv_text import split_fields, type_name, type_rank
+from skyledger.datasets import DATASETS, Dataset
+from skyledger.functions.csv_text import field_count, type_name, type_rank
 from skyledger.functions.text import is_blank
-from skyledger.operators.merge import union_all
+from skyledger.operators.unions import per_dataset
 from skyledger.sources.archive import Archive
 
 
-def _all_lines(archive: Archive) -> DataFrame:
-    """The lines of all datasets, with what is expected of them. ``fields`` is null for headers and blanks."""
-    lines = union_all(
-        archive.lines(dataset).withColumns(
-            {
-                "dataset": F.lit(dataset.name),
-                "expected_fields": F.lit(len(dataset.columns)),
-                "expected_header": F.lit(dataset.header).cast("string"),
-            }
-        )
-        for dataset in DATASETS
-    ).withColumn("is_header", F.isnotnull("expected_header") & (F.col("line_no") == 1))
-    text = F.col("line_text")
-    return lines.withColumn("fields", F.when(~F.col("is_header") & ~is_blank(text), split_fields(text)))
-
+def _is_header(dataset: Dataset) -> Column:
+    return F.col("line_no") == 1 if dataset.header else F.lit(False)
 
-def check_csv_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Count each file's records, blank lines and records of the wrong length, and check its header.
 
-    ``header_ok`` is null for datasets whose files have no header.
-    """
-    header, text = F.col("is_header"), F.col("line_text")
-    surplus = F.array_size("fields") - F.col("expected_fields")
-    right_header = F.when(F.isnotnull("expected_header"), header & (text == F.col("expected_header")))
+def check_files(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """Per file: its records, blank lines and records of the wrong length, and whether its header is right."""
+    header, text, fields = _is_header(dataset), F.col("line_text"), F.col("fields")
+    header_ok = F.bool_or(header & (text == dataset.header)) if dataset.header else F.lit(None).cast("boolean")
     return (
-        _all_lines(Archive(spark, tables))
-        .groupBy("dataset", "file_name")
+        lines.withColumn("fields", F.when(~header & ~is_blank(text), field_count(text)))
+        .groupBy("file_name")
         .agg(
-            F.count("fields").alias("records"),
-            F.count_if(~header & is_blank(text)).alias("blank_lines"),
-            F.count_if(surplus < 0).alias("short_records"),
-            F.count_if(surplus > 0).alias("long_records"),
-            F.bool_or(right_header).alias("header_ok"),
+            F.count(fields).alias("records"),
+            F.count_if(~header & fields.isNull()).alias("blank_lines"),
+            F.count_if(fields < len(dataset.columns)).alias("short_records"),
+            F.count_if(fields > len(dataset.columns)).alias("long_records"),
+            header_ok.alias("header_ok"),
         )
     )
 
 
-def infer_csv_types(spark: SparkSession, tables: str) -> DataFrame:
-    """Infer the type of every field of every delivery, and flag where it differs from the delivery before.
+def infer_types(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """Per delivery and field: how many values it has, and the narrowest type that holds them all.
 
-    A field's type is the widest that one of its values needs, so a single aggregation covers all deliveries.
+    That is the widest type that one of them needs, so a single aggregation covers all fields and deliveries.
     Lines with the wrong number of fields have no say.
     """
-    whole_record = F.when(F.array_size("fields") == F.col("expected_fields"), F.col("fields"))
-    types = (
-        _all_lines(Archive(spark, tables))
-        .select("dataset", "batch_date", F.posexplode(whole_record).alias("position", "field"))
-        .withColumn("value", F.nullif(F.btrim("field", F.lit('"')), F.lit("")))
-        .groupBy("dataset", "batch_date", (F.col("position") + 1).alias("field_no"))
-        .agg(F.count("value").alias("filled"), type_name(F.max(type_rank(F.col("value")))).alias("inferred_type"))
+    text = F.col("line_text")
+    as_text = ", ".join(f"{name} string" for name in dataset.columns)
+    summaries = [
+        F.struct(F.count(name).alias("filled"), F.max(type_rank(F.col(name))).alias("rank")) for name in dataset.columns
+    ]
+    return (
+        lines.where(~_is_header(dataset) & (field_count(text) == len(dataset.columns)))
+        .select("batch_date", F.from_csv(text, F.lit(as_text)).alias("record"))
+        .select("batch_date", "record.*")
+        .groupBy("batch_date")
+        .agg(F.posexplode(F.array(*summaries)).alias("position", "field"))
+        .select(
+            "batch_date",
+            (F.col("position") + 1).alias("field_no"),
+            "field.filled",
+            type_name(F.col("field.rank")).alias("inferred_type"),
+        )
     )
+
+
+def check_csv_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Count each file's records, blank lines and records of the wrong length, and check its header.
+
+    ``header_ok`` is null for datasets whose files have no header.
+    """
+    archive = Archive(spark, tables)
+    return per_dataset(DATASETS, lambda dataset: check_files(archive.lines(dataset), dataset))
+
+
+def infer_csv_types(spark: SparkSession, tables: str) -> DataFrame:
+    """Infer the type of every field of every delivery, and flag where it differs from the delivery before."""
+    archive = Archive(spark, tables)
+    types = per_dataset(DATASETS, lambda dataset: infer_types(archive.lines(dataset), dataset))
     before = F.lag("inferred_type").over(Window.partitionBy("dataset", "field_no").orderBy("batch_date"))
     return types.withColumn("drifted", F.coalesce(before != F.col("inferred_type"), F.lit(False)))

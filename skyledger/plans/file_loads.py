@@ -17,7 +17,7 @@ from skyledger.parallel import run_together
 from skyledger.plans.loading import CHOICES, load_choice, load_deliveries, load_folder
 from skyledger.sources import storage
 from skyledger.sources.archive import Archive
-from skyledger.sources.deliveries import read_delivery, write_deliveries
+from skyledger.sources.deliveries import list_deliveries, read_delivery, read_undeclared, write_deliveries
 from skyledger.sources.files import store
 from skyledger.sources.lake import Lake
 from skyledger.sources.scratch import scratch_folder
@@ -100,6 +100,17 @@ def scan_airport_csv(spark: SparkSession, tables: str, root: str | None = None)
     return store(readable, Lake.at(spark, root).folder("parsed", AIRPORT.name), "parquet")
 
 
+def scan_route_csv(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Turn the route files into a Parquet table as they come: named by their header, with inferred types.
+
+    This is a first look at files that nobody has declared a schema for. No line is rejected.
+    """
+    folder = _restore_files(spark, tables, ROUTE_AS_TEXT)
+    delivered = list_deliveries(spark, folder)
+    routes = read_undeclared(spark, folder) if delivered else spark.createDataFrame([], ROUTE_AS_TEXT.schema)
+    return store(routes, Lake.at(spark, root).folder("parsed", ROUTE_AS_TEXT.name), "parquet")
+
+
 def quarantine_airport_lines(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Quarantine the airport lines that are unreadable or break a rule, and list what a correction needs.
 

@@ -1,7 +1,7 @@
 """The history that gold overwrites, recovered from the archive in ``tables``.
 
-Windows here run over a key's versions or over the deliveries, never over raw records, so none holds more
-rows than there are deliveries.
+Windows and lists here run over a key's versions or over the deliveries, never over raw records, so none
+holds more rows than there are deliveries.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.datasets import AIRLINE, AIRPORT, ROUTE, Dataset
+from skyledger.operators.joins import lookup
 from skyledger.sources.archive import Archive
 
 
@@ -102,6 +103,29 @@ def airline_validity_periods(spark: SparkSession, tables: str) -> DataFrame:
     return validity_periods(Archive(spark, tables), AIRLINE, ("name", "iata", "country", "active"))
 
 
+def route_carriers_at_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Give each current route its carrier as it was on the route's load date, which gold has since overwritten.
+
+    The carrier's columns are null if it had not been delivered by then. A carrier enters the join as one row
+    that lists its versions, so its routes are not multiplied by them.
+    """
+    archive = Archive(spark, tables)
+    newest_first = F.sort_array(F.collect_list(F.struct("load_date", "name", "active")), asc=False)
+    carriers = archive.versions(AIRLINE).groupBy("airline_id").agg(newest_first.alias("versions"))
+    in_force = F.get(F.filter("versions", lambda version: version["load_date"] <= F.col("load_date")), 0)
+    return (
+        lookup(archive.current(ROUTE), carriers, "airline_id")
+        .withColumn("carrier", in_force)
+        .select(
+            *ROUTE.key,
+            "load_date",
+            F.col("carrier.name").alias("airline_name"),
+            F.col("carrier.active").alias("airline_active"),
+            (F.col("carrier.name") != F.get("versions", 0)["name"]).alias("renamed_since"),
+        )
+    )
+
+
 def stale_routes(spark: SparkSession, tables: str, max_days: int = 84) -> DataFrame:
     """List the routes that gold, which never deletes, still holds although recent deliveries leave them out.
 

@@ -1,6 +1,15 @@
 """The results of ``history`` as DuckDB queries over the archive's tables."""
 
-from skyledger.sources.archive_sql import GOOD_AIRLINES, GOOD_AIRPORTS, GOOD_ROUTES, ROUTE_KEY, ROUTE_VALUES, newest
+from skyledger.sources.archive_sql import (
+    CURRENT_AIRLINES,
+    CURRENT_ROUTES,
+    GOOD_AIRLINES,
+    GOOD_AIRPORTS,
+    GOOD_ROUTES,
+    ROUTE_KEY,
+    ROUTE_VALUES,
+    newest,
+)
 
 ROUTE_CHANGES_PER_LOAD = f"""
 WITH versions AS (
@@ -44,6 +53,15 @@ FROM numbered
 GROUP BY airline_id, name, iata, country, active, run
 """
 
+CARRIERS_AT_LOAD = f"""
+SELECT {ROUTE_KEY}, route.batch_date AS load_date, carrier.name AS airline_name, carrier.active AS airline_active,
+       carrier.name <> today.name AS renamed_since
+FROM {CURRENT_ROUTES} AS route
+ASOF LEFT JOIN {newest(GOOD_AIRLINES, "airline_id, batch_date")} AS carrier
+     ON carrier.airline_id = route.airline_id AND carrier.batch_date <= route.batch_date
+LEFT JOIN {CURRENT_AIRLINES} AS today ON today.airline_id = route.airline_id
+"""
+
 STALE_ROUTES = f"""
 SELECT {ROUTE_KEY}, min(batch_date) AS first_load_date, max(batch_date) AS load_date,
        (any_value(newest) - max(batch_date))::INTEGER AS days_stale, count(DISTINCT batch_date) AS deliveries

@@ -1,12 +1,12 @@
-"""How well the codes in routes identify current carriers and airports. ``tables`` is the archive's folder."""
+"""How well the codes and ids in routes identify carriers and airports. ``tables`` is the archive's folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.datasets import AIRLINE, AIRPORT, ROUTE
-from skyledger.functions.text import MISSING_MARK
+from skyledger.datasets import AIRLINE, AIRPORT, ROUTE, Dataset
+from skyledger.functions.text import MISSING_MARK, squash
 from skyledger.operators.joins import lookup
-from skyledger.operators.merge import union_all
+from skyledger.operators.unions import per_dataset
 from skyledger.sources.archive import Archive
 
 
@@ -61,29 +61,82 @@ def fill_ids(routes: DataFrame, airlines: DataFrame, airports: DataFrame) -> Dat
     )
 
 
+def find_code_mismatches(routes: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """One row for each id in a route that names a carrier or airport holding another code than the route states.
+
+    ``spelling_only`` is true if the two codes differ in nothing but case and spaces.
+    """
+    of_airlines, of_airports = coded(airlines).select("airline_id", "iata"), coded(airports).select("airport_id", "iata")
+    for code, known in zip(ROUTE.key, (of_airlines, of_airports, of_airports)):
+        routes = lookup(routes, known.toDF(f"{code}_id", f"{code}_held"), f"{code}_id")
+    references = [
+        F.struct(
+            F.lit(code).alias("column_name"),
+            F.col(f"{code}_id").alias("stated_id"),
+            F.col(code).alias("stated_code"),
+            F.col(f"{code}_held").alias("current_code"),
+        )
+        for code in ROUTE.key
+    ]
+    stated, current = F.col("stated_code"), F.col("current_code")
+    return (
+        routes.select(*ROUTE.key, F.inline(F.array(*references)))
+        .where(stated != current)
+        .withColumn("spelling_only", squash(stated) == squash(current))
+    )
+
+
 def route_orphans(spark: SparkSession, tables: str) -> DataFrame:
     """Find the current routes whose carrier or airport code no current carrier or airport holds."""
     archive = Archive(spark, tables)
     return find_orphans(archive.current(ROUTE), archive.current(AIRLINE), archive.current(AIRPORT))
 
 
+def route_code_mismatches(spark: SparkSession, tables: str) -> DataFrame:
+    """Find current routes whose id and code disagree, so that a join on one gives another answer than on the other."""
+    archive = Archive(spark, tables)
+    return find_code_mismatches(archive.current(ROUTE), archive.current(AIRLINE), archive.current(AIRPORT))
+
+
 def fill_route_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Repair the current routes that lack a carrier or airport id, wherever their code is unambiguous."""
     archive = Archive(spark, tables)
     return fill_ids(archive.current(ROUTE), archive.current(AIRLINE), archive.current(AIRPORT))
 
 
+def early_route_references(spark: SparkSession, tables: str) -> DataFrame:
+    """List the carriers and airports that a valid route named before a valid record of them had arrived.
+
+    A load that insisted on known ids would have rejected those routes. ``first_received`` and ``days_early``
+    are null if no such record has come at all. Both sides are reduced to one row per id before they meet.
+    """
+    archive = Archive(spark, tables)
+    references = {AIRLINE.name: ["airline_id"], AIRPORT.name: ["src_airport_id", "dest_airport_id"]}
+
+    def first_arrivals(dataset: Dataset) -> DataFrame:
+        mentions = archive.valid(ROUTE).withColumn("id", F.explode(F.array(*references[dataset.name])))
+        named = mentions.where(F.col("id") >= 0).groupBy("id").agg(F.min("received_at").alias("first_named"))
+        records = archive.valid(dataset).groupBy(F.col(dataset.id_column).alias("id"))
+        return named.join(records.agg(F.min("received_at").alias("first_received")), "id", "left")
+
+    named, received = F.col("first_named"), F.col("first_received")
+    return (
+        per_dataset((AIRLINE, AIRPORT), first_arrivals)
+        .where(received.isNull() | (named < received))
+        .withColumn("days_early", F.datediff(received.cast("date"), named.cast("date")))
+    )
+
+
 def shared_iata_codes(spark: SparkSession, tables: str) -> DataFrame:
     """Find the codes that several current carriers, or several airports, hold: their routes are ambiguous."""
     archive = Archive(spark, tables)
-    holders = union_all(
-        coded(archive.current(dataset)).select(
-            F.lit(dataset.name).alias("dataset"), "iata", "country", F.col(dataset.id_column).alias("id")
-        )
-        for dataset in (AIRLINE, AIRPORT)
-    )
+
+    def holders(dataset: Dataset) -> DataFrame:
+        return coded(archive.current(dataset)).select("iata", "country", F.col(dataset.id_column).alias("id"))
+
     return (
-        holders.groupBy("dataset", "iata")
+        per_dataset((AIRLINE, AIRPORT), holders)
+        .groupBy("dataset", "iata")
         .agg(
             F.count("*").alias("holders"),
             F.count_distinct("country").alias("countries"),

@@ -1,6 +1,14 @@
 """The results of ``integrity`` as DuckDB queries over the archive's tables."""
 
-from skyledger.sources.archive_sql import CURRENT_AIRLINES, CURRENT_AIRPORTS, CURRENT_ROUTES, ROUTE_KEY
+from skyledger.sources.archive_sql import (
+    CURRENT_AIRLINES,
+    CURRENT_AIRPORTS,
+    CURRENT_ROUTES,
+    GOOD_AIRLINES,
+    GOOD_AIRPORTS,
+    GOOD_ROUTES,
+    ROUTE_KEY,
+)
 
 _HOLDERS = rf"""
 WITH carriers AS (SELECT iata, country, airline_id AS id FROM {CURRENT_AIRLINES} WHERE iata <> '\N'),
@@ -38,3 +46,32 @@ FROM (SELECT {ROUTE_KEY}, len([id FOR id IN [airline_id, src_airport_id, dest_ai
       FROM {CURRENT_ROUTES})
 WHERE given < 3
 """
+
+
+def _mismatches(code: str, holders: str) -> str:
+    return f"""SELECT {ROUTE_KEY}, '{code}' AS column_name, id AS stated_id, {code} AS stated_code, iata AS current_code,
+        lower(replace({code}, ' ', '')) = lower(replace(iata, ' ', '')) AS spelling_only
+        FROM {CURRENT_ROUTES} JOIN {holders} ON id = {code}_id WHERE iata <> {code}"""
+
+
+CODE_MISMATCHES = f"""{_HOLDERS}
+{_mismatches("airline", "carriers")}
+UNION ALL {_mismatches("src_airport", "airports")}
+UNION ALL {_mismatches("dest_airport", "airports")}
+"""
+
+EARLY_REFERENCES = f"""
+WITH events AS (
+    SELECT 'airline' AS dataset, airline_id AS id, received_at, true AS in_route FROM {GOOD_ROUTES}
+    UNION ALL SELECT 'airport', unnest([src_airport_id, dest_airport_id]), received_at, true FROM {GOOD_ROUTES}
+    UNION ALL SELECT 'airline', airline_id, received_at, false FROM {GOOD_AIRLINES}
+    UNION ALL SELECT 'airport', airport_id, received_at, false FROM {GOOD_AIRPORTS}
+)
+SELECT dataset, id, min(received_at) FILTER (in_route) AS first_named,
+       min(received_at) FILTER (NOT in_route) AS first_received,
+       (first_received::DATE - first_named::DATE)::INTEGER AS days_early
+FROM events
+WHERE id >= 0
+GROUP BY dataset, id
+HAVING first_named < coalesce(first_received, 'infinity')
+"""

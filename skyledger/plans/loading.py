@@ -9,21 +9,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.datasets import AIRLINE, AIRPORT, PLANE, ROUTE_AS_TEXT, Dataset
+from skyledger.datasets import AIRLINE, AIRPORT, LINEAGE_TYPES, PLANE, ROUTE_AS_TEXT, Dataset
 from skyledger.operators.merge import Precedence
-from skyledger.operators.quality import REJECT_REASON, conform, split
+from skyledger.operators.quality import REJECT_REASON, Split, conform, split
 from skyledger.parallel import run_together
 from skyledger.sources import storage
 from skyledger.sources.deliveries import list_deliveries, read_delivery
-from skyledger.sources.files import read_table, write_counted, write_table
+from skyledger.sources.files import read_table, store_counted, write_table
+from skyledger.sources.gold import Version
 from skyledger.sources.lake import Lake
 
 # The numbers by which an operator chooses a dataset, and the answer to any other number.
 CHOICES = {1: AIRPORT, 2: AIRLINE, 3: PLANE, 4: ROUTE_AS_TEXT}
 UNKNOWN_CHOICE = "enter number between 1 - 4"
 
-_LINEAGE_TYPES = {"record_id": "bigint", "batch_date": "date", "received_at": "timestamp_ntz", "load_date": "date"}
-
 
 @dataclass(frozen=True)
 class Sorted:
@@ -54,31 +53,30 @@ def by_load_date(dataset: Dataset) -> Precedence:
     return Precedence(order=("load_date",), tie_break=tuple(dataset.attributes))
 
 
-def sort_out(records: DataFrame, dataset: Dataset, lake: Lake, subfolder: str = "") -> Sorted:
+def write_layers(sides: Split, dataset: Dataset, lake: Lake, subfolder: str = "") -> Sorted:
     """Replace silver with the good records and quarantine with the others; given a subfolder, only that."""
-    good, rejected = split(conform(records, dataset), dataset)
-    silver, quarantine = f"{lake.silver(dataset)}/{subfolder}", f"{lake.quarantine(dataset)}/{subfolder}"
-    good_rows, rejected_rows = run_together(
+    good, rejected = run_together(
         lake.spark,
-        [lambda: write_counted(good, silver, "parquet"), lambda: write_counted(rejected, quarantine, "csv")],
-    )
-    return Sorted(
-        read_table(lake.spark, silver, "parquet", good.schema),
-        read_table(lake.spark, quarantine, "csv", rejected.schema),
-        good_rows,
-        rejected_rows,
+        [
+            lambda: store_counted(sides.good, f"{lake.silver(dataset)}/{subfolder}", "parquet"),
+            lambda: store_counted(sides.rejected, f"{lake.quarantine(dataset)}/{subfolder}", "csv"),
+        ],
     )
+    return Sorted(good.rows, rejected.rows, good.row_count, rejected.row_count)
 
 
-def load(
-    records: DataFrame, dataset: Dataset, lake: Lake, precedence: Precedence, keep_outcome: bool = False
-) -> Sorted:
+def sort_out(records: DataFrame, dataset: Dataset, lake: Lake, subfolder: str = "") -> Sorted:
+    """Validate records, whatever the order and types of their columns, and ``write_layers``."""
+    return write_layers(split(conform(records, dataset), dataset), dataset, lake, subfolder)
+
+
+def load(records: DataFrame, dataset: Dataset, lake: Lake, precedence: Precedence) -> Sorted:
     """Run one load of records that have a ``load_date``.
 
     Gold is merged from the silver just written, so the two cannot disagree and the input is not read again.
     """
     run = sort_out(records, dataset, lake)
-    lake.gold(dataset).upsert(run.good, precedence, keep_outcome)
+    lake.gold(dataset).upsert(run.good, precedence)
     return run
 
 
@@ -98,12 +96,14 @@ def load_folder(
     return run
 
 
-def load_deliveries(folder: str, dataset: Dataset, lake: Lake, since: date = date.min) -> LoadReport:
+def load_deliveries(
+    folder: str, dataset: Dataset, lake: Lake, since: date = date.min, load_date: date | None = None
+) -> LoadReport:
     """Load the dated deliveries of a raw folder from ``since`` on, oldest first, one run each.
 
-    A raw folder without dated folders is one delivery, dated today.
+    A raw folder without dated folders is one delivery, dated today unless ``load_date`` says otherwise.
     """
-    deliveries = list_deliveries(lake.spark, folder) or {date.today(): folder}
+    deliveries = list_deliveries(lake.spark, folder) or {load_date or date.today(): folder}
     runs = [load_folder(path, dataset, lake, day) for day, path in deliveries.items() if day >= since]
     gold = lake.gold(dataset).current()
     return LoadReport(
@@ -134,18 +134,20 @@ def rebuild(records: DataFrame, dataset: Dataset, lake: Lake, precedence: Preced
     )
 
 
-def replay_quarantine(dataset: Dataset, lake: Lake, precedence: Precedence) -> Sorted:
-    """Load the quarantined records again, under the rules that ``dataset`` has now and with their own dates.
+def replay_quarantine(dataset: Dataset, lake: Lake, precedence: Precedence) -> Version:
+    """Check the quarantined records again, under the rules that ``dataset`` has now and with their own dates.
 
     Those that pass are upserted, with the outcome kept in gold; the others stay in quarantine. As that is
     both input and output, it is first copied to ``replays/``, under the gold version it belongs to. A replay
     that stopped has not published a new version, so its next attempt finds the copy and starts from there.
     """
-    spark = lake.spark
-    base = lake.gold(dataset).current()
+    spark, gold = lake.spark, lake.gold(dataset)
+    base = gold.current()
     copy = f"{lake.folder('replays', dataset.name)}/after-version-{base.number if base else 0}"
     if not storage.exists(spark, f"{copy}/_SUCCESS"):
-        text = read_table(spark, lake.quarantine(dataset))
-        lineage = {name: text[name].cast(kind) for name, kind in _LINEAGE_TYPES.items() if name in text.columns}
+        text = read_table(spark, lake.quarantine(dataset)).drop(REJECT_REASON)
+        lineage = {name: text[name].cast(kind) for name, kind in LINEAGE_TYPES.items() if name in text.columns}
         write_table(text.withColumns(lineage), copy, "parquet")
-    return load(read_table(spark, copy, "parquet").drop(REJECT_REASON), dataset, lake, precedence, keep_outcome=True)
+    released, rejected = split(conform(read_table(spark, copy, "parquet"), dataset), dataset)
+    write_table(rejected, lake.quarantine(dataset))
+    return gold.upsert(released, precedence, keep_outcome=True)

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from skyledger.datasets import ROUTE
 from skyledger.functions.text import MISSING_MARK
-from skyledger.operators import graph
+from skyledger.operators.graph.components import connected_components
+from skyledger.operators.graph.links import degrees
+from skyledger.operators.graph.paths import shortest_paths
+from skyledger.operators.graph.ranking import pagerank
+from skyledger.operators.graph.triangles import two_hop_alternatives
 from skyledger.sources.archive import Archive
 from skyledger.sources.scratch import materialize
 
@@ -23,24 +27,24 @@ def _links(spark: SparkSession, tables: str) -> DataFrame:
 
 def one_stop_alternatives(spark: SparkSession, tables: str) -> DataFrame:
     """Count for each directly served pair of airports the airports through which it can be flown with one change."""
-    alternatives = graph.two_hop_alternatives(_links(spark, tables))
+    alternatives = two_hop_alternatives(_links(spark, tables))
     return alternatives.withColumnsRenamed({"src": "src_airport", "dest": "dest_airport"})
 
 
 def route_network_components(spark: SparkSession, tables: str) -> DataFrame:
     """Find the groups of airports that routes connect, named by their least code, to expose cut-off islands."""
-    return graph.connected_components(_links(spark, tables)).withColumnRenamed("node", "airport")
+    return connected_components(_links(spark, tables)).withColumnRenamed("node", "airport")
 
 
 def fewest_legs_from_hub(spark: SparkSession, tables: str) -> DataFrame:
     """Find the fewest legs to every airport from the one with the most destinations; null if none leads there."""
     links = _links(spark, tables)
-    airports = graph.degrees(links)
+    airports = degrees(links)
     hub = airports.orderBy(F.desc("out_links"), "node").limit(1)
-    paths = airports.select("node").join(graph.shortest_paths(links, hub), "node", "left")
+    paths = airports.select("node").join(shortest_paths(links, hub), "node", "left")
     return paths.toDF("airport", "legs", "previous_airport")
 
 
 def airport_pagerank(spark: SparkSession, tables: str) -> DataFrame:
     """Score each airport's importance in the network by 20 iterations of PageRank. The scores add up to 1."""
-    return graph.pagerank(_links(spark, tables)).withColumnRenamed("node", "airport")
+    return pagerank(_links(spark, tables)).withColumnRenamed("node", "airport")

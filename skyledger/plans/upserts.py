@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.datasets import AIRLINE, AIRPORT, ROUTE
 from skyledger.functions.arrival import is_late
 from skyledger.functions.text import decode
-from skyledger.operators.merge import APPLIED, OUTCOME, Precedence
+from skyledger.operators.merge import APPLIED, CHANGE, OUTCOME, Precedence
 from skyledger.operators.quality import split
 from skyledger.plans.loading import load, rebuild, replay_quarantine
 from skyledger.sources.archive import BY_ARRIVAL, Archive, stamped
@@ -98,3 +98,17 @@ def load_same_day_rerun(
     for run in (punctual, corrections, corrections):
         load(run, AIRLINE, lake, BY_RUN)
     return lake.gold(AIRLINE).read().select(*AIRLINE.columns, "record_id", "load_date")
+
+
+def roll_back_airport_load(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Load the newest airport delivery, take it back, and list the corrections that copies of gold then need.
+
+    ``change`` is ``delete`` for an airport that only this delivery brought, and ``update`` for one that
+    returns to its earlier row. Going back rewrites no data.
+    """
+    earlier, newest = split_off_newest(Archive(spark, tables).feed(AIRPORT))
+    gold = Lake.at(spark, root).gold(AIRPORT)
+    trusted = gold.replace(split(earlier, AIRPORT).good, BY_ARRIVAL)
+    withdrawn = gold.upsert(split(newest, AIRPORT).good, BY_ARRIVAL)
+    gold.roll_back(trusted.number)
+    return gold.changes_since(withdrawn.number).select(*AIRPORT.columns, "load_date", CHANGE)

@@ -53,3 +53,13 @@ SELECT DISTINCT ON (airline_id) {CLEAN_AIRLINE}, record_id, DATE '2024-06-17' AS
 FROM {GOOD_AIRLINES}
 ORDER BY received_at::DATE > batch_date DESC, batch_date DESC, record_id DESC
 """
+
+AIRPORT_ROLLBACK_CORRECTIONS = f"""
+WITH delivery AS (SELECT max(batch_date) FROM airport_feed),
+     earlier AS (SELECT * FROM {GOOD_AIRPORTS} WHERE batch_date < (FROM delivery)),
+     withdrawn AS (SELECT * FROM {CURRENT_AIRPORTS} WHERE batch_date = (FROM delivery))
+SELECT {CLEAN_AIRPORT}, batch_date AS load_date, change
+FROM (SELECT *, 'update' AS change FROM {newest("earlier", "airport_id")} SEMI JOIN withdrawn USING (airport_id)
+      UNION ALL
+      SELECT *, 'delete' FROM withdrawn ANTI JOIN earlier USING (airport_id))
+"""

@@ -18,6 +18,9 @@ from skyledger.operators.quality import RAW_LINE
 from skyledger.sources import storage
 
 _DATED = "batch_date="
+# A line with more fields than this fails the read instead of being rejected. Spark's default of 20,480 is
+# passed by a small file that has lost its line ends.
+_MAX_FIELDS = 500_000
 # Tabs and other control characters, with or without spaces, and nothing else.
 _ONLY_CONTROLS = r"\A *+[\x00-\x1f][\x00-\x20]*+\z"
 
@@ -50,8 +53,10 @@ def read_undeclared(
     """Read files that have no ``Dataset`` yet, inferring their types at the cost of one more pass.
 
     The files have a header unless ``names`` gives the columns by position; ``renames`` changes some by name.
+    Nothing is checked: a short line is filled up with nulls, and a long one is cut.
     """
-    rows = spark.read.csv(folder, header=names is None, inferSchema=True, recursiveFileLookup=True)
+    reader = spark.read.options(recursiveFileLookup=True, maxColumns=_MAX_FIELDS)
+    rows = reader.csv(folder, header=names is None, inferSchema=True)
     return (rows.toDF(*names) if names else rows).withColumnsRenamed(dict(renames or {}))
 
 
@@ -80,7 +85,7 @@ def _folder_date() -> Column:
 
 def _records(reader: DataFrameReader | DataStreamReader, folder: str, dataset: Dataset, stamp: Column) -> DataFrame:
     schema = StructType([*dataset.schema, StructField(RAW_LINE, StringType())])
-    reader = reader.option("recursiveFileLookup", True)
+    reader = reader.options(recursiveFileLookup=True, maxColumns=_MAX_FIELDS)
     parsed = reader.schema(schema).csv(folder, header=dataset.header is not None, columnNameOfCorruptRecord=RAW_LINE)
     # Spark checks only the fields that a query uses. Passing all of them through a generator keeps them in
     # use, so a line is malformed or not whichever columns a later step selects.

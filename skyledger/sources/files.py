@@ -1,6 +1,7 @@
 """Writing tables as CSV or Parquet folders, and reading such folders back."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,21 @@ _OPTIONS = {
     },
     "parquet": {},
 }
+FILE_FORMATS = tuple(_OPTIONS)
+SAVE_MODES = ("overwrite", "append", "ignore", "error")
 
 
 class UnsupportedFormatError(ValueError):
     """The file format is neither CSV nor Parquet."""
 
 
+class Stored(NamedTuple):
+    """Rows as read from where they were just written, and how many they are."""
+
+    rows: DataFrame
+    row_count: int
+
+
 def _options(file_format: str) -> dict[str, str | bool]:
     if file_format not in _OPTIONS:
         raise UnsupportedFormatError(f"unsupported file format {file_format!r}: use {' or '.join(_OPTIONS)}")
@@ -39,13 +49,6 @@ def write_table(rows: DataFrame, path: str, file_format: str = "csv", mode: str
     rows.write.save(path, file_format, mode, **_options(file_format))
 
 
-def write_counted(rows: DataFrame, path: str, file_format: str) -> int:
-    """Replace a folder's content with the rows and return their number, counted during the write."""
-    written = Observation()
-    write_table(rows.observe(written, F.count("*").alias("rows")), path, file_format)
-    return written.get["rows"]
-
-
 def read_table(
     spark: SparkSession,
     path: str,
@@ -53,11 +56,11 @@ def read_table(
     schema: StructType | None = None,
     keep_empty_text: bool = True,
 ) -> DataFrame:
-    """Read a folder that ``write_table`` wrote. Without a schema, CSV columns come back as text.
+    """Read all that ``write_table`` wrote in or below a folder. Without a schema, CSV columns come back as text.
 
     With ``keep_empty_text`` off, empty CSV text reads as null, as it does for most other programs.
     """
-    reader = spark.read.options(**_options(file_format))
+    reader = spark.read.options(recursiveFileLookup=True, **_options(file_format))
     if file_format == "csv" and keep_empty_text:
         # Spark reads an unquoted empty field as the null token, whatever that is, so a token that no value
         # equals leaves the quoted empty fields as they are.
@@ -69,3 +72,10 @@ def store(rows: DataFrame, path: str, file_format: str) -> DataFrame:
     """Replace a folder's content with the rows and return them as read from there."""
     write_table(rows, path, file_format)
     return read_table(rows.sparkSession, path, file_format, rows.schema)
+
+
+def store_counted(rows: DataFrame, path: str, file_format: str) -> Stored:
+    """``store`` the rows and count them during the write, which saves a second pass."""
+    written = Observation()
+    stored = store(rows.observe(written, F.count("*").alias("rows")), path, file_format)
+    return Stored(stored, written.get["rows"])

@@ -15,12 +15,12 @@ import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.merge import OUTCOME, Precedence, latest_per_key, upsert
+from skyledger.operators.merge import OUTCOME, Precedence, differences, latest_per_key, upsert
 from skyledger.sources import storage
 
 # A table gets more buckets when they have grown to twice this size.
@@ -104,6 +104,20 @@ class GoldTable:
             merged = upsert(stored, incoming.repartition(buckets, *self.key), self.key, precedence.order)
         return self._publish(merged if keep_outcome else merged.drop(OUTCOME), buckets, after=base)
 
+    def roll_back(self, number: int) -> Version:
+        """Publish an earlier version again. No data is copied, and the versions in between stay readable."""
+        return self._commit(replace(self._version(number), number=self._numbers()[-1] + 1))
+
+    def changes_since(self, number: int) -> DataFrame:
+        """The inserts, updates and deletes that bring a copy of an earlier version up to the current one.
+
+        Two versions with the same buckets are compared without a shuffle.
+        """
+        before, after = self._version(number), self.current()
+        if not (before.buckets and after.buckets):
+            raise ValueError("a version that was stored unmerged may repeat its keys, so it cannot be compared")
+        return differences(self._rows(before), self._rows(after), self.key)
+
     def _bucket_count(self, incoming: DataFrame, base: Version | None = None) -> int:
         """Enough buckets for the stored bytes and for the input's splits; the present number while it will do."""
         stored_bytes = storage.size(self.spark, f"{self.path}/{base.folder}") if base else 0
@@ -141,13 +155,15 @@ class GoldTable:
         number = after.number + 1 if after else 1
         folder, written = f"data/{number:08d}-{uuid.uuid4().hex}", Observation()
         self._write(rows.observe(written, F.count("*").alias("rows")), f"{self.path}/{folder}", buckets)
-        version = Version(number, folder, rows.schema.toDDL(), buckets, written.get["rows"])
-        draft = f"{self.path}/{version.folder}/_version.json"
+        return self._commit(Version(number, folder, rows.schema.toDDL(), buckets, written.get["rows"]))
+
+    def _commit(self, version: Version) -> Version:
+        draft = f"{self.path}/versions/{uuid.uuid4().hex}.draft"
         storage.write_text(self.spark, draft, json.dumps(asdict(version)))
         try:
-            storage.rename(self.spark, draft, self._version_file(number))
+            storage.rename(self.spark, draft, self._version_file(version.number))
         except FileExistsError as error:
-            raise ConcurrentPublishError(f"version {number} of {self.path} was published by another run") from error
+            raise ConcurrentPublishError(f"another run published version {version.number} of {self.path}") from error
         return version
 
     def _write(self, rows: DataFrame, folder: str, buckets: int) -> None:
@@ -161,6 +177,8 @@ class GoldTable:
         return [int(name.removesuffix(".json")) for name in storage.names(self.spark, f"{self.path}/versions/*.json")]
 
     def _version(self, number: int) -> Version:
+        if not storage.exists(self.spark, self._version_file(number)):
+            raise FileNotFoundError(f"{self.path} has no version {number}")
         return Version(**json.loads(storage.read_text(self.spark, self._version_file(number))))
 
     def _version_file(self, number: int) -> str:

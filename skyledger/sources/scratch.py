@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources import storage
+from skyledger.sources.files import Stored, store, store_counted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,7 +33,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     That cuts their lineage in a way that survives the loss of executors, and tells the planner their size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store(rows, f"{scratch_folder(rows.sparkSession)}/rows", "parquet")
+
+
+def materialize_counted(rows: DataFrame) -> Stored:
+    """``materialize`` the rows and count them on the way."""
+    return store_counted(rows, f"{scratch_folder(rows.sparkSession)}/rows", "parquet")

@@ -4,23 +4,19 @@ Each increment replaces a folder of its own in silver and quarantine, and upsert
 So when Spark repeats an increment after a failure, no record is lost or stored twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.datasets import Dataset
-from skyledger.operators.merge import Precedence
-from skyledger.plans.loading import Sorted, sort_out
-from skyledger.sources import storage
+from skyledger.operators.merge import Precedence, latest_per_key
+from skyledger.operators.quality import Split, conform, split
+from skyledger.plans.loading import sort_out, write_layers
 from skyledger.sources.files import write_table
 from skyledger.sources.lake import Lake
 from skyledger.streaming.runner import start
 
 
-def _add_increment(records: DataFrame, number: int, dataset: Dataset, lake: Lake) -> Sorted:
-    return sort_out(records, dataset, lake, subfolder=f"increment={number}")
-
-
 def load_stream(
     records: DataFrame, dataset: Dataset, lake: Lake, precedence: Precedence, interval: str | None = None
 ) -> StreamingQuery:
@@ -32,7 +28,7 @@ def load_stream(
     gold, whatever_the_cuts = lake.gold(dataset), Precedence(order=precedence.columns)
 
     def handle(increment: DataFrame, number: int) -> None:
-        run = _add_increment(increment, number, dataset, lake)
+        run = sort_out(increment, dataset, lake, subfolder=f"increment={number}")
         if run.good_rows or not gold.current():
             gold.upsert(run.good, whatever_the_cuts)
 
@@ -48,17 +44,19 @@ def sort_out_once(records: DataFrame, dataset: Dataset, lake: Lake, interval: st
     statistics skip most of the others.
     """
     ledger = lake.folder("seen_ids", dataset.name)
-    storage.make_folder(lake.spark, ledger)
 
     def handle(increment: DataFrame, number: int) -> None:
-        first, last = increment.agg(F.min("record_id"), F.max("record_id")).first()
+        subfolder, bounds = f"increment={number}", Observation()
+        ids = increment.select("record_id").observe(bounds, F.min("record_id"), F.max("record_id"))
+        write_table(ids, f"{ledger}/{subfolder}", "parquet")
+        first, last = bounds.get.values()
         stored = lake.spark.read.schema("record_id bigint, increment bigint").parquet(ledger)
         seen = stored.where((F.col("increment") < number) & F.col("record_id").between(first, last))
-        fresh = increment.dropDuplicates(["record_id"]).join(seen, "record_id", "anti").persist()
-        try:
-            _add_increment(fresh, number, dataset, lake)
-            write_table(fresh.select("record_id"), f"{ledger}/increment={number}", "parquet")
-        finally:
-            fresh.unpersist()
+
+        def fresh(side: DataFrame) -> DataFrame:
+            return latest_per_key(side, ["record_id"], ["load_date"]).join(seen, "record_id", "anti")
+
+        good, rejected = split(conform(increment, dataset), dataset)
+        write_layers(Split(fresh(good), fresh(rejected)), dataset, lake, subfolder)
 
     return start(records, handle, lake.folder("checkpoints", f"sort_out_{dataset.name}"), interval)

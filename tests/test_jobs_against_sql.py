@@ -5,6 +5,8 @@ import pytest
 from skyledger.plans import (
     audits,
     audits_sql,
+    cleansing,
+    cleansing_sql,
     duplicates,
     duplicates_sql,
     exports,
@@ -52,18 +54,25 @@ STATEMENTS = {
     upserts.restore_airports_as_of: upserts_sql.RESTORED_AIRPORT_GOLD,
     upserts.replay_airline_quarantine: upserts_sql.AIRLINE_GOLD_AFTER_REPLAY,
     upserts.load_same_day_rerun: upserts_sql.AIRLINE_GOLD_AFTER_CORRECTIONS,
+    upserts.roll_back_airport_load: upserts_sql.AIRPORT_ROLLBACK_CORRECTIONS,
     history.route_changes_per_load: history_sql.ROUTE_CHANGES_PER_LOAD,
     history.airport_overwritten_values: history_sql.OVERWRITTEN_AIRPORT_VALUES,
     history.airline_validity_periods: history_sql.AIRLINE_VALIDITY_PERIODS,
+    history.route_carriers_at_load: history_sql.CARRIERS_AT_LOAD,
     history.stale_routes: history_sql.STALE_ROUTES,
     audits.reconcile_loads: audits_sql.RECONCILIATION,
+    audits.delivery_alerts: audits_sql.DELIVERY_ALERTS,
     audits.profile_feed_columns: audits_sql.COLUMN_PROFILES,
     audits.route_key_conflicts: audits_sql.ROUTE_KEY_CONFLICTS,
     audits.quarantine_outcomes: audits_sql.QUARANTINE_OUTCOMES,
     audits.gold_missing_marks: audits_sql.HOLLOW_GOLD_AIRLINES,
     integrity.shared_iata_codes: integrity_sql.SHARED_CODES,
     integrity.route_orphans: integrity_sql.ORPHANED_ROUTES,
+    integrity.route_code_mismatches: integrity_sql.CODE_MISMATCHES,
     integrity.fill_route_ids: integrity_sql.FILLED_ROUTE_IDS,
+    integrity.early_route_references: integrity_sql.EARLY_REFERENCES,
+    cleansing.country_spellings: cleansing_sql.COUNTRY_SPELLINGS,
+    cleansing.airport_position_faults: cleansing_sql.POSITION_FAULTS,
     duplicates.duplicate_airports: duplicates_sql.CLOSE_AIRPORT_PAIRS,
     marts.routes_enriched: marts_sql.ENRICHED_ROUTES,
     marts.country_pair_routes: marts_sql.COUNTRY_PAIRS,
