@@ -26,10 +26,10 @@ def shortest_paths(links: DataFrame, start: DataFrame, small_remainder: int = SM
     """
     no_previous = F.lit(None).cast(links.schema["src"].dataType)
     frontier = materialize(start.select("node", F.lit(0).alias("hops"), no_previous.alias("previous")))
-    reached = []
+    reached = [frontier]
     for hops in itertools.count(_HOPS_PER_QUERY, _HOPS_PER_QUERY):
         found = materialize(_search_on(links, frontier))
-        reached.append(found)
+        reached.append(found.where(F.col("hops") > hops - _HOPS_PER_QUERY))
         frontier = found.where(F.col("hops") == hops)
         if frontier.isEmpty():
             break

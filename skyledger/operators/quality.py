@@ -1,5 +1,6 @@
 """Validation: every record is either good or rejected for one stated reason."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 from typing import NamedTuple
@@ -21,6 +22,10 @@ class Split(NamedTuple):
     rejected: DataFrame
 
 
+def _all_present(columns: Sequence[str]) -> Column:
+    return reduce(and_, map(F.isnotnull, columns), F.lit(True))
+
+
 def _rules(records: DataFrame, dataset: Dataset) -> dict[str, Column]:
     """What a good record satisfies, in order of precedence, by the reason given for breaking it."""
     rules = {}
@@ -29,7 +34,7 @@ def _rules(records: DataFrame, dataset: Dataset) -> dict[str, Column]:
     if dataset.id_column:
         rules["null_key"] = F.isnotnull(dataset.id_column)
         rules["negative_key"] = F.col(dataset.id_column) >= 0
-    rules["null_required"] = reduce(and_, map(F.isnotnull, dataset.required), F.lit(True))
+    rules["null_required"] = _all_present(dataset.required)
     return rules
 
 
@@ -56,6 +61,12 @@ def split(records: DataFrame, dataset: Dataset) -> Split:
     )
 
 
+def split_by_required(records: DataFrame, required: Sequence[str]) -> Split:
+    """Separate the rows of any table, unchanged, by whether none of the required columns is null."""
+    complete = _all_present(required)
+    return Split(good=records.where(complete), rejected=records.where(~complete))
+
+
 def conform(records: DataFrame, dataset: Dataset) -> DataFrame:
     """Give the supplier's columns their declared types, matching them by name.
 

@@ -68,7 +68,7 @@ class GoldTable:
             return self._version(numbers[-1])
         if storage.exists(self.spark, f"{self.path}/*.parquet"):
             plain = self.spark.read.parquet(self.path)
-            return Version(number=0, folder=".", schema=plain.schema.toDDL(), buckets=0, rows=plain.count())
+            return Version(number=0, folder="", schema=plain.schema.toDDL(), buckets=0, rows=plain.count())
         return None
 
     def read(self, number: int | None = None) -> DataFrame:

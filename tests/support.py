@@ -1,21 +1,32 @@
-"""Helpers for comparing results and looking at plans."""
+"""Helpers for comparing results, looking at plans and stopping runs."""
 
 import math
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = [f"{name}_{kind}" for name in ("airline", "airport", "plane", "route") for kind in ("feed", "csv")]
+from skyledger.sources import storage
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+class PowerCut(Exception):
+    """Ends a run at a chosen point."""
+
+
+def power_cut_before_publishing():
+    """A context in which a run ends with gold's new files written, just before they would become current."""
+    return patch.object(storage, "rename", side_effect=PowerCut)
+
+
 def connect(tables: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB session with the archive's tables as views."""
     connection = duckdb.connect()
-    for table in TABLES:
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{tables}/{table}.parquet'")
+    for table in [*Path(tables).glob("*_feed.parquet"), *Path(tables).glob("*_csv.parquet")]:
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
