@@ -12,3 +12,10 @@ def is_late() -> Column:
 def delay_seconds() -> Column:
     """Whole seconds from the start of the delivery's day to the record's arrival."""
     return (F.col("received_at") - F.col("batch_date").cast("timestamp_ntz")).cast("bigint")
+
+
+def arrival_hour() -> Column:
+    """The start of the clock hour in which the record was received."""
+    received = F.col("received_at")
+    # date_trunc would go through the session's zone, where this hour may not exist.
+    return received.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(received))

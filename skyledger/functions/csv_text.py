@@ -19,7 +19,7 @@ _AFTER_DIGITS = ":"
 def field_count(line: Column) -> Column:
     """The number of fields in a line. A trailing comma adds one; a quoted comma does not."""
     unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    return F.regexp_count(unquoted, F.lit(",")) + 1
+    return F.array_size(F.split(unquoted, ","))
 
 
 def type_rank(value: Column) -> Column:

@@ -17,16 +17,15 @@ TRADE_WORDS = (
 # What the supplier writes in a code column in place of a code.
 NO_CODE = ("", "-", "N/A", MISSING_MARK)
 
-# Each accented letter of the Latin blocks, and the plain letter that it is composed from.
-_PLAIN_LETTERS = {
-    letter: parts[0] for letter in map(chr, range(0xC0, 0x250)) if len(parts := unicodedata.normalize("NFD", letter)) > 1
-}
+# The accented letters of the Latin blocks, and the plain letters that they are composed from.
+_ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0x250)) if not unicodedata.is_normalized("NFD", letter))
+_PLAIN = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
 def fold(text: Column) -> Column:
     """Lower-case text without accents, as words separated by single spaces. Null if no word is left."""
     lower = F.lower(F.nullif(text, F.lit(MISSING_MARK)))
-    plain = F.regexp_replace(F.translate(lower, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())), r"\p{M}+", "")
+    plain = F.regexp_replace(F.translate(lower, _ACCENTED, _PLAIN), r"\p{M}+", "")
     return F.nullif(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), F.lit(""))
 
 

@@ -11,7 +11,7 @@ from skyledger.operators.unions import union_all
 from skyledger.sources.scratch import materialize
 
 # How many hops go into one query before its result is stored and the lineage starts afresh.
-_HOPS_PER_QUERY = 5
+_HOPS_PER_QUERY = 4
 # About the most destinations that are kept in one row; a hub has several such rows.
 _DESTS_PER_ROW = 2000
 
@@ -24,16 +24,11 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     after 0, 1, 2, ... damped hops if every node starts with 1. The walks need no total in between, so each
     is just a join and a sum; the weights follow at the end from one total per walk.
     """
-    nodes = materialize(degrees(links).drop("degree"))
-    part = F.pmod(F.xxhash64("dest"), F.ceil(F.col("out_links") / _DESTS_PER_ROW))
-    outgoing = materialize(
-        lookup(links, nodes.toDF("src", "out_links"), "src")
-        .groupBy("src", "out_links", part)
-        .agg(F.collect_list("dest").alias("dests"))
-        .select(F.col("src").alias("node"), "dests", (damping / F.col("out_links")).alias("share"))
-    )
+    # Numbers are cheaper to shuffle than names. Being stored, they stay the same when a later task is retried.
+    nodes = materialize(degrees(links).select("node", F.monotonically_increasing_id().alias("id"), "out_links"))
+    outgoing = materialize(_outgoing(links, nodes, damping))
 
-    walks = [nodes.select("node", F.lit(1.0).alias("amount"), F.lit(0).alias("hops"))]
+    walks = [nodes.select("id", F.lit(1.0).alias("amount"), F.lit(0).alias("hops"))]
     for done in range(0, iterations, _HOPS_PER_QUERY):
         walk, longer = walks[-1].where(F.col("hops") == done), []
         for hops in range(done + 1, min(done + _HOPS_PER_QUERY, iterations) + 1):
@@ -44,14 +39,26 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     all_walks = union_all(walks)
     totals = dict(all_walks.groupBy("hops").sum("amount").collect())
     weight = F.get(F.lit(_walk_weights(totals, iterations)), "hops")
-    scores = all_walks.groupBy("node").agg(F.sum(weight * F.col("amount")).alias("score"))
-    return scores.join(nodes, "node")
+    scores = all_walks.groupBy("id").agg(F.sum(weight * F.col("amount")).alias("score"))
+    return scores.join(nodes, "id").select("node", "score", "out_links")
+
+
+def _outgoing(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """Rows of a node's ``id``, some of its ``dests``, and the ``share`` of its amount that each of them gets."""
+    numbered = lookup(links, nodes.withColumnRenamed("node", "src"), "src")
+    numbered = lookup(numbered, nodes.selectExpr("node AS dest", "id AS dest_id"), "dest")
+    part = F.pmod(F.xxhash64("dest_id"), F.ceil(F.col("out_links") / _DESTS_PER_ROW))
+    return (
+        numbered.groupBy("id", "out_links", part)
+        .agg(F.collect_list("dest_id").alias("dests"))
+        .select("id", "dests", (damping / F.col("out_links")).alias("share"))
+    )
 
 
 def _pass_on(walk: DataFrame, outgoing: DataFrame) -> DataFrame:
-    passed = lookup(outgoing, walk, "node", "inner").selectExpr("explode(dests) AS node", "amount * share AS amount")
+    passed = lookup(outgoing, walk, "id", "inner").selectExpr("explode(dests) AS id", "amount * share AS amount")
     # The next hop's join would add this filter to its copy of the walk alone, and so compute the walk twice.
-    return passed.where("node IS NOT NULL").groupBy("node").sum("amount").toDF("node", "amount")
+    return passed.where("id IS NOT NULL").groupBy("id").sum("amount").toDF("id", "amount")
 
 
 def _walk_weights(totals: dict[int, float], iterations: int) -> list[float]:

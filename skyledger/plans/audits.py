@@ -9,10 +9,11 @@ from skyledger.operators.joins import lookup
 from skyledger.operators.quality import REJECT_REASON, is_valid, reject_reason
 from skyledger.operators.unions import per_dataset
 from skyledger.sources.archive import BY_ARRIVAL, Archive, stamped
+from skyledger.sources.scratch import materialize
 
-# A delivery is judged against this many before it.
+# A delivery is judged against this many before it, once there are so many.
 BASELINE_DELIVERIES = 4
-# It is unusual if its size is off by more than this factor, or its share of rejects is more than this many times theirs.
+# It is unusual if its size is off by more than this factor, or its share of rejects is up by more.
 ALERT_FACTOR = 2
 
 
@@ -37,28 +38,35 @@ def reconcile_loads(spark: SparkSession, tables: str) -> DataFrame:
     return per_dataset(DATASETS, lambda dataset: reconcile(archive.feed(dataset), dataset))
 
 
-def delivery_alerts(spark: SparkSession, tables: str) -> DataFrame:
-    """Compare each delivery's size and share of rejects with the few before, to catch a cut-off or garbled one.
+def judge_deliveries(totals: DataFrame) -> DataFrame:
+    """Add what is usual, and an ``alert``, to each delivery's ``rows_read`` and ``rejected_rows``.
 
-    ``alert`` is the first of ``too_small``, ``too_large`` and ``many_rejects`` that applies, else null.
+    The alert is the first of ``too_small``, ``too_large`` and ``many_rejects`` that applies, else null. The
+    usual size is a median, so that one full resend does not make the next deliveries look small.
     """
-    archive = Archive(spark, tables)
-
-    def totals(dataset: Dataset) -> DataFrame:
-        feed = archive.feed(dataset)
-        rejects = F.count_if(~is_valid(feed, dataset))
-        return feed.groupBy("batch_date").agg(F.count("*").alias("rows_read"), rejects.alias("rejected_rows"))
-
     baseline = Window.partitionBy("dataset").orderBy("batch_date").rowsBetween(-BASELINE_DELIVERIES, -1)
     rows, rejected = F.col("rows_read"), F.col("rejected_rows")
-    usual_rows, usual_rate = F.avg(rows).over(baseline), F.sum(rejected).over(baseline) / F.sum(rows).over(baseline)
+    has_baseline = F.count("*").over(baseline) == BASELINE_DELIVERIES
+    usual_rows = F.when(has_baseline, F.percentile(rows, 0.5).over(baseline))
+    usual_rate = F.when(has_baseline, F.sum(rejected).over(baseline) / F.sum(rows).over(baseline))
     alert = (
         F.when(rows * ALERT_FACTOR < usual_rows, "too_small")
         .when(rows > ALERT_FACTOR * usual_rows, "too_large")
         .when(rejected / rows > ALERT_FACTOR * usual_rate, "many_rejects")
     )
-    judged = {"usual_rows": usual_rows, "usual_reject_rate": usual_rate, "alert": alert}
-    return per_dataset(DATASETS, totals).withColumns(judged)
+    return totals.withColumns({"usual_rows": usual_rows, "usual_reject_rate": usual_rate, "alert": alert})
+
+
+def delivery_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Compare each delivery's size and share of rejects with the few before, to catch a cut-off or garbled one."""
+    archive = Archive(spark, tables)
+
+    def totals(dataset: Dataset) -> DataFrame:
+        feed = archive.feed(dataset)
+        rejects = F.count_if(~is_valid(feed, dataset))
+        return feed.groupBy("batch_date").agg(F.count("*").alias("rows_read"), rejects.alias("rejected_rows"))
+
+    return judge_deliveries(per_dataset(DATASETS, totals))
 
 
 def profile_feed_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -101,7 +109,7 @@ def route_key_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     records = records.withColumn("group_hash", F.xxhash64(*group))
     repeated = records.groupBy("group_hash").agg((F.min("record_id") < F.max("record_id")).alias("several"))
     return (
-        lookup(records, repeated.where("several"), "group_hash", "semi")
+        lookup(records, materialize(repeated.where("several")), "group_hash", "semi")
         .groupBy(*group, *ROUTE.attributes)
         .agg(F.count_distinct("record_id").alias("records"), F.max("record_id").alias("last_record_id"))
         # Rows with one record_id are copies and fall in one variant, so the variants' counts add up.

@@ -35,8 +35,9 @@ def _totals(dataset: str, rules: str) -> str:
 
 
 DELIVERY_ALERTS = f"""
-SELECT *, avg(rows_read) OVER baseline AS usual_rows,
-       sum(rejected_rows) OVER baseline / sum(rows_read) OVER baseline AS usual_reject_rate,
+SELECT *, CASE WHEN count(*) OVER baseline = 4 THEN median(rows_read) OVER baseline END AS usual_rows,
+       CASE WHEN count(*) OVER baseline = 4 THEN sum(rejected_rows) OVER baseline / sum(rows_read) OVER baseline END
+           AS usual_reject_rate,
        CASE WHEN 2 * rows_read < usual_rows THEN 'too_small' WHEN rows_read > 2 * usual_rows THEN 'too_large'
             WHEN rejected_rows / rows_read > 2 * usual_reject_rate THEN 'many_rejects' END AS alert
 FROM ({_totals("airline", AIRLINE_RULES)} UNION ALL {_totals("airport", AIRPORT_RULES)}

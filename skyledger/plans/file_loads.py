@@ -4,10 +4,11 @@ Each job restores the archive's lines as files in scratch space and loads those
 ``tables`` is the archive's folder. The layers go under ``root``, or to scratch space if it is left out.
 """
 
-from dataclasses import astuple
+from dataclasses import asdict
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,13 +67,13 @@ def load_chosen_dataset(
     """
     lake, raw = Lake.at(spark, root), scratch_folder(spark)
 
-    def run(choice: int) -> tuple:
+    def run(choice: int) -> dict:
         if choice in CHOICES:
             _restore_files(spark, tables, CHOICES[choice], raw)
-        return choice, *astuple(load_choice(spark, choice, raw, lake.root))
+        return {"choice": choice, **asdict(load_choice(spark, choice, raw, lake.root))}
 
     reports = run_together(spark, [partial(run, choice) for choice in dict.fromkeys(choices)])
-    return spark.createDataFrame(reports, _REPORT_SCHEMA)
+    return spark.createDataFrame(pa.Table.from_pylist(reports), _REPORT_SCHEMA)
 
 
 def load_first_run(

@@ -15,7 +15,8 @@ from skyledger.sources.archive_sql import (
 
 def _records(table: str, has_header: bool) -> str:
     not_header = "line_no <> 1" if has_header else "true"
-    return f"(SELECT batch_date, line_text, {FIELDS} AS f FROM {table} WHERE trim(line_text, ' ') <> '' AND {not_header})"
+    return f"""(SELECT batch_date, line_text, {FIELDS} AS f FROM {table}
+        WHERE trim(line_text, ' ') <> '' AND {not_header})"""
 
 
 def _whole(field: str, kind: str) -> str:

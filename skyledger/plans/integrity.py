@@ -66,7 +66,8 @@ def find_code_mismatches(routes: DataFrame, airlines: DataFrame, airports: DataF
 
     ``spelling_only`` is true if the two codes differ in nothing but case and spaces.
     """
-    of_airlines, of_airports = coded(airlines).select("airline_id", "iata"), coded(airports).select("airport_id", "iata")
+    of_airlines = coded(airlines).select("airline_id", "iata")
+    of_airports = coded(airports).select("airport_id", "iata")
     for code, known in zip(ROUTE.key, (of_airlines, of_airports, of_airports)):
         routes = lookup(routes, known.toDF(f"{code}_id", f"{code}_held"), f"{code}_id")
     references = [

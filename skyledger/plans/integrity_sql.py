@@ -49,8 +49,8 @@ WHERE given < 3
 
 
 def _mismatches(code: str, holders: str) -> str:
-    return f"""SELECT {ROUTE_KEY}, '{code}' AS column_name, id AS stated_id, {code} AS stated_code, iata AS current_code,
-        lower(replace({code}, ' ', '')) = lower(replace(iata, ' ', '')) AS spelling_only
+    return f"""SELECT {ROUTE_KEY}, '{code}' AS column_name, id AS stated_id, {code} AS stated_code,
+        iata AS current_code, lower(replace({code}, ' ', '')) = lower(replace(iata, ' ', '')) AS spelling_only
         FROM {CURRENT_ROUTES} JOIN {holders} ON id = {code}_id WHERE iata <> {code}"""
 
 

@@ -35,13 +35,15 @@ NETWORK_SUMMARIES = f"""
 WITH gold AS {CURRENT_ROUTES},
      bases AS (SELECT DISTINCT ON (airline) airline, src_airport AS main_base
                FROM gold GROUP BY airline, src_airport ORDER BY count(*) DESC, src_airport)
-SELECT route.airline, count(*) AS routes, list_unique(list(route.src_airport) || list(route.dest_airport))::BIGINT AS airports,
+SELECT route.airline, count(*) AS routes,
+       list_unique(list(route.src_airport) || list(route.dest_airport))::BIGINT AS airports,
        count(*) FILTER (route.codeshare = 'Y') AS codeshare_routes,
        count(*) FILTER (back.airline IS NULL) AS one_way_routes, main_base
 FROM gold AS route
 JOIN bases USING (airline)
 LEFT JOIN gold AS back
-       ON back.airline = route.airline AND back.src_airport = route.dest_airport AND back.dest_airport = route.src_airport
+       ON back.airline = route.airline AND back.src_airport = route.dest_airport
+      AND back.dest_airport = route.src_airport
 GROUP BY route.airline, main_base
 """
 

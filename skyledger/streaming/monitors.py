@@ -1,15 +1,16 @@
 """Running totals over the stream of route records, kept in tables that can be read at any time.
 
-There is no watermark: a record counts however late it comes.
+The table is all the state there is, so there is no watermark: a record counts however late it comes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.datasets import AIRPORT, ROUTE
-from skyledger.functions.arrival import is_late
-from skyledger.operators.merge import Precedence
+from skyledger.functions.arrival import arrival_hour, is_late
 from skyledger.operators.quality import is_valid
 from skyledger.plans.integrity import coded
 from skyledger.sources.gold import GoldTable
@@ -28,53 +29,60 @@ def unknown_airports_table(lake: Lake) -> GoldTable:
 
 
 def track_reject_rates(routes: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Count the records, rejects and late records of every clock hour of arrival.
-
-    Spark's state holds the totals, one small row per hour, and each increment upserts those that moved.
-    """
-    received = F.col("received_at")
-    hour_start = received.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(received))
-    counts = (
-        routes.groupBy(hour_start.alias("hour_start"))
-        .agg(
-            F.count("*").alias("rows_read"),
-            F.count_if(~is_valid(routes, ROUTE)).alias("rejected_rows"),
-            F.count_if(is_late()).alias("late_rows"),
-        )
-        .withColumn("reject_rate", F.col("rejected_rows") / F.col("rows_read"))
+    """Count the records, rejects and late records of every clock hour of arrival."""
+    counted = {"rows_read": F.lit(True), "rejected_rows": ~is_valid(routes, ROUTE), "late_rows": is_late()}
+    tallies = routes.select(
+        arrival_hour().alias("hour_start"), *[holds.cast("bigint").alias(name) for name, holds in counted.items()]
     )
-    table = reject_rates_table(lake)
 
-    def handle(moved: DataFrame, _: int) -> None:
-        table.upsert(moved, Precedence(order=("rows_read",)))
+    def add_up(rows: DataFrame) -> DataFrame:
+        hours = rows.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in counted])
+        return hours.withColumn("reject_rate", F.col("rejected_rows") / F.col("rows_read"))
 
-    return start(counts, handle, lake.folder("checkpoints", "route_reject_rates"), interval)
+    checkpoint = lake.folder("checkpoints", "route_reject_rates")
+    return _keep_totals(tallies, add_up, reject_rates_table(lake), checkpoint, interval)
 
 
 def track_unknown_airports(routes: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """List the codes in valid routes that the lake's airport gold lacks, with how often and when they came.
 
-    The list is all the state there is. Each increment is added to it and publishes one version, so the version
-    number shows whether a repeated increment is already counted. Codes are counted first and looked up
-    afterwards, which makes a hub one row in the join. A code leaves the list once gold has it.
+    Codes are counted first and looked up afterwards, which makes a hub one row in the join. Gold is read anew
+    for each increment, so a code leaves the list once an airport holds it.
     """
     mentions = routes.where(is_valid(routes, ROUTE)).selectExpr(
         "stack(2, src_airport, 1, 0, dest_airport, 0, 1) AS (airport, as_src, as_dest)",
         "received_at AS first_seen",
         "received_at AS last_seen",
     )
-    airports, table = lake.gold(AIRPORT), unknown_airports_table(lake)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        codes = rows.groupBy("airport").agg(F.sum("as_src"), F.sum("as_dest"), F.min("first_seen"), F.max("last_seen"))
+        known = coded(lake.gold(AIRPORT).read()).select(F.col("iata").alias("airport"))
+        return codes.toDF(*mentions.columns).join(known, "airport", "anti")
+
+    checkpoint = lake.folder("checkpoints", "unknown_airports")
+    return _keep_totals(mentions, add_up, unknown_airports_table(lake), checkpoint, interval)
+
+
+def _keep_totals(
+    tallies: DataFrame,
+    add_up: Callable[[DataFrame], DataFrame],
+    table: GoldTable,
+    checkpoint: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Publish what ``add_up`` makes of the stored totals and each increment's tallies together.
+
+    Every increment publishes one version, so the version number shows whether a repeated one is already counted.
+    """
 
     def handle(increment: DataFrame, number: int) -> None:
         version = table.current()
-        if version and version.number > number:
-            return
-        totals = (
-            (table.read().unionByName(increment) if version else increment)
-            .groupBy("airport")
-            .agg(F.sum("as_src"), F.sum("as_dest"), F.min("first_seen"), F.max("last_seen"))
-            .toDF(*increment.columns)
-        )
-        table.replace_unmerged(totals.join(coded(airports.read()).selectExpr("iata AS airport"), "airport", "anti"))
-
-    return start(mentions, handle, lake.folder("checkpoints", "unknown_airports"), interval)
+        increments_counted = version.number if version else 0
+        if increments_counted == number:
+            stored = table.read().select(increment.columns) if version else increment.limit(0)
+            table.replace_unmerged(add_up(stored.unionByName(increment)))
+        elif increments_counted != number + 1:
+            raise RuntimeError(f"{table.path} and {checkpoint} are out of step: reset both or neither")
+
+    return start(tallies, handle, checkpoint, interval)

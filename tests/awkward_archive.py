@@ -23,6 +23,14 @@ BROKEN_TEXT = ["two\nlines", "carriage\r\nreturn\r", "nul\0,\0"]
 NAMES = ["Air Nord", "air nord", " fly Über  Air ", "𝒱ia 𝒱era", "éa b", "tab\tsplit", "long " * 1200]
 CODES = ["AA", "aa", "AA ", "A", "AAA", "B1", "C2", "D3", "E4", "F5", "𝒱", "～", "", "\\N", None]
 IDS = [None, -1, -7, 0, 2**40, 2**63 - 1, *range(1, 40)]
+HOT_KEYS = {
+    "airline_id": 1,
+    "airport_id": 1,
+    "name": "Air Nord",
+    "airline": "AA",
+    "src_airport": "A",
+    "dest_airport": "AA",
+}
 CHOICES = {
     "latitude": [None, 0.0, 0.004, 10.0, 10.005, 89.999, 90.0, -90.0, 91.5, float("nan")],
     "longitude": [None, 0.0, 0.004, 179.999, -179.999, 180.0, -180.0, 20.0, 999.0],
@@ -51,7 +59,6 @@ def _value(column: str, random_source: random.Random, odd_text: list):
 
 
 def _records(dataset: Dataset, count: int, random_source: random.Random, odd_text: list) -> list[dict]:
-    hot = {"airline_id": 1, "airport_id": 1, "name": "Air Nord", "airline": "AA", "src_airport": "A", "dest_airport": "AA"}
     records = []
     for _ in range(count):
         record = {column: _value(column, random_source, odd_text) for column in dataset.columns}
@@ -59,7 +66,7 @@ def _records(dataset: Dataset, count: int, random_source: random.Random, odd_tex
             changed = random_source.sample(dataset.attributes, random_source.randrange(2))
             record = random_source.choice(records) | {column: record[column] for column in changed}
         elif random_source.random() < 1 / 3:
-            record |= {column: hot[column] for column in dataset.key}
+            record |= {column: HOT_KEYS[column] for column in dataset.key}
         records.append(record)
     return records
 
@@ -106,7 +113,13 @@ def _lines(dataset: Dataset, count: int, random_source: random.Random) -> pa.Tab
         for number, text in enumerate(texts, start=2 if part == 2 else 1)
     ]
     random_source.shuffle(lines)
-    schema = {"line_id": "int64", "file_name": "string", "batch_date": "date32", "line_no": "int64", "line_text": "string"}
+    schema = {
+        "line_id": "int64",
+        "file_name": "string",
+        "batch_date": "date32",
+        "line_no": "int64",
+        "line_text": "string",
+    }
     return pa.Table.from_pylist([line | {"line_id": n} for n, line in enumerate(lines)], pa.schema(schema))
 
 

@@ -30,7 +30,8 @@ def test_every_unlabelled_or_held_out_airport_gets_a_training_label(spark, any_t
     result = job(spark, any_tables)
     expected = query(any_tables, f"SELECT airport_id, label FROM {labelled(job)} WHERE NOT trains")
     assert_same_rows(result.select(result.columns[:2]), expected)
-    assert {row[2:] for row in result.collect()} <= set(query(any_tables, f"SELECT label FROM {labelled(job)} WHERE trains"))
+    training_labels = query(any_tables, f"SELECT label FROM {labelled(job)} WHERE trains")
+    assert {row[2:] for row in result.collect()} <= set(training_labels)
 
 
 @pytest.mark.parametrize(("job", "allowance"), [(learn_dst_region, 0.03), (learn_time_zone, 0)])

@@ -27,7 +27,11 @@ CARRIERS = (
     "5,A  B,old,\\N,ABB,AB,Sudia,Y",
     "-- transfer resumed --",
 )
-MORE_CARRIERS = ("3,Aero Nord Regional,\\N,AN,,,Norland,N", "6,New Air,\\N,NA,NEW,NEWAIR,Estia,Y", "5,,\\N,AB,,,Sudia,Y")
+MORE_CARRIERS = (
+    "3,Aero Nord Regional,\\N,AN,,,Norland,N",
+    "6,New Air,\\N,NA,NEW,NEWAIR,Estia,Y",
+    "5,,\\N,AB,,,Sudia,Y",
+)
 AFTER_BOTH = [(1, "Pf", FIRST), (3, "ANR", SECOND), (5, "AB", FIRST), (6, "NA", SECOND)]
 
 
@@ -122,7 +126,7 @@ def test_an_undated_folder_is_todays_delivery_and_its_greatest_row_wins(lake, tm
 
 
 def test_only_good_airports_are_decoded_and_defaulted(lake, tmp_path):
-    line = '"Zed Field","Zed","Norland",ZED,ZEDD,-5.8,144.2,10,10,E,\\N,airport,survey'
+    line = '"Zed Field","Zed","Norland",ZED,ZEDD,-5.8,144.2,10,10,E,\\N,airport,registry'
     run = load_folder(write_lines(tmp_path / "a" / "a.csv", f"4,{line}", f"-4,{line}"), AIRPORT, lake)
     assert rows(lake.gold(AIRPORT).read().select("latitude", "dst", "tz_database")) == [(-5.8, "Europe", "IST")]
     assert rows(run.rejected.select("latitude", "dst", "tz_database")) == [(-5.8, "E", "\\N")]

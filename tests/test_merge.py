@@ -23,7 +23,9 @@ def test_latest_per_key_takes_the_greatest_whole_row_with_nulls_lowest(spark, pa
 def test_upsert_names_what_happened_to_each_key(spark):
     stored = [(1, "kept", 5), (2, "old", 5), (3, None, 5), (4, "newer", 9), (5, "tied", 5)]
     incoming = [(2, None, 6), (3, None, 6), (4, "late", 6), (5, "second", 5), (6, "new", 6)]
-    merged = upsert(spark.createDataFrame(stored, SCHEMA), spark.createDataFrame(incoming, SCHEMA), ["id"], ["record_id"])
+    merged = upsert(
+        spark.createDataFrame(stored, SCHEMA), spark.createDataFrame(incoming, SCHEMA), ["id"], ["record_id"]
+    )
     assert rows(merged) == [
         (1, "kept", 5, "carried"),
         (2, None, 6, "changed"),

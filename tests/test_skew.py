@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from skyledger.datasets import ROUTE
 from skyledger.operators.graph.links import at_both_ends, degrees
+from skyledger.operators.graph.triangles import two_hop_alternatives
 from skyledger.operators.joins import lookup
 from skyledger.operators.merge import latest_per_key
 from skyledger.plans import integrity, marts
 from skyledger.sources.archive import Archive
+from skyledger.sources.scratch import materialize
 from tests.support import final_plan, rows
 
 
@@ -61,7 +63,7 @@ def test_a_lookup_splits_the_hot_key_and_equals_a_plain_join(routes, places, how
     assert rows(joined) == rows(facts.join(places.select("airport_id", "name"), "airport_id", how))
 
 
-@pytest.mark.parametrize("report", [marts.enrich_routes, integrity.find_orphans])
+@pytest.mark.parametrize("report", [marts.enrich_routes, marts.count_country_pairs, integrity.find_orphans])
 def test_all_three_joins_of_a_route_are_split(routes, places, report):
     carriers = places.withColumnRenamed("airport_id", "airline_id")
     assert final_plan(report(routes, carriers, places)).count("skew=true") == 3
@@ -72,6 +74,11 @@ def test_both_ends_of_a_hubs_links_are_split(routes):
     assert final_plan(at_both_ends(links, degrees(links), "degree")).count("skew=true") == 2
 
 
+def test_the_search_for_triangles_is_split_at_a_hub(routes):
+    links = materialize(routes.selectExpr("if(id % 3 = 0, -1, id) AS src", "if(id % 3 = 1, -1, id + 1) AS dest"))
+    assert final_plan(two_hop_alternatives(links)).count("skew=true") == 2
+
+
 def test_current_rows_are_filtered_pruned_and_thinned_before_their_one_shuffle(spark, sample_tables, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     current = Archive(spark, sample_tables).current(ROUTE).select(*ROUTE.key, "stops")

@@ -119,7 +119,8 @@ def test_unknown_airports_are_counted_once_and_leave_the_list_when_gold_gets_the
         return rows(monitors.unknown_airports_table(lake).read())
 
     def deliver(*airports: tuple[int, str]) -> None:
-        lake.gold(AIRPORT).upsert(spark.createDataFrame(airports, "airport_id bigint, iata string"), Precedence(("iata",)))
+        delivery = spark.createDataFrame(airports, "airport_id bigint, iata string")
+        lake.gold(AIRPORT).upsert(delivery, Precedence(order=("iata",)))
 
     deliver((1, "A"), (2, "\\N"))
     feed.land((1, "A", "X", NEXT_WEEK), (2, "\\N", "A", NIGHT))
@@ -132,3 +133,11 @@ def test_unknown_airports_are_counted_once_and_leave_the_list_when_gold_gets_the
     deliver((3, "X"))
     feed.land((5, "A", "X", NEXT_WEEK))
     assert drain() == expected[1:]
+
+
+def test_totals_that_do_not_belong_to_the_checkpoint_are_refused(spark, lake, feed):
+    for _ in range(2):
+        monitors.reject_rates_table(lake).replace_unmerged(spark.range(1))
+    feed.land((1, "A", "B", NIGHT))
+    with pytest.raises(StreamingQueryException, match="out of step"):
+        monitors.track_reject_rates(feed.stream(), lake).awaitTermination()
