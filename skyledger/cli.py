@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from skyledger.datasets import Dataset
 from skyledger.jobs import JOBS, summary
 from skyledger.plans.loading import CHOICES, UNKNOWN_CHOICE, by_load_date, load_deliveries, replay_quarantine
+from skyledger.reports import REPORTS
 from skyledger.sources.deliveries import watch_deliveries
 from skyledger.sources.files import FILE_FORMATS, SAVE_MODES, write_table
 from skyledger.sources.gold import GoldTable, Version
@@ -30,8 +31,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def load(options: argparse.Namespace) -> None:
     """Load a dataset's CSV deliveries into silver, quarantine and gold."""
     dataset = options.dataset
-    report = load_deliveries(f"{options.raw}/{dataset.name}", dataset, _lake(options), options.since, options.date)
-    print(json.dumps(asdict(report)))
+    counts = load_deliveries(f"{options.raw}/{dataset.name}", dataset, _lake(options), options.since, options.date)
+    print(json.dumps(asdict(counts)))
 
 
 def watch(options: argparse.Namespace) -> None:
@@ -65,6 +66,11 @@ def export(options: argparse.Namespace) -> None:
     write_table(rows, options.to, options.format, options.mode)
 
 
+def report(options: argparse.Namespace) -> None:
+    """Build a report from the gold tables and write it."""
+    write_table(REPORTS[options.report].run(_lake(options)), options.to, options.format, options.mode)
+
+
 def jobs(_: argparse.Namespace) -> None:
     """List the jobs that run on the archive."""
     width = max(map(len, JOBS))
@@ -108,12 +114,12 @@ def _setting(assignment: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, table, source, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    session, dataset, lake, raw, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     session.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
-    names = ", ".join(f"{number} or {dataset.name}" for number, dataset in CHOICES.items())
-    table.add_argument("dataset", type=_dataset, help=names)
-    table.add_argument("--lake", required=True, help="the folder that holds silver, quarantine and gold")
-    source.add_argument("--raw", required=True, help="the folder that holds a folder of CSV files for each dataset")
+    names = ", ".join(f"{number} or {choice.name}" for number, choice in CHOICES.items())
+    dataset.add_argument("dataset", type=_dataset, help=names)
+    lake.add_argument("--lake", required=True, help="the folder that holds silver, quarantine and gold")
+    raw.add_argument("--raw", required=True, help="the folder that holds a folder of CSV files for each dataset")
     output.add_argument("--to", required=True, help="the folder to write")
     output.add_argument("--format", choices=FILE_FORMATS, default="csv", help="default: csv")
     output.add_argument("--mode", choices=SAVE_MODES, default="error", help="if the folder exists; default: error")
@@ -122,20 +128,22 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(command.__name__, parents=shared, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        added = commands.add_parser(command.__name__, parents=[*shared, session], help=purpose, description=purpose)
         added.set_defaults(command=command)
         return added
 
-    loading = add(load, table, source, session)
+    loading = add(load, dataset, raw, lake)
     loading.add_argument("--since", type=date.fromisoformat, default=date.min, help="skip deliveries before this date")
     loading.add_argument("--date", type=date.fromisoformat, help="the date of an undated delivery; default: today")
-    add(watch, table, source, session).add_argument("--every", help="how often to look for files, e.g. '10 minutes'")
-    add(replay, table, session).add_argument("--require", nargs="*", required=True, help="the columns to require")
-    add(versions, table, session)
-    add(rollback, table, session).add_argument("--version", type=int, required=True, help="the version to return to")
-    add(export, table, output, session).add_argument("--changes-since", type=int, help="the version to compare with")
+    add(watch, dataset, raw, lake).add_argument("--every", help="how often to look for files, such as '10 minutes'")
+    add(replay, dataset, lake).add_argument("--require", nargs="*", required=True, help="the columns to require")
+    add(versions, dataset, lake)
+    add(rollback, dataset, lake).add_argument("--version", type=int, required=True, help="the version to return to")
+    add(export, dataset, lake, output).add_argument("--changes-since", type=int, help="the version to compare with")
+    add(report, lake, output).add_argument("report", choices=REPORTS, metavar="report", help=", ".join(REPORTS))
     add(jobs)
-    running = add(run, output, session)
+    running = add(run, output)
     running.add_argument("job", choices=JOBS, metavar="job", help="a name that the jobs command lists")
     running.add_argument("--archive", required=True, help="the folder that holds the archive's tables")
     return parser

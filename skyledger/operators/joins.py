@@ -15,6 +15,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
     relies on. A dimension fresh from a grouping by the same key would share that shuffle and so switch the
     splitting off. Joining on the key's hash as well changes no row, and gives the join its own shuffles.
     """
+    fact_type, dimension_type = (dict(side.dtypes)[key] for side in (facts, dimension))
+    if fact_type != dimension_type:
+        raise TypeError(f"cannot look up the {fact_type} column {key} in a {dimension_type} one: their hashes differ")
     hashed = F.xxhash64(key)
     joined = facts.withColumn(_KEY_HASH, hashed).join(dimension.withColumn(_KEY_HASH, hashed), [_KEY_HASH, key], how)
     return joined.drop(_KEY_HASH)

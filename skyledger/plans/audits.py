@@ -80,14 +80,17 @@ def profile_feed_columns(spark: SparkSession, tables: str) -> DataFrame:
     def text_values(dataset: Dataset) -> DataFrame:
         feed = archive.feed(dataset)
         text = [name for name, kind in feed.dtypes if kind == "string"]
-        return feed.unpivot([], text, "column_name", "value")
+        # A row of nulls that counts for nothing lists the columns of an empty feed too.
+        weightless = spark.sql("SELECT 0 AS weight")
+        weighted = feed.withColumn("weight", F.lit(1)).unionByName(weightless, allowMissingColumns=True)
+        return weighted.unpivot("weight", text, "column_name", "value")
 
     value = F.col("value")
     conditions = {"null_rows": value.isNull(), "marked_rows": value == MISSING_MARK, "blank_rows": is_blank(value)}
     return (
         per_dataset(DATASETS, text_values)
         .groupBy("dataset", "column_name", "value")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .groupBy("dataset", "column_name")
         .agg(
             F.sum("count").alias("total_rows"),

@@ -46,20 +46,21 @@ WINDOW baseline AS (PARTITION BY dataset ORDER BY batch_date ROWS BETWEEN 4 PREC
 """
 
 
-def _cells(dataset: str, columns: str) -> str:
-    return f"""SELECT '{dataset}' AS dataset, column_name, value
-        FROM {dataset}_feed UNPIVOT INCLUDE NULLS (value FOR column_name IN ({columns}))"""
-
-
-COLUMN_PROFILES = rf"""
-SELECT dataset, column_name, count(*) AS total_rows, count(*) - count(value) AS null_rows,
-       count(*) FILTER (value = '\N') AS marked_rows, count(*) FILTER (trim(value, ' ') = '') AS blank_rows,
-       count(DISTINCT value) AS distinct_values, max(length(value))::INTEGER AS max_length
-FROM ({_cells("airline", "name, alias, iata, icao, callsign, country, active")}
-      UNION ALL {_cells("airport", "name, city, country, iata, icao, timezone, dst, tz_database, type, source")}
-      UNION ALL {_cells("plane", "name, iata_code, icao_code")}
-      UNION ALL {_cells("route", "airline, src_airport, dest_airport, codeshare, equipment")})
-GROUP BY dataset, column_name
+def _profiles(dataset: str, columns: str) -> str:
+    return " UNION ALL ".join(
+        rf"""SELECT '{dataset}' AS dataset, '{column}' AS column_name, count(*) AS total_rows,
+            count(*) - count(value) AS null_rows, count(*) FILTER (value = '\N') AS marked_rows,
+            count(*) FILTER (trim(value, ' ') = '') AS blank_rows, count(DISTINCT value) AS distinct_values,
+            max(length(value))::INTEGER AS max_length FROM (SELECT {column} AS value FROM {dataset}_feed)"""
+        for column in columns.split()
+    )
+
+
+COLUMN_PROFILES = f"""
+{_profiles("airline", "name alias iata icao callsign country active")}
+UNION ALL {_profiles("airport", "name city country iata icao timezone dst tz_database type source")}
+UNION ALL {_profiles("plane", "name iata_code icao_code")}
+UNION ALL {_profiles("route", "airline src_airport dest_airport codeshare equipment")}
 """
 
 ROUTE_KEY_CONFLICTS = f"""

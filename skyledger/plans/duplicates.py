@@ -12,6 +12,8 @@ from skyledger.operators.proximity import pairs_within
 from skyledger.sources.archive import Archive
 from skyledger.sources.scratch import materialize
 
+# Two airports that lie no further apart than this are probably one.
+SAME_AIRPORT_KM = 1.0
 # Two carriers are one company if they agree in both features of any of these pairs. One is never enough, as
 # strangers share codes and names. Nor are brand and call sign, for a call sign mostly repeats the brand.
 SAME_COMPANY = (
@@ -24,7 +26,7 @@ SAME_COMPANY = (
 )
 
 
-def find_duplicate_airports(airports: DataFrame, max_km: float) -> DataFrame:
+def find_duplicate_airports(airports: DataFrame, max_km: float = SAME_AIRPORT_KM) -> DataFrame:
     """The pairs of airports with valid positions at most ``max_km`` apart, the lesser id first."""
     placed = airports.where(on_earth(F.col("latitude"), F.col("longitude")))
     points = materialize(placed.select("airport_id", "latitude", "longitude", "city"))
@@ -69,7 +71,7 @@ def find_duplicate_airlines(airlines: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_airports(spark: SparkSession, tables: str, max_km: float = 1.0) -> DataFrame:
+def duplicate_airports(spark: SparkSession, tables: str, max_km: float = SAME_AIRPORT_KM) -> DataFrame:
     """Find current airports that are probably one, because they lie at nearly the same position."""
     return find_duplicate_airports(Archive(spark, tables).current(AIRPORT), max_km)
 

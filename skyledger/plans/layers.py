@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.datasets import AIRLINE, AIRPORT, ROUTE, Dataset
 from skyledger.functions.text import names_where
 from skyledger.operators.quality import split
-from skyledger.plans.loading import sort_out
+from skyledger.plans.loading import triage
 from skyledger.sources.archive import Archive, stamped
 from skyledger.sources.files import store
 from skyledger.sources.lake import Lake
@@ -45,7 +45,7 @@ def split_routes_by_required(
 
     ``missing`` names the required columns that a bad record lacks.
     """
-    run = sort_out(stamped(Archive(spark, tables).feed(ROUTE)), ROUTE.requiring(*required), Lake.at(spark, root))
+    run = triage(stamped(Archive(spark, tables).feed(ROUTE)), ROUTE.requiring(*required), Lake.at(spark, root))
     good = run.good.select("record_id", *required, F.lit("good").alias("side"))
     bad = run.rejected.select("record_id", *required, F.lit("bad").alias("side"))
     return good.unionByName(bad).withColumn("missing", names_where(required, F.isnull))

@@ -25,7 +25,7 @@ UNKNOWN_CHOICE = "enter number between 1 - 4"
 
 
 @dataclass(frozen=True)
-class Sorted:
+class RunResult:
     """What one run put in silver and in quarantine, as read from there, and how many rows each got."""
 
     good: DataFrame
@@ -53,7 +53,7 @@ def by_load_date(dataset: Dataset) -> Precedence:
     return Precedence(order=("load_date",), tie_break=tuple(dataset.attributes))
 
 
-def write_layers(sides: Split, dataset: Dataset, lake: Lake, subfolder: str = "") -> Sorted:
+def write_layers(sides: Split, dataset: Dataset, lake: Lake, subfolder: str = "") -> RunResult:
     """Replace silver with the good records and quarantine with the others; given a subfolder, only that."""
     good, rejected = run_together(
         lake.spark,
@@ -62,32 +62,32 @@ def write_layers(sides: Split, dataset: Dataset, lake: Lake, subfolder: str = ""
             lambda: store_counted(sides.rejected, f"{lake.quarantine(dataset)}/{subfolder}", "csv"),
         ],
     )
-    return Sorted(good.rows, rejected.rows, good.row_count, rejected.row_count)
+    return RunResult(good.rows, rejected.rows, good.row_count, rejected.row_count)
 
 
-def sort_out(records: DataFrame, dataset: Dataset, lake: Lake, subfolder: str = "") -> Sorted:
+def triage(records: DataFrame, dataset: Dataset, lake: Lake, subfolder: str = "") -> RunResult:
     """Validate records, whatever the order and types of their columns, and ``write_layers``."""
     return write_layers(split(conform(records, dataset), dataset), dataset, lake, subfolder)
 
 
-def load(records: DataFrame, dataset: Dataset, lake: Lake, precedence: Precedence) -> Sorted:
+def load(records: DataFrame, dataset: Dataset, lake: Lake, precedence: Precedence) -> RunResult:
     """Run one load of records that have a ``load_date``.
 
     Gold is merged from the silver just written, so the two cannot disagree and the input is not read again.
     """
-    run = sort_out(records, dataset, lake)
+    run = triage(records, dataset, lake)
     lake.gold(dataset).upsert(run.good, precedence)
     return run
 
 
 def load_folder(
     folder: str, dataset: Dataset, lake: Lake, load_date: date | None = None, merge_first_load: bool = True
-) -> Sorted:
+) -> RunResult:
     """Load all CSV files under a folder as one run, dated today unless ``load_date`` says otherwise.
 
     With ``merge_first_load`` off, a run that finds no gold publishes its good rows as they are.
     """
-    run = sort_out(read_delivery(lake.spark, folder, dataset, load_date or date.today()), dataset, lake)
+    run = triage(read_delivery(lake.spark, folder, dataset, load_date or date.today()), dataset, lake)
     gold = lake.gold(dataset)
     if merge_first_load or gold.current():
         gold.upsert(run.good, by_load_date(dataset))

@@ -15,6 +15,9 @@ from skyledger.sources.archive import Archive
 from skyledger.sources.files import store
 from skyledger.sources.lake import Lake
 
+# How many airports of a country are ranked.
+TOP_PLACES = 3
+
 
 def _with_parties(routes: DataFrame, airlines: DataFrame, airports: DataFrame, airport_join: str) -> DataFrame:
     """Routes with the rows that their three ids name, as the structs ``carrier``, ``src`` and ``dest``."""
@@ -95,7 +98,7 @@ def summarise_networks(routes: DataFrame) -> DataFrame:
     )
 
 
-def rank_airports(routes: DataFrame, airports: DataFrame, places: int) -> DataFrame:
+def rank_airports(routes: DataFrame, airports: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """Each country's airports with the most departing routes; the lower id wins a tie.
 
     Routes are counted per airport before the join, so a hub enters it as one row.
@@ -151,7 +154,7 @@ def airline_network_summary(spark: SparkSession, tables: str) -> DataFrame:
     return summarise_networks(Archive(spark, tables).current(ROUTE))
 
 
-def top_airports_per_country(spark: SparkSession, tables: str, places: int = 3) -> DataFrame:
+def top_airports_per_country(spark: SparkSession, tables: str, places: int = TOP_PLACES) -> DataFrame:
     """Rank each country's airports with the most departing routes."""
     archive = Archive(spark, tables)
     return rank_airports(archive.current(ROUTE), archive.current(AIRPORT), places)

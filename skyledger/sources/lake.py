@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.datasets import Dataset
 from skyledger.sources.gold import GoldTable
@@ -39,3 +39,9 @@ class Lake:
         if optional:
             raise ValueError(f"gold cannot merge on a key that may be null: require {', '.join(sorted(optional))}")
         return GoldTable(self.spark, self.folder("gold", dataset.name), dataset.key)
+
+    def current(self, dataset: Dataset) -> DataFrame:
+        """Gold's rows in the dataset's declared types. A number that was loaded as unreadable text is null."""
+        rows = self.gold(dataset).read()
+        declared = {field.name: field.dataType for field in dataset.schema if field.name in rows.columns}
+        return rows.withColumns({name: rows[name].try_cast(kind) for name, kind in declared.items()})

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.datasets import Dataset
 from skyledger.operators.merge import Precedence, latest_per_key
 from skyledger.operators.quality import Split, conform, split
-from skyledger.plans.loading import sort_out, write_layers
+from skyledger.plans.loading import triage, write_layers
 from skyledger.sources.files import write_table
 from skyledger.sources.lake import Lake
 from skyledger.streaming.runner import start
@@ -28,14 +28,14 @@ def load_stream(
     gold, whatever_the_cuts = lake.gold(dataset), Precedence(order=precedence.columns)
 
     def handle(increment: DataFrame, number: int) -> None:
-        run = sort_out(increment, dataset, lake, subfolder=f"increment={number}")
+        run = triage(increment, dataset, lake, subfolder=f"increment={number}")
         if run.good_rows or not gold.current():
             gold.upsert(run.good, whatever_the_cuts)
 
     return start(records, handle, lake.folder("checkpoints", f"load_{dataset.name}"), interval)
 
 
-def sort_out_once(records: DataFrame, dataset: Dataset, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def triage_once(records: DataFrame, dataset: Dataset, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Add each ``record_id`` to silver or quarantine exactly once, however far apart its copies come.
 
     No watermark can promise that, and a state store that forgets nothing would grow on the executors for ever.
@@ -59,4 +59,4 @@ def sort_out_once(records: DataFrame, dataset: Dataset, lake: Lake, interval: st
         good, rejected = split(conform(increment, dataset), dataset)
         write_layers(Split(fresh(good), fresh(rejected)), dataset, lake, subfolder)
 
-    return start(records, handle, lake.folder("checkpoints", f"sort_out_{dataset.name}"), interval)
+    return start(records, handle, lake.folder("checkpoints", f"triage_{dataset.name}"), interval)

@@ -24,7 +24,7 @@ from skyledger.sources.files import read_table, write_table
 from skyledger.sources.lake import Lake
 from skyledger.sources.scratch import scratch_folder
 from skyledger.streaming import monitors
-from skyledger.streaming.loads import load_stream, sort_out_once
+from skyledger.streaming.loads import load_stream, triage_once
 
 INCREMENTS = 3
 
@@ -81,7 +81,7 @@ def stream_airports_once(spark: SparkSession, tables: str) -> DataFrame:
     """Send each streamed airport record once to silver or quarantine, though some come twice, and list both."""
     lake = Lake(spark, scratch_folder(spark))
     feed = Archive(spark, tables).feed(AIRPORT)
-    _play_feed(feed, AIRPORT, lambda airports: sort_out_once(stamped(airports), AIRPORT, lake))
+    _play_feed(feed, AIRPORT, lambda airports: triage_once(stamped(airports), AIRPORT, lake))
     layout = split(stamped(feed), AIRPORT)
     silver = read_table(spark, lake.silver(AIRPORT), "parquet", layout.good.schema)
     quarantine = read_table(spark, lake.quarantine(AIRPORT), "csv", layout.rejected.schema)

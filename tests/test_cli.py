@@ -5,6 +5,7 @@ import json
 import pytest
 
 from skyledger.cli import main
+from skyledger.datasets import ROUTE
 from skyledger.jobs import JOBS
 from skyledger.plans import audits_sql
 from skyledger.sources.files import read_table
@@ -49,6 +50,13 @@ def test_watch_loads_only_what_is_new(skyledger, tmp_path):
     assert [json.loads(line)["rows"] for line in skyledger("versions", *table)] == [1, 2]
 
 
+def test_a_report_is_built_from_what_was_loaded(spark, skyledger, tmp_path):
+    write_lines(tmp_path / "raw" / "route" / "a.csv", ROUTE.header, "AN,1,A,1,B,2,Y,0,", "AN,1,A,1,C,id?,,0,")
+    skyledger("load", "route", "--raw", tmp_path / "raw", "--lake", tmp_path / "lake")
+    skyledger("report", "airline_network_summary", "--lake", tmp_path / "lake", "--to", tmp_path / "out")
+    assert rows(read_table(spark, str(tmp_path / "out"))) == [("AN", "2", "3", "1", "2", "A")]
+
+
 def test_a_listed_job_can_be_run_by_its_name(spark, skyledger, sample_tables, tmp_path):
     assert [line.split()[0] for line in skyledger("jobs")] == list(JOBS)
     skyledger("run", "quarantine_outcomes", "--archive", sample_tables, "--format", "parquet", "--to", tmp_path / "out")

@@ -63,6 +63,11 @@ def test_a_lookup_splits_the_hot_key_and_equals_a_plain_join(routes, places, how
     assert rows(joined) == rows(facts.join(places.select("airport_id", "name"), "airport_id", how))
 
 
+def test_a_lookup_refuses_keys_of_different_types_instead_of_matching_nothing(routes, places):
+    with pytest.raises(TypeError, match="string column airport_id in a bigint"):
+        lookup(routes.select(F.col("src_airport").alias("airport_id")), places, "airport_id")
+
+
 @pytest.mark.parametrize("report", [marts.enrich_routes, marts.count_country_pairs, integrity.find_orphans])
 def test_all_three_joins_of_a_route_are_split(routes, places, report):
     carriers = places.withColumnRenamed("airport_id", "airline_id")

@@ -13,7 +13,7 @@ from skyledger.sources.archive import stamped, watch_feed
 from skyledger.sources.deliveries import watch_deliveries
 from skyledger.sources.files import read_table
 from skyledger.streaming import monitors
-from skyledger.streaming.loads import load_stream, sort_out_once
+from skyledger.streaming.loads import load_stream, triage_once
 from tests.support import power_cut_before_publishing, rows, write_lines
 
 DAY = date(2024, 3, 10)
@@ -83,7 +83,7 @@ def test_an_increment_that_failed_is_loaded_once_after_the_restart(spark, lake,
 
 def test_copies_are_dropped_within_and_across_increments(spark, lake, feed):
     def drain() -> None:
-        sort_out_once(stamped(feed.stream()), ROUTE, lake).awaitTermination()
+        triage_once(stamped(feed.stream()), ROUTE, lake).awaitTermination()
 
     good, bad, same_values = (5, "A", "B", NIGHT), (6, None, "B", NIGHT), (1, "A", "B", NIGHT)
     feed.land(good, good, bad, bad)
