@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 TYPE_NAMES = ("int", "bigint", "double", "string")
 _INT, _BIGINT, _DOUBLE, _STRING = range(len(TYPE_NAMES))
 
-# A quote opens a quoted field only at the start of a field. The quantifiers are possessive, so a field of any
-# length is matched without backtracking.
-_QUOTED_FIELD = r'(?s)"(?<![^,]")(?:[^"\\]++|\\.)*+"'
+# A quote opens a quoted field only at the start of a field. Group 1 is the content if that has no comma or escape;
+# otherwise group 2 is the closing quote. The quantifiers are possessive, so any length is matched in one pass.
+_QUOTED_FIELD = r'(?s)"(?<![^,]")(?:([^",\\]*+)"|(?:[^"\\]++|\\.)*+("))'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 # Every number sorts before this character, which settles most text without a pattern match.
 _AFTER_DIGITS = ":"
 
 
-def field_count(line: Column) -> Column:
-    """The number of fields in a line. A trailing comma adds one; a quoted comma does not."""
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    return F.array_size(F.split(unquoted, ","))
+def bare_fields(line: Column) -> Column:
+    """A line's fields without their quotes, to count them and judge their types. A trailing comma adds a field.
+
+    A quoted field with a comma or an escape in it can only be text, so a lone quote stands in for it.
+    """
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1$2")).otherwise(line)
+    return F.split(unquoted, ",")
 
 
 def type_rank(value: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import cartesian_km, great_circle_km
 from skyledger.operators.joins import lookup
+from skyledger.parallel import shuffle_partitions
 
 # A cell's edge, in search radii. At 4 a point reaches 3.4 cells on average, and never more than 8.
 _CELL_RADII = 4
@@ -39,7 +40,7 @@ def pairs_within(points: DataFrame, id_column: str, max_km: float, slice_rows: i
     visitors = lookup(visitors, crowded, "cell").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
 
     # The work is in the join's output. A stated number of partitions keeps Spark from merging them by input size.
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(points.sparkSession)
     place = ["cell", "slice"]
     return (
         residents.repartition(partitions, *place)

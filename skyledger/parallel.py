@@ -1,4 +1,4 @@
-"""Submitting independent Spark actions together, so that one fills the cores that the other leaves idle."""
+"""Keeping the cluster busy: how wide a shuffle is, and running independent actions together."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +10,12 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run the actions at once, under the caller's job group, and return their results in order.
 

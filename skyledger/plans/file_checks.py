@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.datasets import DATASETS, Dataset
-from skyledger.functions.csv_text import field_count, type_name, type_rank
+from skyledger.functions.csv_text import bare_fields, type_name, type_rank
 from skyledger.functions.text import is_blank
 from skyledger.operators.unions import per_dataset
 from skyledger.sources.archive import Archive
@@ -19,7 +19,7 @@ def check_files(lines: DataFrame, dataset: Dataset) -> DataFrame:
     header, text, fields = _is_header(dataset), F.col("line_text"), F.col("fields")
     header_ok = F.bool_or(header & (text == dataset.header)) if dataset.header else F.lit(None).cast("boolean")
     return (
-        lines.withColumn("fields", F.when(~header & ~is_blank(text), field_count(text)))
+        lines.withColumn("fields", F.when(~header & ~is_blank(text), F.array_size(bare_fields(text))))
         .groupBy("file_name")
         .agg(
             F.count(fields).alias("records"),
@@ -31,30 +31,11 @@ def check_files(lines: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def infer_types(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per delivery and field: how many values it has, and the narrowest type that holds them all.
-
-    That is the widest type that one of them needs, so a single aggregation covers all fields and deliveries.
-    Lines with the wrong number of fields have no say.
-    """
-    text = F.col("line_text")
-    as_text = ", ".join(f"{name} string" for name in dataset.columns)
-    summaries = [
-        F.struct(F.count(name).alias("filled"), F.max(type_rank(F.col(name))).alias("rank")) for name in dataset.columns
-    ]
-    return (
-        lines.where(~_is_header(dataset) & (field_count(text) == len(dataset.columns)))
-        .select("batch_date", F.from_csv(text, F.lit(as_text)).alias("record"))
-        .select("batch_date", "record.*")
-        .groupBy("batch_date")
-        .agg(F.posexplode(F.array(*summaries)).alias("position", "field"))
-        .select(
-            "batch_date",
-            (F.col("position") + 1).alias("field_no"),
-            "field.filled",
-            type_name(F.col("field.rank")).alias("inferred_type"),
-        )
-    )
+def _whole_records(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """The ``batch_date`` and ``fields`` of every line but the headers; null if the number of fields is wrong."""
+    records = lines.where(~_is_header(dataset)).select("batch_date", bare_fields(F.col("line_text")).alias("fields"))
+    # A filter would be pushed below the split, and so split every line twice.
+    return records.withColumn("fields", F.when(F.array_size("fields") == len(dataset.columns), F.col("fields")))
 
 
 def check_csv_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,8 +48,19 @@ def check_csv_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def infer_csv_types(spark: SparkSession, tables: str) -> DataFrame:
-    """Infer the type of every field of every delivery, and flag where it differs from the delivery before."""
+    """Infer the type of every field of every delivery, and flag where it differs from the delivery before.
+
+    A field's type is the widest that one of its values needs, so a single aggregation covers all deliveries.
+    Lines with the wrong number of fields have no say.
+    """
     archive = Archive(spark, tables)
-    types = per_dataset(DATASETS, lambda dataset: infer_types(archive.lines(dataset), dataset))
+    types = (
+        per_dataset(DATASETS, lambda dataset: _whole_records(archive.lines(dataset), dataset))
+        .select("dataset", "batch_date", F.posexplode_outer("fields").alias("position", "field"))
+        .where(F.isnotnull("position"))
+        .withColumn("value", F.nullif("field", F.lit("")))
+        .groupBy("dataset", "batch_date", (F.col("position") + 1).alias("field_no"))
+        .agg(F.count("value").alias("filled"), type_name(F.max(type_rank(F.col("value")))).alias("inferred_type"))
+    )
     before = F.lag("inferred_type").over(Window.partitionBy("dataset", "field_no").orderBy("batch_date"))
     return types.withColumn("drifted", F.coalesce(before != F.col("inferred_type"), F.lit(False)))

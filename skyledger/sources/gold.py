@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.merge import OUTCOME, Precedence, differences, latest_per_key, upsert
+from skyledger.parallel import shuffle_partitions
 from skyledger.sources import storage
 
 # A table gets more buckets when they have grown to twice this size.
@@ -127,7 +128,7 @@ class GoldTable:
             return base.buckets
         # Buckets and shuffle partitions use one hash. If one number divides the other, rows that were
         # shuffled by the key can be written as they lie without each task opening a file for each bucket.
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(self.spark)
         if wanted >= partitions:
             return wanted - wanted % partitions
         return next(count for count in itertools.count(wanted) if partitions % count == 0)

@@ -12,8 +12,9 @@ from skyledger.datasets import Dataset
 from skyledger.operators.merge import Precedence, latest_per_key
 from skyledger.operators.quality import Split, conform, split
 from skyledger.plans.loading import triage, write_layers
-from skyledger.sources.files import write_table
+from skyledger.sources.files import store
 from skyledger.sources.lake import Lake
+from skyledger.sources.scratch import materialize
 from skyledger.streaming.runner import start
 
 
@@ -39,19 +40,20 @@ def triage_once(records: DataFrame, dataset: Dataset, lake: Lake, interval: str
     """Add each ``record_id`` to silver or quarantine exactly once, however far apart its copies come.
 
     No watermark can promise that, and a state store that forgets nothing would grow on the executors for ever.
-    So the ids are kept in a Parquet table. An increment drops its own copies, which are combined before the
-    shuffle, and is then checked against the stored ids within its range: as ids rise with arrival, Parquet's
-    statistics skip most of the others.
+    So the ids are kept in a Parquet table. An increment looks up its own ids there, within their range: as ids
+    rise with arrival, Parquet's statistics skip most of the others. Copies within the increment are thinned
+    before their shuffle.
     """
     ledger = lake.folder("seen_ids", dataset.name)
 
     def handle(increment: DataFrame, number: int) -> None:
         subfolder, bounds = f"increment={number}", Observation()
-        ids = increment.select("record_id").observe(bounds, F.min("record_id"), F.max("record_id"))
-        write_table(ids, f"{ledger}/{subfolder}", "parquet")
+        ids = increment.select("record_id").distinct().observe(bounds, F.min("record_id"), F.max("record_id"))
+        own = store(ids, f"{ledger}/{subfolder}", "parquet")
         first, last = bounds.get.values()
         stored = lake.spark.read.schema("record_id bigint, increment bigint").parquet(ledger)
-        seen = stored.where((F.col("increment") < number) & F.col("record_id").between(first, last))
+        earlier = stored.where((F.col("increment") < number) & F.col("record_id").between(first, last))
+        seen = materialize(earlier.join(own, "record_id", "semi"))
 
         def fresh(side: DataFrame) -> DataFrame:
             return latest_per_key(side, ["record_id"], ["load_date"]).join(seen, "record_id", "anti")

@@ -53,18 +53,19 @@ def test_hollow_values(apply):
     assert apply(text.is_hollow, expected) == expected
 
 
-def test_field_count(apply):
+def test_only_unquoted_commas_separate_fields(apply):
     expected = {
-        "a": 1,
-        "a,b,": 3,
-        ",,": 3,
-        '"a,b",c': 2,
-        '"say \\"a,b\\"",c': 2,
-        '"ends in \\\\","a,b"': 2,
-        '5" nail,6" nail': 2,
-        '"' + "long, " * 50_000 + '",b': 2,
+        "a": ["a"],
+        "a,b,": ["a", "b", ""],
+        '"",," 1","2"': ["", "", " 1", "2"],
+        '"1,2",c': ['"', "c"],
+        '"say \\"a,b\\"",c': ['"', "c"],
+        '"ends in \\\\","a,b"': ['"', '"'],
+        '5" nail,6" nail': ['5" nail', '6" nail'],
+        '"a ",￿': ["a ", "￿"],
+        '"' + "long, " * 50_000 + '",b': ['"', "b"],
     }
-    assert apply(csv_text.field_count, expected) == expected
+    assert apply(csv_text.bare_fields, expected) == expected
 
 
 def test_each_value_gets_the_narrowest_type_that_holds_it(apply):
