@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from skyledger.datasets import Dataset
 from skyledger.jobs import JOBS, summary
+from skyledger.operators.joins import SKEWED_BLOCKS_SETTING
 from skyledger.plans.loading import CHOICES, UNKNOWN_CHOICE, by_load_date, load_deliveries, replay_quarantine
 from skyledger.reports import REPORTS
 from skyledger.sources.deliveries import watch_deliveries
@@ -18,8 +19,8 @@ from skyledger.sources.gold import GoldTable, Version
 from skyledger.sources.lake import Lake
 from skyledger.streaming.loads import load_stream
 
-# A scheduled load opens no web page unless ``--conf`` asks for one.
-_DEFAULT_SETTINGS = {"spark.ui.enabled": "false"}
+# Unless ``--conf`` says otherwise, a command opens no web page, and Spark sees hot keys in a shuffle of any width.
+_DEFAULT_SETTINGS = {"spark.ui.enabled": "false", SKEWED_BLOCKS_SETTING: "5"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

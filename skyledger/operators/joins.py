@@ -1,23 +1,78 @@
-"""Joining many rows to a dimension when one key may hold a large share of them."""
+"""Joining many rows to a dimension when one key, such as a hub or null, may hold a large share of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_KEY_HASH = "__key_hash"
+from skyledger.parallel import shuffle_partitions
+from skyledger.sources.scratch import materialize
+
+# Of a shuffle with more partitions than this, Spark remembers little but the average size. That hides a hot key
+# from adaptive execution, unless the application was started with the setting below.
+_EXACTLY_MEASURED_PARTITIONS = 2000
+SKEWED_BLOCKS_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
+
+_HOT_KEY, _SLICES, _SLICE = "__hot_key", "__slices", "__slice"
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join ``facts`` to ``dimension`` on the column ``key``; ``how`` is left, inner, semi or anti.
+    """Join ``facts`` to a ``dimension`` that has one row per ``key``; ``how`` is left, inner, semi or anti.
 
-    Nothing is forced: Spark broadcasts the dimension only while its size is under the session's threshold.
-    Beyond that, adaptive execution splits the partition of a hot key (a hub, or null) over many tasks. It
-    does so only for a join that has a shuffle of its own on both sides, and whose partitioning no later step
-    relies on. A dimension fresh from a grouping by the same key would share that shuffle and so switch the
-    splitting off. Joining on the key's hash as well changes no row, and gives the join its own shuffles.
+    The dimension is broadcast only while its size is under the session's threshold. Beyond that, the rows
+    of a hot key are split over many tasks: by adaptive execution in a session where that can see them, and
+    otherwise by salting, which costs one more pass over the facts.
     """
     fact_type, dimension_type = (dict(side.dtypes)[key] for side in (facts, dimension))
     if fact_type != dimension_type:
         raise TypeError(f"cannot look up the {fact_type} column {key} in a {dimension_type} one: their hashes differ")
+    if _sees_hot_keys(facts.sparkSession):
+        facts, dimension = _splittable(facts, dimension, key)
+    elif _fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), key, how)
+    else:
+        facts, dimension = _salted(facts, dimension, key)
+    return facts.join(dimension, [_SLICE, key], how).drop(_SLICE)
+
+
+def _sees_hot_keys(spark: SparkSession) -> bool:
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    if any(spark.conf.get(name).lower() != "true" for name in switches):
+        return False
+    if shuffle_partitions(spark) <= _EXACTLY_MEASURED_PARTITIONS:
+        return True
+    return float(spark.sparkContext.getConf().get(SKEWED_BLOCKS_SETTING, "0")) > 0
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner puts the rows' size under ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _splittable(facts: DataFrame, dimension: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the key's hash as a second join column, which changes no match.
+
+    Adaptive execution splits only a join that has shuffles of its own. On the key alone, a dimension fresh from
+    a grouping by that key would lend the join its shuffle, and so switch the splitting off.
+    """
     hashed = F.xxhash64(key)
-    joined = facts.withColumn(_KEY_HASH, hashed).join(dimension.withColumn(_KEY_HASH, hashed), [_KEY_HASH, key], how)
-    return joined.drop(_KEY_HASH)
+    return facts.withColumn(_SLICE, hashed), dimension.withColumn(_SLICE, hashed)
+
+
+def _salted(facts: DataFrame, dimension: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The facts with each hot key dealt into slices of a partition's share, and the dimension with a row for each.
+
+    Fewer keys than there are partitions can each exceed that share, which bounds the broadcast. Rows are dealt
+    by the partition that they come from, so exact copies are spread too, and a retried task deals them alike.
+    """
+    counts = facts.groupBy(F.col(key).alias(_HOT_KEY)).count()
+    share = counts.agg(F.sum("count") / shuffle_partitions(facts.sparkSession)).scalar()
+    sized = counts.select(_HOT_KEY, F.ceil(F.col("count") / share).alias(_SLICES))
+    hot = F.broadcast(materialize(sized.where(F.col(_SLICES) > 1)))
+
+    def sliced(side: DataFrame, number: Column) -> DataFrame:
+        marked = side.join(hot, F.equal_null(key, _HOT_KEY), "left")
+        return marked.withColumn(_SLICE, number).drop(_HOT_KEY, _SLICES)
+
+    slices = F.coalesce(_SLICES, F.lit(1))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    return sliced(facts, F.spark_partition_id() % slices), sliced(dimension, every_slice)

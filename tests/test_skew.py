@@ -23,6 +23,7 @@ def small_cluster(settings):
             "spark.sql.shuffle.partitions": "64",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         }
     )
 
@@ -63,6 +64,34 @@ def test_a_lookup_splits_the_hot_key_and_equals_a_plain_join(routes, places, how
     assert rows(joined) == rows(facts.join(places.select("airport_id", "name"), "airport_id", how))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_salted_lookup_equals_a_plain_join(routes, places, settings, how):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"})
+    known_id = F.when(F.col("airline_id") > 0, F.col("src_airport_id"))
+    facts, names = routes.select(known_id.alias("airport_id"), "load_date"), places.select("airport_id", "name")
+    assert rows(lookup(facts, names, "airport_id", how)) == rows(facts.join(names, "airport_id", how))
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+@pytest.mark.parametrize(
+    "blinding", [{"spark.sql.adaptive.enabled": "false"}, {"spark.sql.shuffle.partitions": "2001"}], ids=["off", "wide"]
+)
+def test_a_hot_key_is_salted_where_adaptive_execution_cannot_see_it(spark, places, settings, blinding, hot_key):
+    settings(blinding)
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id") % 3000)
+    facts = spark.range(0, 60_000, 1, 16).select(key.alias("airport_id"))
+    joined = lookup(facts, places, "airport_id")
+    rows_per_task = dict(joined.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(rows_per_task) == 60_000
+    assert max(rows_per_task) < 60_000 / 6
+
+
+def test_a_dimension_under_the_threshold_is_broadcast_instead_of_salted(routes, places, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "10m"})
+    plan = final_plan(lookup(routes.select(F.col("src_airport_id").alias("airport_id")), places, "airport_id"))
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 1
+
+
 def test_a_lookup_refuses_keys_of_different_types_instead_of_matching_nothing(routes, places):
     with pytest.raises(TypeError, match="string column airport_id in a bigint"):
         lookup(routes.select(F.col("src_airport").alias("airport_id")), places, "airport_id")
