@@ -2,10 +2,12 @@
 
 import argparse
 import json
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from skyledger.datasets import Dataset
@@ -15,7 +17,7 @@ from skyledger.plans.loading import CHOICES, UNKNOWN_CHOICE, by_load_date, load_
 from skyledger.reports import REPORTS
 from skyledger.sources.deliveries import watch_deliveries
 from skyledger.sources.files import FILE_FORMATS, SAVE_MODES, write_table
-from skyledger.sources.gold import GoldTable, Version
+from skyledger.sources.gold import ConcurrentPublishError, GoldTable, Version
 from skyledger.sources.lake import Lake
 from skyledger.streaming.loads import load_stream
 
@@ -26,7 +28,10 @@ _DEFAULT_SETTINGS = {"spark.ui.enabled": "false", SKEWED_BLOCKS_SETTING: "5"}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name. Wrong arguments end the program before a session starts."""
     options = _parser().parse_args(arguments)
-    options.command(options)
+    try:
+        options.command(options)
+    except (AnalysisException, ConcurrentPublishError, FileNotFoundError, ValueError) as refusal:
+        sys.exit(f"skyledger: {refusal}")
 
 
 def load(options: argparse.Namespace) -> None:

@@ -14,28 +14,29 @@ def two_hop_alternatives(links: DataFrame) -> DataFrame:
     third is a busier neighbour of both. Among m links no node has more than sqrt(2m) busier neighbours, and a
     hub has next to none. So those lists are short, and the pairs of a hub's neighbours are never formed.
     """
-    neighbours = [F.concat(f"{end}_busier.outbound", f"{end}_busier.inbound") for end in ("src", "dest")]
-    triangles = at_both_ends(links, materialize(_busier_neighbours(links)), "busier").withColumn(
-        "third", F.explode_outer(F.array_intersect(*neighbours))
+    triangles = at_both_ends(links, materialize(_busier_neighbours(links)), "busier").select(
+        "src",
+        "dest",
+        F.array_intersect("src_busier.outbound", "dest_busier.inbound").alias("between"),
+        F.array_intersect("src_busier.outbound", "dest_busier.outbound").alias("after"),
+        F.array_intersect("src_busier.inbound", "dest_busier.inbound").alias("before"),
     )
-    src, dest, third = F.col("src"), F.col("dest"), F.col("third")
 
-    def to_third(end: str) -> Column:
-        return F.array_contains(f"{end}_busier.outbound", third)
+    def credit(src: Column, dest: Column, vias: Column, least: Column) -> Column:
+        return F.struct(src.alias("src"), dest.alias("dest"), vias.alias("vias"), least.alias("first_via"))
 
-    def from_third(end: str) -> Column:
-        return F.array_contains(f"{end}_busier.inbound", third)
-
-    # The direct entry is there even without a via, so that every link is listed.
-    as_direct = (F.lit(True), src, dest, F.when(to_third("src") & from_third("dest"), third))
-    as_first_hop = (to_third("src") & to_third("dest"), src, third, dest)
-    as_second_hop = (from_third("src") & from_third("dest"), third, dest, src)
-    detours = F.stack(F.lit(3), *as_direct, *as_first_hop, *as_second_hop).alias("linked", "src", "dest", "via")
+    # The third corner lies between the link's ends, after them or before them, which makes the link the
+    # direct flight, the first hop or the second. Every link credits itself, so it is listed even without a via.
+    src, dest, one = F.col("src"), F.col("dest"), F.lit(1)
+    credited = F.concat(
+        F.array(credit(src, dest, F.coalesce(F.array_size("between"), F.lit(0)), F.array_min("between"))),
+        F.transform(F.coalesce("after", F.array()), lambda third: credit(src, third, one, dest)),
+        F.transform(F.coalesce("before", F.array()), lambda third: credit(third, dest, one, src)),
+    )
     return (
-        triangles.select(detours)
-        .where("linked")
+        triangles.select(F.inline(credited))
         .groupBy("src", "dest")
-        .agg(F.count("via").alias("vias"), F.min("via").alias("first_via"))
+        .agg(F.sum("vias").alias("vias"), F.min("first_via").alias("first_via"))
     )
 
 

@@ -33,6 +33,10 @@ class Precedence:
         """The whole ranking among incoming rows."""
         return self.order + self.tie_break
 
+    def regardless_of_run(self) -> "Precedence":
+        """The same ranking for rows that came in separate runs only by chance: it holds against stored rows too."""
+        return Precedence(order=self.columns)
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that is greatest in ``order``, for each key.

@@ -16,10 +16,11 @@ from skyledger.sources.scratch import materialize
 SAME_AIRPORT_KM = 1.0
 # Two carriers are one company if they agree in both features of any of these pairs. One is never enough, as
 # strangers share codes and names. Nor are brand and call sign, for a call sign mostly repeats the brand.
+# ICAO codes are shared so rarely that the brand's first word is enough to confirm one.
 SAME_COMPANY = (
     ("company", "home"),
     ("brand", "iata_code"),
-    ("brand", "icao_code"),
+    ("brand_start", "icao_code"),
     ("iata_code", "icao_code"),
     ("iata_code", "radio_name"),
     ("icao_code", "radio_name"),
@@ -53,7 +54,9 @@ def find_duplicate_airlines(airlines: DataFrame) -> DataFrame:
         "radio_name": clean_code(F.col("callsign")),
     }
     carriers = materialize(airlines.withColumns(features).select("airline_id", *shown, "load_date", *features))
-    groups = match_groups(carriers.withColumn("brand", brand(F.col("company"))), "airline_id", SAME_COMPANY)
+    branded = carriers.withColumn("brand", brand(F.col("company")))
+    branded = branded.withColumn("brand_start", F.substring_index("brand", " ", 1))
+    groups = match_groups(branded, "airline_id", SAME_COMPANY)
     members = carriers.join(groups, "airline_id")
     merit = F.struct(
         clean_code(F.col("active")).eqNullSafe("Y"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.datasets import DATASETS, ROUTE
 from skyledger.functions.arrival import delay_seconds, is_late
 from skyledger.operators.unions import per_dataset
+from skyledger.parallel import shuffle_partitions
 from skyledger.sources.archive import Archive
 
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
@@ -27,14 +28,23 @@ _COUNTERS = 12000
 _MERGE_GROUPS = 256
 
 
+def _in_long_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in only as many tasks as keep the cluster busy, without a shuffle.
+
+    Every task hands in a sketch and a group's sketches are merged in one place, so their number should follow
+    the size of the cluster rather than that of the input.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def approx_gold_growth(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate each route delivery's distinct keys and the size of gold after it, without merging anything.
 
     Each delivery is reduced to one sketch, and gold is the running union of those few sketches.
     """
     sketches = (
-        Archive(spark, tables)
-        .valid(ROUTE)
+        _in_long_tasks(Archive(spark, tables).valid(ROUTE))
         .groupBy(F.col("load_date").alias("batch_date"))
         .agg(F.count("*").alias("good_rows"), F.hll_sketch_agg(F.xxhash64(*ROUTE.key), _HLL_BITS).alias("keys"))
     )
@@ -53,7 +63,8 @@ def approx_arrival_delays(spark: SparkSession, tables: str) -> DataFrame:
     delays = per_dataset(DATASETS, lambda dataset: archive.feed(dataset).where(is_late()).select(delay))
     estimates = F.percentile_approx("delay", [pct / 100 for pct in PERCENTILES], _PERCENTILE_ACCURACY)
     return (
-        delays.groupBy("dataset")
+        _in_long_tasks(delays)
+        .groupBy("dataset")
         .agg(F.count("*").alias("late_rows"), F.map_from_arrays(F.lit(list(PERCENTILES)), estimates).alias("by_pct"))
         .select("dataset", "late_rows", F.explode("by_pct").alias("pct", "delay_seconds"))
         .select("dataset", "pct", "late_rows", "delay_seconds")

@@ -137,9 +137,10 @@ def rebuild(records: DataFrame, dataset: Dataset, lake: Lake, precedence: Preced
 def replay_quarantine(dataset: Dataset, lake: Lake, precedence: Precedence) -> Version:
     """Check the quarantined records again, under the rules that ``dataset`` has now and with their own dates.
 
-    Those that pass are upserted, with the outcome kept in gold; the others stay in quarantine. As that is
-    both input and output, it is first copied to ``replays/``, under the gold version it belongs to. A replay
-    that stopped has not published a new version, so its next attempt finds the copy and starts from there.
+    Those that pass are upserted as if they had passed the first time, with the outcome kept in gold; the others
+    stay in quarantine. As that is both input and output, it is first copied to ``replays/``, under the gold
+    version it belongs to. A replay that stopped has not published a new version, so its next attempt finds the
+    copy and starts from there.
     """
     spark, gold = lake.spark, lake.gold(dataset)
     base = gold.current()
@@ -150,4 +151,4 @@ def replay_quarantine(dataset: Dataset, lake: Lake, precedence: Precedence) -> V
         write_table(text.withColumns(lineage), copy, "parquet")
     released, rejected = split(conform(read_table(spark, copy, "parquet"), dataset), dataset)
     write_table(rejected, lake.quarantine(dataset))
-    return gold.upsert(released, precedence, keep_outcome=True)
+    return gold.upsert(released, precedence.regardless_of_run(), keep_outcome=True)

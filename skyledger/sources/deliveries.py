@@ -26,8 +26,11 @@ _ONLY_CONTROLS = r"\A *+[\x00-\x1f][\x00-\x20]*+\z"
 
 
 def list_deliveries(spark: SparkSession, folder: str) -> dict[date, str]:
-    """The dated delivery folders inside a raw folder, oldest first."""
+    """The dated delivery folders inside a raw folder, oldest first. Data beside them is refused, not passed over."""
     found = storage.names(spark, f"{folder}/{_DATED}*")
+    undated = [name for name in storage.names(spark, f"{folder}/[^._]*") if name not in found] if found else []
+    if undated:
+        raise ValueError(f"{folder} holds dated deliveries, but {undated[0]} belongs to none of them")
     return {date.fromisoformat(name.removeprefix(_DATED)): f"{folder}/{name}" for name in found}
 
 

@@ -23,15 +23,15 @@ def load_stream(
 ) -> StreamingQuery:
     """Add each increment to silver and quarantine, and upsert its good records into gold.
 
-    Where one increment ends is chance, so coming in a later one counts for nothing: the tie-break holds
-    against stored rows too. Gold is all the state there is, and no record is too late for it.
+    Where one increment ends is chance, so coming in a later one counts for nothing. Gold is all the state
+    there is, and no record is too late for it.
     """
-    gold, whatever_the_cuts = lake.gold(dataset), Precedence(order=precedence.columns)
+    gold = lake.gold(dataset)
 
     def handle(increment: DataFrame, number: int) -> None:
         run = triage(increment, dataset, lake, subfolder=f"increment={number}")
         if run.good_rows or not gold.current():
-            gold.upsert(run.good, whatever_the_cuts)
+            gold.upsert(run.good, precedence.regardless_of_run())
 
     return start(records, handle, lake.folder("checkpoints", f"load_{dataset.name}"), interval)
 

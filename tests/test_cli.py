@@ -70,3 +70,9 @@ def test_an_unknown_dataset_is_refused(skyledger, capsys, tmp_path, choice):
     assert stop.value.code == 2
     assert "enter number between 1 - 4" in capsys.readouterr().err
     assert not (tmp_path / "lake").exists()
+
+
+def test_a_missing_raw_folder_is_reported_and_writes_nothing(skyledger, tmp_path):
+    with pytest.raises(SystemExit, match="skyledger: .*does not exist"):
+        skyledger("load", "route", "--raw", tmp_path, "--lake", tmp_path / "lake")
+    assert not (tmp_path / "lake").exists()

@@ -108,6 +108,21 @@ def test_a_stopped_replay_loses_no_released_record(lake, first):
     assert reject_reasons(lake) == ["malformed", "negative_key", "null_key"]
 
 
+def test_a_replay_ends_like_a_load_under_the_relaxed_rule(lake, tmp_path):
+    lines = ("1,Zed,,ZZ,,,Norland,Y", "1,Able,,,,,Norland,Y", "2,Able,,AA,,,Norland,Y", "2,Zed,,,,,Norland,Y")
+    load_folder(write_lines(tmp_path / "a" / "a.csv", *lines), AIRLINE, lake, FIRST)
+    relaxed = AIRLINE.requiring("name", "country")
+    replay_quarantine(relaxed, lake, by_load_date(relaxed))
+    assert gold_carriers(lake) == [(1, "Z", FIRST), (2, "Z", FIRST)]
+
+
+def test_a_file_beside_the_dated_deliveries_is_not_passed_over(spark, lake, raw):
+    write_lines(Path(raw, "airline", "forgotten.csv"), *MORE_CARRIERS)
+    with pytest.raises(ValueError, match="forgotten.csv"):
+        load_choice(spark, 2, raw, lake.root)
+    assert not Path(lake.root).exists()
+
+
 def test_an_unmerged_first_load_keeps_repeated_keys_until_the_next(lake, tmp_path):
     header = ROUTE_AS_TEXT.header
     opening = write_lines(tmp_path / "a" / "a.csv", header, "2B,,AER,,KZN,,,0,", "2B,,AER,,KZN,,,1,", "2B,,,,KZN,,,0,")
