@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -28,6 +29,8 @@ _DEFAULT_SETTINGS = {"spark.ui.enabled": "false", SKEWED_BLOCKS_SETTING: "5"}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name. Wrong arguments end the program before a session starts."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
     try:
         options.command(options)
     except (AnalysisException, ConcurrentPublishError, FileNotFoundError, ValueError) as refusal:

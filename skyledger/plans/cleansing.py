@@ -60,7 +60,7 @@ def country_spellings(spark: SparkSession, tables: str) -> DataFrame:
     archive = Archive(spark, tables)
     countries = per_dataset((AIRLINE, AIRPORT), lambda dataset: archive.current(dataset).select("country"))
     named = countries.where(~is_hollow(F.col("country")))
-    return standardise_countries(named.groupBy("country").agg(F.count("*").alias("holders")))
+    return standardise_countries(materialize(named.groupBy("country").agg(F.count("*").alias("holders"))))
 
 
 def airport_position_faults(spark: SparkSession, tables: str) -> DataFrame:

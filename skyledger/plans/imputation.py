@@ -8,6 +8,7 @@ from skyledger.functions.geo import on_earth
 from skyledger.functions.text import is_missing
 from skyledger.operators import area_model
 from skyledger.sources.archive import Archive
+from skyledger.sources.scratch import materialize
 
 # The supplier's code for an airport that is known to have no daylight saving time.
 NO_DST = "N"
@@ -22,7 +23,7 @@ def impute(airports: DataFrame, label: Column, name: str) -> DataFrame:
     without a valid position are left out.
     """
     placed = airports.where(on_earth(F.col("latitude"), F.col("longitude")))
-    rows = placed.select("airport_id", "country", "latitude", "longitude", label.alias("known"))
+    rows = materialize(placed.select("airport_id", "country", "latitude", "longitude", label.alias("known")))
     trains = F.isnotnull("known") & (F.col("airport_id") % HOLD_OUT_EVERY != 0)
     model = area_model.train(rows.where(trains), "known")
     return area_model.predict(model, rows.where(~trains), "airport_id").select(

@@ -4,6 +4,7 @@ Gold is published last and in one step, and everything before it is simply repla
 load that stopped anywhere is repaired by starting it again, and repeating a finished one changes nothing.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -23,6 +24,8 @@ from skyledger.sources.lake import Lake
 CHOICES = {1: AIRPORT, 2: AIRLINE, 3: PLANE, 4: ROUTE_AS_TEXT}
 UNKNOWN_CHOICE = "enter number between 1 - 4"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -62,6 +65,7 @@ def write_layers(sides: Split, dataset: Dataset, lake: Lake, subfolder: str = ""
             lambda: store_counted(sides.rejected, f"{lake.quarantine(dataset)}/{subfolder}", "csv"),
         ],
     )
+    _log.info("%s: %d rows to silver, %d to quarantine", dataset.name, good.row_count, rejected.row_count)
     return RunResult(good.rows, rejected.rows, good.row_count, rejected.row_count)
 
 
@@ -70,13 +74,16 @@ def triage(records: DataFrame, dataset: Dataset, lake: Lake, subfolder: str = ""
     return write_layers(split(conform(records, dataset), dataset), dataset, lake, subfolder)
 
 
-def load(records: DataFrame, dataset: Dataset, lake: Lake, precedence: Precedence) -> RunResult:
+def load(records: DataFrame, dataset: Dataset, lake: Lake, precedence: Precedence, subfolder: str = "") -> RunResult:
     """Run one load of records that have a ``load_date``.
 
     Gold is merged from the silver just written, so the two cannot disagree and the input is not read again.
+    A run that brings neither a good record nor a new column does not rewrite gold.
     """
-    run = triage(records, dataset, lake)
-    lake.gold(dataset).upsert(run.good, precedence)
+    gold = lake.gold(dataset)
+    run = triage(records, dataset, lake, subfolder)
+    if run.good_rows or not gold.current() or set(run.good.columns) - set(gold.read().columns):
+        gold.upsert(run.good, precedence)
     return run
 
 
@@ -87,12 +94,11 @@ def load_folder(
 
     With ``merge_first_load`` off, a run that finds no gold publishes its good rows as they are.
     """
-    run = triage(read_delivery(lake.spark, folder, dataset, load_date or date.today()), dataset, lake)
-    gold = lake.gold(dataset)
+    records, gold = read_delivery(lake.spark, folder, dataset, load_date or date.today()), lake.gold(dataset)
     if merge_first_load or gold.current():
-        gold.upsert(run.good, by_load_date(dataset))
-    else:
-        gold.replace_unmerged(run.good)
+        return load(records, dataset, lake, by_load_date(dataset))
+    run = triage(records, dataset, lake)
+    gold.replace_unmerged(run.good)
     return run
 
 

@@ -21,11 +21,13 @@ TOP_PLACES = 3
 
 def _with_parties(routes: DataFrame, airlines: DataFrame, airports: DataFrame, airport_join: str) -> DataFrame:
     """Routes with the rows that their three ids name, as the structs ``carrier``, ``src`` and ``dest``."""
+    # What a join adds is carried through the shuffles of those after it, so the narrowest comes first.
+    routes = lookup(routes, airlines.select("airline_id", F.struct("name", "country").alias("carrier")), "airline_id")
     for end in ("src", "dest"):
         place = F.struct("name", "country", "latitude", "longitude").alias(end)
         key = f"{end}_airport_id"
         routes = lookup(routes, airports.select(F.col("airport_id").alias(key), place), key, airport_join)
-    return lookup(routes, airlines.select("airline_id", F.struct("name", "country").alias("carrier")), "airline_id")
+    return routes
 
 
 def enrich_routes(routes: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ A write that stops early leaves a folder that nothing names. Nothing here delete
 
 import itertools
 import json
+import logging
 import math
 import uuid
 from collections.abc import Iterator, Sequence
@@ -29,6 +30,8 @@ BUCKET_BYTES = 128 * 2**20
 # Even a small table is merged by several tasks.
 MIN_BUCKETS = 4
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentPublishError(RuntimeError):
     """Another run published the table first. Running this one again merges into what that one wrote."""
@@ -165,6 +168,7 @@ class GoldTable:
             storage.rename(self.spark, draft, self._version_file(version.number))
         except FileExistsError as error:
             raise ConcurrentPublishError(f"another run published version {version.number} of {self.path}") from error
+        _log.info("%s: published version %d with %d rows", self.path, version.number, version.rows)
         return version
 
     def _write(self, rows: DataFrame, folder: str, buckets: int) -> None:

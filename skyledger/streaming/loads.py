@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.datasets import Dataset
 from skyledger.operators.merge import Precedence, latest_per_key
 from skyledger.operators.quality import Split, conform, split
-from skyledger.plans.loading import triage, write_layers
+from skyledger.plans.loading import load, write_layers
 from skyledger.sources.files import store
 from skyledger.sources.lake import Lake
 from skyledger.sources.scratch import materialize
@@ -26,12 +26,9 @@ def load_stream(
     Where one increment ends is chance, so coming in a later one counts for nothing. Gold is all the state
     there is, and no record is too late for it.
     """
-    gold = lake.gold(dataset)
 
     def handle(increment: DataFrame, number: int) -> None:
-        run = triage(increment, dataset, lake, subfolder=f"increment={number}")
-        if run.good_rows or not gold.current():
-            gold.upsert(run.good, precedence.regardless_of_run())
+        load(increment, dataset, lake, precedence.regardless_of_run(), subfolder=f"increment={number}")
 
     return start(records, handle, lake.folder("checkpoints", f"load_{dataset.name}"), interval)
 

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        # Every job runs on several archives, and can then reuse its generated code.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         # Half an hour off the clock hours and with daylight saving: any result that depends on the zone goes wrong.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

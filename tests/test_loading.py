@@ -9,6 +9,7 @@ from skyledger.datasets import AIRLINE, AIRPORT, PLANE, ROUTE_AS_TEXT
 from skyledger.plans.loading import (
     LoadReport,
     by_load_date,
+    load,
     load_choice,
     load_deliveries,
     load_folder,
@@ -87,6 +88,15 @@ def test_on_one_day_the_later_run_wins_and_repeating_it_changes_nothing(lake, fi
         assert gold_carriers(lake) == [(key, alias, FIRST) for key, alias, _ in AFTER_BOTH]
 
 
+def test_a_run_without_good_records_rewrites_gold_only_for_a_new_column(lake, first, tmp_path):
+    load_folder(first, AIRLINE, lake, FIRST)
+    gold = lake.gold(AIRLINE)
+    load_folder(write_lines(tmp_path / "a" / "a.csv", "-- transfer failed --"), AIRLINE, lake, SECOND)
+    assert gold.current().number == 1
+    load(gold.read().limit(0).selectExpr("*", "name AS motto"), AIRLINE, lake, by_load_date(AIRLINE))
+    assert rows(gold.read().select("airline_id", "motto")) == [(1, None), (3, None), (5, None)]
+
+
 def test_a_stopped_load_is_repaired_by_starting_it_again(lake, first, second):
     load_folder(first, AIRLINE, lake, FIRST)
     before = gold_carriers(lake)
