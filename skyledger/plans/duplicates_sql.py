@@ -1,6 +1,6 @@
-"""The close pairs of ``duplicates`` as a DuckDB query over the archive's tables."""
+"""What ``duplicates`` must find, as DuckDB queries over the archive's tables."""
 
-from skyledger.sources.archive_sql import CURRENT_AIRPORTS, distance_km, on_earth
+from skyledger.sources.archive_sql import CURRENT_AIRLINES, CURRENT_AIRPORTS, distance_km, on_earth
 
 # A hundredth of a degree of latitude is more than a kilometre everywhere.
 CLOSE_AIRPORT_PAIRS = f"""
@@ -10,3 +10,12 @@ SELECT a.airport_id, b.airport_id AS other_airport_id, {distance_km("a", "b")} A
 FROM placed AS a JOIN placed AS b ON b.latitude BETWEEN a.latitude - 0.01 AND a.latitude + 0.01
 WHERE a.airport_id < b.airport_id AND distance_km <= 1
 """
+
+# The plainest duplicates: carriers of one country whose names differ at most in case.
+NAMESAKE_AIRLINES = f"""
+SELECT list(airline_id) AS airline_ids
+FROM {CURRENT_AIRLINES}
+WHERE regexp_matches(name, '^[A-Za-z]{{3}}') AND regexp_matches(country, '^[A-Za-z]{{3}}')
+GROUP BY lower(name), country
+HAVING count(*) > 1
+"""

@@ -95,6 +95,8 @@ UNION ALL SELECT 5, NULL, NULL, NULL, NULL, 'enter number between 1 - 4'
 
 UNMERGED_ROUTE_GOLD = f"SELECT {ROUTE_COLUMNS}, DATE '2024-07-08' AS load_date FROM {_ROUTE_SILVER}"
 
+UNCHECKED_ROUTE_LINES = f"SELECT {ROUTE_COLUMNS} FROM {_ROUTES}"
+
 READABLE_AIRPORT_LINES = f"SELECT * EXCLUDE (line_text, readable) FROM {_AIRPORTS} WHERE readable"
 
 REJECTED_AIRPORT_LINES = f"""

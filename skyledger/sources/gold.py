@@ -4,7 +4,7 @@ Overwriting the folder that an upsert reads from would lose the table to any fai
 every version has a folder of its own, and becomes current only once a small file names it::
 
     <table>/data/<version>-<random>/     Parquet files, bucketed by the key
-    <table>/versions/<version>.json      the folder, schema and bucket count of that version
+    <table>/versions/<version>.json      the folder, schema, key and bucket count of that version
 
 A write that stops early leaves a folder that nothing names. Nothing here deletes or changes a file.
 """
@@ -44,6 +44,7 @@ class Version:
     number: int
     folder: str
     schema: str
+    key: list[str]
     buckets: int
     rows: int
 
@@ -57,7 +58,7 @@ class GoldTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
         self.spark = spark
         self.path = storage.qualify(spark, path)
-        self.key = tuple(key)
+        self.key = list(key)
 
     def versions(self) -> list[Version]:
         """Every published version, oldest first."""
@@ -72,7 +73,7 @@ class GoldTable:
             return self._version(numbers[-1])
         if storage.exists(self.spark, f"{self.path}/*.parquet"):
             plain = self.spark.read.parquet(self.path)
-            return Version(number=0, folder="", schema=plain.schema.toDDL(), buckets=0, rows=plain.count())
+            return Version(0, folder="", schema=plain.schema.toDDL(), key=self.key, buckets=0, rows=plain.count())
         return None
 
     def read(self, number: int | None = None) -> DataFrame:
@@ -159,7 +160,7 @@ class GoldTable:
         number = after.number + 1 if after else 1
         folder, written = f"data/{number:08d}-{uuid.uuid4().hex}", Observation()
         self._write(rows.observe(written, F.count("*").alias("rows")), f"{self.path}/{folder}", buckets)
-        return self._commit(Version(number, folder, rows.schema.toDDL(), buckets, written.get["rows"]))
+        return self._commit(Version(number, folder, rows.schema.toDDL(), self.key, buckets, written.get["rows"]))
 
     def _commit(self, version: Version) -> Version:
         draft = f"{self.path}/versions/{uuid.uuid4().hex}.draft"
@@ -184,7 +185,10 @@ class GoldTable:
     def _version(self, number: int) -> Version:
         if not storage.exists(self.spark, self._version_file(number)):
             raise FileNotFoundError(f"{self.path} has no version {number}")
-        return Version(**json.loads(storage.read_text(self.spark, self._version_file(number))))
+        version = Version(**json.loads(storage.read_text(self.spark, self._version_file(number))))
+        if version.key != self.key:
+            raise ValueError(f"{self.path} is bucketed by {version.key}, so it cannot be used with the key {self.key}")
+        return version
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"

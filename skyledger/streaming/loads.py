@@ -14,7 +14,6 @@ from skyledger.operators.quality import Split, conform, split
 from skyledger.plans.loading import load, write_layers
 from skyledger.sources.files import store
 from skyledger.sources.lake import Lake
-from skyledger.sources.scratch import materialize
 from skyledger.streaming.runner import start
 
 
@@ -41,7 +40,7 @@ def triage_once(records: DataFrame, dataset: Dataset, lake: Lake, interval: str
     rise with arrival, Parquet's statistics skip most of the others. Copies within the increment are thinned
     before their shuffle.
     """
-    ledger = lake.folder("seen_ids", dataset.name)
+    ledger, repeats = lake.folder("seen_ids", dataset.name), lake.folder("repeated_ids", dataset.name)
 
     def handle(increment: DataFrame, number: int) -> None:
         subfolder, bounds = f"increment={number}", Observation()
@@ -50,7 +49,7 @@ def triage_once(records: DataFrame, dataset: Dataset, lake: Lake, interval: str
         first, last = bounds.get.values()
         stored = lake.spark.read.schema("record_id bigint, increment bigint").parquet(ledger)
         earlier = stored.where((F.col("increment") < number) & F.col("record_id").between(first, last))
-        seen = materialize(earlier.join(own, "record_id", "semi"))
+        seen = store(earlier.join(own, "record_id", "semi"), f"{repeats}/{subfolder}", "parquet")
 
         def fresh(side: DataFrame) -> DataFrame:
             return latest_per_key(side, ["record_id"], ["load_date"]).join(seen, "record_id", "anti")

@@ -1,4 +1,4 @@
-"""The command line, driven the way an operator would."""
+"""The command line, used the way an operator would. The delivered lines are made up for the tests."""
 
 import json
 

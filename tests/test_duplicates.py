@@ -1,4 +1,4 @@
-"""Finding what is in gold twice."""
+"""Finding what is in gold twice. The carriers are made up for the tests."""
 
 import math
 import random
@@ -10,7 +10,7 @@ import pytest
 from skyledger.operators.matching import match_groups
 from skyledger.operators.proximity import pairs_within
 from skyledger.plans.duplicates import duplicate_airlines, find_duplicate_airlines
-from skyledger.sources.archive_sql import CURRENT_AIRLINES
+from skyledger.plans.duplicates_sql import NAMESAKE_AIRLINES
 from tests.support import query, rows
 
 CARRIER_SCHEMA = (
@@ -85,8 +85,5 @@ def test_every_group_has_one_survivor_and_holds_the_plain_duplicates(spark, any_
     survivor_of = {row.airline_id: row.survivor_id for row in found}
     assert len(survivor_of) == len(found)
     assert sorted(row.airline_id for row in found if row.is_survivor) == sorted(set(survivor_of.values()))
-    namesakes = f"""SELECT list(airline_id) FROM {CURRENT_AIRLINES}
-        WHERE regexp_matches(name, '^[A-Za-z]{{3}}') AND regexp_matches(country, '^[A-Za-z]{{3}}')
-        GROUP BY lower(name), country HAVING count(*) > 1"""
-    for (ids,) in query(any_tables, namesakes):
+    for (ids,) in query(any_tables, NAMESAKE_AIRLINES):
         assert len({survivor_of[airline_id] for airline_id in ids}) == 1

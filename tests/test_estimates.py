@@ -1,12 +1,13 @@
 """Every estimate lies within its stated distance of the exact figure."""
 
 from bisect import bisect_left, bisect_right
+from itertools import product
 
 import pytest
 
 from skyledger.datasets import DATASETS, ROUTE
 from skyledger.plans.estimates import approx_arrival_delays, approx_gold_growth, approx_hot_route_codes
-from skyledger.sources.archive_sql import GOOD_ROUTES, ROUTE_KEY
+from skyledger.plans.estimates_sql import EXACT_GOLD_GROWTH, ROUTE_CODE_COUNTS, SORTED_ARRIVAL_DELAYS
 from tests.support import query
 
 
@@ -34,13 +35,7 @@ def tables(request):
 
 
 def test_gold_growth(spark, tables):
-    exact = query(
-        tables,
-        f"""SELECT batch_date, count(*), count(DISTINCT ({ROUTE_KEY})), sum(count_if(is_new)) OVER (ORDER BY batch_date)
-        FROM (SELECT *, row_number() OVER (PARTITION BY {ROUTE_KEY} ORDER BY batch_date) = 1 AS is_new
-              FROM {GOOD_ROUTES})
-        GROUP BY batch_date ORDER BY batch_date""",
-    )
+    exact = query(tables, EXACT_GOLD_GROWTH)
     for estimated, true in zip(sorted(approx_gold_growth(spark, tables).collect()), exact, strict=True):
         assert estimated[:2] == true[:2]
         assert estimated[2:] == pytest.approx(true[2:], rel=0.05, abs=2)
@@ -48,24 +43,19 @@ def test_gold_growth(spark, tables):
 
 def test_arrival_delays(spark, tables):
     estimates = sorted(approx_arrival_delays(spark, tables).collect())
-    for dataset in DATASETS:
-        late = f"""SELECT date_sub('second', batch_date::TIMESTAMP, received_at) FROM {dataset.name}_feed
-            WHERE received_at::DATE > batch_date ORDER BY 1"""
-        delays = [delay for (delay,) in query(tables, late)]
-        own = [row for row in estimates if row.dataset == dataset.name]
-        assert [row.pct for row in own] == ([50, 90, 99] if delays else [])
-        for row in own:
-            below, up_to = bisect_left(delays, row.delay_seconds), bisect_right(delays, row.delay_seconds)
-            assert row.late_rows == len(delays)
-            assert below < up_to
-            assert below <= len(delays) * (row.pct + 0.5) / 100 + 1
-            assert up_to >= len(delays) * (row.pct - 0.5) / 100 - 1
+    exact = dict(query(tables, SORTED_ARRIVAL_DELAYS))
+    assert [row[:2] for row in estimates] == list(product(sorted(exact), [50, 90, 99]))
+    for dataset, pct, late_rows, estimate in estimates:
+        below, up_to = bisect_left(exact[dataset], estimate), bisect_right(exact[dataset], estimate)
+        assert late_rows == len(exact[dataset])
+        assert below < up_to
+        assert below <= late_rows * (pct + 0.5) / 100 + 1
+        assert up_to >= late_rows * (pct - 0.5) / 100 - 1
 
 
 def test_hot_route_codes(spark, tables):
     ((total,),) = query(tables, "SELECT count(*) FROM route_feed")
-    counted = f"SELECT name, code, count(*) FROM route_feed UNPIVOT (code FOR name IN ({ROUTE_KEY})) GROUP BY ALL"
-    exact = {(column, code): count for column, code, count in query(tables, counted)}
+    exact = {(column, code): count for column, code, count in query(tables, ROUTE_CODE_COUNTS)}
     estimates = {(column, code): count for column, code, count in approx_hot_route_codes(spark, tables).collect()}
     assert {code for code, count in exact.items() if count >= 0.002 * total} <= estimates.keys()
     for code, estimate in estimates.items():

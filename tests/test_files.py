@@ -7,8 +7,8 @@ from pyspark.errors import AnalysisException
 
 from skyledger.datasets import AIRLINE, PLANE, ROUTE
 from skyledger.plans.file_loads import scan_route_csv
+from skyledger.plans.file_loads_sql import UNCHECKED_ROUTE_LINES
 from skyledger.sources.archive import LINE_SCHEMA
-from skyledger.sources.archive_sql import FIELDS
 from skyledger.sources.deliveries import list_deliveries, read_delivery, read_undeclared, write_deliveries
 from skyledger.sources.files import UnsupportedFormatError, read_table, store_counted, write_table
 from tests.awkward_archive import BROKEN_TEXT, NAMES, ODD_TEXT
@@ -72,8 +72,7 @@ def test_undeclared_files_get_inferred_types_and_names_by_header_or_position(spa
 
 def test_scanning_undeclared_route_files_keeps_every_record(spark, sample_tables):
     routes = scan_route_csv(spark, sample_tables)
-    records = f"SELECT {FIELDS} AS f FROM route_csv WHERE line_no > 1 AND trim(line_text) <> ''"
-    expected = query(sample_tables, f"SELECT f[1], f[2], f[3], f[4], f[5], f[6], f[7], f[8], f[9] FROM ({records})")
+    expected = query(sample_tables, UNCHECKED_ROUTE_LINES)
     assert routes.columns == ROUTE.columns
     assert_same_rows(routes.select([routes[name].cast("string") for name in routes.columns]), expected)
 

@@ -108,6 +108,12 @@ def test_unknown_and_unmerged_versions_are_refused(gold, delivery):
         gold.changes_since(unmerged.number)
 
 
+def test_a_table_cannot_be_merged_on_another_key_than_its_buckets(spark, gold, delivery):
+    gold.upsert(delivery(0, 2, day=1), BY_DAY)
+    with pytest.raises(ValueError, match="bucketed by"):
+        GoldTable(spark, gold.path, ["id", "day"]).upsert(delivery(0, 2, day=1), BY_DAY)
+
+
 def test_nothing_is_left_in_the_catalog(spark, gold, delivery):
     gold.upsert(delivery(0, 2, day=1), BY_DAY)
     gold.read()

@@ -6,44 +6,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.plans.imputation import impute, learn_dst_region, learn_time_zone
-from skyledger.sources.archive_sql import CURRENT_AIRPORTS, on_earth
-from tests.support import assert_same_rows, query, rows
+from skyledger.plans.imputation_sql import DST_GUESSES, ZONE_GUESSES
+from tests.support import query, rows
 
 SCHEMA = "airport_id bigint, country string, latitude double, longitude double, zone string"
-LABELS = {
-    learn_dst_region: "CASE WHEN dst IN ('E', 'A', 'S', 'O', 'Z', 'N') THEN dst END",
-    learn_time_zone: r"nullif(tz_database, '\N')",
-}
-
-
-def labelled(job) -> str:
-    return f"""(SELECT airport_id, country, {LABELS[job]} AS label, label IS NOT NULL AND airport_id % 5 > 0 AS trains
-        FROM {CURRENT_AIRPORTS} AS airport WHERE {on_earth("airport")})"""
+GUESSES = {learn_dst_region: DST_GUESSES, learn_time_zone: ZONE_GUESSES}
 
 
 def predictions(spark, airports: list[tuple]) -> list[tuple]:
     return rows(impute(spark.createDataFrame(airports, SCHEMA), F.col("zone"), "zone").drop("known_zone"))
 
 
-@pytest.mark.parametrize("job", LABELS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", GUESSES, ids=lambda job: job.__name__)
 def test_every_unlabelled_or_held_out_airport_gets_a_training_label(spark, any_tables, job):
-    result = job(spark, any_tables)
-    expected = query(any_tables, f"SELECT airport_id, label FROM {labelled(job)} WHERE NOT trains")
-    assert_same_rows(result.select(result.columns[:2]), expected)
-    training_labels = query(any_tables, f"SELECT label FROM {labelled(job)} WHERE trains")
-    assert {row[2:] for row in result.collect()} <= set(training_labels)
+    expected = sorted(query(any_tables, GUESSES[job]))
+    for row, (airport_id, known, _, training_labels) in zip(rows(job(spark, any_tables)), expected, strict=True):
+        assert row[:2] == (airport_id, known)
+        assert row[2] in training_labels
 
 
 @pytest.mark.parametrize(("job", "allowance"), [(learn_dst_region, 0.03), (learn_time_zone, 0)])
 def test_accuracy_against_guessing_by_country(spark, sample_tables, job, allowance):
-    ((by_country,),) = query(
-        sample_tables,
-        f"""SELECT avg((label IS NOT DISTINCT FROM guess)::INTEGER)
-        FROM {labelled(job)}
-        LEFT JOIN (SELECT DISTINCT ON (country) country, label AS guess FROM {labelled(job)} WHERE trains
-                   GROUP BY country, label ORDER BY count(*) DESC, label) USING (country)
-        WHERE label IS NOT NULL AND NOT trains""",
-    )
+    guesses = query(sample_tables, GUESSES[job])
+    by_country = mean(known == guess for _, known, guess, _ in guesses if known is not None)
     held_out = [known == predicted for _, known, predicted in job(spark, sample_tables).collect() if known is not None]
     assert len(held_out) >= 100
     assert mean(held_out) >= by_country - allowance
