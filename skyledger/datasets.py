@@ -62,6 +62,11 @@ class Dataset:
         """The supplier's columns outside the key."""
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def text_columns(self) -> list[str]:
+        """The supplier's columns that hold text."""
+        return [field.name for field in self.schema if field.dataType == StringType()]
+
     def requiring(self, *columns: str) -> "Dataset":
         """The same dataset under another list of required columns."""
         return replace(self, required=columns)

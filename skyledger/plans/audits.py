@@ -78,19 +78,19 @@ def profile_feed_columns(spark: SparkSession, tables: str) -> DataFrame:
     archive = Archive(spark, tables)
 
     def text_values(dataset: Dataset) -> DataFrame:
-        feed = archive.feed(dataset)
-        text = [name for name, kind in feed.dtypes if kind == "string"]
-        # A row of nulls that counts for nothing lists the columns of an empty feed too.
-        weightless = spark.sql("SELECT 0 AS weight")
-        weighted = feed.withColumn("weight", F.lit(1)).unionByName(weightless, allowMissingColumns=True)
-        return weighted.unpivot("weight", text, "column_name", "value")
+        return archive.feed(dataset).unpivot([], dataset.text_columns, "column_name", "value")
+
+    def zero_counts(dataset: Dataset) -> DataFrame:
+        """These keep the columns of an empty feed on the list."""
+        return spark.sql("SELECT 0 AS count").withColumn("column_name", F.explode(F.lit(dataset.text_columns)))
 
     value = F.col("value")
     conditions = {"null_rows": value.isNull(), "marked_rows": value == MISSING_MARK, "blank_rows": is_blank(value)}
     return (
         per_dataset(DATASETS, text_values)
         .groupBy("dataset", "column_name", "value")
-        .agg(F.sum("weight").alias("count"))
+        .count()
+        .unionByName(per_dataset(DATASETS, zero_counts), allowMissingColumns=True)
         .groupBy("dataset", "column_name")
         .agg(
             F.sum("count").alias("total_rows"),

@@ -20,13 +20,15 @@ from skyledger.plans.loading import by_load_date
 from skyledger.sources import storage
 from skyledger.sources.archive import BY_ARRIVAL, Archive, stamped, watch_feed
 from skyledger.sources.deliveries import watch_deliveries, write_deliveries
-from skyledger.sources.files import read_table, write_table
+from skyledger.sources.files import read_table
 from skyledger.sources.lake import Lake
 from skyledger.sources.scratch import scratch_folder
 from skyledger.streaming import monitors
 from skyledger.streaming.loads import load_stream, triage_once
 
 INCREMENTS = 3
+# Small row groups let all cores share the few files of an increment.
+_ROW_GROUP_BYTES = 2 * 2**20
 
 
 def _play(
@@ -48,11 +50,14 @@ def _play(
 
 
 def _play_feed(feed: DataFrame, dataset: Dataset, start_query: Callable[[DataFrame], StreamingQuery]) -> None:
-    write = partial(write_table, file_format="parquet")
+    def write(increment: DataFrame, folder: str) -> None:
+        increment.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+
     _play(feed, "record_id", write, lambda landing: start_query(watch_feed(feed.sparkSession, landing, dataset)))
 
 
 def _monitored_routes(archive: Archive) -> DataFrame:
+    """All route records, with only the columns that the monitors read."""
     return archive.feed(ROUTE).drop(*ROUTE.attributes)
 
 

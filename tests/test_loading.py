@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from skyledger.datasets import AIRLINE, AIRPORT, PLANE, ROUTE_AS_TEXT
+from skyledger.plans.file_loads import load_chosen_dataset
 from skyledger.plans.loading import (
     LoadReport,
     by_load_date,
@@ -161,3 +162,8 @@ def test_only_good_airports_are_decoded_and_defaulted(lake, tmp_path):
 def test_an_unknown_choice_writes_nothing(spark, lake, raw, choice):
     assert load_choice(spark, choice, raw, lake.root) == LoadReport(message="enter number between 1 - 4")
     assert not Path(lake.root).exists()
+
+
+def test_a_report_of_nothing_but_unknown_choices_keeps_its_columns(spark, empty_tables):
+    report = load_chosen_dataset(spark, empty_tables, choices=(9, 9))
+    assert rows(report) == [(9, None, None, None, None, "enter number between 1 - 4")]
