@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 def start(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Hand each increment's new or updated rows, with its number, to ``handle``, going on from ``checkpoint``.
+    """Hand each increment's rows, with its number, to ``handle``, going on from ``checkpoint``.
 
     The query looks for input at the given interval, such as ``"10 minutes"``. Without one it takes what has
     arrived and ends. After a failure the last increment comes again under its number, so ``handle`` must
     give the same result when it is repeated.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
     return writer.start(checkpointLocation=checkpoint)
