@@ -1,32 +1,31 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
 import math
-from collections.abc import Hashable, Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.graph.links import SMALL_REMAINDER, at_both_ends
+from skyledger.operators.graph.links import at_both_ends
 from skyledger.operators.joins import lookup
 from skyledger.sources.scratch import materialize, materialize_counted
 
 
-def connected_components(links: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` with its ``component``, the least node that it is connected to, and the ``component_size``.
 
     Direction is ignored. Every node joins the neighbour with the least hash, and the groups are the nodes of
     the next graph. That shrinks by a constant factor each time, so even a long chain takes a logarithmic
-    number of steps.
+    number of steps. The first step goes by the nodes' own order instead, which settles at once the groups whose
+    members all link to the least of them.
     """
     steps, links_left = [], math.inf
-    while links_left > small_remainder:
+    while links_left:
         # Keeping a hash for two steps lets the group that took in a hub collect all of its spokes.
-        steps.append(materialize(_group_by_least_neighbour(links, seed=len(steps) // 2)))
+        steps.append(materialize(_group_by_least_neighbour(links, seed=(len(steps) + 1) // 2)))
         links, links_left = materialize_counted(_between_groups(links, steps[-1]))
 
     # Going back from the smallest graph joins each step once, at its own size.
-    groups = _group_remainder(links) if links_left else steps.pop()
+    groups = steps.pop()
     for step in reversed(steps):
         merged = lookup(step, groups.toDF("group", "merged_into"), "group")
         groups = merged.select("node", F.coalesce("merged_into", "group").alias("group"))
@@ -37,7 +36,8 @@ def connected_components(links: DataFrame, small_remainder: int = SMALL_REMAINDE
 
 def _group_by_least_neighbour(links: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     least = F.least(ranked("src"), ranked("dest"))
     return (
@@ -51,23 +51,3 @@ def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
     one, other = F.col("src_group"), F.col("dest_group")
     between = at_both_ends(links, groups, "group").where(one != other)
     return between.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dest")).distinct()
-
-
-def _group_remainder(links: DataFrame) -> DataFrame:
-    """Every ``node`` of a few links with the node that stands for its ``group``, by union-find."""
-
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, parent = pa.Table.from_batches(batches), {}
-
-        def root(node: Hashable) -> Hashable:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for src, dest in zip(table["src"].to_pylist(), table["dest"].to_pylist()):
-            parent[root(dest)] = root(src)
-        nodes = list(parent)
-        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=table.schema)
-
-    return links.coalesce(1).mapInArrow(unite, links.schema).toDF("node", "group")
