@@ -24,8 +24,10 @@ def portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches
 
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Marks the first place, and each one where any of the keys differs from the place before."""
-    starts = np.ones(len(keys[0]), bool)
-    starts[1:] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    starts = np.zeros(len(keys[0]), bool)
+    starts[:1] = True
+    for key in keys:
+        starts[1:] |= key[1:] != key[:-1]
     return starts
 
 
