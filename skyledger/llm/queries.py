@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.chat_format import format_conversations, read_loss_text, read_turns, text_parts
 from skyledger.llm.decontamination import find_leaks
+from skyledger.llm.embedding_dedup import dedup_embeddings
+from skyledger.llm.html_extraction import extract_main_text
+from skyledger.llm.jaccard_join import jaccard_join
 from skyledger.llm.packing import pack_sequences
 from skyledger.llm.secret_scan import ENTROPY_KIND, SHAPES, scan_secrets
 from skyledger.llm.suffix_dedup import remove_repeats
 from skyledger.llm.token_counts import count_tokens
+from skyledger.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+TOXIC_FROM = 0.3
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,6 +34,36 @@ def tokenizer_file(tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, TOKENIZER_FILE)
 
 
+def held_out() -> Column:
+    """The quarter of the documents whose labels are kept back for measuring a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the toxic labels that are not held out. The clean ones only serve to estimate the class prior."""
+    training = labels.where(~held_out())
+    prior = training.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0]
+    return train_toxicity(documents, training.where("toxic = 1"), prior or 0.0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely it is toxic, the verdict at 0.3, and whether its label was held out."""
+    documents = read_corpus_table(spark, folder, "documents")
+    scores = score_toxicity(documents, toxicity_model(documents, read_corpus_table(spark, folder, "labels")))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, its article as plain text."""
+    return extract_main_text(read_corpus_table(spark, folder, "pages"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its links and component when 90% of the three-word shingles must agree."""
+    return jaccard_join(read_corpus_table(spark, folder, "documents"), n=3, percent=90)
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its secrets counted by kind, a digest of those with a known shape, and the spans of all."""
 
@@ -73,6 +108,11 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
     )
 
 
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its links and component among those of its label at a cosine of 0.98, and whether it is kept."""
+    return dedup_embeddings(read_corpus_table(spark, folder, "embeddings"), min_cosine=0.98)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, whether it holds an item of the benchmark, and its best match."""
     return find_leaks(read_corpus_table(spark, folder, "documents"), read_corpus_table(spark, folder, "benchmark"))
