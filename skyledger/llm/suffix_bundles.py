@@ -6,7 +6,7 @@ least hash among them. Equal suffixes have the same lead at the same distance fr
 suffixes mostly share theirs. They travel as one bundle: the lead with the text on both sides of it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -53,9 +53,6 @@ class Bundling:
 
     def bundle(self, doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Bundles that hold each suffix of full length exactly once, for texts that lie end to end in ``data``."""
-        columns, extents = np.arange(self.width), np.arange(self.reach + 1)[:, None]
-        from_left = np.uint8(255) * (columns >= self.reach - extents)
-        to_right = np.uint8(255) * (columns < self.length + extents)
         for base in range(0, len(data) - self.length + 1, _STEP):
             piece = data[base : base + _STEP + self.length - 1]
             leads = self.lead_positions(piece)
@@ -70,7 +67,7 @@ class Bundling:
             bundles["before"], bundles["after"] = leads - first, last + self.reach - leads
             bundles["doc_id"], bundles["position"] = doc_ids[rows], base + leads - offsets[rows]
             around = sliding_window_view(np.pad(piece, (self.reach, self.width)), self.width)[leads]
-            bundles["context"] = around & from_left[bundles["before"]] & to_right[bundles["after"]]
+            bundles["context"] = around * self._filled(bundles)
             yield bundles
 
     def leads(self, bundles: np.ndarray) -> np.ndarray:
@@ -82,6 +79,23 @@ class Bundling:
         position = bundles["position"].astype(np.int64)
         return bundles["doc_id"], position - bundles["before"], position + self.lead + bundles["after"]
 
+    def pack(self, bundles: np.ndarray) -> tuple[bytes, bytes]:
+        """Bundles in two parts that compress well: their numbers, one byte plane after another, and their bare text."""
+        numbers = bundles.view(np.uint8).reshape(len(bundles), -1)[:, self.width :]
+        return numbers.T.tobytes(), bundles["context"][self._filled(bundles)].tobytes()
+
+    def unpack(self, numbers: Iterable[bytes], texts: Iterable[bytes]) -> np.ndarray:
+        """The bundles of any number of packs."""
+        size = self.dtype.itemsize - self.width
+        planes = [np.frombuffer(part, np.uint8).reshape(size, -1) for part in (b"", *numbers)]
+        bundles = np.pad(np.hstack(planes).T, ((0, 0), (self.width, 0))).ravel().view(self.dtype)
+        bundles["context"][self._filled(bundles)] = np.frombuffer(b"".join(texts), np.uint8)
+        return bundles
+
+    def _filled(self, bundles: np.ndarray) -> np.ndarray:
+        columns = np.arange(self.width, dtype=np.int16)
+        return (columns >= self.reach - bundles["before"][:, None]) & (columns < self.length + bundles["after"][:, None])
+
 
 def content_hashes(bundles: np.ndarray) -> np.ndarray:
     """A hash of each bundle's text, to bring equal ones together. It never decides that two are equal."""

@@ -27,7 +27,7 @@ _MAX_BUCKETS = 2**22
 # A task gathers so many bundles before it strikes out the copies among them and sends off the rest.
 _BUNDLES_PER_DISPATCH = 2**17
 
-_DISPATCHED = "doc_id long, start long, end long, bundles binary, bucket long"
+_DISPATCHED = "doc_id long, start long, end long, numbers binary, texts binary, bucket long"
 _SORTED = "doc_id long, start long, end long, open_suffix binary"
 
 
@@ -92,18 +92,20 @@ def _bucket_range(leads: np.ndarray, splitters: np.ndarray) -> tuple[np.ndarray,
 
 def _dispatch(bundling: Bundling, splitters: Broadcast, batches: Batches) -> Batches:
     """Compressed bundles for each bucket. Copies are settled here, so a mass of them never meets in one task."""
-    compressor = zstandard.ZstdCompressor(level=1)
+    compressor = zstandard.ZstdCompressor(level=3)
     for gathered in _gather(bundling, batches):
         bundles, copies = split_copies(gathered)
-        settled = _span_rows(*_union(*bundling.extents(copies)), bundles=None)
+        settled = _span_rows(*_union(*bundling.extents(copies)), numbers=None, texts=None)
         yield settled.append_column("bucket", pa.array(settled["doc_id"].to_numpy() % (len(splitters.value) + 1)))
 
-        last, spread = _bucket_range(bundling.leads(bundles), splitters.value)
+        leads = bundling.leads(bundles)
+        last, spread = _bucket_range(leads, splitters.value)
         buckets = last - (content_hashes(bundles) >> 33).astype(np.int64) % spread
-        order = np.argsort(buckets, kind="stable")
-        parcels = [compressor.compress(bundles[order[start:end]].tobytes()) for start, end in runs(buckets[order])]
-        no_spans = dict.fromkeys(("doc_id", "start", "end"), pa.nulls(len(parcels), pa.int64()))
-        yield pa.record_batch({**no_spans, "bundles": pa.array(parcels, pa.binary()), "bucket": np.unique(buckets)})
+        order = np.lexsort((*leads[:, :6].T[::-1], buckets))
+        packs = [bundling.pack(bundles[order[start:end]]) for start, end in runs(buckets[order])]
+        numbers, texts = (list(map(compressor.compress, parts)) for parts in zip(*packs))
+        no_spans = dict.fromkeys(("doc_id", "start", "end"), pa.nulls(len(packs), pa.int64()))
+        yield pa.record_batch({**no_spans, "numbers": numbers, "texts": texts, "bucket": np.unique(buckets)})
 
 
 def _gather(bundling: Bundling, batches: Batches) -> Iterator[np.ndarray]:
@@ -120,10 +122,10 @@ def _gather(bundling: Bundling, batches: Batches) -> Iterator[np.ndarray]:
 
 def _sort_bucket(bundling: Bundling, splitters: Broadcast, bucket: pa.RecordBatch) -> Batches:
     """The spans of the bucket's repeated suffixes, and as ``open_suffix`` those that another bucket may precede."""
-    settled = bucket.filter(bucket["bundles"].is_null())
-    yield settled.drop_columns("bucket").rename_columns({"bundles": "open_suffix"})
-    parcels = (zstandard.decompress(parcel.as_buffer()) for parcel in bucket["bundles"].drop_null())
-    bundles, copies = split_copies(np.frombuffer(b"".join(parcels), bundling.dtype))
+    settled = bucket.filter(bucket["texts"].is_null())
+    yield settled.drop_columns(["numbers", "bucket"]).rename_columns({"texts": "open_suffix"})
+    packs = (map(zstandard.decompress, bucket[part].drop_null().to_pylist()) for part in ("numbers", "texts"))
+    bundles, copies = split_copies(bundling.unpack(*packs))
     yield _span_rows(*_union(*bundling.extents(copies)), open_suffix=None)
 
     # Sorting by the lead settles every bundle that has its lead to itself.
@@ -151,7 +153,7 @@ def _sort_bucket(bundling: Bundling, splitters: Broadcast, bucket: pa.RecordBatc
     yield _span_rows(*_union(doc_ids[rows], origins[rows] + starts, ends), open_suffix=None)
 
 
-def _span_rows(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, **binary: list[bytes] | None) -> pa.RecordBatch:
+def _span_rows(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, **binary: list | None) -> pa.RecordBatch:
     extra = {
         name: pa.nulls(len(starts), pa.binary()) if values is None else pa.array(values, pa.binary())
         for name, values in binary.items()
