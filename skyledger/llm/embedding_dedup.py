@@ -51,7 +51,7 @@ def dedup_embeddings(
 
     cells = max(1, min(math.ceil(count / cell_vectors), sample_vectors // 8))
     centroids = fit_centroids(_sample(classes, count, min(sample_vectors, 256 * cells)), cells)
-    shared = embeddings.sparkSession.sparkContext.broadcast(centroids)
+    shared = embeddings.sparkSession.sparkContext.broadcast(_thinned(centroids, min_cosine))
     peers = classes.select("id", "copies", "embedding", F.xxhash64("label", F.size("embedding")).alias("peers"))
     assigned = peers.mapInArrow(partial(_assign, shared, probes), f"{peers.schema.toDDL()}, cells array<long>")
     members = materialize(assigned).withColumn("cell", F.explode("cells"))
@@ -72,6 +72,19 @@ def fit_centroids(sample: np.ndarray, cells: int) -> np.ndarray:
     return centroids
 
 
+def _thinned(centroids: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The centroids without those that lie within two links of one that stays.
+
+    A large group of near copies attracts many centroids, whose borders would cut most of its links.
+    """
+    two_links = math.cos(min(math.pi, 2 * math.acos(min_cosine)))
+    stays = np.ones(len(centroids), bool)
+    for number, centroid in enumerate(centroids):
+        if stays[number]:
+            stays[number + 1 :] &= centroids[number + 1 :] @ centroid < two_links
+    return centroids[stays]
+
+
 def _sample(classes: DataFrame, count: int, size: int) -> np.ndarray:
     """At most ``size`` unit vectors, drawn by hash and all of the commonest length among them."""
     draw = F.pmod(F.xxhash64("id"), max(1, count))
