@@ -52,7 +52,7 @@ ALLOW_LIST = (
     r"^sha(?:1|256|384|512)-",
     r"(?i)example|placeholder|changeme|redacted",
     r"(?i)abcdefghij|0123456789",
-    r"^(?:[A-Z]?[a-z]{3,}+|[A-Za-z]{0,2}+[0-9]{0,8}+(?:[/_=+-]|$))++$",
+    r"^(?:[A-Za-z][a-z]{2,}+|[A-Za-z]{0,2}+[0-9]{0,8}+(?:[/_=+-]|$))++$",
 )
 
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
