@@ -5,10 +5,6 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup
 
-# Loops shrink the graph as they go. A counted remainder of at most this many links, a few megabytes, is
-# finished within a task: it is mostly thin chains, where every further step would cost a query of its own.
-SMALL_REMAINDER = 200_000
-
 
 def degrees(links: DataFrame) -> DataFrame:
     """Every ``node`` with its number of ``out_links``, and of links in either direction as ``degree``."""

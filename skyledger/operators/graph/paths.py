@@ -1,76 +1,74 @@
-"""Shortest paths by breadth-first search."""
+"""Shortest paths by a search that takes shortcuts along chains, found by pointer doubling."""
 
 import itertools
-from collections import defaultdict
-from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.graph.links import SMALL_REMAINDER
+from skyledger.operators.graph.links import at_both_ends
 from skyledger.operators.joins import lookup
-from skyledger.operators.unions import union_all
-from skyledger.sources.scratch import materialize, materialize_counted
+from skyledger.parallel import run_together
+from skyledger.sources.files import Stored, read_table, store_counted
+from skyledger.sources.scratch import materialize, scratch_folder
 
-# How many hops go into one query before its result is stored and the lineage starts afresh.
-_HOPS_PER_QUERY = 3
 
-
-def shortest_paths(links: DataFrame, start: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def shortest_paths(links: DataFrame, start: DataFrame) -> DataFrame:
     """Every ``node`` that can be reached from a ``node`` of ``start``, with the fewest ``hops`` to it.
 
-    ``previous`` is the least node that leads to it and is one hop nearer. The search runs until nothing new
-    is reached. Links into reached nodes are dropped on the way, so the long tail of remote nodes is searched
-    among the few links that are left.
+    ``previous`` is the least node that leads to it and is one hop nearer. Each step goes on from the nodes that the
+    last one brought nearer, until there are none. Beside the links it takes shortcuts over stretches that leave no
+    choice. Their length doubles from step to step, so a chain of n links takes about log(n) steps.
     """
-    no_previous = F.lit(None).cast(links.schema["src"].dataType)
-    frontier = materialize(start.select("node", F.lit(0).alias("hops"), no_previous.alias("previous")))
-    reached = [frontier]
-    for hops in itertools.count(_HOPS_PER_QUERY, _HOPS_PER_QUERY):
-        found = materialize(_search_on(links, frontier))
-        reached.append(found.where(F.col("hops") > hops - _HOPS_PER_QUERY))
-        frontier = found.where(F.col("hops") == hops)
-        if frontier.isEmpty():
-            break
-        links, links_left = materialize_counted(lookup(links, found.selectExpr("node AS dest"), "dest", "anti"))
-        if links_left <= small_remainder:
-            reached.append(_search_remainder(links, frontier, hops))
-            break
-    return union_all(reached)
-
-
-def _search_on(links: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The frontier and the nodes within a few hops of it, each with its earliest arrival."""
-    arrivals = [frontier]
-    for _ in range(_HOPS_PER_QUERY):
-        taken = lookup(links, arrivals[-1].selectExpr("node AS src", "hops + 1 AS hops"), "src", "inner")
-        arrivals.append(taken.groupBy("dest", "hops").agg(F.min("src")).toDF(*frontier.columns))
-    earliest = F.min(F.struct("hops", "previous")).alias("arrival")
-    return union_all(arrivals).groupBy("node").agg(earliest).select("node", "arrival.*")
-
-
-def _search_remainder(links: DataFrame, frontier: DataFrame, frontier_hops: int) -> DataFrame:
-    """All that lies beyond the frontier, along a few links of which none leads to a node that is already reached."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dests, level, arrivals = defaultdict(list), set(), {}
-        for batch in batches:
-            for src, dest, on_frontier in zip(*batch.to_pydict().values()):
-                dests[src].append(dest)
-                if on_frontier:
-                    level.add(src)
-        hops = frontier_hops
-        while level:
-            hops += 1
-            # The least source comes last, and so is the one that stays.
-            steps = {dest: src for src in sorted(level, reverse=True) for dest in dests[src] if dest not in arrivals}
-            arrivals.update((dest, (dest, hops, src)) for dest, src in steps.items())
-            level = set(steps)
-        if arrivals:
-            node_type = batch.schema.field("src").type
-            schema = pa.schema({"node": node_type, "hops": pa.int32(), "previous": node_type})
-            yield pa.record_batch(list(zip(*arrivals.values())), schema=schema)
-
-    marked = lookup(links, frontier.selectExpr("node AS src", "true AS on_frontier"), "src")
-    return marked.select("src", "dest", "on_frontier").repartition(1).mapInArrow(search, frontier.schema)
+    spark, folder = links.sparkSession, scratch_folder(links.sparkSession)
+
+    def extend(step: int, **additions: DataFrame) -> list[Stored]:
+        """Add rows to the stored tables of those names, side by side."""
+        paths = [(rows, f"{folder}/{table}/{step}") for table, rows in additions.items()]
+        return run_together(spark, [partial(store_counted, rows, path, "parquet") for rows, path in paths])
+
+    origin = start.selectExpr("node", "0L AS hops").distinct()
+    frontier, jumps = extend(0, arrivals=origin, jumps=_forced_moves(links))
+    longest_chain = jumps.row_count
+    for step in itertools.count(1):
+        arrivals = read_table(spark, f"{folder}/arrivals", "parquet", frontier.rows.schema)
+        if not frontier.row_count:
+            return _with_previous(links, materialize(arrivals.groupBy("node").agg(F.min("hops").alias("hops"))))
+        shortcuts = read_table(spark, f"{folder}/jumps", "parquet", jumps.rows.schema)
+        moves = links.selectExpr("src", "dest", "0L AS further").union(shortcuts.select("link.src", "last.dest", "further"))
+        nearer = _brought_nearer(moves, frontier.rows, arrivals)
+        # Only a ring can be followed for more hops than there are forced moves.
+        if jumps.row_count and 2**step <= longest_chain:
+            frontier, jumps = extend(step, arrivals=nearer, jumps=_doubled(jumps.rows))
+        else:
+            (frontier,) = extend(step, arrivals=nearer)
+
+
+def _forced_moves(links: DataFrame) -> DataFrame:
+    """Each ``link`` after which only one link leads on without turning back, with that one as ``last``."""
+    exits = links.groupBy(F.col("src").alias("node")).agg(F.min("dest"), F.max("dest"), F.count("*"))
+    narrow = lookup(links, exits.toDF("dest", "one", "other", "exits").where("exits <= 2"), "dest", "inner")
+    onward = F.array_remove(F.array_distinct(F.array("one", "other")), F.col("src"))
+    return narrow.where(F.size(onward) == 1).select(
+        F.struct("src", "dest").alias("link"),
+        F.struct(F.col("dest").alias("src"), onward[0].alias("dest")).alias("last"),
+        F.lit(1).cast("long").alias("further"),
+    )
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    continued = lookup(jumps, jumps.selectExpr("link AS last", "last AS beyond"), "last", "inner")
+    return continued.selectExpr("link", "beyond AS last", "2 * further AS further")
+
+
+def _brought_nearer(moves: DataFrame, frontier: DataFrame, arrivals: DataFrame) -> DataFrame:
+    taken = lookup(moves, frontier.withColumnRenamed("node", "src"), "src", "inner")
+    offers = taken.selectExpr("dest AS node", "hops + 1 + further AS offered")
+    best = offers.unionByName(arrivals, allowMissingColumns=True).groupBy("node").min("offered", "hops")
+    return best.toDF("node", "hops", "known").where("hops < known OR known IS NULL").drop("known")
+
+
+def _with_previous(links: DataFrame, reached: DataFrame) -> DataFrame:
+    last_hops = at_both_ends(links, reached, "hops").where("src_hops + 1 = dest_hops")
+    previous = last_hops.groupBy(F.col("dest").alias("node")).agg(F.min("src").alias("previous"))
+    return reached.join(previous, "node", "left").withColumn("hops", F.col("hops").cast("int"))

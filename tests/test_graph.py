@@ -2,11 +2,12 @@
 
 import random
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
+from skyledger.operators.graph import paths
 from skyledger.operators.graph.components import connected_components
-from skyledger.operators.graph.links import SMALL_REMAINDER
 from skyledger.operators.graph.paths import shortest_paths
 from skyledger.operators.graph.ranking import pagerank
 from skyledger.operators.graph.triangles import two_hop_alternatives
@@ -36,8 +37,8 @@ def as_links(spark, network: Network):
     return materialize(spark.createDataFrame(pairs, "src string, dest string"))
 
 
-@pytest.mark.parametrize(("chain_length", "small_remainder"), [(12, 0), (100, 20), (3000, SMALL_REMAINDER)])
-def test_connected_components(spark, chain_length, small_remainder):
+@pytest.mark.parametrize("chain_length", [12, 3000])
+def test_connected_components(spark, chain_length):
     network = make_network(chain_length)
     group = {node: {node} for node in network}
     for src, dests in network.items():
@@ -46,12 +47,16 @@ def test_connected_components(spark, chain_length, small_remainder):
             larger |= smaller
             group.update(dict.fromkeys(smaller, larger))
     expected = [(node, min(members), len(members)) for node, members in group.items()]
-    assert_same_rows(connected_components(as_links(spark, network), small_remainder), expected)
+    assert_same_rows(connected_components(as_links(spark, network)), expected)
 
 
-@pytest.mark.parametrize(("chain_length", "small_remainder"), [(7, 0), (12, 16), (3000, SMALL_REMAINDER)])
-def test_shortest_paths(spark, chain_length, small_remainder):
+@pytest.mark.parametrize(("chain_length", "both_ways"), [(7, False), (12, True), (3000, False), (3000, True)])
+def test_shortest_paths_take_few_steps_even_along_chains(spark, monkeypatch, chain_length, both_ways):
     network = make_network(chain_length)
+    if both_ways:
+        for src, dest in pairwise([*(f"chain{number}" for number in range(chain_length)), "～ fork", "end"]):
+            network[dest].add(src)
+    monkeypatch.setattr(paths, "_brought_nearer", step := Mock(wraps=paths._brought_nearer))
     hops, queue = {"hub": 0}, ["hub"]
     for node in queue:
         for dest in network[node] - hops.keys():
@@ -60,8 +65,9 @@ def test_shortest_paths(spark, chain_length, small_remainder):
     steps = sorted((dest, src) for src in hops for dest in network[src] if hops[dest] == hops[src] + 1)
     previous = dict(reversed(steps))
     start = spark.createDataFrame([("hub",)], "node string")
-    found = shortest_paths(as_links(spark, network), start, small_remainder)
+    found = shortest_paths(as_links(spark, network), start)
     assert_same_rows(found, [(node, hops[node], previous.get(node)) for node in hops])
+    assert step.call_count <= 2 * chain_length.bit_length() + 4
 
 
 def test_pagerank_with_a_hub_that_fills_several_rows(spark):
