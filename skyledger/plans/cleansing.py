@@ -13,8 +13,8 @@ from skyledger.sources.scratch import materialize
 
 # Positions are compared by cells of this many degrees of latitude and longitude.
 CELL_DEGREES = 5
-# With this many of a country's airports in it, a cell surely belongs to that country.
-WITNESSES = 3
+# A position is swapped if its mirrored cell holds at least this many times the share of the country's airports.
+SWAP_ODDS = 3
 
 
 def standardise_countries(spellings: DataFrame) -> DataFrame:
@@ -30,24 +30,27 @@ def standardise_countries(spellings: DataFrame) -> DataFrame:
 def find_position_faults(airports: DataFrame) -> DataFrame:
     """The airports whose position is ``missing``, ``swapped`` or else ``out_of_range``, with that ``fault``.
 
-    A position counts as swapped if few airports of its country lie there, and many where it would be with
-    latitude and longitude exchanged. Airports are counted by cell, so none is compared with another.
+    A position counts as swapped if a far greater share of its country's airports lies where it would be with
+    latitude and longitude exchanged. Only that ratio counts, so the size of the table does not, and neither do case
+    and spaces in a country's name. Airports are counted by cell, so none is compared with another.
     """
     latitude, longitude = F.col("latitude"), F.col("longitude")
+    either_way = on_earth(latitude, longitude) | on_earth(longitude, latitude)
 
     def cell(north: Column, east: Column) -> Column:
         corner = [F.floor(north / CELL_DEGREES).alias("north"), F.floor(east / CELL_DEGREES).alias("east")]
-        return F.when(on_earth(north, east), F.struct("country", *corner))
+        return F.when(either_way, F.struct(squash(F.col("country")).alias("country"), *corner))
 
     positions = materialize(airports.select("airport_id", "country", "latitude", "longitude"))
     located = positions.withColumns({"here": cell(latitude, longitude), "mirrored": cell(longitude, latitude)})
-    settled = located.where(F.isnotnull("here")).groupBy("here").agg(F.count("*") >= WITNESSES)
+    counts = located.where(F.isnotnull("here")).groupBy("here").count()
     for place in ("here", "mirrored"):
-        located = lookup(located, settled.toDF(place, f"settled_{place}"), place)
+        located = lookup(located, counts.toDF(place, f"airports_{place}"), place)
+    outnumbered = F.col("airports_mirrored") >= SWAP_ODDS * F.col("airports_here")
     fault = (
         F.when(latitude.isNull() | longitude.isNull(), "missing")
-        .when(F.col("settled_mirrored") & ~F.col("settled_here").eqNullSafe(True), "swapped")
-        .when(F.isnull("here"), "out_of_range")
+        .when(on_earth(longitude, latitude) & outnumbered, "swapped")
+        .when(~on_earth(latitude, longitude), "out_of_range")
     )
     return located.select(*positions.columns, fault.alias("fault")).where(F.isnotnull("fault"))
 

@@ -12,16 +12,16 @@ GROUP BY country
 
 POSITION_FAULTS = f"""
 WITH airports AS MATERIALIZED (
-    SELECT *, {on_earth("airport")} AS valid, floor(latitude / 5) AS north, floor(longitude / 5) AS east
+    SELECT *, {on_earth("airport")} AS valid, abs(longitude) <= 90 AND abs(latitude) <= 180 AS valid_mirrored,
+           lower(replace(country, ' ', '')) AS land, floor(latitude / 5) AS north, floor(longitude / 5) AS east
     FROM {CURRENT_AIRPORTS} AS airport
-), cells AS (SELECT country, north, east, true AS settled FROM airports WHERE valid GROUP BY ALL HAVING count(*) >= 3)
+), cells AS (SELECT land, north, east, count(*) AS held FROM airports WHERE valid OR valid_mirrored GROUP BY ALL)
 SELECT airport_id, a.country, latitude, longitude,
        CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
-            WHEN mirrored.settled AND here.settled IS NULL THEN 'swapped'
+            WHEN valid_mirrored AND mirrored.held >= 3 * here.held THEN 'swapped'
             WHEN NOT valid THEN 'out_of_range' END AS fault
 FROM airports AS a
-LEFT JOIN cells AS here ON here.country = a.country AND here.north = a.north AND here.east = a.east AND valid
-LEFT JOIN cells AS mirrored ON mirrored.country = a.country AND mirrored.north = a.east AND mirrored.east = a.north
-                           AND abs(longitude) <= 90 AND abs(latitude) <= 180
+LEFT JOIN cells AS here ON here.land = a.land AND here.north = a.north AND here.east = a.east
+LEFT JOIN cells AS mirrored ON mirrored.land = a.land AND mirrored.north = a.east AND mirrored.east = a.north
 WHERE fault IS NOT NULL
 """

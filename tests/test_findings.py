@@ -2,6 +2,8 @@
 
 from datetime import date, timedelta
 
+import pytest
+
 from skyledger.plans.audits import judge_deliveries
 from skyledger.plans.cleansing import find_position_faults, standardise_countries
 from tests.support import rows
@@ -18,10 +20,11 @@ def test_a_full_first_delivery_raises_no_alert_but_unusual_later_ones_do(spark):
     assert rows(alerts) == [(days[5], "too_small"), (days[7], "many_rejects"), (days[8], "too_large")]
 
 
-def test_a_position_is_swapped_only_if_its_country_lies_at_the_mirrored_one(spark):
+@pytest.mark.parametrize("copies", [1, 3, 100])
+def test_a_position_is_swapped_only_if_its_country_lies_at_the_mirrored_one(spark, copies):
     settled = [(number, "Norland", 61.0, longitude) for number, longitude in enumerate([11.0, 121.0] * 3)]
     suspects = [
-        (10, "Norland", 12.0, 62.0),
+        (10, " NORLAND", 12.0, 62.0),
         (11, "Norland", 122.0, 62.0),
         (12, "Sudia", 12.0, 62.0),
         (13, "Norland", -30.0, 40.0),
@@ -30,8 +33,10 @@ def test_a_position_is_swapped_only_if_its_country_lies_at_the_mirrored_one(spar
         (16, "Norland", None, 11.0),
     ]
     schema = "airport_id bigint, country string, latitude double, longitude double"
-    faults = find_position_faults(spark.createDataFrame(settled + suspects, schema)).select("airport_id", "fault")
-    assert dict(rows(faults)) == {10: "swapped", 11: "swapped", 14: "out_of_range", 15: "out_of_range", 16: "missing"}
+    airports = [(100 * copy + number, *rest) for copy in range(copies) for number, *rest in settled + suspects]
+    faults = find_position_faults(spark.createDataFrame(airports, schema)).select("airport_id", "fault")
+    expected = {10: "swapped", 11: "swapped", 14: "out_of_range", 15: "out_of_range", 16: "missing"}
+    assert rows(faults) == [(100 * copy + number, fault) for copy in range(copies) for number, fault in expected.items()]
 
 
 def test_the_commonest_spelling_of_a_country_is_its_standard(spark):
