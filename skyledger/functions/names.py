@@ -16,6 +16,7 @@ TRADE_WORDS = (
 ).split()
 # What the supplier writes in a code column in place of a code.
 NO_CODE = ("", "-", "N/A", MISSING_MARK)
+_MIN_TYPO_LENGTH = 6
 
 # The accented letters of the Latin blocks, and the plain letters that they are composed from.
 _ACCENTED = "".join(letter for letter in map(chr, range(0xC0, 0x250)) if not unicodedata.is_normalized("NFD", letter))
@@ -43,6 +44,16 @@ def brand(company: Column) -> Column:
     return _without(company, TRADE_WORDS)
 
 
+def typo_keys(name: Column) -> Column:
+    """Keys of which two names share one if they differ by a wrong, missing, added or transposed letter.
+
+    They are hashes of the name with each letter left out in turn, and with none. Short names have no keys, as too
+    many of them lie that close by chance.
+    """
+    places = F.when(F.length(name) >= _MIN_TYPO_LENGTH, F.sequence(F.lit(1), F.length(name) + 1))
+    return F.array_distinct(F.transform(places, lambda place: F.hex(F.xxhash64(F.overlay(name, F.lit(""), place, 1)))))
+
+
 def clean_code(code: Column) -> Column:
     """The code in upper case and without padding; null if it is only a placeholder."""
     cleaned = F.upper(F.trim(code))

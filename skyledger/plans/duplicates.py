@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.datasets import AIRLINE, AIRPORT
 from skyledger.functions.geo import on_earth
-from skyledger.functions.names import brand, clean_code, company_name, fold
+from skyledger.functions.names import brand, clean_code, company_name, fold, typo_keys
 from skyledger.operators.joins import lookup
 from skyledger.operators.matching import match_groups
 from skyledger.operators.proximity import pairs_within
@@ -20,6 +20,7 @@ SAME_COMPANY = (
     ("company", "home"),
     ("brand", "iata_code"),
     ("brand", "icao_code"),
+    ("brand_but_for_a_typo", "either_code"),
     ("iata_code", "icao_code"),
     ("iata_code", "radio_name"),
     ("icao_code", "radio_name"),
@@ -53,7 +54,10 @@ def find_duplicate_airlines(airlines: DataFrame) -> DataFrame:
         "radio_name": clean_code(F.col("callsign")),
     }
     carriers = materialize(airlines.withColumns(features).select("airline_id", *shown, "load_date", *features))
-    groups = match_groups(carriers.withColumn("brand", brand(F.col("company"))), "airline_id", SAME_COMPANY)
+    branded = carriers.withColumn("brand", brand(F.col("company")))
+    codes = branded.select("airline_id", "brand", F.explode(F.array("iata_code", "icao_code")).alias("either_code"))
+    misspelt = codes.withColumn("brand_but_for_a_typo", F.explode(typo_keys(F.col("brand")))).drop("brand")
+    groups = match_groups(branded.unionByName(misspelt, allowMissingColumns=True), "airline_id", SAME_COMPANY)
     members = carriers.join(groups, "airline_id")
     merit = F.struct(
         clean_code(F.col("active")).eqNullSafe("Y"),

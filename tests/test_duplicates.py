@@ -69,6 +69,9 @@ def test_carriers_are_one_company_only_on_two_pieces_of_evidence(spark):
         (7, "\\N", "-", "N/A", None, "Norland", "Y", new),
         (8, "Vela Jet", "VJ", "VLJ", None, "Estia", "Y", old),
         (9, "Vlea Jet", "VJ", "VLJ", None, "Estia", "Y", new),
+        (10, "Velanor Jet", "V2", None, None, "Estia", "Y", new),
+        (11, "Vleanor Jet", "V2", None, None, "Estia", "Y", old),
+        (12, "Velanor Jets", "V3", None, None, "Estia", "Y", new),
     ]
     found = find_duplicate_airlines(spark.createDataFrame(carriers, CARRIER_SCHEMA))
     assert rows(found.select("airline_id", "survivor_id", "is_survivor", "group_size")) == [
@@ -77,6 +80,8 @@ def test_carriers_are_one_company_only_on_two_pieces_of_evidence(spark):
         (3, 3, True, 3),
         (8, 9, False, 2),
         (9, 9, True, 2),
+        (10, 10, True, 2),
+        (11, 10, False, 2),
     ]
 
 
