@@ -36,6 +36,7 @@ class Dataset:
         required: a record with a null in one of these is rejected.
         id_column: a record where this is null or negative is rejected.
         header: the first line of a delivered file, or None if files start with a record.
+        by_header: whether each file's own header names its fields, instead of their position.
         derived: gives the columns that are computed for valid records, by name.
     """
 
@@ -45,6 +46,7 @@ class Dataset:
     required: tuple[str, ...]
     id_column: str | None = None
     header: str | None = None
+    by_header: bool = False
     derived: Callable[[], dict[str, Column]] = dict
 
     def __post_init__(self) -> None:
@@ -71,6 +73,10 @@ class Dataset:
         """The same dataset under another list of required columns."""
         return replace(self, required=columns)
 
+    def named_by_header(self) -> "Dataset":
+        """The same dataset in files whose columns may be reordered, missing or added."""
+        return replace(self, by_header=True)
+
 
 def _schema(names: str, **numbers: DataType) -> StructType:
     return StructType([StructField(name, numbers.get(name, StringType())) for name in names.split()])

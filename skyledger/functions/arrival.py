@@ -1,5 +1,7 @@
 """When an archived record arrived, relative to its delivery. The session's time zone plays no part."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ def is_late() -> Column:
     return F.col("received_at").cast("date") > F.col("batch_date")
 
 
+def received_before(moment: datetime) -> Column:
+    """True if the record had arrived by a moment, which is in the archive's own time and has no zone."""
+    return F.col("received_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def delay_seconds() -> Column:
     """Whole seconds from the start of the delivery's day to the record's arrival."""
     return (F.col("received_at") - F.col("batch_date").cast("timestamp_ntz")).cast("bigint")

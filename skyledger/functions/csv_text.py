@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType
 
 # From narrow to wide: every value of one type is also a value of the next.
 TYPE_NAMES = ("int", "bigint", "double", "string")
@@ -12,10 +13,41 @@ _INT, _BIGINT, _DOUBLE, _STRING = range(len(TYPE_NAMES))
 _QUOTED_FIELD = r'(?s)"(?<![^,]")(?:([^",\\]*+)"|(?:[^"\\]++|\\.)*+("))'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# One field with the comma before it. A quote that does not enclose its whole field is text.
+_FIELD = r'(?s),("(?:[^"\\]++|\\.)*+"(?![^,])|[^,]*+)'
+# What all values of a text column must look like for it to be inferred as one of these types.
+_OTHER_TYPES = {
+    "boolean": r"(?i)\A(?:true|false)\z",
+    "date": r"\A\d{4}-\d\d-\d\d\z",
+    "timestamp": r"\A\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d\S*)?\z",
+}
 # Every number sorts before this character, which settles most text without a pattern match.
 _AFTER_DIGITS = ":"
 
 
+def split_fields(line: Column) -> Column:
+    """A line's fields as written, however many they are. A trailing comma adds a field."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def field_value(field: Column) -> Column:
+    """The text of one of the ``split_fields``, without its quotes and escapes; null if it is empty."""
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    unescaped = F.when(field.contains("\\"), F.regexp_replace(inside, r'\\(["\\])', "$1")).otherwise(inside)
+    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(~field.isin("", '""'), F.when(enclosed, unescaped).otherwise(field))
+
+
+def read_as(text: Column, kind: DataType) -> Column:
+    """Text as a value of a type, or null. A number is written in plain digits: nothing is trimmed or guessed."""
+    if kind == StringType():
+        return text
+    if isinstance(kind, IntegralType | FractionalType):
+        text = F.when(text.rlike(_WHOLE_NUMBER if isinstance(kind, IntegralType) else _DECIMAL_NUMBER), text)
+    return text.try_cast(kind)
+
+
 def bare_fields(line: Column) -> Column:
     """A line's fields without their quotes, to count them and judge their types. A trailing comma adds a field.
 
@@ -43,3 +75,12 @@ def type_rank(value: Column) -> Column:
 def type_name(rank: Column) -> Column:
     """The type that a ``type_rank`` stands for. Without a rank nothing speaks for a number: string."""
     return F.get(F.lit(list(TYPE_NAMES)), F.coalesce(rank, F.lit(_STRING)))
+
+
+def inferred_type(value: Column) -> Column:
+    """An aggregate: the name of the narrowest type that holds all non-null texts of a column."""
+    others = [
+        F.when(F.every(value.isNull() | value.rlike(pattern) & value.try_cast(name).isNotNull()), name)
+        for name, pattern in _OTHER_TYPES.items()
+    ]
+    return F.coalesce(F.when(F.count(value) > 0, F.coalesce(*others)), type_name(F.max(type_rank(value))))

@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 MISSING_MARK = "\\N"
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters a delivered header put in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column(name: str) -> Column:
+    """The column of exactly that name, even with a dot in it."""
+    return F.col(quoted(name))
+
+
 def initials(name: Column) -> Column:
     """The first code point of every word, case kept. Only U+0020 separates words; null stays null."""
     return F.regexp_replace(name, "([^ ])[^ ]*| +", "$1")

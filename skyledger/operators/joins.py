@@ -42,10 +42,14 @@ def _sees_hot_keys(spark: SparkSession) -> bool:
     return float(spark.sparkContext.getConf().get(SKEWED_BLOCKS_SETTING, "0")) > 0
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the rows' size: that of their files, or far too much after a join."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner puts the rows' size under ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _splittable(facts: DataFrame, dimension: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.datasets import LINEAGE_TYPES
+from skyledger.functions.text import quoted
 
 OUTCOME = "outcome"
 # The outcomes of an upsert after which the key holds the incoming row.
@@ -44,7 +45,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     Spark applies the limit of one row on both sides of the shuffle, so a key sends at most one row per
     input partition, however many it has.
     """
-    greatest_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, order))
+    greatest_first = Window.partitionBy(*key).orderBy(*(F.desc_nulls_last(quoted(name)) for name in order))
     return rows.withColumn(_PLACE, F.row_number().over(greatest_first)).where(F.col(_PLACE) == 1).drop(_PLACE)
 
 
@@ -64,8 +65,8 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Se
     pairs, columns = _pair_up(stored, incoming, key)
     content = [name for name in columns if name not in (*key, *LINEAGE_TYPES)]
     outcome = f"""CASE
-        WHEN old.`{key[0]}` IS NULL THEN 'inserted'
-        WHEN new.`{key[0]}` IS NULL THEN 'carried'
+        WHEN old.{quoted(key[0])} IS NULL THEN 'inserted'
+        WHEN new.{quoted(key[0])} IS NULL THEN 'carried'
         WHEN {_values("old", order)} > {_values("new", order)} THEN 'ignored'
         WHEN {_values("old", content)} = {_values("new", content)} THEN 'refreshed'
         ELSE 'changed' END"""
@@ -81,8 +82,8 @@ def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Data
     """
     pairs, columns = _pair_up(before, after, key)
     change = f"""CASE
-        WHEN old.`{key[0]}` IS NULL THEN 'insert'
-        WHEN new.`{key[0]}` IS NULL THEN 'delete'
+        WHEN old.{quoted(key[0])} IS NULL THEN 'insert'
+        WHEN new.{quoted(key[0])} IS NULL THEN 'delete'
         WHEN {_values("old", columns)} != {_values("new", columns)} THEN 'update' END"""
     shown = _either_side(columns, key, take_new=f"{CHANGE} != 'delete'")
     return pairs.withColumn(CHANGE, F.expr(change)).selectExpr(*shown, CHANGE).where(F.isnotnull(CHANGE))
@@ -93,19 +94,18 @@ def _pair_up(old: DataFrame, new: DataFrame, key: Sequence[str]) -> tuple[DataFr
     types = {name: kind for name, kind in old.dtypes + new.dtypes if name != OUTCOME}
 
     def aligned(rows: DataFrame) -> DataFrame:
-        values = dict.fromkeys(types, "NULL") | {name: f"`{name}`" for name in rows.columns}
-        return rows.selectExpr(*[f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in types.items()])
+        values = dict.fromkeys(types, "NULL") | {name: quoted(name) for name in rows.columns}
+        return rows.selectExpr(*[f"CAST({values[name]} AS {kind}) AS {quoted(name)}" for name, kind in types.items()])
 
     return aligned(old).alias("old").join(aligned(new).alias("new"), list(key), "full"), list(types)
 
 
 def _values(side: str, columns: Sequence[str]) -> str:
     """SQL for some columns of one side as a struct, in which null equals null and sorts first."""
-    return "struct(" + ", ".join(f"{side}.`{name}`" for name in columns) + ")"
+    return "struct(" + ", ".join(f"{side}.{quoted(name)}" for name in columns) + ")"
 
 
 def _either_side(columns: Sequence[str], key: Sequence[str], take_new: str) -> list[str]:
     """SQL for each column of the new row where the condition ``take_new`` holds, and of the old row elsewhere."""
-    return [
-        f"`{name}`" if name in key else f"if({take_new}, new.`{name}`, old.`{name}`) AS `{name}`" for name in columns
-    ]
+    keys = set(map(quoted, key))
+    return [name if name in keys else f"if({take_new}, new.{name}, old.{name}) AS {name}" for name in map(quoted, columns)]

@@ -7,8 +7,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from skyledger.datasets import Dataset
+from skyledger.functions.csv_text import read_as
+from skyledger.functions.text import MISSING_MARK, column
 
 REJECT_REASON = "reject_reason"
 # Holds a record as it was delivered if it could not be read into its columns, and null otherwise.
@@ -67,21 +70,25 @@ def split_by_required(records: DataFrame, required: Sequence[str]) -> Split:
     return Split(good=records.where(complete), rejected=records.where(~complete))
 
 
-def conform(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """Give the supplier's columns their declared types, matching them by name.
+def conform(records: DataFrame, dataset: Dataset, stored: StructType | None = None) -> DataFrame:
+    """Give the columns the types in which they are already ``stored``, or else their declared ones, by name.
 
     Columns may be absent, extra or in any order. A record with a value that its type cannot hold is kept
     whole in ``raw_line``, as JSON, so that validation rejects it as malformed instead of loading a null.
+    Where a column is declared as text but stored as a number, the missing mark is no fault and becomes null.
     """
     delivered = {field.name: field.dataType for field in records.schema}
-    casts = {
-        field.name: F.col(field.name).try_cast(field.dataType)
-        for field in dataset.schema
-        if delivered.get(field.name, field.dataType) != field.dataType
-    }
+    wanted = {field.name: field.dataType for field in (*dataset.schema, *(stored or ()))}
+    casts, faults = {}, []
+    for name, kind in wanted.items():
+        if delivered.get(name, kind) != kind:
+            marked = name in dataset.text_columns and delivered[name] == StringType() and isinstance(kind, NumericType)
+            value = F.nullif(column(name), F.lit(MISSING_MARK)) if marked else column(name)
+            casts[name] = read_as(value, kind) if delivered[name] == StringType() else value.try_cast(kind)
+            faults.append(value.isNotNull() & casts[name].isNull())
     if not casts:
         return records
-    unreadable = reduce(or_, [F.isnotnull(name) & cast.isNull() for name, cast in casts.items()])
+    unreadable = reduce(or_, faults)
     raw_line = F.when(unreadable, F.to_json(F.struct("*")))
     if RAW_LINE in delivered:
         raw_line = F.coalesce(RAW_LINE, raw_line)

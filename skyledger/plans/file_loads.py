@@ -4,9 +4,10 @@ Each job restores the archive's lines as files in scratch space and loads those
 ``tables`` is the archive's folder. The layers go under ``root``, or to scratch space if it is left out.
 """
 
-from dataclasses import asdict
+from dataclasses import asdict, astuple
 from datetime import date
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,29 @@ from pyspark.sql import functions as F
 from skyledger.datasets import AIRLINE, AIRPORT, PLANE, ROUTE_AS_TEXT, Dataset
 from skyledger.operators.quality import RAW_LINE, REJECT_REASON, split
 from skyledger.parallel import run_together
-from skyledger.plans.loading import CHOICES, load_choice, load_deliveries, load_folder
+from skyledger.plans.loading import CHOICES, load_choice, load_deliveries, load_folder, load_pending
 from skyledger.sources import storage
 from skyledger.sources.archive import Archive
-from skyledger.sources.deliveries import list_deliveries, read_delivery, read_undeclared, write_deliveries
+from skyledger.sources.deliveries import (
+    delivery_folder,
+    list_deliveries,
+    read_delivery,
+    read_undeclared,
+    write_deliveries,
+)
 from skyledger.sources.files import store
 from skyledger.sources.lake import Lake
 from skyledger.sources.scratch import scratch_folder
 
 _REPORT_SCHEMA = "choice int, dataset string, good_rows bigint, rejected_rows bigint, gold_rows bigint, message string"
+_CALLS_SCHEMA = (
+    "call_no int, dataset string, batch_date date, action string, good_rows bigint, rejected_rows bigint, "
+    "gold_rows bigint"
+)
 
 
-def _restore_files(spark: SparkSession, tables: str, dataset: Dataset, raw: str | None = None) -> str:
+def restore_files(spark: SparkSession, tables: str, dataset: Dataset, raw: str | None = None) -> str:
+    """Write a dataset's archived lines as a raw folder under ``raw``, or in scratch space, and return that folder."""
     folder = f"{raw or scratch_folder(spark)}/{dataset.name}"
     write_deliveries(Archive(spark, tables).lines(dataset), folder, dataset)
     return folder
@@ -34,7 +46,7 @@ def _restore_files(spark: SparkSession, tables: str, dataset: Dataset, raw: str
 
 def _load(spark: SparkSession, tables: str, dataset: Dataset, root: str | None) -> DataFrame:
     lake = Lake.at(spark, root)
-    load_deliveries(_restore_files(spark, tables, dataset), dataset, lake)
+    load_deliveries(restore_files(spark, tables, dataset), dataset, lake)
     return lake.gold(dataset).read()
 
 
@@ -69,15 +81,50 @@ def load_chosen_dataset(
 
     def run(choice: int) -> dict:
         if choice in CHOICES:
-            _restore_files(spark, tables, CHOICES[choice], raw)
+            restore_files(spark, tables, CHOICES[choice], raw)
         return {"choice": choice, **asdict(load_choice(spark, choice, raw, lake.root))}
 
     reports = run_together(spark, [partial(run, choice) for choice in dict.fromkeys(choices)])
     return spark.createDataFrame(pa.Table.from_pylist(reports), _REPORT_SCHEMA)
 
 
+def load_pending_deliveries(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Call the scheduled load of every dataset three times, and report what each call did with each delivery.
+
+    The first two calls find all deliveries but the newest. Then the last loaded one is withdrawn while its files
+    stay, and the newest lands. ``gold_rows`` counts the rows that gold holds of the delivery after the call.
+    """
+    archive, lake, raw = Archive(spark, tables), Lake.at(spark, root), scratch_folder(spark)
+
+    def call(number: int, dataset: Dataset) -> list[tuple]:
+        if not list_deliveries(spark, f"{raw}/{dataset.name}"):
+            return []
+        reports = load_pending(f"{raw}/{dataset.name}", dataset, lake)
+        in_gold = dict(lake.gold(dataset).read().groupBy("load_date").count().collect())
+        return [(number, dataset.name, *astuple(report), in_gold.get(report.batch_date, 0)) for report in reports]
+
+    def schedule(dataset: Dataset) -> list[tuple]:
+        lines = archive.lines(dataset)
+        days = sorted(day for (day,) in lines.select("batch_date").distinct().collect())
+
+        def land(arriving: list[date]) -> None:
+            write_deliveries(lines.where(F.col("batch_date").isin(arriving)), f"{raw}/{dataset.name}", dataset)
+            for day in arriving:
+                storage.make_folder(spark, delivery_folder(f"{raw}/{dataset.name}", day))
+
+        land(days[:-1])
+        calls = call(1, dataset) + call(2, dataset)
+        if calls:
+            lake.gold(dataset).withdraw_last_delivery()
+        land(days[-1:])
+        return calls + call(3, dataset)
+
+    calls = run_together(spark, [partial(schedule, dataset) for dataset in CHOICES.values()])
+    return spark.createDataFrame(list(chain.from_iterable(calls)), _CALLS_SCHEMA)
+
+
 def load_first_run(
-    spark: SparkSession, tables: str, root: str | None = None, load_date: date | None = date(2024, 7, 8)
+    spark: SparkSession, tables: str, root: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Start route gold from the whole raw folder in one run: its good rows become gold as they are.
 
@@ -86,12 +133,12 @@ def load_first_run(
     lake = Lake.at(spark, root)
     gold = lake.gold(ROUTE_AS_TEXT)
     storage.make_folder(spark, gold.path)
-    load_folder(_restore_files(spark, tables, ROUTE_AS_TEXT), ROUTE_AS_TEXT, lake, load_date, merge_first_load=False)
+    load_folder(restore_files(spark, tables, ROUTE_AS_TEXT), ROUTE_AS_TEXT, lake, load_date, merge_first_load=False)
     return gold.read()
 
 
 def _airport_lines(spark: SparkSession, tables: str) -> DataFrame:
-    records = read_delivery(spark, _restore_files(spark, tables, AIRPORT), AIRPORT)
+    records = read_delivery(spark, restore_files(spark, tables, AIRPORT), AIRPORT)
     return records.withColumnRenamed("load_date", "batch_date")
 
 
@@ -104,11 +151,10 @@ def scan_airport_csv(spark: SparkSession, tables: str, root: str | None = None)
 def scan_route_csv(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Turn the route files into a Parquet table as they come: named by their header, with inferred types.
 
-    This is a first look at files that nobody has declared a schema for. No line is rejected.
+    This is a first look at files that nobody has declared a schema for. No line is rejected or cut: one with
+    another number of fields than its header is kept whole in ``raw_line``.
     """
-    folder = _restore_files(spark, tables, ROUTE_AS_TEXT)
-    delivered = list_deliveries(spark, folder)
-    routes = read_undeclared(spark, folder) if delivered else spark.createDataFrame([], ROUTE_AS_TEXT.schema)
+    routes = read_undeclared(spark, restore_files(spark, tables, ROUTE_AS_TEXT))
     return store(routes, Lake.at(spark, root).folder("parsed", ROUTE_AS_TEXT.name), "parquet")
 
 

@@ -23,6 +23,11 @@ def _whole(field: str, kind: str) -> str:
     return f"CASE WHEN regexp_full_match({field}, '[+-]?[0-9]+') THEN try_cast({field} AS {kind}) END"
 
 
+def _decimal(field: str) -> str:
+    plain = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+    return f"CASE WHEN regexp_full_match({field}, '{plain}') THEN try_cast({field} AS DOUBLE) END"
+
+
 def _gold(silver: str, key: str) -> str:
     return f"""SELECT * FROM {silver} AS silver
         QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY load_date DESC, {_RANKED[key]}) = 1"""
@@ -46,7 +51,7 @@ FROM {_records("airline_csv", has_header=False)})"""
 
 _AIRPORTS = f"""(
 SELECT {_whole("f[1]", "BIGINT")} AS airport_id, f[2] AS name, f[3] AS city, f[4] AS country, f[5] AS iata,
-       f[6] AS icao, try_cast(f[7] AS DOUBLE) AS latitude, try_cast(f[8] AS DOUBLE) AS longitude,
+       f[6] AS icao, {_decimal("f[7]")} AS latitude, {_decimal("f[8]")} AS longitude,
        {_whole("f[9]", "INTEGER")} AS altitude, f[10] AS timezone, f[11] AS dst, f[12] AS tz_database,
        f[13] AS type, f[14] AS source, batch_date, line_text,
        len(f) = 14 AND (f[1] IS NULL) = (airport_id IS NULL) AND (f[7] IS NULL) = (latitude IS NULL)
@@ -59,7 +64,7 @@ FROM {_records("plane_csv", has_header=True)})"""
 
 _ROUTES = f"""(
 SELECT f[1] AS airline, f[2] AS airline_id, f[3] AS src_airport, f[4] AS src_airport_id, f[5] AS dest_airport,
-       f[6] AS dest_airport_id, f[7] AS codeshare, f[8] AS stops, f[9] AS equipment, batch_date,
+       f[6] AS dest_airport_id, f[7] AS codeshare, f[8] AS stops, f[9] AS equipment, batch_date, line_text,
        len(f) = 9 AS readable
 FROM {_records("route_csv", has_header=True)})"""
 
@@ -93,9 +98,40 @@ UNION ALL {_report(4, "route", _ROUTES, _ROUTE_SILVER, ROUTE_KEY)}
 UNION ALL SELECT 5, NULL, NULL, NULL, NULL, 'enter number between 1 - 4'
 """
 
+
+def _calls(dataset: str, records: str, silver: str, key: str) -> str:
+    return f"""(
+    WITH days AS (SELECT batch_date, rank() OVER (ORDER BY batch_date DESC) AS age FROM {dataset}_csv GROUP BY 1),
+         calls AS (
+             SELECT call_no, batch_date, CASE WHEN call_no = 1 OR age = 1 THEN 'loaded'
+                    WHEN call_no = 3 AND age = 2 THEN 'withdrawn' ELSE 'skipped' END AS action
+             FROM (SELECT *, unnest(if(age = 1, [3], [1, 2, 3])) AS call_no FROM days)),
+         good AS MATERIALIZED (SELECT {key}, load_date AS batch_date FROM {silver}),
+         gold AS (
+             SELECT call_no, {key}, max(batch_date) AS day FROM good JOIN calls USING (batch_date)
+             WHERE action <> 'withdrawn' GROUP BY ALL)
+    SELECT call_no, '{dataset}' AS dataset, batch_date, action,
+           if(action = 'loaded', coalesce(passed, 0), 0) AS good_rows,
+           if(action = 'loaded', coalesce(total, 0), 0) - good_rows AS rejected_rows, coalesce(held, 0) AS gold_rows
+    FROM calls
+    LEFT JOIN (SELECT batch_date, count(*) AS passed FROM good GROUP BY 1) USING (batch_date)
+    LEFT JOIN (SELECT batch_date, count(*) AS total FROM {records} GROUP BY 1) USING (batch_date)
+    LEFT JOIN (SELECT call_no, day AS batch_date, count(*) AS held FROM gold GROUP BY ALL) USING (call_no, batch_date))"""
+
+
+SCHEDULED_CALLS = f"""
+{_calls("airport", _AIRPORTS, _AIRPORT_SILVER, "airport_id")}
+UNION ALL {_calls("airline", _AIRLINES, _AIRLINE_SILVER, "airline_id")}
+UNION ALL {_calls("plane", _PLANES, _PLANE_SILVER, "name")}
+UNION ALL {_calls("route", _ROUTES, _ROUTE_SILVER, ROUTE_KEY)}
+"""
+
 UNMERGED_ROUTE_GOLD = f"SELECT {ROUTE_COLUMNS}, DATE '2024-07-08' AS load_date FROM {_ROUTE_SILVER}"
 
-UNCHECKED_ROUTE_LINES = f"SELECT {ROUTE_COLUMNS} FROM {_ROUTES}"
+UNCHECKED_ROUTE_LINES = f"""
+SELECT {ROUTE_COLUMNS} FROM {_ROUTES} WHERE readable
+UNION ALL BY NAME SELECT line_text AS raw_line FROM {_ROUTES} WHERE NOT readable
+"""
 
 READABLE_AIRPORT_LINES = f"SELECT * EXCLUDE (line_text, readable) FROM {_AIRPORTS} WHERE readable"
 

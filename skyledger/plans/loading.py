@@ -9,14 +9,15 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, StructType
 
 from skyledger.datasets import AIRLINE, AIRPORT, LINEAGE_TYPES, PLANE, ROUTE_AS_TEXT, Dataset
 from skyledger.operators.merge import Precedence
-from skyledger.operators.quality import REJECT_REASON, Split, conform, split
+from skyledger.operators.quality import RAW_LINE, REJECT_REASON, Split, conform, split
 from skyledger.parallel import run_together
 from skyledger.sources import storage
 from skyledger.sources.deliveries import list_deliveries, read_delivery
-from skyledger.sources.files import read_table, store_counted, write_table
+from skyledger.sources.files import read_table, store, store_counted, write_table
 from skyledger.sources.gold import Version
 from skyledger.sources.lake import Lake
 
@@ -24,6 +25,7 @@ from skyledger.sources.lake import Lake
 CHOICES = {1: AIRPORT, 2: AIRLINE, 3: PLANE, 4: ROUTE_AS_TEXT}
 UNKNOWN_CHOICE = "enter number between 1 - 4"
 
+_REPLAYED = "_REPLAYED"
 _log = logging.getLogger(__name__)
 
 
@@ -48,12 +50,22 @@ class LoadReport:
     message: str | None = None
 
 
-def by_load_date(dataset: Dataset) -> Precedence:
+@dataclass(frozen=True)
+class DeliveryReport:
+    """Whether a call ``loaded`` or ``skipped`` a delivery or found it ``withdrawn``, and where it sent its records."""
+
+    batch_date: date
+    action: str
+    good_rows: int = 0
+    rejected_rows: int = 0
+
+
+def by_load_date(dataset: Dataset, *further_columns: str) -> Precedence:
     """The precedence of records from files: the latest date, then the latest run, then the greatest values.
 
     Files give their lines no order that survives being split over tasks, so the values decide within a run.
     """
-    return Precedence(order=("load_date",), tie_break=tuple(dataset.attributes))
+    return Precedence(order=("load_date",), tie_break=(*dataset.attributes, *further_columns))
 
 
 def write_layers(sides: Split, dataset: Dataset, lake: Lake, subfolder: str = "") -> RunResult:
@@ -69,53 +81,102 @@ def write_layers(sides: Split, dataset: Dataset, lake: Lake, subfolder: str = ""
     return RunResult(good.rows, rejected.rows, good.row_count, rejected.row_count)
 
 
-def triage(records: DataFrame, dataset: Dataset, lake: Lake, subfolder: str = "") -> RunResult:
+def triage(
+    records: DataFrame, dataset: Dataset, lake: Lake, subfolder: str = "", stored: StructType | None = None
+) -> RunResult:
     """Validate records, whatever the order and types of their columns, and ``write_layers``."""
-    return write_layers(split(conform(records, dataset), dataset), dataset, lake, subfolder)
+    return write_layers(split(conform(records, dataset, stored), dataset), dataset, lake, subfolder)
 
 
-def load(records: DataFrame, dataset: Dataset, lake: Lake, precedence: Precedence, subfolder: str = "") -> RunResult:
+def load(
+    records: DataFrame, dataset: Dataset, lake: Lake, precedence: Precedence, delivery: str | None = None
+) -> RunResult:
     """Run one load of records that have a ``load_date``.
 
-    Gold is merged from the silver just written, so the two cannot disagree and the input is not read again.
-    A run that brings neither a good record nor a new column does not rewrite gold.
+    Gold keeps its types, and a record that does not fit them is rejected. Gold is merged from the silver just
+    written, so the two cannot disagree and the input is not read again. A run that brings neither a good record
+    nor a new column does not rewrite merged gold. A named ``delivery`` is recorded with the rows.
     """
     gold = lake.gold(dataset)
-    run = triage(records, dataset, lake, subfolder)
-    if run.good_rows or not gold.current() or set(run.good.columns) - set(gold.read().columns):
-        gold.upsert(run.good, precedence)
+    stored = base.columns if (base := gold.current()) else None
+    run = triage(records, dataset, lake, stored=stored)
+    if run.good_rows or not (base and base.buckets) or set(run.good.columns) - set(stored.names):
+        gold.upsert(run.good, precedence, delivery=delivery)
+    elif delivery:
+        gold.note_delivery(delivery)
     return run
 
 
 def load_folder(
-    folder: str, dataset: Dataset, lake: Lake, load_date: date | None = None, merge_first_load: bool = True
+    folder: str,
+    dataset: Dataset,
+    lake: Lake,
+    load_date: date | None = None,
+    merge_first_load: bool = True,
+    delivery: str | None = None,
 ) -> RunResult:
     """Load all CSV files under a folder as one run, dated today unless ``load_date`` says otherwise.
 
-    With ``merge_first_load`` off, a run that finds no gold publishes its good rows as they are.
+    The files are parsed once for both layers. With ``merge_first_load`` off, a run that finds no gold publishes
+    its good rows as they are.
     """
     records, gold = read_delivery(lake.spark, folder, dataset, load_date or date.today()), lake.gold(dataset)
-    if merge_first_load or gold.current():
-        return load(records, dataset, lake, by_load_date(dataset))
-    run = triage(records, dataset, lake)
-    gold.replace_unmerged(run.good)
-    return run
+    passed_through = [name for name in records.columns if name not in (*dataset.columns, RAW_LINE, "load_date")]
+    records.persist()
+    try:
+        if merge_first_load or gold.current():
+            return load(records, dataset, lake, by_load_date(dataset, *passed_through), delivery)
+        run = triage(records, dataset, lake)
+        gold.replace_unmerged(run.good)
+        return run
+    finally:
+        records.unpersist()
+
+
+def load_pending(
+    folder: str,
+    dataset: Dataset,
+    lake: Lake,
+    since: date = date.min,
+    load_date: date | None = None,
+    reload: bool = False,
+) -> list[DeliveryReport]:
+    """Load, oldest first and one run each, the deliveries of a raw folder that gold has neither taken nor withdrawn.
+
+    The others are not read, unless ``reload`` asks for all from ``since`` on. A raw folder without dated folders is
+    one delivery, which is new whenever its files have changed; it is dated today unless ``load_date`` says otherwise.
+    """
+    dated = [(str(day), day, path) for day, path in list_deliveries(lake.spark, folder).items()]
+    deliveries = dated or [(f"undated-{storage.fingerprint(lake.spark, folder)}", load_date or date.today(), folder)]
+    gold, reports = lake.gold(dataset), []
+    gold.refresh_fixed_path()
+    base = None if reload else gold.current()
+    for name, day, path in deliveries:
+        if base and name in base.withdrawn:
+            reports.append(DeliveryReport(day, "withdrawn"))
+        elif day < since or base and name in base.loaded:
+            reports.append(DeliveryReport(day, "skipped"))
+        else:
+            run = load_folder(path, dataset, lake, day, delivery=name)
+            reports.append(DeliveryReport(day, "loaded", run.good_rows, run.rejected_rows))
+    return reports
 
 
 def load_deliveries(
-    folder: str, dataset: Dataset, lake: Lake, since: date = date.min, load_date: date | None = None
+    folder: str,
+    dataset: Dataset,
+    lake: Lake,
+    since: date = date.min,
+    load_date: date | None = None,
+    reload: bool = False,
 ) -> LoadReport:
-    """Load the dated deliveries of a raw folder from ``since`` on, oldest first, one run each.
-
-    A raw folder without dated folders is one delivery, dated today unless ``load_date`` says otherwise.
-    """
-    deliveries = list_deliveries(lake.spark, folder) or {load_date or date.today(): folder}
-    runs = [load_folder(path, dataset, lake, day) for day, path in deliveries.items() if day >= since]
+    """``load_pending``, summed up."""
+    reports = load_pending(folder, dataset, lake, since, load_date, reload)
     gold = lake.gold(dataset).current()
     return LoadReport(
         dataset=dataset.name,
-        good_rows=sum(run.good_rows for run in runs),
-        rejected_rows=sum(run.rejected_rows for run in runs),
+        good_rows=sum(report.good_rows for report in reports),
+        rejected_rows=sum(report.rejected_rows for report in reports),
         gold_rows=gold.rows if gold else 0,
     )
 
@@ -143,18 +204,33 @@ def rebuild(records: DataFrame, dataset: Dataset, lake: Lake, precedence: Preced
 def replay_quarantine(dataset: Dataset, lake: Lake, precedence: Precedence) -> Version:
     """Check the quarantined records again, under the rules that ``dataset`` has now and with their own dates.
 
-    Those that pass are upserted as if they had passed the first time, with the outcome kept in gold; the others
-    stay in quarantine. As that is both input and output, it is first copied to ``replays/``, under the gold
-    version it belongs to. A replay that stopped has not published a new version, so its next attempt finds the
-    copy and starts from there.
+    Those that pass are upserted as if they had passed the first time; the others stay in quarantine. As that is
+    both input and output, it is first copied to ``replays/``. If a replay stops, the next one takes in the records
+    of its copy too, whatever has become of quarantine since.
     """
-    spark, gold = lake.spark, lake.gold(dataset)
+    spark, gold, copies = lake.spark, lake.gold(dataset), lake.folder("replays", dataset.name)
+    attempts = storage.names(spark, f"{copies}/{'[0-9]' * 8}")
+    copy = f"{copies}/{int(attempts[-1]) + 1 if attempts else 1:08d}"
+    records = store(_awaiting_replay(dataset, lake, [f"{copies}/{name}" for name in attempts]), copy, "parquet")
+    # These were written from their types, so they are read back as Spark writes them, NaN included.
+    written = LINEAGE_TYPES | {field.name: "double" for field in dataset.schema if field.dataType == DoubleType()}
+    records = records.withColumns({name: records[name].cast(written[name]) for name in written.keys() & records.columns})
     base = gold.current()
-    copy = f"{lake.folder('replays', dataset.name)}/after-version-{base.number if base else 0}"
-    if not storage.exists(spark, f"{copy}/_SUCCESS"):
-        text = read_table(spark, lake.quarantine(dataset)).drop(REJECT_REASON)
-        lineage = {name: text[name].cast(kind) for name, kind in LINEAGE_TYPES.items() if name in text.columns}
-        write_table(text.withColumns(lineage), copy, "parquet")
-    released, rejected = split(conform(read_table(spark, copy, "parquet"), dataset), dataset)
+    released, rejected = split(conform(records, dataset, base and base.columns), dataset)
+    version = gold.upsert(released, precedence.regardless_of_run())
     write_table(rejected, lake.quarantine(dataset))
-    return gold.upsert(released, precedence.regardless_of_run(), keep_outcome=True)
+    storage.write_text(spark, f"{copy}/{_REPLAYED}", "")
+    return version
+
+
+def _awaiting_replay(dataset: Dataset, lake: Lake, copies: list[str]) -> DataFrame:
+    """The quarantined records as text, and those that only the copy of an unfinished replay still holds."""
+    spark, quarantine = lake.spark, lake.quarantine(dataset)
+    last = next((copy for copy in reversed(copies) if storage.exists(spark, f"{copy}/_SUCCESS")), None)
+    if last is None or storage.exists(spark, f"{last}/{_REPLAYED}"):
+        return read_table(spark, quarantine).drop(REJECT_REASON)
+    unfinished = read_table(spark, last, "parquet")
+    if not storage.exists(spark, f"{quarantine}/[^._]*"):
+        return unfinished
+    present = read_table(spark, quarantine).drop(REJECT_REASON).unionByName(unfinished.limit(0), True)
+    return present.union(present.limit(0).unionByName(unfinished, True).exceptAll(present))

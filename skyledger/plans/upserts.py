@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.datasets import AIRLINE, AIRPORT, ROUTE
-from skyledger.functions.arrival import is_late
+from skyledger.functions.arrival import is_late, received_before
 from skyledger.functions.text import decode
-from skyledger.operators.merge import APPLIED, CHANGE, OUTCOME, Precedence
+from skyledger.operators.merge import CHANGE, OUTCOME, Precedence
 from skyledger.operators.quality import split
 from skyledger.plans.loading import load, rebuild, replay_quarantine
 from skyledger.sources.archive import BY_ARRIVAL, Archive, stamped
@@ -41,7 +41,7 @@ def upsert_newest_routes(spark: SparkSession, tables: str, root: str | None = No
     gold = lake.gold(ROUTE)
     gold.replace(split(earlier, ROUTE).good, BY_ARRIVAL)
     gold.upsert(split(newest, ROUTE).good, BY_ARRIVAL, keep_outcome=True)
-    return gold.read().select(*ROUTE.columns, "load_date", OUTCOME)
+    return gold.read_with_outcome().select(*ROUTE.columns, "load_date", OUTCOME)
 
 
 def merge_late_airports(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
@@ -55,17 +55,16 @@ def merge_late_airports(spark: SparkSession, tables: str, root: str | None = Non
     gold.replace(split(stamped(feed.where(~is_late())), AIRPORT).good, BY_ARRIVAL)
     gold.upsert(split(stamped(feed.where(is_late())), AIRPORT).good, BY_ARRIVAL, keep_outcome=True)
     effect = decode(F.col(OUTCOME), {"carried": "none", "inserted": "inserted", "ignored": "ignored"}, "replaced")
-    return gold.read().select("airport_id", "record_id", *AIRPORT.required, "load_date", effect.alias("late_effect"))
+    shown = ("airport_id", "record_id", *AIRPORT.required, "load_date")
+    return gold.read_with_outcome().select(*shown, effect.alias("late_effect"))
 
 
-def restore_airports_as_of(
-    spark: SparkSession, tables: str, root: str | None = None, moment: datetime = datetime(2024, 4, 1)
-) -> DataFrame:
+def restore_airports_as_of(spark: SparkSession, tables: str, moment: datetime, root: str | None = None) -> DataFrame:
     """Publish airport gold as it stood at ``moment``, to undo bad loads or answer an audit.
 
     Only what had been received by then counts. The moment is in the archive's own time, without a zone.
     """
-    known = F.col("received_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+    known = received_before(moment)
     gold = Lake.at(spark, root).gold(AIRPORT)
     gold.replace(split(stamped(Archive(spark, tables).feed(AIRPORT).where(known)), AIRPORT).good, BY_ARRIVAL)
     return gold.read().select(*AIRPORT.columns, "load_date")
@@ -80,20 +79,22 @@ def replay_airline_quarantine(
     """
     lake = Lake.at(spark, root)
     rebuild(stamped(Archive(spark, tables).feed(AIRLINE)), AIRLINE, lake, BY_ARRIVAL)
-    replay_quarantine(AIRLINE.requiring(*required), lake, BY_ARRIVAL)
-    gold = lake.gold(AIRLINE).read().withColumn("replayed", F.col(OUTCOME).isin(*APPLIED))
-    return gold.select("airline_id", "record_id", "name", "alias", "iata", "country", "load_date", "replayed")
+    gold, version = lake.gold(AIRLINE), replay_quarantine(AIRLINE.requiring(*required), lake, BY_ARRIVAL)
+    before = gold.read(version.number - 1).selectExpr("airline_id", "record_id AS displaced")
+    marked = gold.read().join(before, "airline_id", "left").withColumn("replayed", ~F.equal_null("record_id", "displaced"))
+    return marked.select("airline_id", "record_id", "name", "alias", "iata", "country", "load_date", "replayed")
 
 
 def load_same_day_rerun(
-    spark: SparkSession, tables: str, root: str | None = None, load_date: date = date(2024, 6, 17)
+    spark: SparkSession, tables: str, root: str | None = None, load_date: date | None = None
 ) -> DataFrame:
     """Load the punctual carrier records, then on the same day the late ones as corrections, twice.
 
     The corrections win although the load date cannot tell the runs apart, and repeating them changes nothing.
+    All runs are dated today unless ``load_date`` says otherwise.
     """
     lake = Lake.at(spark, root)
-    records = Archive(spark, tables).feed(AIRLINE).withColumn("load_date", F.lit(load_date))
+    records = Archive(spark, tables).feed(AIRLINE).withColumn("load_date", F.lit(load_date or date.today()))
     punctual, corrections = records.where(~is_late()), records.where(is_late())
     for run in (punctual, corrections, corrections):
         load(run, AIRLINE, lake, BY_RUN)

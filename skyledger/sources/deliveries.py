@@ -3,26 +3,37 @@
 A dataset's raw folder holds either the files of one delivery, or one ``batch_date=YYYY-MM-DD`` folder per
 delivery. A line is one record. Commas separate its fields, double quotes enclose a field and a backslash
 escapes them. An empty field is null, quoted or not; nothing is trimmed; a line of only spaces is no record.
+
+Files are read as whole lines, so no line can fail a read or be cut: one that does not fit is kept in ``raw_line``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from skyledger.datasets import Dataset
-from skyledger.operators.quality import RAW_LINE
+from skyledger.datasets import LINEAGE_TYPES, Dataset
+from skyledger.functions.csv_text import field_value, inferred_type, read_as, split_fields
+from skyledger.functions.text import column
+from skyledger.operators.merge import OUTCOME
+from skyledger.operators.quality import RAW_LINE, REJECT_REASON
 from skyledger.sources import storage
 
 _DATED = "batch_date="
-# A line with more fields than this fails the read instead of being rejected. Spark's default of 20,480 is
-# passed by a small file that has lost its line ends.
-_MAX_FIELDS = 500_000
 # Tabs and other control characters, with or without spaces, and nothing else.
 _ONLY_CONTROLS = r"\A *+[\x00-\x1f][\x00-\x20]*+\z"
+# A line holds no line end. With one as its every special character, CSV quotes, escapes and splits nothing.
+_VERBATIM = dict.fromkeys(("sep", "quote", "escape", "comment"), "\r")
+
+
+def delivery_folder(folder: str, day: date) -> str:
+    """Where the files of a day's delivery lie inside a raw folder."""
+    return f"{folder}/{_DATED}{day}"
 
 
 def list_deliveries(spark: SparkSession, folder: str) -> dict[date, str]:
@@ -37,17 +48,33 @@ def list_deliveries(spark: SparkSession, folder: str) -> dict[date, str]:
 def read_delivery(spark: SparkSession, folder: str, dataset: Dataset, load_date: date | None = None) -> DataFrame:
     """The records of all files under a folder, with fields named and typed by position.
 
-    A line with too few or too many fields, or with an unreadable number, has its text in ``raw_line``.
+    A line with too few or too many fields, or with an unreadable number, has only its text, in ``raw_line``.
     ``load_date`` is the given date, else that of the file's delivery folder, else today.
+
+    If the dataset is read ``by_header``, each file's own header names its fields, whatever their case and outer
+    spaces. They are all text then; absent columns are null, and unknown ones pass through.
     """
     stamp = F.lit(load_date) if load_date else F.coalesce(_folder_date(), F.lit(date.today()))
-    return _records(spark.read, folder, dataset, stamp)
+    if not dataset.by_header:
+        return _parse(_lines(spark.read, folder, dataset.header is not None, stamp), dataset.schema)
+    declared = dict(zip(dataset.header.lower().split(","), dataset.columns)) if dataset.header else {}
+
+    def known_name(title: str) -> str:
+        return declared.get(name := title.strip(" ").lower(), name)
+
+    records = _read_headed(spark, folder, known_name, stamp)
+    absent = {name: F.lit(None).cast("string") for name in dataset.columns if name not in records.columns}
+    unknown = sorted(set(records.columns) - {*dataset.columns, RAW_LINE, "load_date"})
+    return records.withColumns(absent).select(*dataset.columns, *map(column, unknown), RAW_LINE, "load_date")
 
 
 def watch_deliveries(spark: SparkSession, folder: str, dataset: Dataset, max_files: int | None = None) -> DataFrame:
     """``read_delivery`` as a stream of the files that land in the folder, ``max_files`` at a time if given."""
+    if dataset.by_header:
+        raise ValueError("a stream needs its columns beforehand, so it cannot take them from the files' headers")
     reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
-    return _records(reader, folder, dataset, F.coalesce(_folder_date(), F.current_date()))
+    stamp = F.coalesce(_folder_date(), F.current_date())
+    return _parse(_lines(reader, folder, dataset.header is not None, stamp), dataset.schema)
 
 
 def read_undeclared(
@@ -55,12 +82,17 @@ def read_undeclared(
 ) -> DataFrame:
     """Read files that have no ``Dataset`` yet, inferring their types at the cost of one more pass.
 
-    The files have a header unless ``names`` gives the columns by position; ``renames`` changes some by name.
-    Nothing is checked: a short line is filled up with nulls, and a long one is cut.
+    Each file's header names its columns, without outer spaces, unless ``names`` gives them by position; ``renames``
+    changes some by name. A line with another number of fields is kept whole in ``raw_line`` and decides no type.
     """
-    reader = spark.read.options(recursiveFileLookup=True, maxColumns=_MAX_FIELDS)
-    rows = reader.csv(folder, header=names is None, inferSchema=True)
-    return (rows.toDF(*names) if names else rows).withColumnsRenamed(dict(renames or {}))
+    if names:
+        rows = _parse(_lines(spark.read, folder, False, F.lit(None)), _text_schema(names))
+    else:
+        rows = _read_headed(spark, folder, lambda title: title.strip(" "), F.lit(None))
+    columns = [name for name in rows.columns if name not in (RAW_LINE, "load_date")]
+    types = rows.select(*(inferred_type(column(name)) for name in columns)).first() or ()
+    typed = rows.select(*(column(name).cast(kind) for name, kind in zip(columns, types)), RAW_LINE)
+    return typed.withColumnsRenamed(dict(renames or {}))
 
 
 def write_deliveries(lines: DataFrame, folder: str, dataset: Dataset) -> None:
@@ -71,14 +103,12 @@ def write_deliveries(lines: DataFrame, folder: str, dataset: Dataset) -> None:
     """
     if dataset.header:
         lines = lines.where(F.col("line_no") != 1)
-    # A line holds no line end. With one as its every special character, the writer quotes and escapes nothing.
-    verbatim = dict.fromkeys(("sep", "quote", "escape", "comment"), "\r")
     lines.select(F.col("line_text").alias(dataset.header or "line"), "batch_date").write.options(
         header=dataset.header is not None,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         emptyValue="",
-        **verbatim,
+        **_VERBATIM,
     ).partitionBy("batch_date").csv(folder, mode="append")
 
 
@@ -86,15 +116,55 @@ def _folder_date() -> Column:
     return F.regexp_extract("_metadata.file_path", f"/{_DATED}([^/]+)/", 1).try_cast("date")
 
 
-def _records(reader: DataFrameReader | DataStreamReader, folder: str, dataset: Dataset, stamp: Column) -> DataFrame:
-    schema = StructType([*dataset.schema, StructField(RAW_LINE, StringType())])
-    reader = reader.options(recursiveFileLookup=True, maxColumns=_MAX_FIELDS)
-    parsed = reader.schema(schema).csv(folder, header=dataset.header is not None, columnNameOfCorruptRecord=RAW_LINE)
-    # Spark checks only the fields that a query uses. Passing all of them through a generator keeps them in
-    # use, so a line is malformed or not whichever columns a later step selects.
-    records = parsed.select(F.inline(F.array(F.struct(*schema.fieldNames()))), stamp.alias("load_date"))
-    # The CSV reader takes a line of control characters for blank, but it is damage that quarantine should show.
-    # Its raw line can never be null, so a query for good records drops this second scan from its plan.
-    skipped = reader.schema("value string").text(folder).where(F.col("value").rlike(_ONLY_CONTROLS))
-    damaged = skipped.select(F.coalesce("value", F.lit("")).alias(RAW_LINE), stamp.alias("load_date"))
-    return records.unionByName(damaged, allowMissingColumns=True)
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, files: str | list[str], headed: bool, stamp: Column) -> DataFrame:
+    """Every ``line`` that is a record, with its ``load_date``."""
+    reader = reader.option("recursiveFileLookup", True).schema("line string")
+    lines = reader.text(files).select("line", stamp.alias("load_date"))
+    if not headed:
+        return lines.where(F.trim("line") != "")
+    # Only the CSV reader can skip a header. It also skips lines of control characters, which quarantine should show.
+    records = reader.options(header=True, **_VERBATIM).csv(files).select("line", stamp.alias("load_date"))
+    return records.union(lines.where(F.col("line").rlike(_ONLY_CONTROLS)))
+
+
+def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The lines as columns. Each step is a generator, which keeps later filters from repeating its work."""
+    split = lines.select("*", F.explode(F.array(split_fields(F.col("line")))).alias("fields"))
+    texts = [field_value(F.get("fields", position)) for position in range(len(schema))]
+    values = [read_as(text, field.dataType) for text, field in zip(texts, schema)]
+    readable = [text.isNull() | value.isNotNull() for text, value in zip(texts, values) if value is not text]
+    judged = split.withColumn("fits", F.explode(F.array(reduce(and_, readable, F.size("fields") == len(schema)))))
+    fits = F.col("fits")
+    columns = [F.when(fits, value).alias(field.name) for value, field in zip(values, schema)]
+    return judged.select(*columns, F.when(~fits, F.col("line")).alias(RAW_LINE), "load_date")
+
+
+def _read_headed(spark: SparkSession, folder: str, naming: Callable[[str], str], stamp: Column) -> DataFrame:
+    """The records as text under the names in their own file's header. Files with one header are read together."""
+    layouts = []
+    for titles, files in _files_by_header(spark, folder):
+        names, taken = [], {"", RAW_LINE, REJECT_REASON, OUTCOME, *LINEAGE_TYPES}
+        for position, title in enumerate(titles, start=1):
+            name = naming(title or "")
+            while name.lower() in taken:
+                name = f"{name}_{position}"
+            names.append(name)
+            taken.add(name.lower())
+        layouts.append(_parse(_lines(spark.read, list(map(storage.literal_path, files)), True, stamp), _text_schema(names)))
+    layouts = layouts or [_parse(_lines(spark.read, folder, True, stamp), StructType())]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
+
+
+def _files_by_header(spark: SparkSession, folder: str) -> list[tuple[list[str | None], list[str]]]:
+    """The fields of each distinct header with the files that have it. Only a file's first split is read."""
+    lines = spark.read.text(folder, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    place = F.struct(~F.col("value").rlike(r"[^\x00-\x20]"), F.monotonically_increasing_id())
+    placed = lines.select("_metadata.file_path", "value", place.alias("place"))
+    headers = placed.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    layouts = headers.groupBy("header").agg(F.collect_list("file_path").alias("files"))
+    found = layouts.select("header", F.transform(split_fields(F.col("header")), field_value), "files").collect()
+    return [(titles, files) for _, titles, files in sorted(found)]

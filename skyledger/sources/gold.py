@@ -1,12 +1,14 @@
 """The gold layer: Parquet tables with one current row per key, which stay readable while they are rewritten.
 
 Overwriting the folder that an upsert reads from would lose the table to any failure during the write. So
-every version has a folder of its own, and becomes current only once a small file names it::
+every write has a folder of its own, and becomes current only once a small file names it::
 
-    <table>/data/<version>-<random>/     Parquet files, bucketed by the key
-    <table>/versions/<version>.json      the folder, schema, key and bucket count of that version
+    <table>/data/<version>-<random>/     Parquet files: a whole table bucketed by the key, or one increment
+    <table>/versions/<version>.json      the folders, schema and deliveries of that version
+    <table>/current/                     once exposed, a plain copy of the current version for other programs
 
-A write that stops early leaves a folder that nothing names. Nothing here deletes or changes a file.
+A write that stops early leaves a folder that nothing names. No file is ever changed, and none is removed but
+by the run that wrote it.
 """
 
 import itertools
@@ -16,11 +18,14 @@ import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from skyledger.functions.text import column, quoted
+from skyledger.operators.joins import estimated_bytes
 from skyledger.operators.merge import OUTCOME, Precedence, differences, latest_per_key, upsert
 from skyledger.parallel import shuffle_partitions
 from skyledger.sources import storage
@@ -29,7 +34,13 @@ from skyledger.sources import storage
 BUCKET_BYTES = 128 * 2**20
 # Even a small table is merged by several tasks.
 MIN_BUCKETS = 4
+# So many increments are folded into one, which bounds the folders that a reader opens.
+MAX_DELTAS = 32
+# Up to so many incoming bytes per bucket are hashed, which spares the stored rows their sort.
+_HASHED_BYTES = 4 * 2**20
 
+_DELTA = "__delta"
+_EXPIRED = ".expired"
 _log = logging.getLogger(__name__)
 
 
@@ -37,9 +48,23 @@ class ConcurrentPublishError(RuntimeError):
     """Another run published the table first. Running this one again merges into what that one wrote."""
 
 
+class ExpiredVersionError(FileNotFoundError):
+    """The version was published, but is no longer kept."""
+
+
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``buckets`` is 0 if its rows were stored unmerged, so keys may repeat."""
+    """One published state of a table.
+
+    Attributes:
+        folder: the rows as of the last full write; empty for plain Parquet files in the table's own folder.
+        buckets: 0 if those rows were stored unmerged, so that keys may repeat.
+        rows: how many rows are stored. With deltas, that includes ``delta_rows`` and the rows that they supersede.
+        deltas: the folders of later increments. A key's row is the greatest in ``order``, and then the latest.
+        loaded: the deliveries that the rows come from, in the order of loading.
+        withdrawn: the deliveries that were loaded once and taken back.
+        compacts: the version that this one restates in fewer files, and stands in for when versions expire.
+    """
 
     number: int
     folder: str
@@ -47,6 +72,24 @@ class Version:
     key: list[str]
     buckets: int
     rows: int
+    deltas: list[str] = field(default_factory=list)
+    delta_rows: int = 0
+    order: list[str] = field(default_factory=list)
+    loaded: list[str] = field(default_factory=list)
+    withdrawn: list[str] = field(default_factory=list)
+    compacts: int | None = None
+
+    @property
+    def columns(self) -> StructType:
+        """The names and types of the columns."""
+        return StructType.fromDDL(self.schema)
+
+    def with_delivery(self, delivery: str | None) -> "Version":
+        """The same state with a delivery noted as the last one loaded."""
+        if delivery is None:
+            return self
+        loaded, withdrawn = ([name for name in names if name != delivery] for names in (self.loaded, self.withdrawn))
+        return replace(self, loaded=[*loaded, delivery], withdrawn=withdrawn)
 
 
 class GoldTable:
@@ -59,10 +102,11 @@ class GoldTable:
         self.spark = spark
         self.path = storage.qualify(spark, path)
         self.key = list(key)
+        self.fixed_path = f"{self.path}/current"
 
     def versions(self) -> list[Version]:
-        """Every published version, oldest first."""
-        return [self._version(number) for number in self._numbers()]
+        """Every version that has not expired, oldest first."""
+        return [self._record(number) for number in sorted({*self._numbers()} - {*self._numbers(_EXPIRED)})]
 
     def current(self) -> Version | None:
         """The version that readers see; None if the folder is missing, empty or holds only unfinished writes.
@@ -70,48 +114,82 @@ class GoldTable:
         A folder of plain Parquet files, as another tool leaves it, is taken over as version 0.
         """
         if numbers := self._numbers():
-            return self._version(numbers[-1])
+            return self._record(numbers[-1])
         if storage.exists(self.spark, f"{self.path}/*.parquet"):
-            plain = self.spark.read.parquet(self.path)
+            plain = self.spark.read.parquet(f"{self.path}/*.parquet")
             return Version(0, folder="", schema=plain.schema.toDDL(), key=self.key, buckets=0, rows=plain.count())
         return None
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one. Later publishes do not affect them."""
-        version = self.current() if number is None else self._version(number)
-        if version is None:
-            raise FileNotFoundError(f"nothing has been published in {self.path}")
-        return self._rows(version)
+        return self._rows(self._published() if number is None else self._version(number))
+
+    def read_with_outcome(self) -> DataFrame:
+        """The current rows with the ``outcome`` that their upsert was asked to keep. Other readers never see it."""
+        version = self._published()
+        return self._rows(replace(version, schema=f"{version.schema}, {OUTCOME} STRING"))
 
     def replace(self, rows: DataFrame, precedence: Precedence) -> Version:
-        """Publish the winning row of each key as the whole table."""
+        """Publish the winning row of each key as the whole table, which then holds no delivery by name."""
         winners = latest_per_key(rows, self.key, precedence.columns)
-        return self._publish(winners, self._bucket_count(rows), after=self.current())
+        return self._replace(winners, self._bucket_count(rows))
 
     def replace_unmerged(self, rows: DataFrame) -> Version:
         """Publish the rows as they are. Repeated keys stay until the next upsert."""
-        return self._publish(rows, buckets=0, after=self.current())
+        return self._replace(rows, buckets=0)
 
-    def upsert(self, rows: DataFrame, precedence: Precedence, keep_outcome: bool = False) -> Version:
-        """Merge rows into the table, creating it if need be, and publish the result.
+    def upsert(
+        self, rows: DataFrame, precedence: Precedence, keep_outcome: bool = False, delivery: str | None = None
+    ) -> Version:
+        """Merge rows into the table, creating it if need be, and publish the result. Stored columns keep their types.
 
-        Only the incoming rows are shuffled: each task merges them into one stored bucket and writes that
-        bucket again. With ``keep_outcome`` the new version says what this upsert did to each key.
+        Only the incoming rows are shuffled: each task merges them into one stored bucket and writes that bucket
+        again. The name of their ``delivery`` is published in the same step.
         """
         base = self.current()
         buckets = self._bucket_count(rows, base)
-        incoming = latest_per_key(rows, self.key, precedence.columns)
-        if base is None:
-            merged = incoming.withColumn(OUTCOME, F.lit("inserted"))
-        else:
-            # Spark leaves out the repartitioning of a side that already has these buckets.
-            stored = self._merged_rows(base, precedence).repartition(buckets, *self.key)
-            merged = upsert(stored, incoming.repartition(buckets, *self.key), self.key, precedence.order)
-        return self._publish(merged if keep_outcome else merged.drop(OUTCOME), buckets, after=base)
+        merged = self._merge(base, rows, precedence, buckets)
+        written = self._rewrite(merged if keep_outcome else merged.drop(OUTCOME), buckets, base)
+        return self._commit(written.with_delivery(delivery), base)
+
+    def append(self, rows: DataFrame, precedence: Precedence) -> Version:
+        """``upsert`` at the cost of the incoming rows alone: they are stored as a delta, which readers merge.
+
+        The table is rewritten only once its deltas have as many rows as the rest, or if its layout changes. So over
+        any number of increments, each row is written a few times rather than once for each.
+        """
+        base, order = self.current(), list(precedence.order)
+        settled = base and base.buckets and 2 * base.delta_rows < base.rows and base.order in ([], order)
+        if not settled or not set(rows.columns) <= set(base.columns.names):
+            return self.upsert(rows, precedence)
+        winners, kept = latest_per_key(_typed_like(rows, base), self.key, precedence.columns), base
+        if len(base.deltas) >= MAX_DELTAS:
+            winners = upsert(self._delta_rows(base), winners, self.key, order).drop(OUTCOME)
+            kept = replace(base, deltas=[], delta_rows=0, rows=base.rows - base.delta_rows)
+        delta = self._rewrite(winners, 0, base)
+        counted = replace(kept, number=delta.number, rows=kept.rows + delta.rows, delta_rows=kept.delta_rows + delta.rows)
+        return self._commit(replace(counted, deltas=[*kept.deltas, delta.folder], order=order), base)
+
+    def note_delivery(self, delivery: str) -> Version:
+        """Publish that a delivery without a good record has been loaded. No data is written."""
+        base = self._published()
+        return self._commit(replace(base, number=base.number + 1).with_delivery(delivery), base)
 
     def roll_back(self, number: int) -> Version:
-        """Publish an earlier version again. No data is copied, and the versions in between stay readable."""
-        return self._commit(replace(self._version(number), number=self._numbers()[-1] + 1))
+        """Publish an earlier version again, and withdraw the deliveries loaded since. No data is copied."""
+        return self._return_to(self._version(number), self._published())
+
+    def withdraw_last_delivery(self) -> Version:
+        """Return to the state before the last loaded delivery, which is an empty table if that began it."""
+        base = self._published()
+        if not base.loaded:
+            raise ValueError(f"{self.path} holds no delivery that could be withdrawn")
+        for number in reversed(self._numbers()):
+            if self._record(number).loaded == base.loaded[:-1]:
+                return self._return_to(self._version(number), base)
+        if base.loaded[:-1]:
+            raise ValueError(f"no version of {self.path} lacks only {base.loaded[-1]}: roll back and load again")
+        return self._return_to(replace(self._rewrite(self._rows(base).limit(0), base.buckets, base), loaded=[]), base)
 
     def changes_since(self, number: int) -> DataFrame:
         """The inserts, updates and deletes that bring a copy of an earlier version up to the current one.
@@ -123,9 +201,86 @@ class GoldTable:
             raise ValueError("a version that was stored unmerged may repeat its keys, so it cannot be compared")
         return differences(self._rows(before), self._rows(after), self.key)
 
+    def compact(self) -> Version:
+        """Publish the same rows without deltas and in no more files than their size calls for, unless they are so."""
+        base = self._published()
+        buckets = max(1, math.ceil(self._bytes(base) / BUCKET_BYTES))
+        if not base.deltas and base.buckets <= 2 * buckets:
+            return base
+        compacted = self._rewrite(self._rows(base).repartition(buckets, *self.key), buckets, base)
+        return self._commit(replace(compacted, compacts=base.number), base)
+
+    def expire(self, keep: int) -> list[str]:
+        """Refuse all but the last ``keep`` versions from now on, and free the folders that none of those names.
+
+        Folders that this run wrote are removed. Those of other runs are returned, for the operator to remove.
+        A write that is still under way is left alone.
+        """
+        if keep < 1:
+            raise ValueError("at least the current version has to be kept")
+        versions = self.versions()
+        restated = {version.compacts for version in versions}
+        if not (kept := [version for version in versions if version.number not in restated][-keep:]):
+            return []
+        for version in versions:
+            if version not in kept:
+                storage.write_text(self.spark, self._version_file(version.number, _EXPIRED), "")
+        needed = {folder for version in kept for folder in (version.folder, *version.deltas)}
+        folders = {f"data/{name}" for name in storage.names(self.spark, f"{self.path}/data/{'[0-9]' * 8}-*")}
+        unneeded = sorted(folder for folder in folders - needed if folder < _folder_prefix(kept[-1].number + 1))
+        unneeded += [] if "" in needed else storage.names(self.spark, f"{self.path}/*.parquet")
+        paths = (f"{self.path}/{folder}" for folder in unneeded)
+        return [path for path in paths if not storage.remove_if_own(self.spark, path)]
+
+    def expose(self) -> str:
+        """Keep a plain Parquet copy of the current version at one fixed path from now on, and return that path.
+
+        Every publish then costs a second write of the whole table, whichever run makes it.
+        """
+        storage.make_folder(self.spark, f"{self.path}/versions/exposed")
+        self.refresh_fixed_path()
+        return self.fixed_path
+
+    def refresh_fixed_path(self) -> None:
+        """Bring an exposed table's copy up to date. It is written aside and then swapped in by two renames.
+
+        The copy before it joins the data folders that no version names, which ``expire`` reports.
+        """
+        version = self.current() if storage.exists(self.spark, f"{self.path}/versions/exposed") else None
+        if not version or storage.exists(self.spark, f"{self.fixed_path}/_version_{version.number}"):
+            return
+        copy, retired = (f"{self.path}/{_new_folder(version.number + step)}" for step in (1, 0))
+        self._rows(version).write.parquet(copy)
+        storage.write_text(self.spark, f"{copy}/_version_{version.number}", "")
+        if storage.exists(self.spark, self.fixed_path):
+            storage.rename(self.spark, self.fixed_path, retired)
+        storage.rename(self.spark, copy, self.fixed_path)
+
+    def _replace(self, rows: DataFrame, buckets: int) -> Version:
+        base = self.current()
+        return self._commit(replace(self._rewrite(rows, buckets, base), loaded=[]), base)
+
+    def _return_to(self, earlier: Version, base: Version) -> Version:
+        withdrawn = sorted({*base.withdrawn, *base.loaded} - set(earlier.loaded))
+        return self._commit(replace(earlier, number=base.number + 1, withdrawn=withdrawn), base)
+
+    def _merge(self, base: Version | None, rows: DataFrame, precedence: Precedence, buckets: int) -> DataFrame:
+        if base is None:
+            return latest_per_key(rows, self.key, precedence.columns).withColumn(OUTCOME, F.lit("inserted"))
+        stored, incoming = self._rows(base), latest_per_key(_typed_like(rows, base), self.key, precedence.columns)
+        if not base.buckets:
+            stored = latest_per_key(stored, self.key, [name for name in precedence.columns if name in stored.columns])
+        # Spark leaves out the repartitioning of a side that already has these buckets.
+        stored, incoming = (side.repartition(buckets, *self.key) for side in (stored, incoming))
+        strategy = "shuffle_hash" if estimated_bytes(rows) <= buckets * _HASHED_BYTES else "merge"
+        return upsert(stored, incoming.hint(strategy), self.key, precedence.order)
+
+    def _bytes(self, version: Version) -> int:
+        return sum(storage.size(self.spark, f"{self.path}/{folder}") for folder in (version.folder, *version.deltas))
+
     def _bucket_count(self, incoming: DataFrame, base: Version | None = None) -> int:
         """Enough buckets for the stored bytes and for the input's splits; the present number while it will do."""
-        stored_bytes = storage.size(self.spark, f"{self.path}/{base.folder}") if base else 0
+        stored_bytes = self._bytes(base) if base else 0
         wanted = max(MIN_BUCKETS, incoming.rdd.getNumPartitions(), math.ceil(stored_bytes / BUCKET_BYTES))
         wanted = min(wanted, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         if base and wanted <= 2 * base.buckets:
@@ -137,40 +292,35 @@ class GoldTable:
             return wanted - wanted % partitions
         return next(count for count in itertools.count(wanted) if partitions % count == 0)
 
-    def _merged_rows(self, version: Version, precedence: Precedence) -> DataFrame:
-        rows = self._rows(version)
-        if version.buckets:
-            return rows
-        return latest_per_key(rows, self.key, [name for name in precedence.columns if name in rows.columns])
-
     def _rows(self, version: Version) -> DataFrame:
-        folder = f"{self.path}/{version.folder}"
         if not version.buckets:
-            return self.spark.read.schema(version.schema).parquet(folder)
-        key = ", ".join(f"`{name}`" for name in self.key)
+            return self.spark.read.schema(version.schema).parquet(f"{self.path}/{version.folder or '*.parquet'}")
         with self._catalog_entry() as table:
             self.spark.sql(
                 f"CREATE TABLE {table} ({version.schema}) USING parquet "
-                f"CLUSTERED BY ({key}) INTO {version.buckets} BUCKETS LOCATION :folder",
-                args={"folder": folder},
+                f"CLUSTERED BY ({', '.join(map(quoted, self.key))}) INTO {version.buckets} BUCKETS LOCATION :folder",
+                args={"folder": f"{self.path}/{version.folder}"},
             )
-            return self.spark.table(table)
-
-    def _publish(self, rows: DataFrame, buckets: int, after: Version | None) -> Version:
-        number = after.number + 1 if after else 1
-        folder, written = f"data/{number:08d}-{uuid.uuid4().hex}", Observation()
+            rows = self.spark.table(table)
+        if not version.deltas:
+            return rows
+        later = self._delta_rows(version).repartition(version.buckets, *self.key)
+        return upsert(rows, later, self.key, version.order).drop(OUTCOME)
+
+    def _delta_rows(self, version: Version) -> DataFrame:
+        rows = self.spark.read.schema(version.schema).parquet(*(f"{self.path}/{folder}" for folder in version.deltas))
+        # A folder's name begins with its version, so the paths sort by age.
+        aged = rows.withColumn(_DELTA, F.col("_metadata.file_path"))
+        return latest_per_key(aged, self.key, [*version.order, _DELTA]).drop(_DELTA)
+
+    def _rewrite(self, rows: DataFrame, buckets: int, base: Version | None) -> Version:
+        """Store rows as the whole of the version that would follow ``base``, without publishing it."""
+        number, written = base.number + 1 if base else 1, Observation()
+        folder = _new_folder(number)
+        storage.reserve(self.spark, f"{self.path}/{folder}")
         self._write(rows.observe(written, F.count("*").alias("rows")), f"{self.path}/{folder}", buckets)
-        return self._commit(Version(number, folder, rows.schema.toDDL(), self.key, buckets, written.get["rows"]))
-
-    def _commit(self, version: Version) -> Version:
-        draft = f"{self.path}/versions/{uuid.uuid4().hex}.draft"
-        storage.write_text(self.spark, draft, json.dumps(asdict(version)))
-        try:
-            storage.rename(self.spark, draft, self._version_file(version.number))
-        except FileExistsError as error:
-            raise ConcurrentPublishError(f"another run published version {version.number} of {self.path}") from error
-        _log.info("%s: published version %d with %d rows", self.path, version.number, version.rows)
-        return version
+        version = Version(number, folder, rows.drop(OUTCOME).schema.toDDL(), self.key, buckets, written.get["rows"])
+        return replace(version, loaded=base.loaded, withdrawn=base.withdrawn) if base else version
 
     def _write(self, rows: DataFrame, folder: str, buckets: int) -> None:
         if not buckets:
@@ -179,19 +329,43 @@ class GoldTable:
         with self._catalog_entry() as table:
             rows.write.bucketBy(buckets, *self.key).saveAsTable(table, "parquet", path=folder)
 
-    def _numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in storage.names(self.spark, f"{self.path}/versions/*.json")]
+    def _commit(self, version: Version, base: Version | None) -> Version:
+        """Make a version current. Plain files that it succeeds are recorded first, so that they can be returned to."""
+        adopted = [base] if base and base.number == 0 and not self._numbers() else []
+        for new in (*adopted, version):
+            draft = f"{self.path}/versions/{uuid.uuid4().hex}.draft"
+            storage.write_text(self.spark, draft, json.dumps(asdict(new)))
+            try:
+                storage.rename(self.spark, draft, self._version_file(new.number))
+            except FileExistsError as error:
+                raise ConcurrentPublishError(f"another run published version {new.number} of {self.path}") from error
+        _log.info("%s: published version %d with %d rows", self.path, version.number, version.rows)
+        self.refresh_fixed_path()
+        return version
+
+    def _numbers(self, suffix: str = ".json") -> list[int]:
+        return [int(name.removesuffix(suffix)) for name in storage.names(self.spark, f"{self.path}/versions/*{suffix}")]
+
+    def _published(self) -> Version:
+        if version := self.current():
+            return version
+        raise FileNotFoundError(f"nothing has been published in {self.path}")
 
     def _version(self, number: int) -> Version:
         if not storage.exists(self.spark, self._version_file(number)):
             raise FileNotFoundError(f"{self.path} has no version {number}")
+        if storage.exists(self.spark, self._version_file(number, _EXPIRED)):
+            raise ExpiredVersionError(f"version {number} of {self.path} has expired")
+        return self._record(number)
+
+    def _record(self, number: int) -> Version:
         version = Version(**json.loads(storage.read_text(self.spark, self._version_file(number))))
         if version.key != self.key:
             raise ValueError(f"{self.path} is bucketed by {version.key}, so it cannot be used with the key {self.key}")
         return version
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:08d}.json"
+    def _version_file(self, number: int, suffix: str = ".json") -> str:
+        return f"{self.path}/versions/{number:08d}{suffix}"
 
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:
@@ -201,3 +375,18 @@ class GoldTable:
             yield table
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _folder_prefix(number: int) -> str:
+    return f"data/{number:08d}-"
+
+
+def _new_folder(number: int) -> str:
+    return _folder_prefix(number) + uuid.uuid4().hex
+
+
+def _typed_like(rows: DataFrame, version: Version) -> DataFrame:
+    """The rows in the stored types. A value that does not fit fails the write, so nothing is published."""
+    incoming = {given.name: given.dataType for given in rows.schema}
+    changed = [stored for stored in version.columns if incoming.get(stored.name, stored.dataType) != stored.dataType]
+    return rows.withColumns({stored.name: column(stored.name).cast(stored.dataType) for stored in changed}) if changed else rows

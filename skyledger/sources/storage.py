@@ -1,8 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop can reach."""
 
+import hashlib
+import re
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The folders that did not exist until this run wrote them. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -15,6 +22,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literal_path(uri: str) -> str:
+    """The path that makes a reader open exactly the file that Spark reports under this address."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path or glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -33,6 +45,34 @@ def size(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and modification times of all files under a folder."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"{folder} does not exist")
+    listing, files = file_system.listFiles(location, True), []
+    while listing.hasNext():
+        status = listing.next()
+        files.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()[:16]
+
+
+def reserve(spark: SparkSession, folder: str) -> None:
+    """Note a folder that is about to be written as this run's own, unless it is already there."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        _own_folders.add(folder)
+
+
+def remove_if_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this run made it, and say whether it did. Any other path is left alone."""
+    if folder not in _own_folders:
+        return False
+    _own_folders.remove(folder)
+    file_system, location = _locate(spark, folder)
+    return file_system.delete(location, True)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it is there."""
     file_system, location = _locate(spark, folder)

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import AnalysisException
 
-from skyledger.datasets import AIRLINE, PLANE, ROUTE
+from skyledger.datasets import AIRLINE, AIRPORT, PLANE, ROUTE
 from skyledger.plans.file_loads import scan_route_csv
 from skyledger.plans.file_loads_sql import UNCHECKED_ROUTE_LINES
 from skyledger.sources.archive import LINE_SCHEMA
@@ -32,11 +32,25 @@ def test_headers_are_skipped_whatever_they_say(spark, tmp_path):
 
 
 def test_broken_lines_are_kept_whole_whichever_columns_are_read(spark, tmp_path):
-    broken = ["1,short", "1,a,b,c,d,e,f,g,", "id?,a,b,c,d,e,f,g", "1.5,a,b,c,d,e,f,g", "# note", " \t", "," * 30_000]
+    broken = ["1,short", "1,a,b,c,d,e,f,g,", "id?,a,b,c,d,e,f,g", "1.5,a,b,c,d,e,f,g", "# note", " \t", "," * 600_000]
     folder = write_lines(tmp_path / "a.csv", *broken)
     assert_same_rows(read_delivery(spark, folder, AIRLINE).select("raw_line"), [(line,) for line in broken])
 
 
+def test_headed_files_keep_any_broken_line_whole_too(spark, tmp_path):
+    broken = ['"a",' * 600_000, '"open, quote', "\t", " \0 x ", "#", '""', "\\"]
+    folder = write_lines(tmp_path / "a.csv", PLANE.header, *broken)
+    assert_same_rows(read_delivery(spark, folder, PLANE).select("raw_line"), [(line,) for line in broken])
+
+
+def test_only_plain_digits_are_numbers(spark, tmp_path):
+    numbers, others = {"1.5": 1.5, '"-.5"': -0.5, "+1e1": 10.0}, ["12d", "5F", "0x1p3", " 1.5", "1.5 ", "NaN", "Inf"]
+    lines = {latitude: f"1,a,b,c,,,{latitude},2,3,,,,," for latitude in (*numbers, *others)}
+    airports = read_delivery(spark, write_lines(tmp_path / "a.csv", *lines.values()), AIRPORT)
+    expected = [(numbers.get(text), None if text in numbers else line) for text, line in lines.items()]
+    assert_same_rows(airports.select("latitude", "raw_line"), expected)
+
+
 def test_the_load_date_is_the_given_one_or_the_folders_or_today(spark, tmp_path):
     write_lines(tmp_path / "batch_date=2024-06-17" / "a.csv", "1,a,,b,,,c,")
     write_lines(tmp_path / "loose" / "a.csv", "2,a,,b,,,c,")
@@ -62,21 +76,32 @@ def test_archived_lines_are_restored_verbatim_under_their_dates(spark, tmp_path)
 def test_undeclared_files_get_inferred_types_and_names_by_header_or_position(spark, tmp_path):
     headed = write_lines(tmp_path / "headed" / "a.csv", "Name,IATA Code,Seats", "Hawk,H1,120")
     planes = read_undeclared(spark, headed, renames={"Name": "name", "IATA Code": "iata_code", "Absent": "x"})
-    assert planes.dtypes == [("name", "string"), ("iata_code", "string"), ("Seats", "int")]
+    assert planes.dtypes == [("name", "string"), ("iata_code", "string"), ("Seats", "int"), ("raw_line", "string")]
 
-    bare = write_lines(tmp_path / "bare" / "a.csv", "1,2.5", "4294967296,")
-    points = read_undeclared(spark, bare, names=["id", "latitude"])
-    assert points.dtypes == [("id", "bigint"), ("latitude", "double")]
-    assert rows(points) == [(1, 2.5), (2**32, None)]
+    bare = write_lines(tmp_path / "bare" / "a.csv", "1,2.5,true,2024-06-17", "4294967296,,,", "a,b,c,d,e", "short")
+    points = read_undeclared(spark, bare, names=["id", "latitude", "open", "since"])
+    assert [kind for _, kind in points.dtypes] == ["bigint", "double", "boolean", "date", "string"]
+    ragged = [(None, None, None, None, line) for line in ("a,b,c,d,e", "short")]
+    assert rows(points) == [*ragged, (1, 2.5, True, date(2024, 6, 17), None), (2**32, None, None, None, None)]
 
 
 def test_scanning_undeclared_route_files_keeps_every_record(spark, sample_tables):
     routes = scan_route_csv(spark, sample_tables)
     expected = query(sample_tables, UNCHECKED_ROUTE_LINES)
-    assert routes.columns == ROUTE.columns
+    assert routes.columns == [*ROUTE.columns, "raw_line"]
     assert_same_rows(routes.select([routes[name].cast("string") for name in routes.columns]), expected)
 
 
+def test_scanning_route_files_infers_types_from_the_lines_that_fit(spark, tmp_path):
+    texts = [ROUTE.header, "2B,410,AER,4294967296,KZN,\\N,,0,CR2", "2B,x,AER,x,KZN,x,,x,CR2,surplus"]
+    lines = [(number, "a.csv", date(2024, 6, 17), number, text) for number, text in enumerate(texts, 1)]
+    spark.createDataFrame(lines, LINE_SCHEMA).write.parquet(f"{tmp_path}/route_csv.parquet")
+    routes = scan_route_csv(spark, str(tmp_path))
+    numbers = {name: kind for name, kind in routes.dtypes if kind != "string"}
+    assert numbers == {"airline_id": "int", "src_airport_id": "bigint", "stops": "int"}
+    assert rows(routes.select("airline_id", "raw_line")) == [(None, texts[2]), (410, None)]
+
+
 def test_scanning_an_empty_archive_gives_an_empty_table(spark, empty_tables):
     assert scan_route_csv(spark, empty_tables).isEmpty()
 

@@ -7,7 +7,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from skyledger.operators.merge import Precedence
-from skyledger.sources.gold import ConcurrentPublishError, GoldTable
+from skyledger.sources import storage
+from skyledger.sources.gold import ConcurrentPublishError, ExpiredVersionError, GoldTable
 from tests.support import final_plan, rows
 
 BY_DAY = Precedence(order=("day",))
@@ -71,14 +72,17 @@ def test_a_folder_of_plain_parquet_is_taken_over(spark, gold, delivery):
     assert gold.read().count() == 3
     gold.upsert(delivery(1, 3, day=3), BY_DAY)
     assert rows(gold.read()) == [(0, 2), (1, 3), (2, 3)]
+    assert gold.read().dtypes == [("id", "int"), ("day", "int")]
+    gold.roll_back(0)
+    assert rows(gold.read()) == [(0, 1), (0, 2), (1, 1)]
 
 
-def test_an_upsert_shuffles_only_the_incoming_rows(gold, delivery, monkeypatch):
-    gold.upsert(delivery(0, 1000, day=1), BY_DAY)
-    monkeypatch.setattr(gold, "_publish", lambda merged, buckets, after: final_plan(merged))
-    stored_side = gold.upsert(delivery(990, 1010, day=2), BY_DAY).split("FileScan")[0]
+def test_an_upsert_shuffles_and_sorts_only_the_incoming_rows(gold, delivery):
+    base = gold.upsert(delivery(0, 1000, day=1), BY_DAY)
+    stored_side = final_plan(gold._merge(base, delivery(990, 1010, day=2), BY_DAY, base.buckets)).split("FileScan")[0]
     assert "FullOuter" in stored_side
     assert "Exchange" not in stored_side
+    assert "Sort" not in stored_side
 
 
 def test_the_buckets_grow_with_the_input(gold, delivery, tmp_path):
@@ -118,3 +122,64 @@ def test_nothing_is_left_in_the_catalog(spark, gold, delivery):
     gold.upsert(delivery(0, 2, day=1), BY_DAY)
     gold.read()
     assert spark.catalog.listTables() == []
+
+
+def data_bytes(tmp_path) -> int:
+    return sum(path.stat().st_size for path in tmp_path.glob("gold table/data/*/*.parquet"))
+
+
+def test_a_small_increment_writes_little_and_reads_like_an_upsert(gold, delivery, tmp_path):
+    gold.append(delivery(0, 200_000, day=2), BY_DAY)
+    before = data_bytes(tmp_path)
+    gold.append(delivery(199_999, 200_001, day=3), BY_DAY)
+    gold.append(delivery(199_998, 200_002, day=1), BY_DAY)
+    assert data_bytes(tmp_path) < 1.01 * before
+    assert gold.read().count() == 200_002
+    assert rows(gold.read().where("id >= 199998")) == [(199_998, 2), (199_999, 3), (200_000, 3), (200_001, 1)]
+
+
+def test_deltas_stay_few_and_light_and_the_later_of_equal_rows_wins(gold, delivery, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.gold.MAX_DELTAS", 2)
+    expected = {}
+    for run, (start, end) in enumerate([(0, 6), (0, 2), (1, 3), (2, 7), (6, 8)]):
+        gold.append(delivery(start, end, day=1).withColumn("run", F.lit(-run)), BY_DAY)
+        expected |= dict.fromkeys(range(start, end), -run)
+        assert rows(gold.read().drop("day")) == sorted(expected.items())
+    assert [len(version.deltas) for version in gold.versions()] == [0, 1, 2, 1, 0]
+
+
+def test_expiry_spares_every_folder_that_a_kept_version_names(gold, delivery, tmp_path):
+    def folders() -> set[str]:
+        return {f"data/{path.name}" for path in tmp_path.glob("gold table/data/*")}
+
+    gold.upsert(delivery(0, 9, day=1), BY_DAY)
+    gold.upsert(delivery(0, 8, day=2), BY_DAY)
+    kept, compacted = gold.append(delivery(0, 1, day=3), BY_DAY), gold.compact()
+    Path(tmp_path, "gold table", "data", "00000005-under way").mkdir()
+    for _ in range(2):
+        assert (gold.compact(), gold.expire(keep=2)) == (compacted, [])
+        assert folders() == {kept.folder, *kept.deltas, compacted.folder, "data/00000005-under way"}
+    assert rows(gold.read(kept.number)) == rows(gold.read()) == [(0, 3), *((key, 2) for key in range(1, 8)), (8, 1)]
+    assert len(gold.read().inputFiles()) == 1
+    for use in (gold.read, gold.roll_back):
+        with pytest.raises(ExpiredVersionError):
+            use(2)
+
+
+def test_expiry_only_lists_what_another_run_wrote(gold, delivery, monkeypatch, tmp_path):
+    first = gold.upsert(delivery(0, 2, day=1), BY_DAY)
+    monkeypatch.setattr(storage, "_own_folders", set())
+    gold.upsert(delivery(0, 2, day=2), BY_DAY)
+    assert gold.expire(keep=1) == [f"{gold.path}/{first.folder}"]
+    assert Path(tmp_path, "gold table", first.folder).is_dir()
+
+
+def test_a_failed_copy_leaves_the_fixed_path_as_it_was_until_it_is_refreshed(spark, gold, delivery, monkeypatch):
+    gold.upsert(delivery(0, 1, day=1), BY_DAY)
+    path = gold.expose()
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException):
+        patch.setattr(gold, "_rows", lambda _: delivery(0, 1, day=1).where(F.raise_error("lost").isNull()))
+        gold.replace(delivery(1, 2, day=2), BY_DAY)
+    assert rows(spark.read.parquet(path)) == [(0, 1)]
+    gold.refresh_fixed_path()
+    assert rows(spark.read.parquet(path)) == [(1, 2)]

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.datasets import AIRLINE, AIRPORT, PLANE, ROUTE_AS_TEXT
+from skyledger.datasets import AIRLINE, AIRPORT, PLANE, ROUTE, ROUTE_AS_TEXT
+from skyledger.plans import loading
 from skyledger.plans.file_loads import load_chosen_dataset
 from skyledger.plans.loading import (
     LoadReport,
@@ -14,10 +15,11 @@ from skyledger.plans.loading import (
     load_choice,
     load_deliveries,
     load_folder,
+    load_pending,
     replay_quarantine,
 )
 from skyledger.sources.files import read_table
-from tests.support import PowerCut, power_cut_before_publishing, rows, write_lines
+from tests.support import PowerCut, final_plan, power_cut_before_publishing, rows, write_lines
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 8)
 CARRIERS = (
@@ -119,6 +121,90 @@ def test_a_stopped_replay_loses_no_released_record(lake, first):
     assert reject_reasons(lake) == ["malformed", "negative_key", "null_key"]
 
 
+def test_a_load_between_a_stopped_replay_and_the_next_loses_no_record_of_either(lake, first, tmp_path):
+    load_folder(first, AIRLINE, lake, FIRST)
+    relaxed = AIRLINE.requiring("name", "country")
+    with power_cut_before_publishing(), pytest.raises(PowerCut):
+        replay_quarantine(relaxed, lake, by_load_date(relaxed))
+    load_folder(write_lines(tmp_path / "a" / "a.csv", "7,No Code,,,,,Estia,Y"), AIRLINE, lake, SECOND)
+    for _ in range(2):
+        replay_quarantine(relaxed, lake, by_load_date(relaxed))
+        assert [key for key, *_ in gold_carriers(lake)] == [1, 2, 3, 5, 7]
+        assert reject_reasons(lake) == ["malformed", "negative_key", "null_key"]
+    assert lake.gold(AIRLINE).read().columns == [*AIRLINE.columns, "load_date"]
+
+
+def test_only_pending_deliveries_are_loaded_and_a_rolled_back_one_stays_out(lake, raw):
+    def call(**options) -> tuple[list[str], int]:
+        reports = load_pending(f"{raw}/airline", AIRLINE, lake, **options)
+        return [report.action for report in reports], lake.gold(AIRLINE).current().number
+
+    assert call() == (["loaded", "loaded"], 2)
+    files = set(Path(lake.root).rglob("*"))
+    assert call() == (["skipped", "skipped"], 2)
+    assert set(Path(lake.root).rglob("*")) == files
+    lake.gold(AIRLINE).roll_back(1)
+    write_lines(Path(raw, "airline", "batch_date=2024-01-15", "a.csv"), "-- transfer failed --")
+    assert call() == (["skipped", "withdrawn", "loaded"], 4)
+    assert call() == (["skipped", "withdrawn", "skipped"], 4)
+    assert {day for *_, day in gold_carriers(lake)} == {FIRST}
+    assert call(since=SECOND, reload=True) == (["skipped", "loaded", "loaded"], 6)
+    assert gold_carriers(lake) == AFTER_BOTH
+
+
+def test_an_undated_folder_is_loaded_again_only_when_its_files_change(lake, tmp_path):
+    folder = write_lines(tmp_path / "a" / "a.csv", *CARRIERS)
+    assert [load_deliveries(folder, AIRLINE, lake, load_date=FIRST).good_rows for _ in range(2)] == [3, 0]
+    write_lines(tmp_path / "a" / "a.csv", *MORE_CARRIERS)
+    load_deliveries(folder, AIRLINE, lake, load_date=FIRST)
+    assert gold_carriers(lake) == [(key, alias, FIRST) for key, alias, _ in AFTER_BOTH]
+
+
+@pytest.mark.parametrize(("dataset", "scans"), [(AIRLINE, 1), (PLANE, 2)], ids=["headerless", "headed"])
+def test_both_layers_share_at_most_two_scans_of_the_raw_files(lake, first, monkeypatch, dataset, scans):
+    def inspect(sides, *_):
+        for side in sides:
+            plan = final_plan(side)
+            assert (plan.count("InMemoryTableScan"), plan.count("FileScan")) == (1, scans)
+        raise PowerCut
+
+    monkeypatch.setattr(loading, "write_layers", inspect)
+    with pytest.raises(PowerCut):
+        load_folder(first, dataset, lake)
+
+
+@pytest.mark.parametrize(
+    ("files_first", "expected"),
+    [(True, [("A", "\\N"), ("B", "id?"), ("C", "7"), ("D", "4")]), (False, [("A", None), ("C", 7), ("D", 4)])],
+)
+def test_gold_keeps_its_types_between_file_and_feed_loads(spark, lake, tmp_path, files_first, expected):
+    lines = ("2B,\\N,A,,X,,,0,", "2B,id?,B,,X,,,0,", "2B,7,C,,X,,,0,")
+    feed = spark.createDataFrame([("2B", 4, "D", 1, "X", 2, None, 0, None)], ROUTE.schema)
+    loads = [
+        lambda: load(feed.selectExpr("*", f"DATE '{FIRST}' AS load_date"), ROUTE, lake, by_load_date(ROUTE)),
+        lambda: load_folder(write_lines(tmp_path / "a" / "a.csv", ROUTE.header, *lines), ROUTE_AS_TEXT, lake),
+    ]
+    runs = [run() for run in (reversed(loads) if files_first else loads)]
+    assert rows(lake.gold(ROUTE).read().select("src_airport", "airline_id")) == expected
+    assert sum(run.rejected_rows for run in runs) == 4 - len(expected)
+
+
+def test_files_are_loaded_by_their_own_headers(lake, tmp_path):
+    folder = write_lines(tmp_path / "a" / "a [1] 5%.csv", " icao code ,Seats `max.`,NAME,IATA Code", "H7,9,Hawk,73X", "x,y")
+    write_lines(tmp_path / "a" / "b.csv", "name,iata_code,icao_code,name,load_date", "Owl,O1,OW,Eule,never")
+    write_lines(tmp_path / "a" / "c.csv", "Name,IATA Code", "Kite,K1")
+    run = load_folder(folder, PLANE.named_by_header(), lake, FIRST)
+    assert rows(run.rejected["name", "raw_line"]) == [(None, "x,y"), ("Kite", None)]
+    load_folder(write_lines(tmp_path / "b" / "a.csv", PLANE.header, "Tern,T1,TE"), PLANE.named_by_header(), lake, SECOND)
+    gold = lake.gold(PLANE).read().drop("load_date")
+    assert gold.columns == [*PLANE.columns, "load_date_5", "name_4", "seats `max.`"]
+    assert rows(gold) == [
+        ("Hawk", "73X", "H7", None, None, "9"),
+        ("Owl", "O1", "OW", "never", "Eule", None),
+        ("Tern", "T1", "TE", None, None, None),
+    ]
+
+
 def test_a_replay_ends_like_a_load_under_the_relaxed_rule(lake, tmp_path):
     lines = ("1,Zed,,ZZ,,,Norland,Y", "1,Able,,,,,Norland,Y", "2,Able,,AA,,,Norland,Y", "2,Zed,,,,,Norland,Y")
     load_folder(write_lines(tmp_path / "a" / "a.csv", *lines), AIRLINE, lake, FIRST)
