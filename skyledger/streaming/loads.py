@@ -4,30 +4,40 @@ Each increment replaces a folder of its own in silver and quarantine, and upsert
 So when Spark repeats an increment after a failure, no record is lost or stored twice.
 """
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.datasets import Dataset
 from skyledger.operators.merge import Precedence, latest_per_key
 from skyledger.operators.quality import Split, conform, split
-from skyledger.plans.loading import load, write_layers
-from skyledger.sources.files import store
+from skyledger.plans.loading import triage, write_layers
 from skyledger.sources.lake import Lake
+from skyledger.streaming.ledger import IdLedger
 from skyledger.streaming.runner import start
 
 
 def load_stream(
-    records: DataFrame, dataset: Dataset, lake: Lake, precedence: Precedence, interval: str | None = None
+    records: DataFrame,
+    dataset: Dataset,
+    lake: Lake,
+    precedence: Precedence,
+    interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
-    """Add each increment to silver and quarantine, and upsert its good records into gold.
+    """Add each increment to silver and quarantine, and upsert its good records into gold at the cost of their size.
 
     Where one increment ends is chance, so coming in a later one counts for nothing. Gold is all the state
-    there is, and no record is too late for it.
+    there is, and no record is too late for it. With ``keep_versions``, older versions expire as the stream goes on.
     """
+    gold = lake.gold(dataset)
 
     def handle(increment: DataFrame, number: int) -> None:
-        load(increment, dataset, lake, precedence.regardless_of_run(), subfolder=f"increment={number}")
+        base = gold.current()
+        run = triage(increment, dataset, lake, f"increment={number}", base and base.columns)
+        if run.good_rows or not base:
+            gold.append(run.good, precedence.regardless_of_run())
+        if keep_versions is not None:
+            gold.expire(keep_versions)
 
     return start(records, handle, lake.folder("checkpoints", f"load_{dataset.name}"), interval)
 
@@ -36,25 +46,14 @@ def triage_once(records: DataFrame, dataset: Dataset, lake: Lake, interval: str
     """Add each ``record_id`` to silver or quarantine exactly once, however far apart its copies come.
 
     No watermark can promise that, and a state store that forgets nothing would grow on the executors for ever.
-    So the ids are kept in a Parquet table. An increment looks up its own ids there, within their range: as ids
-    rise with arrival, Parquet's statistics skip most of the others. Copies within the increment are thinned
-    before their shuffle.
+    So the ids are kept in an ``IdLedger``. Copies within the increment are thinned before their shuffle.
     """
-    ledger, repeats = lake.folder("seen_ids", dataset.name), lake.folder("repeated_ids", dataset.name)
+    ledger = IdLedger(lake.spark, lake.folder("seen_ids", dataset.name))
 
     def handle(increment: DataFrame, number: int) -> None:
-        subfolder, bounds = f"increment={number}", Observation()
-        ids = increment.select("record_id").distinct().observe(bounds, F.min("record_id"), F.max("record_id"))
-        own = store(ids, f"{ledger}/{subfolder}", "parquet")
-        first, last = bounds.get.values()
-        stored = lake.spark.read.schema("record_id bigint, increment bigint").parquet(ledger)
-        earlier = stored.where((F.col("increment") < number) & F.col("record_id").between(first, last))
-        seen = store(earlier.join(own, "record_id", "semi"), f"{repeats}/{subfolder}", "parquet")
-
-        def fresh(side: DataFrame) -> DataFrame:
-            return latest_per_key(side, ["record_id"], ["load_date"]).join(seen, "record_id", "anti")
-
-        good, rejected = split(conform(increment, dataset), dataset)
-        write_layers(Split(fresh(good), fresh(rejected)), dataset, lake, subfolder)
+        seen = ledger.record(increment, number)
+        sides = split(conform(increment, dataset), dataset)
+        fresh = (latest_per_key(side, ["record_id"], ["load_date"]).join(seen, "record_id", "anti") for side in sides)
+        write_layers(Split(*fresh), dataset, lake, f"increment={number}")
 
     return start(records, handle, lake.folder("checkpoints", f"triage_{dataset.name}"), interval)

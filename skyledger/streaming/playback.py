@@ -7,7 +7,6 @@ checkpoint. Results and checkpoints go to scratch space.
 
 from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from skyledger.streaming import monitors
 from skyledger.streaming.loads import load_stream, triage_once
 
 INCREMENTS = 3
+_HELD_BACK_EVERY = 8
 # Small row groups let all cores share the few files of an increment.
 _ROW_GROUP_BYTES = 2 * 2**20
 
@@ -37,11 +37,17 @@ def _play(
     write: Callable[[DataFrame, str], None],
     start_query: Callable[[str], StreamingQuery],
 ) -> None:
-    """Cut all rows into ranges of a column that numbers them by arrival, and let one land after the other."""
+    """Cut all rows into ranges of a column that numbers them by arrival, and let one land after the other.
+
+    Some rows are held back for one increment. That goes by their place in the archive's files, so the copies of a
+    record can come apart, as they do when a sender retries.
+    """
     spark = rows.sparkSession
     first, last = (bound or 0 for bound in rows.agg(F.min(sequence), F.max(sequence)).first())
-    cuts = sorted({first + (last + 1 - first) * step // INCREMENTS for step in range(INCREMENTS + 1)})
-    increments = [rows.where(F.col(sequence).between(low, high - 1)) for low, high in pairwise(cuts)]
+    cuts = [first + (last + 1 - first) * step // INCREMENTS for step in range(1, INCREMENTS)]
+    held_back = F.col("_metadata.row_index") % _HELD_BACK_EVERY == 0
+    due = sum(passed.cast("int") for passed in (held_back, *(F.col(sequence) >= cut for cut in cuts)))
+    increments = [rows.where(F.least(due, F.lit(INCREMENTS - 1)) == number) for number in range(INCREMENTS)]
     outside, landing = scratch_folder(spark), scratch_folder(spark)
     run_together(spark, [partial(write, part, f"{outside}/{number}") for number, part in enumerate(increments)])
     for number in range(len(increments)):

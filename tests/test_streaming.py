@@ -12,7 +12,8 @@ from skyledger.plans.loading import by_load_date
 from skyledger.sources.archive import stamped, watch_feed
 from skyledger.sources.deliveries import watch_deliveries
 from skyledger.sources.files import read_table
-from skyledger.streaming import monitors
+from skyledger.streaming import monitors, playback
+from skyledger.streaming.ledger import IdLedger
 from skyledger.streaming.loads import load_stream, triage_once
 from tests.support import power_cut_before_publishing, rows, write_lines
 
@@ -96,6 +97,27 @@ def test_copies_are_dropped_within_and_across_increments(spark, lake, feed):
     assert rows(read_table(spark, lake.quarantine(ROUTE)).select("record_id")) == [("6",)]
 
 
+def test_the_ledger_stays_compact_and_reads_only_the_ranges_that_an_increment_touches(spark, tmp_path, monkeypatch):
+    def ids(values):
+        return spark.createDataFrame([(10**9 * value,) for value in values], "record_id bigint")
+
+    monkeypatch.setattr("skyledger.streaming.ledger.IDS_PER_RANGE", 50)
+    ledger = IdLedger(spark, str(tmp_path))
+    for number, arriving in enumerate([range(-200, 200), range(200, 600), [], range(600, 1000), range(1000, 1400)]):
+        assert ledger.record(ids(arriving), number).isEmpty()
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["3", "4"]
+    late = ids([-200, 1399, 1400])
+    assert ledger.candidates(late, 5).count() <= 200
+    for _ in range(2):
+        assert rows(ledger.record(late, 5)) == rows(ids([-200, 1399]))
+
+
+def test_playback_parts_the_copies_of_a_record_so_that_only_the_ledger_can_drop_them(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr(IdLedger, "record", lambda *_: spark.createDataFrame([], "record_id bigint"))
+    streamed = playback.stream_airports_once(spark, sample_tables).select("record_id")
+    assert streamed.count() > streamed.distinct().count()
+
+
 def test_hourly_counts_follow_a_running_stream_and_take_records_out_of_order(lake, feed):
     table = monitors.reject_rates_table(lake)
     late_hour = (datetime(2024, 3, 17, 9), 1, 0, 1, 0.0)
