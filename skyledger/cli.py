@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from skyledger.datasets import Dataset
-from skyledger.jobs import JOBS, summary
+from skyledger.jobs import JOBS, parameters, parse_arguments, summary
 from skyledger.operators.joins import SKEWED_BLOCKS_SETTING
 from skyledger.plans.loading import CHOICES, UNKNOWN_CHOICE, by_load_date, load_deliveries, replay_quarantine
 from skyledger.reports import REPORTS
@@ -38,9 +38,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def load(options: argparse.Namespace) -> None:
-    """Load a dataset's CSV deliveries into silver, quarantine and gold."""
-    dataset = options.dataset
-    counts = load_deliveries(f"{options.raw}/{dataset.name}", dataset, _lake(options), options.since, options.date)
+    """Load those of a dataset's CSV deliveries that are new into silver, quarantine and gold."""
+    dataset = options.dataset.named_by_header() if options.by_header else options.dataset
+    folder = f"{options.raw}/{dataset.name}"
+    counts = load_deliveries(folder, dataset, _lake(options), options.since, options.date, options.reload)
     print(json.dumps(asdict(counts)))
 
 
@@ -48,7 +49,7 @@ def watch(options: argparse.Namespace) -> None:
     """Load the CSV files that have landed since the last call, or keep loading them as they land."""
     dataset, lake = options.dataset, _lake(options)
     records = watch_deliveries(lake.spark, f"{options.raw}/{dataset.name}", dataset)
-    load_stream(records, dataset, lake, by_load_date(dataset), options.every).awaitTermination()
+    load_stream(records, dataset, lake, by_load_date(dataset), options.every, options.keep).awaitTermination()
 
 
 def replay(options: argparse.Namespace) -> None:
@@ -64,10 +65,31 @@ def versions(options: argparse.Namespace) -> None:
 
 
 def rollback(options: argparse.Namespace) -> None:
-    """Make an earlier version of a gold table the current one again."""
+    """Make an earlier version of a gold table the current one again, and withdraw the deliveries loaded since."""
     _print_version(_gold(options).roll_back(options.version))
 
 
+def withdraw(options: argparse.Namespace) -> None:
+    """Take the last loaded delivery out of gold, and keep it out although its files stay."""
+    _print_version(_gold(options).withdraw_last_delivery())
+
+
+def expose(options: argparse.Namespace) -> None:
+    """Keep a gold table at one path that any Parquet reader can open from now on, and print that path."""
+    print(_gold(options).expose())
+
+
+def compact(options: argparse.Namespace) -> None:
+    """Rewrite a gold table without superseded rows and needless small files."""
+    _print_version(_gold(options).compact())
+
+
+def expire(options: argparse.Namespace) -> None:
+    """Expire all but the last versions of a gold table, and list the folders that can then be removed."""
+    for folder in _gold(options).expire(options.keep):
+        print(folder)
+
+
 def export(options: argparse.Namespace) -> None:
     """Write a gold table, or what has changed in it since a version, as a plain folder of files."""
     gold = _gold(options)
@@ -84,12 +106,15 @@ def jobs(_: argparse.Namespace) -> None:
     """List the jobs that run on the archive."""
     width = max(map(len, JOBS))
     for name, job in JOBS.items():
-        print(f"{name:{width}}  {summary(job)}")
+        takes = f" Takes {', '.join(parameters(job))}." if parameters(job) else ""
+        print(f"{name:{width}}  {summary(job)}{takes}")
 
 
 def run(options: argparse.Namespace) -> None:
     """Run a job on the archive and write its result."""
-    write_table(JOBS[options.job](_session(options), options.archive), options.to, options.format, options.mode)
+    job = JOBS[options.job]
+    arguments = parse_arguments(job, dict(options.set) | ({"root": options.lake} if options.lake else {}))
+    write_table(job(_session(options), options.archive, **arguments), options.to, options.format, options.mode)
 
 
 def _session(options: argparse.Namespace) -> SparkSession:
@@ -105,7 +130,8 @@ def _gold(options: argparse.Namespace) -> GoldTable:
 
 
 def _print_version(version: Version) -> None:
-    print(json.dumps({"version": version.number, "rows": version.rows, "folder": version.folder}))
+    shown = {name: getattr(version, name) for name in ("rows", "folder", "deltas", "loaded", "withdrawn")}
+    print(json.dumps({"version": version.number, **shown}))
 
 
 def _dataset(choice: str) -> Dataset:
@@ -145,14 +171,23 @@ def _parser() -> argparse.ArgumentParser:
     loading = add(load, dataset, raw, lake)
     loading.add_argument("--since", type=date.fromisoformat, default=date.min, help="skip deliveries before this date")
     loading.add_argument("--date", type=date.fromisoformat, help="the date of an undated delivery; default: today")
-    add(watch, dataset, raw, lake).add_argument("--every", help="how often to look for files, such as '10 minutes'")
+    loading.add_argument("--reload", action="store_true", help="also load what was loaded or withdrawn before")
+    loading.add_argument("--by-header", action="store_true", help="name each file's fields by its own header")
+    watching = add(watch, dataset, raw, lake)
+    watching.add_argument("--every", help="how often to look for files, such as '10 minutes'")
+    watching.add_argument("--keep", type=int, help="how many versions of gold to keep; default: all")
     add(replay, dataset, lake).add_argument("--require", nargs="*", required=True, help="the columns to require")
     add(versions, dataset, lake)
     add(rollback, dataset, lake).add_argument("--version", type=int, required=True, help="the version to return to")
+    for command in (withdraw, expose, compact):
+        add(command, dataset, lake)
+    add(expire, dataset, lake).add_argument("--keep", type=int, required=True, help="how many versions to keep")
     add(export, dataset, lake, output).add_argument("--changes-since", type=int, help="the version to compare with")
     add(report, lake, output).add_argument("report", choices=REPORTS, metavar="report", help=", ".join(REPORTS))
     add(jobs)
     running = add(run, output)
     running.add_argument("job", choices=JOBS, metavar="job", help="a name that the jobs command lists")
     running.add_argument("--archive", required=True, help="the folder that holds the archive's tables")
+    running.add_argument("--lake", help="the lake that the job writes, as its root; default: scratch space")
+    running.add_argument("--set", type=_setting, action="append", default=[], help="a job's parameter, as NAME=VALUE")
     return parser

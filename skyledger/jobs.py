@@ -1,8 +1,15 @@
-"""The jobs that run on the archive, by name. Each takes a session and the archive's folder and returns a table."""
+"""The jobs that run on the archive, by name.
 
-from collections.abc import Callable
+Each takes a session, the archive's folder and perhaps parameters of its own, and returns a table.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import inspect
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
+from types import UnionType
+from typing import Any, get_args, get_origin
+
+from pyspark.sql import DataFrame
 
 from skyledger.plans import (
     audits,
@@ -13,16 +20,18 @@ from skyledger.plans import (
     file_checks,
     file_loads,
     history,
+    housekeeping,
     imputation,
     integrity,
     layers,
+    linked_loads,
     marts,
     network,
     upserts,
 )
 from skyledger.streaming import playback
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {
     job.__name__: job
@@ -32,6 +41,7 @@ JOBS: dict[str, Job] = {
         file_loads.load_planes,
         file_loads.load_routes,
         file_loads.load_chosen_dataset,
+        file_loads.load_pending_deliveries,
         file_loads.load_first_run,
         file_loads.scan_airport_csv,
         file_loads.scan_route_csv,
@@ -51,6 +61,10 @@ JOBS: dict[str, Job] = {
         upserts.replay_airline_quarantine,
         upserts.load_same_day_rerun,
         upserts.roll_back_airport_load,
+        linked_loads.load_linked_datasets,
+        linked_loads.load_route_star,
+        housekeeping.publish_gold_at_fixed_path,
+        housekeeping.compact_and_expire_gold,
         history.route_changes_per_load,
         history.airport_overwritten_values,
         history.airline_validity_periods,
@@ -97,3 +111,26 @@ JOBS: dict[str, Job] = {
 def summary(job: Job) -> str:
     """What a job does, in one line."""
     return job.__doc__.splitlines()[0]
+
+
+def parameters(job: Job) -> dict[str, inspect.Parameter]:
+    """What a job takes besides the session and the archive."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
+
+
+def parse_arguments(job: Job, texts: Mapping[str, str]) -> dict[str, Any]:
+    """A job's arguments from text: dates in ISO form, lists with commas. Unknown and missing ones are refused."""
+    known = parameters(job)
+    required = {name for name, parameter in known.items() if parameter.default is parameter.empty}
+    for complaint, names in (("does not take", texts.keys() - known), ("needs", required - texts.keys())):
+        if names:
+            raise ValueError(f"{job.__name__} {complaint} {', '.join(sorted(names))}")
+    return {name: _parse(text, known[name].annotation) for name, text in texts.items()}
+
+
+def _parse(text: str, kind: Any) -> Any:
+    if get_origin(kind) is UnionType:
+        return _parse(text, get_args(kind)[0])
+    if get_origin(kind) is not None:
+        return tuple(_parse(part, get_args(kind)[0]) for part in text.split(",") if part)
+    return kind.fromisoformat(text) if kind in (date, datetime) else kind(text)

@@ -5,9 +5,9 @@ import json
 import pytest
 
 from skyledger.cli import main
-from skyledger.datasets import ROUTE
+from skyledger.datasets import AIRPORT, ROUTE
 from skyledger.jobs import JOBS
-from skyledger.plans import audits_sql
+from skyledger.plans import audits_sql, upserts_sql
 from skyledger.sources.files import read_table
 from tests.support import assert_matches_sql, rows, write_lines
 
@@ -63,6 +63,32 @@ def test_a_listed_job_can_be_run_by_its_name(spark, skyledger, sample_tables, tm
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), audits_sql.QUARANTINE_OUTCOMES, sample_tables)
 
 
+def test_a_given_lake_is_restored_to_a_given_moment(spark, skyledger, sample_tables, lake, tmp_path):
+    job = ("run", "restore_airports_as_of", "--archive", sample_tables, "--lake", lake.root, "--to", tmp_path / "out")
+    for arguments, complaint in [((), "needs moment"), (("--set", "day=2024-02-01"), "does not take day")]:
+        with pytest.raises(SystemExit, match=complaint):
+            skyledger(*job, *arguments)
+    skyledger(*job, "--set", "moment=2024-02-15T12:00")
+    restored = upserts_sql.RESTORED_AIRPORT_GOLD.replace("2024-04-01", "2024-02-15 12:00:00")
+    assert_matches_sql(lake.gold(AIRPORT).read().drop("record_id", "received_at"), restored, sample_tables)
+
+
+def test_plain_spark_finds_current_gold_at_one_path_through_loads_and_withdrawals(spark, skyledger, tmp_path):
+    table = ("plane", "--lake", tmp_path / "lake")
+    (path,) = skyledger("expose", *table)
+    for day, name in enumerate(["Hawk", "Owl"], start=1):
+        write_lines(tmp_path / "raw" / "plane" / f"batch_date=2024-01-0{day}" / "a.csv", "header", f"{name},X1,XX11")
+        skyledger("load", *table, "--raw", tmp_path / "raw")
+        assert spark.read.parquet(path).count() == day
+    skyledger("rollback", *table, "--version", 1)
+    skyledger("compact", *table)
+    assert rows(spark.read.parquet(path).select("name")) == [("Hawk",)]
+    (version,) = skyledger("withdraw", *table)
+    skyledger("expire", *table, "--keep", 1)
+    assert json.loads(version)["withdrawn"] == ["2024-01-01", "2024-01-02"]
+    assert (skyledger("versions", *table), spark.read.parquet(path).count()) == ([version], 0)
+
+
 @pytest.mark.parametrize("choice", ["5", "boat"])
 def test_an_unknown_dataset_is_refused(skyledger, capsys, tmp_path, choice):
     with pytest.raises(SystemExit) as stop:

@@ -9,6 +9,7 @@ from skyledger.plans import (
     cleansing_sql,
     duplicates,
     duplicates_sql,
+    examples,
     exports,
     exports_sql,
     file_checks,
@@ -17,10 +18,13 @@ from skyledger.plans import (
     file_loads_sql,
     history,
     history_sql,
+    housekeeping,
+    housekeeping_sql,
     integrity,
     integrity_sql,
     layers,
     layers_sql,
+    linked_loads_sql,
     marts,
     marts_sql,
     network,
@@ -37,7 +41,12 @@ STATEMENTS = {
     file_loads.load_planes: file_loads_sql.PLANE_GOLD,
     file_loads.load_routes: file_loads_sql.ROUTE_GOLD,
     file_loads.load_chosen_dataset: file_loads_sql.LOAD_REPORTS,
-    file_loads.load_first_run: file_loads_sql.UNMERGED_ROUTE_GOLD,
+    file_loads.load_pending_deliveries: file_loads_sql.SCHEDULED_CALLS,
+    examples.first_route_load: file_loads_sql.UNMERGED_ROUTE_GOLD,
+    examples.quarterly_linked_loads: linked_loads_sql.ADMITTED_AND_WAITING_ROUTES,
+    examples.quarterly_star_loads: linked_loads_sql.ROUTES_WITH_SURROGATE_KEYS,
+    examples.quarterly_fixed_path: housekeeping_sql.AIRLINE_GOLD_BY_STAGE,
+    housekeeping.compact_and_expire_gold: housekeeping_sql.ROUTE_GOLD_OF_LAST_TWO_MONTHS,
     file_loads.scan_airport_csv: file_loads_sql.READABLE_AIRPORT_LINES,
     file_loads.quarantine_airport_lines: file_loads_sql.REJECTED_AIRPORT_LINES,
     file_checks.check_csv_files: file_checks_sql.FILE_CHECKS,
@@ -51,9 +60,9 @@ STATEMENTS = {
     upserts.backfill_routes: upserts_sql.ROUTE_GOLD,
     upserts.upsert_newest_routes: upserts_sql.ROUTE_GOLD_WITH_OUTCOME,
     upserts.merge_late_airports: upserts_sql.AIRPORT_GOLD_WITH_LATE_EFFECT,
-    upserts.restore_airports_as_of: upserts_sql.RESTORED_AIRPORT_GOLD,
+    examples.airports_after_first_quarter: upserts_sql.RESTORED_AIRPORT_GOLD,
     upserts.replay_airline_quarantine: upserts_sql.AIRLINE_GOLD_AFTER_REPLAY,
-    upserts.load_same_day_rerun: upserts_sql.AIRLINE_GOLD_AFTER_CORRECTIONS,
+    examples.same_day_corrections: upserts_sql.AIRLINE_GOLD_AFTER_CORRECTIONS,
     upserts.roll_back_airport_load: upserts_sql.AIRPORT_ROLLBACK_CORRECTIONS,
     history.route_changes_per_load: history_sql.ROUTE_CHANGES_PER_LOAD,
     history.airport_overwritten_values: history_sql.OVERWRITTEN_AIRPORT_VALUES,
