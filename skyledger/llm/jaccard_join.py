@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, as_lists, map_groups, portions, run_starts, words
@@ -32,6 +32,8 @@ _COMMONNESS_SHIFT, _SHORTNESS_SHIFT = 59, 54
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The table of counts has so many cells, and is summed in so many strips.
 _CELLS, _STRIPS = 2**20, 32
+# Prefixes are longer than need be by this share of a set, which rules out most dissimilar sets early.
+_EXTENSION_PERCENT = 3
 # What a set weighs in a tile besides its n-grams, which bounds the number of tiny sets in one.
 _SET_OVERHEAD = 64
 _PROBE_BITS = 2**27
@@ -56,7 +58,7 @@ def jaccard_join(documents: DataFrame, n: int = 5, percent: int = 80, slice_ngra
     classes = materialize(copy_classes(sets, "size"))
 
     prefixes = texts.mapInArrow(partial(_prefixes, n, percent, commonness), "id long, prefix array<long>")
-    members = materialize(_block_members(prefixes.join(classes, "id", "semi")).join(classes.drop("digest"), "id"))
+    members = materialize(_block_members(_shared_postings(prefixes.join(classes, "id", "semi")), classes, percent))
     placements = tiled(members, F.col("size") + _SET_OVERHEAD, slice_ngrams).groupBy("id")
     placements = placements.agg(
         F.max("copies").alias("copies"), F.collect_set(F.struct(*TILE_KEYS, "second")).alias("tiles")
@@ -158,19 +160,39 @@ def _commonness(strips: DataFrame) -> np.ndarray:
 
 
 def _prefixes(n: int, percent: int, commonness: Broadcast, batches: Batches) -> Batches:
-    """The first n-grams of each set: one more than a similar set can lack."""
+    """The first n-grams of each set: one more than a similar set can lack, and the extension."""
     for batch in portions(batches):
-        sets = _ngram_sets(batch["text"], n, commonness.value)
-        heads = [ngrams[: len(ngrams) * (100 - percent) // 100 + 1] for ngrams in sets]
+        heads = [
+            ngrams[: len(ngrams) * (100 - percent) // 100 + 1 + len(ngrams) * _EXTENSION_PERCENT // 100]
+            for ngrams in _ngram_sets(batch["text"], n, commonness.value)
+        ]
         yield pa.record_batch({"id": batch["id"], "prefix": as_lists(np.concatenate(heads), list(map(len, heads)))})
 
 
-def _block_members(prefixes: DataFrame) -> DataFrame:
-    """Each set once for every ``block`` in which it meets another one with a common prefix n-gram."""
+def _shared_postings(prefixes: DataFrame) -> DataFrame:
+    """Each ``id`` with every ``ngram`` of its prefix that another has too, and the least such id as ``block``.
+
+    The holders of an n-gram meet in one task only if the census has proven them few.
+    """
     postings = prefixes.select("id", F.explode("prefix").alias("ngram"))
-    holders = postings.groupBy("ngram").agg(F.min("id").alias("block"), F.max("id").alias("last"))
-    members = lookup(postings, holders.where("block < last").drop("last"), "ngram", "inner")
-    return members.select("id", "block").distinct()
+    is_common = F.shiftright("ngram", _COMMONNESS_SHIFT) > 0
+    holders = Window.partitionBy("ngram")
+    rare = postings.where(~is_common).withColumns({"block": F.min("id").over(holders), "last": F.max("id").over(holders)})
+    common = postings.where(is_common)
+    ends = common.groupBy("ngram").agg(F.min("id").alias("block"), F.max("id").alias("last"))
+    return rare.unionByName(lookup(common, ends, "ngram", "inner")).where("block < last").drop("last")
+
+
+def _block_members(shared: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Each set once for every ``block`` in which it may have its first common n-gram with a similar one.
+
+    Thanks to the extension, that n-gram is followed by more common ones in both prefixes. So it is none of a set's
+    last few shared n-grams, and a set that shares just a passage with others goes nowhere.
+    """
+    listed = shared.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("ngram", "block")))["block"].alias("blocks"))
+    followers = F.expr(f"(size * {percent} div 100) * {_EXTENSION_PERCENT} div 100")
+    leading = F.slice("blocks", 1, F.greatest(F.size("blocks") - followers, F.lit(0)).cast("int"))
+    return listed.join(classes, "id").select("id", "size", "copies", F.explode(F.array_distinct(leading)).alias("block"))
 
 
 def _whole_sets(n: int, commonness: Broadcast, batches: Batches) -> Batches:
