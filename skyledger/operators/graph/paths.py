@@ -27,6 +27,7 @@ def shortest_paths(links: DataFrame, start: DataFrame) -> DataFrame:
         paths = [(rows, f"{folder}/{table}/{step}") for table, rows in additions.items()]
         return run_together(spark, [partial(store_counted, rows, path, "parquet") for rows, path in paths])
 
+    single_hops = links.selectExpr("src", "dest", "0L AS further")
     origin = start.selectExpr("node", "0L AS hops").distinct()
     frontier, jumps = extend(0, arrivals=origin, jumps=_forced_moves(links))
     longest_chain = jumps.row_count
@@ -35,7 +36,7 @@ def shortest_paths(links: DataFrame, start: DataFrame) -> DataFrame:
         if not frontier.row_count:
             return _with_previous(links, materialize(arrivals.groupBy("node").agg(F.min("hops").alias("hops"))))
         shortcuts = read_table(spark, f"{folder}/jumps", "parquet", jumps.rows.schema)
-        moves = links.selectExpr("src", "dest", "0L AS further").union(shortcuts.select("link.src", "last.dest", "further"))
+        moves = single_hops.union(shortcuts.select("link.src", "last.dest", "further"))
         nearer = _brought_nearer(moves, frontier.rows, arrivals)
         # Only a ring can be followed for more hops than there are forced moves.
         if jumps.row_count and 2**step <= longest_chain:

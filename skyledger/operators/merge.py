@@ -107,5 +107,5 @@ def _values(side: str, columns: Sequence[str]) -> str:
 
 def _either_side(columns: Sequence[str], key: Sequence[str], take_new: str) -> list[str]:
     """SQL for each column of the new row where the condition ``take_new`` holds, and of the old row elsewhere."""
-    keys = set(map(quoted, key))
-    return [name if name in keys else f"if({take_new}, new.{name}, old.{name}) AS {name}" for name in map(quoted, columns)]
+    keys, names = set(map(quoted, key)), map(quoted, columns)
+    return [name if name in keys else f"if({take_new}, new.{name}, old.{name}) AS {name}" for name in names]

@@ -1,4 +1,4 @@
-"""Worked examples of the jobs that take a date, for an archive of the first half of 2024. All write to scratch space."""
+"""Worked examples of the jobs that take a date, for an archive of the first half of 2024."""
 
 from datetime import date, datetime
 

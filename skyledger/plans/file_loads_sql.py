@@ -116,7 +116,8 @@ def _calls(dataset: str, records: str, silver: str, key: str) -> str:
     FROM calls
     LEFT JOIN (SELECT batch_date, count(*) AS passed FROM good GROUP BY 1) USING (batch_date)
     LEFT JOIN (SELECT batch_date, count(*) AS total FROM {records} GROUP BY 1) USING (batch_date)
-    LEFT JOIN (SELECT call_no, day AS batch_date, count(*) AS held FROM gold GROUP BY ALL) USING (call_no, batch_date))"""
+    LEFT JOIN (SELECT call_no, day AS batch_date, count(*) AS held FROM gold GROUP BY ALL)
+        USING (call_no, batch_date))"""
 
 
 SCHEDULED_CALLS = f"""

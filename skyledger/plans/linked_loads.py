@@ -76,7 +76,8 @@ def load_linked(airlines: DataFrame, airports: DataFrame, routes: DataFrame, lak
     checked = candidates.withColumn("linked", F.lit(True))
     for id_column, target, _ in REFERENCES:
         known = lake.current(target).select(F.col(target.id_column).alias(id_column), F.lit(True).alias("known"))
-        checked = lookup(checked, known, id_column).withColumn("linked", F.expr("linked AND known IS TRUE")).drop("known")
+        checked = lookup(checked, known, id_column)
+        checked = checked.withColumn("linked", F.col("linked") & F.isnotnull("known")).drop("known")
     checked = materialize(checked.select(*candidates.columns, "linked"))
     lake.gold(ROUTE).upsert(checked.where("linked").drop("linked"), BY_ARRIVAL)
     unlinked = checked.where("NOT linked").drop("linked", "released")

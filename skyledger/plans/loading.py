@@ -214,9 +214,9 @@ def replay_quarantine(dataset: Dataset, lake: Lake, precedence: Precedence) -> V
     records = store(_awaiting_replay(dataset, lake, [f"{copies}/{name}" for name in attempts]), copy, "parquet")
     # These were written from their types, so they are read back as Spark writes them, NaN included.
     written = LINEAGE_TYPES | {field.name: "double" for field in dataset.schema if field.dataType == DoubleType()}
-    records = records.withColumns({name: records[name].cast(written[name]) for name in written.keys() & records.columns})
+    typed = records.withColumns({name: records[name].cast(written[name]) for name in written.keys() & records.columns})
     base = gold.current()
-    released, rejected = split(conform(records, dataset, base and base.columns), dataset)
+    released, rejected = split(conform(typed, dataset, base and base.columns), dataset)
     version = gold.upsert(released, precedence.regardless_of_run())
     write_table(rejected, lake.quarantine(dataset))
     storage.write_text(spark, f"{copy}/{_REPLAYED}", "")

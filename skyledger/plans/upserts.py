@@ -80,8 +80,9 @@ def replay_airline_quarantine(
     lake = Lake.at(spark, root)
     rebuild(stamped(Archive(spark, tables).feed(AIRLINE)), AIRLINE, lake, BY_ARRIVAL)
     gold, version = lake.gold(AIRLINE), replay_quarantine(AIRLINE.requiring(*required), lake, BY_ARRIVAL)
-    before = gold.read(version.number - 1).selectExpr("airline_id", "record_id AS displaced")
-    marked = gold.read().join(before, "airline_id", "left").withColumn("replayed", ~F.equal_null("record_id", "displaced"))
+    before = gold.read(version.number - 1).selectExpr("airline_id", "record_id AS former_record")
+    replayed = ~F.equal_null("record_id", "former_record")
+    marked = gold.read().join(before, "airline_id", "left").withColumn("replayed", replayed)
     return marked.select("airline_id", "record_id", "name", "alias", "iata", "country", "load_date", "replayed")
 
 

@@ -120,7 +120,9 @@ def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, files: str | list[str], headed: bool, stamp: Column) -> DataFrame:
+def _lines(
+    reader: DataFrameReader | DataStreamReader, files: str | list[str], headed: bool, stamp: Column
+) -> DataFrame:
     """Every ``line`` that is a record, with its ``load_date``."""
     reader = reader.option("recursiveFileLookup", True).schema("line string")
     lines = reader.text(files).select("line", stamp.alias("load_date"))
@@ -154,7 +156,8 @@ def _read_headed(spark: SparkSession, folder: str, naming: Callable[[str], str],
                 name = f"{name}_{position}"
             names.append(name)
             taken.add(name.lower())
-        layouts.append(_parse(_lines(spark.read, list(map(storage.literal_path, files)), True, stamp), _text_schema(names)))
+        lines = _lines(spark.read, list(map(storage.literal_path, files)), True, stamp)
+        layouts.append(_parse(lines, _text_schema(names)))
     layouts = layouts or [_parse(_lines(spark.read, folder, True, stamp), StructType())]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
 

@@ -167,8 +167,8 @@ class GoldTable:
             winners = upsert(self._delta_rows(base), winners, self.key, order).drop(OUTCOME)
             kept = replace(base, deltas=[], delta_rows=0, rows=base.rows - base.delta_rows)
         delta = self._rewrite(winners, 0, base)
-        counted = replace(kept, number=delta.number, rows=kept.rows + delta.rows, delta_rows=kept.delta_rows + delta.rows)
-        return self._commit(replace(counted, deltas=[*kept.deltas, delta.folder], order=order), base)
+        grown = replace(kept, number=delta.number, rows=kept.rows + delta.rows, delta_rows=kept.delta_rows + delta.rows)
+        return self._commit(replace(grown, deltas=[*kept.deltas, delta.folder], order=order), base)
 
     def note_delivery(self, delivery: str) -> Version:
         """Publish that a delivery without a good record has been loaded. No data is written."""
@@ -389,4 +389,5 @@ def _typed_like(rows: DataFrame, version: Version) -> DataFrame:
     """The rows in the stored types. A value that does not fit fails the write, so nothing is published."""
     incoming = {given.name: given.dataType for given in rows.schema}
     changed = [stored for stored in version.columns if incoming.get(stored.name, stored.dataType) != stored.dataType]
-    return rows.withColumns({stored.name: column(stored.name).cast(stored.dataType) for stored in changed}) if changed else rows
+    casts = {stored.name: column(stored.name).cast(stored.dataType) for stored in changed}
+    return rows.withColumns(casts) if casts else rows

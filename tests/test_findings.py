@@ -36,7 +36,7 @@ def test_a_position_is_swapped_only_if_its_country_lies_at_the_mirrored_one(spar
     airports = [(100 * copy + number, *rest) for copy in range(copies) for number, *rest in settled + suspects]
     faults = find_position_faults(spark.createDataFrame(airports, schema)).select("airport_id", "fault")
     expected = {10: "swapped", 11: "swapped", 14: "out_of_range", 15: "out_of_range", 16: "missing"}
-    assert rows(faults) == [(100 * copy + number, fault) for copy in range(copies) for number, fault in expected.items()]
+    assert rows(faults) == [(100 * copy + key, fault) for copy in range(copies) for key, fault in expected.items()]
 
 
 def test_the_commonest_spelling_of_a_country_is_its_standard(spark):

@@ -154,11 +154,13 @@ def test_expiry_spares_every_folder_that_a_kept_version_names(gold, delivery, tm
 
     gold.upsert(delivery(0, 9, day=1), BY_DAY)
     gold.upsert(delivery(0, 8, day=2), BY_DAY)
-    kept, compacted = gold.append(delivery(0, 1, day=3), BY_DAY), gold.compact()
-    Path(tmp_path, "gold table", "data", "00000005-under way").mkdir()
+    kept = gold.append(delivery(0, 1, day=3), BY_DAY)
+    gold.append(delivery(1, 2, day=0), BY_DAY)
+    compacted = gold.compact()
+    Path(tmp_path, "gold table", "data", "00000006-under way").mkdir()
     for _ in range(2):
         assert (gold.compact(), gold.expire(keep=2)) == (compacted, [])
-        assert folders() == {kept.folder, *kept.deltas, compacted.folder, "data/00000005-under way"}
+        assert folders() == {kept.folder, *kept.deltas, compacted.folder, "data/00000006-under way"}
     assert rows(gold.read(kept.number)) == rows(gold.read()) == [(0, 3), *((key, 2) for key in range(1, 8)), (8, 1)]
     assert len(gold.read().inputFiles()) == 1
     for use in (gold.read, gold.roll_back):

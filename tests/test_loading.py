@@ -190,12 +190,13 @@ def test_gold_keeps_its_types_between_file_and_feed_loads(spark, lake, tmp_path,
 
 
 def test_files_are_loaded_by_their_own_headers(lake, tmp_path):
-    folder = write_lines(tmp_path / "a" / "a [1] 5%.csv", " icao code ,Seats `max.`,NAME,IATA Code", "H7,9,Hawk,73X", "x,y")
+    planes, reordered = PLANE.named_by_header(), " icao code ,Seats `max.`,NAME,IATA Code"
+    folder = write_lines(tmp_path / "a" / "a [1] 5%.csv", reordered, "H7,9,Hawk,73X", "x,y")
     write_lines(tmp_path / "a" / "b.csv", "name,iata_code,icao_code,name,load_date", "Owl,O1,OW,Eule,never")
     write_lines(tmp_path / "a" / "c.csv", "Name,IATA Code", "Kite,K1")
-    run = load_folder(folder, PLANE.named_by_header(), lake, FIRST)
+    run = load_folder(folder, planes, lake, FIRST)
     assert rows(run.rejected["name", "raw_line"]) == [(None, "x,y"), ("Kite", None)]
-    load_folder(write_lines(tmp_path / "b" / "a.csv", PLANE.header, "Tern,T1,TE"), PLANE.named_by_header(), lake, SECOND)
+    load_folder(write_lines(tmp_path / "b" / "a.csv", PLANE.header, "Tern,T1,TE"), planes, lake, SECOND)
     gold = lake.gold(PLANE).read().drop("load_date")
     assert gold.columns == [*PLANE.columns, "load_date_5", "name_4", "seats `max.`"]
     assert rows(gold) == [
