@@ -6,6 +6,7 @@ overlapping chunks, and neighbours are spliced at their first common cut. If an
 long word, the document is encoded again with wider overlaps.
 """
 
+import itertools
 import json
 from functools import partial
 from pathlib import Path
@@ -72,11 +73,11 @@ def _read_definition(tokenizer_file: str) -> str:
     splitter = definition.get("pre_tokenizer") or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = definition.get("normalizer") or splitter.get("add_prefix_space") or definition["model"].get("dropout")
-    spans_spaces = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
+    spans_cuts = any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or set(" \n,.") & set(token["content"])
         for token in definition["added_tokens"]
     )
-    if not byte_level or alters_text or spans_spaces:
+    if not byte_level or alters_text or spans_cuts:
         raise ValueError(f"{tokenizer_file} is no plain byte-level BPE tokenizer, so its encodings cannot be spliced")
     return json.dumps(definition | dict.fromkeys(("truncation", "padding", "post_processor")))
 
@@ -150,7 +151,7 @@ def _count_whole(definition: Broadcast, batches: Batches) -> Batches:
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        counts = np.array([known.get(word, 0) for word in distinct], np.int64)
+        counts = np.fromiter(map(known.get, distinct, itertools.repeat(0)), np.int64, len(distinct))
         new = distinct[counts == 0].tolist()
         counts[counts == 0] = found = _count_words(tokenizer, new)
         if len(known) < _REMEMBERED_WORDS:
@@ -170,9 +171,11 @@ def _count_words(tokenizer: Tokenizer, words: list[str], per_call: int = 1000) -
 
 
 def _certain_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The texts' ends, and each space that follows anything but white space: no piece reaches across one."""
-    spaces = np.flatnonzero((data[2:] == 0x20) & (data[1:-1] > 0x20)) + 2
+    """Where a piece ends whatever surrounds it: with a text, before white space, and between a letter and a stop."""
+    before, after = data[1:-1], data[2:]
+    spaces = np.flatnonzero(((after == 0x20) | (after == 0x0A)) & (before > 0x20)) + 2
     after_wide_space = (data[spaces - 1] >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[2:-1] = ((after == ord(",")) | (after == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
     is_cut[spaces[~after_wide_space]] = is_cut[offsets] = True
     return np.flatnonzero(is_cut)
