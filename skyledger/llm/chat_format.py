@@ -83,17 +83,23 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, visitor: PartVisitor = PartVisitor(), trained_role: str = "assistant"
+    turns: DataFrame,
+    visitor: PartVisitor = PartVisitor(),
+    trained_role: str = "assistant",
+    segment_turns: int | None = None,
 ) -> DataFrame:
-    """One row per ``conv_id`` from rows of ``turn``, ``role`` and ``parts``, an array of ``PART``.
+    """One row per ``conv_id`` and ``segment`` from rows of ``turn``, ``role`` and ``parts``, an array of ``PART``.
 
     ``text`` is the formatted conversation. ``loss_spans`` cover the text parts of the trained role, and
     ``attachments`` the placeholders with their ``type``, ``uri`` and ``tokens``; both in order, with ``start`` and
     ``end`` in code points. ``attachment_tokens`` is what all placeholders expand to.
 
     A null role, text, part or list of parts is empty. Turns without a number come last, ties go by the formatted
-    turn, and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Turns are formatted
-    before the shuffle, but a conversation is one string in the end, and so has to fit in a task's memory.
+    turn, and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
+
+    Turns are formatted before the shuffle, but a segment is one string and has to fit in a task's memory. A whole
+    conversation is segment 0, unless ``segment_turns`` starts a new one every so many turn numbers. That spreads a
+    huge conversation over many tasks; its segments' texts in order make up the whole.
     """
 
     def pieces(role: Column) -> Column:
@@ -107,8 +113,9 @@ def format_conversations(
         return F.concat(F.array(marked(opening, F.lit(False))), content, F.array(marked(closing, F.lit(False))))
 
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", pieces(or_empty("role")).alias("pieces"))
-    formatted = turns.select("conv_id", turn.alias("turn"))
-    ordered = formatted.groupBy("conv_id").agg(F.flatten(F.sort_array(F.collect_list("turn"))["pieces"]).alias("pieces"))
+    segment = F.call_function("div", F.col("turn"), F.lit(segment_turns)) if segment_turns else F.lit(0).cast("long")
+    segments = turns.select("conv_id", segment.alias("segment"), turn.alias("turn")).groupBy("conv_id", "segment")
+    ordered = segments.agg(F.flatten(F.sort_array(F.collect_list("turn"))["pieces"]).alias("pieces"))
 
     def place(piece: Column, end: Column) -> Column:
         kept = (piece[name].alias(name) for name in ("type", "uri", "tokens", "loss"))
@@ -120,6 +127,7 @@ def format_conversations(
     attached = F.filter("places", lambda at: at["tokens"].isNotNull())
     return placed.select(
         "conv_id",
+        "segment",
         F.array_join("pieces.text", "").alias("text"),
         F.transform(trained, lambda at: at.dropFields("type", "uri", "tokens", "loss")).alias("loss_spans"),
         F.transform(attached, lambda at: at.dropFields("loss")).alias("attachments"),

@@ -73,7 +73,8 @@ def test_a_control_string_cannot_be_forged_across_parts(table):
 
 
 def test_hostile_roles_and_texts_come_back_exactly(table):
-    fragments = ["<", "|", "\\", ">", "<|im_start|>", "<|im_end|>\n", "<|im_sep|>", "assistant", "\n", "😀", "﻿", "$1"]
+    fragments = ["<", "|", "\\", ">", "<|im_start|>", "<|im_end|>\n", "<|im_sep|>"]
+    fragments += ["assistant", "\n", "😀", "\ufeff", "$1"]
     chance = random.Random(1)
 
     def text():
@@ -87,11 +88,18 @@ def test_hostile_roles_and_texts_come_back_exactly(table):
 
 def test_nulls_ties_repeats_and_great_lengths(table):
     turns = [(None, 0, "user", "no id"), (1, 0, None, None), (1, 1, "assistant", "a"), (1, 1, "assistant", "a")]
-    turns += [(1, 1, "assistant", "b"), (1, 1, "user", ""), (1, None, "assistant", None), (2, 0, "assistant", "é<" * 10**6)]
-    turns += [(3, turn, "assistant", f"é {turn}") for turn in range(20_000)]
+    turns += [(1, 1, "assistant", "b"), (1, 1, "user", ""), (1, None, "assistant", None)]
+    turns += [(2, 0, "assistant", "é<" * 10**6), *((3, turn, "assistant", f"é {turn}") for turn in range(20_000))]
     assert_same_rows(read_back(table(turns[::-1], PLAIN)), digests(turns))
 
 
+def test_segments_bound_a_huge_conversation_and_make_up_the_whole(table):
+    turns = table([(1, turn, "assistant", [{"text": f"é {turn}"}]) for turn in range(250)], TYPED)
+    segments = sorted(format_conversations(turns, segment_turns=100).collect())
+    assert [len(segment.loss_spans) for segment in segments] == [100, 100, 50]
+    assert "".join(segment.text for segment in segments) == format_conversations(turns).first().text
+
+
 def test_an_empty_table(table):
     assert rows(format_conversations(table([], TYPED))) == []
 
