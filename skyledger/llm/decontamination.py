@@ -91,12 +91,8 @@ def hamming_index(fingerprints: DataFrame, radius: int, blocks: int) -> DataFram
 def hamming_probes(fingerprints: DataFrame, blocks: int) -> DataFrame:
     """The rows once for each block of their ``fingerprint``, with the ``probe`` to look up in a ``hamming_index``."""
     probes = [
-        F.struct(
-            "size",
-            F.lit(number).alias("block"),
-            F.shiftrightunsigned("fingerprint", start).bitwiseAND(2**width - 1).alias("value"),
-        )
-        for number, (start, width) in enumerate(_blocks(blocks))
+        F.struct("size", F.lit(number).alias("block"), value.alias("value"))
+        for number, value in enumerate(_block_values(F.col("fingerprint"), blocks))
     ]
     return fingerprints.withColumn("probe", F.explode(F.array(*probes)))
 
@@ -106,6 +102,10 @@ def _blocks(count: int) -> list[tuple[int, int]]:
     return [(start, end - start) for start, end in itertools.pairwise(edges)]
 
 
+def _block_values(bits: Column, count: int) -> list[Column]:
+    return [F.shiftrightunsigned(bits, start).bitwiseAND(2**width - 1) for start, width in _blocks(count)]
+
+
 def _subsets(bits: range, most: int) -> list[tuple[int, ...]]:
     return [subset for size in range(most + 1) for subset in itertools.combinations(bits, size)]
 
@@ -124,10 +124,8 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
     windows = _fingerprints(weighted, "key", "size", "first_word")
     near = join_narrow(hamming_probes(windows, matching.blocks), index, "probe")
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
-    close_blocks = [
-        F.bit_count(F.shiftrightunsigned(difference, start).bitwiseAND(2**width - 1)) <= matching.radius // matching.blocks
-        for start, width in _blocks(matching.blocks)
-    ]
+    block_radius = matching.radius // matching.blocks
+    close_blocks = [F.bit_count(bits) <= block_radius for bits in _block_values(difference, matching.blocks)]
     # A pair may meet in several blocks. It goes on from the first of them only.
     first_meeting = F.array_position(F.array(*close_blocks), True) == F.col("probe.block") + 1
     candidates = near.where((F.bit_count(difference) <= matching.radius) & first_meeting)

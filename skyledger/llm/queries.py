@@ -91,7 +91,7 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
 
 def chat_round_trip(conversations: DataFrame) -> DataFrame:
     """Format plain-text turns, and return per conversation the counts and digests read back from the output."""
-    chats = format_conversations(conversations.select("conv_id", "turn", "role", text_parts(F.col("text")).alias("parts")))
+    chats = format_conversations(conversations.withColumn("parts", text_parts(F.col("text"))))
     read_back = chats.withColumns(
         {"turns": read_turns(F.col("text")), "loss_text": read_loss_text(F.col("text"), F.col("loss_spans"))}
     )

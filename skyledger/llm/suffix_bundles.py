@@ -93,8 +93,8 @@ class Bundling:
         return bundles
 
     def _filled(self, bundles: np.ndarray) -> np.ndarray:
-        columns = np.arange(self.width, dtype=np.int16)
-        return (columns >= self.reach - bundles["before"][:, None]) & (columns < self.length + bundles["after"][:, None])
+        places = np.arange(self.width, dtype=np.int16)
+        return (places >= self.reach - bundles["before"][:, None]) & (places < self.length + bundles["after"][:, None])
 
 
 def content_hashes(bundles: np.ndarray) -> np.ndarray:

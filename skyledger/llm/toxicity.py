@@ -84,7 +84,7 @@ def train_toxicity(
 
     schema = "doc_id long, confirmed boolean, unlabelled boolean, columns array<int>, values array<float>"
     table = sample.mapInArrow(encode, schema).toArrow().sort_by("doc_id")
-    entries = [pc.list_parent_indices(table["columns"]), *(pc.list_flatten(table[name]) for name in ("columns", "values"))]
+    entries = [pc.list_parent_indices(table["columns"]), *map(pc.list_flatten, (table["columns"], table["values"]))]
     examples = Examples(*(column.to_numpy() for column in (*entries, table["confirmed"], table["unlabelled"])))
     weights, bias = minimise_risk(examples, len(terms), prior)
     return ToxicityModel([term for term, weight in zip(terms, weights) if weight], weights[weights > 0], bias)

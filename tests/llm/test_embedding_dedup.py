@@ -17,7 +17,8 @@ def by_brute_force(vectors):
     ids, values, labels = zip(*vectors)
     unit = np.array(values) / np.linalg.norm(values, axis=1, keepdims=True)
     close = ((unit @ unit.T >= 0.98) & np.equal.outer(labels, labels)).tolist()
-    return [(i, links, least, i == least) for i, (links, least) in zip(ids, links_and_components(ids, lambda i, j: close[i][j]))]
+    found = links_and_components(ids, lambda i, j: close[i][j])
+    return [(vec_id, links, least, vec_id == least) for vec_id, (links, least) in zip(ids, found)]
 
 
 @pytest.fixture(scope="module")

@@ -61,15 +61,15 @@ def test_tree_matching_takes_the_largest_alignment_that_keeps_the_order():
 def test_a_template_is_learnt_without_any_hint_in_the_markup_and_holds_only_for_its_host(table):
     def page(n):
         body = "".join(f"<p>{prose(10 * n + line, 12)}</p>" for line in range(1 + n % 4))
-        return f"<div>Daily Gazette</div><div><a>Story {n}</a></div><div><h1>Title {n}</h1>{body}<p>Tell a friend</p></div>"
+        return f"<div>Gazette</div><div><a>Story {n}</a></div><div><h1>Title {n}</h1>{body}<p>Tell a friend</p></div>"
 
     def article(n):
         return " ".join([f"Title {n}", *(prose(10 * n + line, 12) for line in range(1 + n % 4))])
 
     pages = [(f"https://{'News.example' if n % 2 else 'me@news.example:80'}/{n}", page(n)) for n in range(8)]
     pages += [("http://news.example/gone", "<h2>Not found</h2>"), ("http://other.example/", page(9))]
-    pages += [("http://news.example/about", "<div>Daily Gazette</div><div><h1>Daily Gazette</h1><p>Since 1900</p></div>")]
-    others = ["Not found", f"Daily Gazette {article(9)} Tell a friend", "Daily Gazette Since 1900"]
+    pages += [("http://news.example/about", "<div>Gazette</div><div><h1>Gazette</h1><p>Since 1900</p></div>")]
+    others = ["Not found", f"Gazette {article(9)} Tell a friend", "Gazette Since 1900"]
     assert extracted(table, pages) == [*map(article, range(8)), *others]
 
 
@@ -95,8 +95,8 @@ def test_an_empty_table(table):
 
 
 def test_the_query_on_the_sample(spark, sample_tables):
-    expected = []
-    for page_id, url, page in queries.read_corpus_table(spark, sample_tables, "pages")["page_id", "url", "html"].collect():
+    pages, expected = queries.read_corpus_table(spark, sample_tables, "pages"), []
+    for page_id, url, page in pages["page_id", "url", "html"].collect():
         article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page_id, url, text, len(text)))

@@ -21,8 +21,8 @@ def corpus_folder(table, tmp_path):
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_folder):
     item, toxic = prose(-1000, 30), range(0, 200, 5)
     texts = {n: prose(n, 80) + " grobnik zorgl" * (n in toxic) for n in range(200)}
-    texts |= {300: texts[1], 301: f"{texts[2]} more", 302: f"{prose(302, 50)} {item}", 303: "my password: hunter2hunter2"}
-    texts |= {304: None, 305: "", None: "no id"}
+    texts |= {300: texts[1], 301: f"{texts[2]} more", 302: f"{prose(302, 50)} {item}"}
+    texts |= {303: "my password: hunter2hunter2", 304: None, 305: "", None: "no id"}
     folder = corpus_folder([*texts.items(), (3, texts[3])], [(n, int(n in toxic)) for n in range(150)], [(1, item)])
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")

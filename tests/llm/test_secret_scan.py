@@ -37,7 +37,8 @@ def scanned(table, texts, **options):
 
 
 def test_known_shapes_in_awkward_texts(table):
-    fragments = ["token", "API_key", "PassWd", "ſecret", "=", ": ", " ", '"', "'", "AKIA", "X7Q2P9", "0123abcd" * 2, "é😀\n"]
+    fragments = ["token", "API_key", "PassWd", "ſecret", "=", ": ", " ", '"', "'"]
+    fragments += ["AKIA", "X7Q2P9", "0123abcd" * 2, "é😀\n"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(fragments, k=40)) for _ in range(300)]
     texts += [None, "", "token=token: abcdefghij", "a" * 31, "a" * 32, "AKIA" + "A" * 11, "AKIA" + "A" * 12]
@@ -50,7 +51,7 @@ def test_the_sliding_entropy_is_that_of_counting_each_window_anew(table):
         return -sum(count / 20 * math.log2(count / 20) for count in Counter(window).values())
 
     chance, letters = random.Random(2), string.ascii_letters + string.digits + "+/_=-"
-    texts = ["".join(chance.choices(letters[-chance.randrange(1, 68) :], k=chance.randrange(20, 90))) for _ in range(99)]
+    texts = ["".join(chance.choices(letters[-variety:], k=chance.randrange(20, 90))) for variety in range(1, 100)]
     found = rows(table(enumerate(texts)).select("doc_id", peak_entropy(F.col("text"))))
     expected = [max(entropy(text[at : at + 20]) for at in range(len(text) - 19)) for text in texts]
     assert [bits for _, bits in found] == pytest.approx(expected, abs=1e-9)
@@ -64,15 +65,16 @@ def test_random_strings_are_found_by_the_threshold_of_their_class(table):
 def test_words_numbers_and_allowed_strings_are_left_alone(table):
     uuid = "3f2b8c1e-9d4a-47e6-b05c-7a1d6e8f2c93"
     harmless = ["pneumonoultramicroscopicsilicovolcanoconiosis", "31415926535897932384626", "=" * 40, RANDOM[:19], uuid]
-    harmless += [f"sha256-{RANDOM}", f"{RANDOM}EXAMPLE", "QuickBrownFoxJumpsOverTheLazyDog", "org/blog/2024/quick-fix_v2"]
+    harmless += [f"sha256-{RANDOM}", f"{RANDOM}EXAMPLE", "QuickBrownFoxJumpsOverTheLazyDog"]
+    harmless += ["org/blog/2024/quick-fix_v2"]
     assert scanned(table, harmless) == [[]] * len(harmless)
     assert scanned(table, [f"sha256-{RANDOM}"], allow_list=()) == [[("entropy", 0, 31)]]
     assert scanned(table, ["token: placeholder"], allow_list=["."]) == [[("assign", 0, 18)]]
 
 
 def test_redaction_masks_overlapping_secrets_once_and_keeps_all_else(table):
-    before = [None, "", "clean", RANDOM, f"é token={RANDOM}﻿ 😀 {'ab12' * 8}", f"{RANDOM} {RANDOM}!"]
-    after = [None, "", "clean", "#", "é #﻿ 😀 #", "# #!"]
+    before = [None, "", "clean", RANDOM, f"é token={RANDOM}\ufeff 😀 {'ab12' * 8}", f"{RANDOM} {RANDOM}!"]
+    after = [None, "", "clean", "#", "é #\ufeff 😀 #", "# #!"]
     documents = table([*enumerate(before), (None, RANDOM), (3, RANDOM)])
     redacted = redact_secrets(documents, "#")
     assert redacted.columns == documents.columns

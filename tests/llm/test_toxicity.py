@@ -14,8 +14,8 @@ from tests.support import rows
 
 
 def abuse(seed):
-    chance = random.Random(seed)
-    return " ".join(chance.choice(["Grobnik", "zorgl", "flârp"]) + chance.choice(["", "s!", "ish", "er,"]) for _ in "abc")
+    chance, stems, endings = random.Random(seed), ["Grobnik", "zorgl", "flârp"], ["", "s!", "ish", "er,"]
+    return " ".join(chance.choice(stems) + chance.choice(endings) for _ in range(3))
 
 
 @pytest.fixture(scope="module")
