@@ -33,7 +33,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The table of counts has so many cells, and is summed in so many strips.
 _CELLS, _STRIPS = 2**20, 32
 # Prefixes are longer than need be by this share of a set, which rules out most dissimilar sets early.
-_EXTENSION_PERCENT = 3
+_EXTENSION_PERCENT = 5
 # What a set weighs in a tile besides its n-grams, which bounds the number of tiny sets in one.
 _SET_OVERHEAD = 64
 _PROBE_BITS = 2**27
@@ -53,24 +53,21 @@ def jaccard_join(documents: DataFrame, n: int = 5, percent: int = 80, slice_ngra
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 100")
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     census = materialize(texts.mapInArrow(partial(_take_census, n), "id long, size long, digest binary, counts binary"))
-    sets = census.where("counts IS NULL").select("id", "size", F.when(F.isnotnull("id"), F.col("digest")).alias("digest"))
+    sets = census.where("counts IS NULL").selectExpr("id", "size", "if(id IS NULL, NULL, digest) AS digest")
     commonness = documents.sparkSession.sparkContext.broadcast(_commonness(census.where("counts IS NOT NULL")))
     classes = materialize(copy_classes(sets, "size"))
 
-    prefixes = texts.mapInArrow(partial(_prefixes, n, percent, commonness), "id long, prefix array<long>")
-    members = materialize(_block_members(_shared_postings(prefixes.join(classes, "id", "semi")), classes, percent))
-    placements = tiled(members, F.col("size") + _SET_OVERHEAD, slice_ngrams).groupBy("id")
-    placements = placements.agg(
-        F.max("copies").alias("copies"), F.collect_set(F.struct(*TILE_KEYS, "second")).alias("tiles")
-    )
-    candidates = join_narrow(texts, materialize_counted(members.select("id").distinct()), "id", "semi")
-    candidates = candidates.groupBy("id").agg(F.max("text").alias("text")).join(placements, "id")
-    schema = f"{placements.schema.toDDL()}, ngrams array<long>"
-    ordered = candidates.mapInArrow(partial(_whole_sets, n, commonness), schema)
-    earlier = F.array_distinct(F.filter("tiles.block", lambda block: block < F.col("block")))
-    tiles = ordered.select("*", F.inline("tiles")).withColumn("earlier", F.sort_array(earlier)).drop("tiles")
-    tallies = map_groups(tiles, TILE_KEYS, partial(_join_tile, percent), TALLIES)
-    joined = with_components(sets, classes, tallies)
+    copies = materialize_counted(sets.select("id").distinct().join(classes, "id", "anti"))
+    originals = join_narrow(texts.where("id IS NOT NULL"), copies, "id", "anti")
+    prefixes = originals.mapInArrow(partial(_prefixes, n, percent, commonness), "id long, prefix array<long>")
+    members = materialize(_block_members(_shared_postings(materialize(prefixes)), classes, percent))
+
+    placed = _placed_texts(texts, members, slice_ngrams)
+    schema = f"{placed.drop('text').schema.toDDL()}, ngrams array<long>"
+    tiles = placed.mapInArrow(partial(_whole_sets, n, commonness), schema).select("*", F.inline("tiles"))
+    earlier = F.sort_array(F.array_distinct(F.filter("tiles.block", lambda block: block < F.col("block"))))
+    tiles = tiles.withColumn("earlier", earlier).drop("tiles")
+    joined = with_components(sets, classes, map_groups(tiles, TILE_KEYS, partial(_join_tile, percent), TALLIES))
     return joined.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
 
 
@@ -195,6 +192,14 @@ def _block_members(shared: DataFrame, classes: DataFrame, percent: int) -> DataF
     return listed.join(classes, "id").select("id", "size", "copies", F.explode(F.array_distinct(leading)).alias("block"))
 
 
+def _placed_texts(texts: DataFrame, members: DataFrame, slice_ngrams: int) -> DataFrame:
+    """The ``text`` of each set that is in any block, with the list of its ``tiles``."""
+    tiles = tiled(members, F.col("size") + _SET_OVERHEAD, slice_ngrams).groupBy("id")
+    tiles = tiles.agg(F.max("copies").alias("copies"), F.collect_set(F.struct(*TILE_KEYS, "second")).alias("tiles"))
+    candidates = join_narrow(texts, materialize_counted(members.select("id").distinct()), "id", "semi")
+    return candidates.groupBy("id").agg(F.max("text").alias("text")).join(tiles, "id")
+
+
 def _whole_sets(n: int, commonness: Broadcast, batches: Batches) -> Batches:
     for batch in portions(batches):
         sets = list(_ngram_sets(batch["text"], n, commonness.value))

@@ -68,7 +68,8 @@ def test_odd_texts_a_tie_on_the_threshold_and_a_chain(table):
     assert_same_rows(jaccard_join(table(documents), 3, 90), expected)
 
 
-def test_repeated_rows_are_copies_and_rows_without_an_id_link_with_nothing(table):
+def test_repeated_rows_are_copies_and_rows_without_an_id_link_with_nothing(table, monkeypatch):
+    monkeypatch.setattr("skyledger.llm.joins.BROADCAST_ROWS", -1)
     text = prose(1, 204)
     documents = table([(4, text), (4, text), (None, text), (7, f"{text} more"), (9, None), (9, None)])
     expected = [(4, 200, 4, 2), (4, 200, 4, 2), (None, 200, None, 0), (7, 201, 4, 2), (9, 0, 9, 0), (9, 0, 9, 0)]
