@@ -6,8 +6,10 @@ overlapping chunks, and neighbours are spliced at their first common cut. If an
 long word, the document is encoded again with wider overlaps.
 """
 
+import codecs
 import itertools
 import json
+import re
 from functools import partial
 from pathlib import Path
 
@@ -32,8 +34,14 @@ _LOOKAHEAD = 3
 # A task remembers the counts of so many words of at most so many characters.
 _REMEMBERED_WORDS, _REMEMBERED_LENGTH = 600_000, 40
 # The last byte but one of each white space character beyond ASCII, in any version of Unicode.
-_WIDE_SPACE_BYTES = [space.encode()[-2] for space in "\x85\xa0 ᠎    　"]
-
+_WIDE_SPACE_BYTES = [space.encode()[-2] for space in "\x85\xa0\u1680\u180e\u2000\u2028\u202f\u205f\u3000"]
+# Latin, Greek and Cyrillic letters, perhaps behind a space.
+_ONE_PIECE = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſά-ώЀ-џ]+")
+# How a byte-level vocabulary spells bytes: printable ones as themselves, the others from U+0100 on in their order.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
+_COUNTS = "doc_id long, n_bytes long, n_tokens long"
 _KEY = "key struct<doc_id: long, text_hash: long>"
 _CHUNKS = f"{_KEY}, start long, next_start long, text string"
 _ENCODED = f"{_KEY}, start long, next_start long, n_tokens long, head map<long, long>, tail map<long, long>"
@@ -50,14 +58,14 @@ def count_tokens(
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("chunks and overlaps need at least one character")
-    definition = documents.sparkSession.sparkContext.broadcast(_read_definition(tokenizer_file))
+    tokenizer = documents.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_file))
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     huge = F.octet_length("text") > chunk_chars
-    counts = [texts.where(~huge).mapInArrow(partial(_count_whole, definition), "doc_id long, n_bytes long, n_tokens long")]
+    counts = [texts.where(~huge).mapInArrow(partial(_count_whole, tokenizer), _COUNTS)]
 
     pending = all_huge = texts.where(huge).select(document_key().alias("key"), "text")
     while True:
-        spliced = materialize(_count_in_chunks(pending, definition, max(chunk_chars, overlap_chars), overlap_chars))
+        spliced = materialize(_count_in_chunks(pending, tokenizer, max(chunk_chars, overlap_chars), overlap_chars))
         each_row = spliced.where("aligned").withColumn("row", F.explode(F.sequence(F.lit(1), "copies")))
         counts.append(each_row.select("key.doc_id", "n_bytes", "n_tokens"))
         failed = spliced.where("NOT aligned").select("key")
@@ -67,26 +75,26 @@ def count_tokens(
         overlap_chars *= _WIDENING
 
 
-def _read_definition(tokenizer_file: str) -> str:
-    """The tokenizer's JSON without truncation, padding and post-processing, once it is known to cut as assumed."""
+def _read_tokenizer(tokenizer_file: str) -> Tokenizer:
+    """The tokenizer without truncation, padding and post-processing, once it is known to cut as assumed."""
     definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
     splitter = definition.get("pre_tokenizer") or {}
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = definition.get("normalizer") or splitter.get("add_prefix_space") or definition["model"].get("dropout")
-    spans_cuts = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(" \n,.") & set(token["content"])
+    moves_cuts = any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[ \n,.]|^\w+$", token["content"])
         for token in definition["added_tokens"]
     )
-    if not byte_level or alters_text or spans_cuts:
+    if not byte_level or alters_text or moves_cuts:
         raise ValueError(f"{tokenizer_file} is no plain byte-level BPE tokenizer, so its encodings cannot be spliced")
-    return json.dumps(definition | dict.fromkeys(("truncation", "padding", "post_processor")))
+    return Tokenizer.from_str(json.dumps(definition | dict.fromkeys(("truncation", "padding", "post_processor"))))
 
 
-def _count_in_chunks(texts: DataFrame, definition: Broadcast, chunk_chars: int, overlap_chars: int) -> DataFrame:
+def _count_in_chunks(texts: DataFrame, tokenizer: Broadcast, chunk_chars: int, overlap_chars: int) -> DataFrame:
     """Per ``key`` the number of ``copies``, whether all its chunks ``aligned``, and if so its counts."""
     chunks = texts.mapInArrow(partial(_cut_chunks, chunk_chars, overlap_chars), f"{_CHUNKS}, n_bytes long")
     spread = chunks.repartition(shuffle_partitions(texts.sparkSession), "key", "start", F.spark_partition_id())
-    encoded = spread.mapInArrow(partial(_encode_chunks, definition, overlap_chars), f"{_ENCODED}, n_bytes long")
+    encoded = spread.mapInArrow(partial(_encode_chunks, tokenizer, overlap_chars), f"{_ENCODED}, n_bytes long")
     alike = [F.first(name).alias(name) for name in ("next_start", "n_tokens", "n_bytes", "head", "tail")]
     distinct = encoded.groupBy("key", "start").agg(F.count("*").alias("copies"), *alike)
 
@@ -120,13 +128,13 @@ def _cut_chunks(chunk_chars: int, overlap_chars: int, batches: Batches) -> Batch
                 )
 
 
-def _encode_chunks(definition: Broadcast, overlap_chars: int, batches: Batches) -> Batches:
+def _encode_chunks(shared: Broadcast, overlap_chars: int, batches: Batches) -> Batches:
     """Each chunk's token count, and for every cut in its ``head`` and ``tail`` overlap the tokens before it."""
-    tokenizer, cut_type = None, pa.map_(pa.int64(), pa.int64())
+    tokenizer, cut_type = shared.value, pa.map_(pa.int64(), pa.int64())
+    # Cuts this near to a chunk's end may be due to that end, if it breaks off a special string or contraction.
+    special_lengths = [len(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    unsafe = _LOOKAHEAD + max(special_lengths, default=0)
     for batch in portions(batches):
-        tokenizer = tokenizer or Tokenizer.from_str(definition.value)
-        # Cuts this near to a chunk's end may be due to that end, if it breaks off a special string or contraction.
-        unsafe = _LOOKAHEAD + max((len(t.content) for t in tokenizer.get_added_tokens_decoder().values()), default=0)
         counts, heads, tails = [], [], []
         for start, next_start, text in zip(*(batch[name].to_pylist() for name in ("start", "next_start", "text"))):
             encoding = tokenizer.encode(text, add_special_tokens=False)
@@ -141,11 +149,10 @@ def _encode_chunks(definition: Broadcast, overlap_chars: int, batches: Batches)
         yield pa.record_batch({**place, **found, "n_bytes": batch["n_bytes"]})
 
 
-def _count_whole(definition: Broadcast, batches: Batches) -> Batches:
+def _count_whole(shared: Broadcast, batches: Batches) -> Batches:
     """Count texts that fit one chunk. Their words are encoded apart, and each distinct one only once."""
-    tokenizer, known = None, {}
+    tokenizer, known = shared.value, {}
     for batch in portions(batches):
-        tokenizer = tokenizer or Tokenizer.from_str(definition.value)
         data, offsets = utf8(batch["text"])
         cuts = _certain_cuts(data, offsets)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -161,13 +168,15 @@ def _count_whole(definition: Broadcast, batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": np.diff(offsets), "n_tokens": tokens})
 
 
-def _count_words(tokenizer: Tokenizer, words: list[str], per_call: int = 1000) -> list[int]:
-    counts = []
-    for start in range(0, len(words), per_call):
-        some = words[start : start + per_call]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        counts += np.bincount(encoding.word_ids, minlength=len(some)).tolist()
-    return counts
+def _count_words(tokenizer: Tokenizer, words: list[str]) -> list[int]:
+    """A word of letters is one piece, and goes straight to the merges: that is four times as fast."""
+    merge = tokenizer.model.tokenize
+    return [
+        len(merge(codecs.charmap_decode(word.encode(), "strict", _BYTE_SYMBOLS)[0]))
+        if _ONE_PIECE.fullmatch(word)
+        else len(tokenizer.encode(word, add_special_tokens=False))
+        for word in words
+    ]
 
 
 def _certain_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

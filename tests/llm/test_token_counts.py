@@ -2,6 +2,7 @@
 
 import os
 import random
+from unittest.mock import Mock
 
 import pytest
 from tokenizers import Tokenizer
@@ -12,8 +13,9 @@ from tests.llm.support import prose
 from tests.support import assert_same_rows, rows
 
 # Fragments at which the splitting pattern and the special string are easiest to get wrong.
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\x85", "　", " ", "\x1c", "\0", "'", "'ll", "'s", "l", "12"]
-FRAGMENTS += ["<|endoftext|>", "<|endof", "|>", "word", "à", "é", "中文", "😀", "!!", "́", "﻿"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\x85", "\u3000", "\u2003", "\x1c", "\0", "\u0301", "\ufeff"]
+FRAGMENTS += ["'", "'ll", "'s", "l", "12", ",", ".", "!!", "<|endoftext|>", "<|endof", "|>"]
+FRAGMENTS += ["word", "à", "í", "×", "ώж", "中文", "😀"]
 
 
 def in_one_go(documents, tokenizer_path):
@@ -32,11 +34,10 @@ def test_awkward_texts_count_the_same_whole_or_in_chunks(table, tokenizer_path,
 
 
 def test_overlaps_widen_until_they_hold_a_common_cut(table, tokenizer_path, monkeypatch):
-    overlaps, count_in_chunks = [], token_counts._count_in_chunks
-    monkeypatch.setattr(token_counts, "_count_in_chunks", lambda *args: overlaps.append(args[-1]) or count_in_chunks(*args))
+    monkeypatch.setattr(token_counts, "_count_in_chunks", attempts := Mock(wraps=token_counts._count_in_chunks))
     documents = [(1, prose(1, 900)), (2, f"{prose(2, 900)} {'ab' * 300} {prose(3, 900)}"), (3, "x" * 3000)]
     assert_same_rows(count_tokens(table(documents), tokenizer_path, 200, 40), in_one_go(documents, tokenizer_path))
-    assert overlaps == [40, 320, 2560]
+    assert [attempt.args[-1] for attempt in attempts.call_args_list] == [40, 320, 2560]
 
 
 def test_every_row_is_counted_whatever_its_id(table, tokenizer_path):
