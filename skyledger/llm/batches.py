@@ -6,20 +6,31 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
 # Arrays derived from a portion of text take some twenty times its size.
 _PORTION_BYTES = 2**21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a portion at a time, unless the session has chosen a batch size of its own.
+
+    Its default of 64 MB is held several times for each task, outside the heap. The setting stays, as results are lazy.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_PORTION_BYTES))
 
 
 def portions(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
     """The rows in order, a few megabytes of ``column`` at a time. A longer value is never cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in runs(np.cumsum(sizes, dtype=np.int64) // _PORTION_BYTES):
+        for start, end in runs((np.cumsum(sizes, dtype=np.int64) - sizes) // _PORTION_BYTES):
             yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def run_starts(*keys: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import Batches, as_lists, map_groups
+from skyledger.llm.batches import Batches, as_lists, limit_batches, map_groups
 from skyledger.llm.linking import TALLIES, TILE_KEYS, Tally, copy_classes, partner_limits, tiled, with_components
 from skyledger.sources.scratch import materialize, materialize_counted
 
@@ -42,6 +42,7 @@ def dedup_embeddings(
     """
     if not -1 <= min_cosine < 1 or min(cell_vectors, probes, sample_vectors, slice_vectors) < 1:
         raise ValueError("the cosine must be from -1 to below 1, and all sizes positive")
+    limit_batches(embeddings.sparkSession)
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.isnotnull("vec_id") & F.isnotnull("label") & finite & F.exists("embedding", lambda x: x != 0)
     digest = F.when(usable, F.struct(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in (1, 2))))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import dom
-from skyledger.llm.batches import Batches, portions
+from skyledger.llm.batches import Batches, limit_batches, portions
 from skyledger.llm.columns import or_empty
 from skyledger.operators.joins import lookup
 from skyledger.sources.scratch import materialize
@@ -38,6 +38,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Null HTML is empty. Copies of a page count once towards the template, so repeated rows change nothing. A page
     that is alone on its host, or whose URL is null or names none, has no template. Every row gets its own result.
     """
+    limit_batches(pages.sparkSession)
     host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1))
     hosted = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), or_empty("html").alias("html"))
     aligned = materialize(lookup(hosted, _wrappers(hosted), "host").mapInArrow(_align_pages, _ALIGNED))

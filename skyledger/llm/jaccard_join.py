@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import Batches, as_lists, map_groups, portions, run_starts, words
+from skyledger.llm.batches import Batches, as_lists, limit_batches, map_groups, portions, run_starts, words
 from skyledger.llm.joins import join_narrow
 from skyledger.llm.linking import TALLIES, TILE_KEYS, Tally, copy_classes, partner_limits, tiled, with_components
 from skyledger.llm.prefix_tree import PrefixTree, Probes
@@ -51,6 +51,7 @@ def jaccard_join(documents: DataFrame, n: int = 5, percent: int = 80, slice_ngra
     """
     if n < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 100")
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     census = materialize(texts.mapInArrow(partial(_take_census, n), "id long, size long, digest binary, counts binary"))
     sets = census.where("counts IS NULL").selectExpr("id", "size", "if(id IS NULL, NULL, digest) AS digest")

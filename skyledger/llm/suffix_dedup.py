@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import Batches, as_lists, map_groups, portions, run_starts, runs, utf8
+from skyledger.llm.batches import Batches, as_lists, limit_batches, map_groups, portions, run_starts, runs, utf8
 from skyledger.llm.suffix_bundles import Bundling, content_hashes, multikey_quicksort, split_copies
 from skyledger.sources.scratch import materialize
 
@@ -42,6 +42,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, bucket_bytes: int =
     A null text is empty. A row without an id is kept whole and takes nothing from others. Rows with the same id
     are one document: they do not repeat each other, and all of them lose the same spans.
     """
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     searched = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= length))
     spans = _repeated_spans(searched, Bundling(length), bucket_bytes)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skyledger.llm.batches import Batches, portions, run_starts, utf8
+from skyledger.llm.batches import Batches, limit_batches, portions, run_starts, utf8
 from skyledger.llm.columns import document_key, or_empty
 from skyledger.llm.joins import join_narrow
 from skyledger.operators.unions import union_all
@@ -32,7 +32,7 @@ _WIDENING = 8
 # How far beyond a cut the pattern may look to place it: the length of a contraction such as 'll.
 _LOOKAHEAD = 3
 # A task remembers the counts of so many words of at most so many characters.
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 600_000, 40
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 150_000, 40
 # The last byte but one of each white space character beyond ASCII, in any version of Unicode.
 _WIDE_SPACE_BYTES = [space.encode()[-2] for space in "\x85\xa0\u1680\u180e\u2000\u2028\u202f\u205f\u3000"]
 # Latin, Greek and Cyrillic letters, perhaps behind a space.
@@ -59,6 +59,7 @@ def count_tokens(
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("chunks and overlaps need at least one character")
     tokenizer = documents.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_file))
+    limit_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     huge = F.octet_length("text") > chunk_chars
     counts = [texts.where(~huge).mapInArrow(partial(_count_whole, tokenizer), _COUNTS)]

@@ -9,7 +9,6 @@ harmless text hides a toxic passage.
 """
 
 import math
-from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -19,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import Batches, as_lists, portions, run_starts, words
+from skyledger.llm.batches import Batches, as_lists, limit_batches, portions, run_starts, words
 from skyledger.llm.joins import join_narrow
 from skyledger.sources.scratch import materialize, materialize_counted
 
@@ -70,6 +69,7 @@ def train_toxicity(
     if not 0 <= prior <= 1:
         raise ValueError("the class prior is a share, from 0 to 1")
     prior = min(max(prior, 1e-9), 1 - 1e-9)
+    limit_batches(documents.sparkSession)
     sample = materialize(_sample(documents, confirmed, max_confirmed, max_unlabelled))
     terms = _typical_terms(sample, prior, max_terms)
     if not terms:
@@ -92,12 +92,12 @@ def train_toxicity(
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` with the ``score`` of its whole ``text``, from 0 to 1. Null and empty score lowest."""
-    return documents.select("doc_id", _scorer(model)("text").alias("score"))
+    return documents.select("doc_id", _score(documents, model).alias("score"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    return documents.where(_scorer(model)("text") < threshold)
+    return documents.where(_score(documents, model) < threshold)
 
 
 def minimise_risk(examples: Examples, terms: int, prior: float) -> tuple[np.ndarray, float]:
@@ -158,7 +158,7 @@ def _sigmoid(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
 
 
-def _scorer(model: ToxicityModel) -> Callable[[str], Column]:
+def _score(documents: DataFrame, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
         odds = [np.zeros(0)]
@@ -167,7 +167,8 @@ def _scorer(model: ToxicityModel) -> Callable[[str], Column]:
             odds.append(np.bincount(rows, values * model.weights[columns], batch.num_rows) + model.bias)
         return pa.array(_sigmoid(np.concatenate(odds)))
 
-    return toxicity
+    limit_batches(documents.sparkSession)
+    return toxicity(documents["text"])
 
 
 def _sample(documents: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlabelled: int) -> DataFrame:
