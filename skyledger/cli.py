@@ -22,8 +22,13 @@ from skyledger.sources.gold import ConcurrentPublishError, GoldTable, Version
 from skyledger.sources.lake import Lake
 from skyledger.streaming.loads import load_stream
 
-# Unless ``--conf`` says otherwise, a command opens no web page, and Spark sees hot keys in a shuffle of any width.
-_DEFAULT_SETTINGS = {"spark.ui.enabled": "false", SKEWED_BLOCKS_SETTING: "5"}
+# Unless ``--conf`` says otherwise, a command opens no web page, notes no source line for each expression that it
+# builds, and lets Spark see hot keys in a shuffle of any width.
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    SKEWED_BLOCKS_SETTING: "5",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -15,6 +15,8 @@ _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 # One field with the comma before it. A quote that does not enclose its whole field is text.
 _FIELD = r'(?s),("(?:[^"\\]++|\\.)*+"(?![^,])|[^,]*+)'
+# The same in a line without escapes, where the group is the field's text.
+_UNESCAPED_TEXT = r',(?:"(?=[^"]*+"(?![^,])))?+((?<=")[^"]*+|[^,]*+)'
 # What all values of a text column must look like for it to be inferred as one of these types.
 _OTHER_TYPES = {
     "boolean": r"(?i)\A(?:true|false)\z",
@@ -27,16 +29,21 @@ _AFTER_DIGITS = ":"
 
 def split_fields(line: Column) -> Column:
     """A line's fields as written, however many they are. A trailing comma adds a field."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
-def field_value(field: Column) -> Column:
-    """The text of one of the ``split_fields``, without its quotes and escapes; null if it is empty."""
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    unescaped = F.when(field.contains("\\"), F.regexp_replace(inside, r'\\(["\\])', "$1")).otherwise(inside)
-    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
-    return F.when(~field.isin("", '""'), F.when(enclosed, unescaped).otherwise(field))
+def field_texts(line: Column) -> Column:
+    """The ``split_fields`` without their quotes and escapes. Most lines have no escape, and take a single pass."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.regexp_replace(field, r'\A"|"\z|\\(["\\])', "$1")
+        return F.when(field.like('"%"'), inside).otherwise(field)
+
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.contains('\\"') | line.contains("\\\\"), F.transform(split_fields(line), unquoted))
+        .otherwise(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_UNESCAPED_TEXT), 1))
+    )
 
 
 def read_as(text: Column, kind: DataType) -> Column:

@@ -18,8 +18,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from skyledger.datasets import LINEAGE_TYPES, Dataset
-from skyledger.functions.csv_text import field_value, inferred_type, read_as, split_fields
-from skyledger.functions.text import column
+from skyledger.functions.csv_text import field_texts, inferred_type, read_as
+from skyledger.functions.text import column, quoted
 from skyledger.operators.merge import OUTCOME
 from skyledger.operators.quality import RAW_LINE, REJECT_REASON
 from skyledger.sources import storage
@@ -135,14 +135,17 @@ def _lines(
 
 def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
     """The lines as columns. Each step is a generator, which keeps later filters from repeating its work."""
-    split = lines.select("*", F.explode(F.array(split_fields(F.col("line")))).alias("fields"))
-    texts = [field_value(F.get("fields", position)) for position in range(len(schema))]
-    values = [read_as(text, field.dataType) for text, field in zip(texts, schema)]
-    readable = [text.isNull() | value.isNotNull() for text, value in zip(texts, values) if value is not text]
-    judged = split.withColumn("fits", F.explode(F.array(reduce(and_, readable, F.size("fields") == len(schema)))))
-    fits = F.col("fits")
-    columns = [F.when(fits, value).alias(field.name) for value, field in zip(values, schema)]
-    return judged.select(*columns, F.when(~fits, F.col("line")).alias(RAW_LINE), "load_date")
+    split = lines.select("*", F.explode(F.array(field_texts(F.col("line")))).alias("fields"))
+    texts = [f"nullif(get(fields, {place}), '')" for place in range(len(schema))]
+    typed = {place: field.dataType for place, field in enumerate(schema) if field.dataType != StringType()}
+    if typed:
+        numbers = (read_as(F.expr(texts[place]), kind).alias(f"typed_{place}") for place, kind in typed.items())
+        split = split.select("*", F.inline(F.array(F.struct(*numbers))))
+    readable = (f"(typed_{place} IS NOT NULL OR get(fields, {place}) = '')" for place in typed)
+    judged = split.selectExpr("*", " AND ".join([f"size(fields) = {len(schema)}", *readable]) + " AS fits")
+    values = (f"typed_{place}" if place in typed else text for place, text in enumerate(texts))
+    columns = (f"if(fits, {value}, NULL) AS {quoted(name)}" for value, name in zip(values, schema.names))
+    return judged.selectExpr(*columns, f"if(fits, NULL, line) AS {RAW_LINE}", "load_date")
 
 
 def _read_headed(spark: SparkSession, folder: str, naming: Callable[[str], str], stamp: Column) -> DataFrame:
@@ -151,7 +154,7 @@ def _read_headed(spark: SparkSession, folder: str, naming: Callable[[str], str],
     for titles, files in _files_by_header(spark, folder):
         names, taken = [], {"", RAW_LINE, REJECT_REASON, OUTCOME, *LINEAGE_TYPES}
         for position, title in enumerate(titles, start=1):
-            name = naming(title or "")
+            name = naming(title)
             while name.lower() in taken:
                 name = f"{name}_{position}"
             names.append(name)
@@ -162,12 +165,12 @@ def _read_headed(spark: SparkSession, folder: str, naming: Callable[[str], str],
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> list[tuple[list[str | None], list[str]]]:
+def _files_by_header(spark: SparkSession, folder: str) -> list[tuple[list[str], list[str]]]:
     """The fields of each distinct header with the files that have it. Only a file's first split is read."""
     lines = spark.read.text(folder, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
     place = F.struct(~F.col("value").rlike(r"[^\x00-\x20]"), F.monotonically_increasing_id())
     placed = lines.select("_metadata.file_path", "value", place.alias("place"))
     headers = placed.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
     layouts = headers.groupBy("header").agg(F.collect_list("file_path").alias("files"))
-    found = layouts.select("header", F.transform(split_fields(F.col("header")), field_value), "files").collect()
+    found = layouts.select("header", field_texts(F.col("header")), "files").collect()
     return [(titles, files) for _, titles, files in sorted(found)]
