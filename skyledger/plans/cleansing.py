@@ -47,9 +47,11 @@ def find_position_faults(airports: DataFrame) -> DataFrame:
     for place in ("here", "mirrored"):
         located = lookup(located, counts.toDF(place, f"airports_{place}"), place)
     outnumbered = F.col("airports_mirrored") >= SWAP_ODDS * F.col("airports_here")
+    # Near the line where latitude equals longitude, one country may well cover both cells.
+    apart = F.abs(F.col("here.north") - F.col("here.east")) > 1
     fault = (
         F.when(latitude.isNull() | longitude.isNull(), "missing")
-        .when(on_earth(longitude, latitude) & outnumbered, "swapped")
+        .when(on_earth(longitude, latitude) & outnumbered & apart, "swapped")
         .when(~on_earth(latitude, longitude), "out_of_range")
     )
     return located.select(*positions.columns, fault.alias("fault")).where(F.isnotnull("fault"))

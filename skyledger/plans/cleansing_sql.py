@@ -18,7 +18,7 @@ WITH airports AS MATERIALIZED (
 ), cells AS (SELECT land, north, east, count(*) AS held FROM airports WHERE valid OR valid_mirrored GROUP BY ALL)
 SELECT airport_id, a.country, latitude, longitude,
        CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
-            WHEN valid_mirrored AND mirrored.held >= 3 * here.held THEN 'swapped'
+            WHEN valid_mirrored AND mirrored.held >= 3 * here.held AND abs(a.north - a.east) > 1 THEN 'swapped'
             WHEN NOT valid THEN 'out_of_range' END AS fault
 FROM airports AS a
 LEFT JOIN cells AS here ON here.land = a.land AND here.north = a.north AND here.east = a.east

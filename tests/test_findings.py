@@ -23,6 +23,7 @@ def test_a_full_first_delivery_raises_no_alert_but_unusual_later_ones_do(spark):
 @pytest.mark.parametrize("copies", [1, 3, 100])
 def test_a_position_is_swapped_only_if_its_country_lies_at_the_mirrored_one(spark, copies):
     settled = [(number, "Norland", 61.0, longitude) for number, longitude in enumerate([11.0, 121.0] * 3)]
+    settled += [(20 + number, "Estia", 21.0, 19.0) for number in range(4)] + [(24, "Estia", 19.0, 21.0)]
     suspects = [
         (10, " NORLAND", 12.0, 62.0),
         (11, "Norland", 122.0, 62.0),
