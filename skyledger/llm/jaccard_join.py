@@ -174,9 +174,8 @@ def _shared_postings(prefixes: DataFrame) -> DataFrame:
     """
     postings = prefixes.select("id", F.explode("prefix").alias("ngram"))
     is_common = F.shiftright("ngram", _COMMONNESS_SHIFT) > 0
-    holders = Window.partitionBy("ngram")
-    rare = postings.where(~is_common).withColumns({"block": F.min("id").over(holders), "last": F.max("id").over(holders)})
-    common = postings.where(is_common)
+    rare, common, holders = postings.where(~is_common), postings.where(is_common), Window.partitionBy("ngram")
+    rare = rare.withColumns({"block": F.min("id").over(holders), "last": F.max("id").over(holders)})
     ends = common.groupBy("ngram").agg(F.min("id").alias("block"), F.max("id").alias("last"))
     return rare.unionByName(lookup(common, ends, "ngram", "inner")).where("block < last").drop("last")
 
@@ -190,7 +189,8 @@ def _block_members(shared: DataFrame, classes: DataFrame, percent: int) -> DataF
     listed = shared.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("ngram", "block")))["block"].alias("blocks"))
     followers = F.expr(f"(size * {percent} div 100) * {_EXTENSION_PERCENT} div 100")
     leading = F.slice("blocks", 1, F.greatest(F.size("blocks") - followers, F.lit(0)).cast("int"))
-    return listed.join(classes, "id").select("id", "size", "copies", F.explode(F.array_distinct(leading)).alias("block"))
+    block = F.explode(F.array_distinct(leading)).alias("block")
+    return listed.join(classes, "id").select("id", "size", "copies", block)
 
 
 def _placed_texts(texts: DataFrame, members: DataFrame, slice_ngrams: int) -> DataFrame:

@@ -9,7 +9,6 @@ harmless text hides a toxic passage.
 """
 
 import math
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np

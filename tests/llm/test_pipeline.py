@@ -10,7 +10,8 @@ from tests.support import rows
 @pytest.fixture
 def corpus_folder(table, tmp_path):
     def write(documents, labels, items):
-        table(documents).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{tmp_path}/documents.parquet")
+        measured = table(documents).selectExpr("*", "bigint(length(text)) AS n_chars")
+        measured.write.parquet(f"{tmp_path}/documents.parquet")
         table(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
         table(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
         return str(tmp_path)
