@@ -10,7 +10,6 @@ Files are read as whole lines, so no line can fail a read or be cut: one that do
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
