@@ -1,6 +1,10 @@
-"""Joining a corpus to a narrow table without moving the texts, as long as that table is known to be small."""
+"""Joining a corpus to what was found about it, while moving as few of the texts as possible."""
 
-from pyspark.sql import DataFrame
+import math
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import lookup
@@ -8,10 +12,52 @@ from skyledger.sources.files import Stored
 
 # Rows of a few numbers each: some tens of megabytes as a hash table.
 BROADCAST_ROWS = 1_000_000
+# A Bloom filter is a table of at most so many blocks, in each of whose words a key sets one bit.
+FILTER_BLOCKS = 2**20
+_BLOCK, _WORDS, _MATCHED = "__block", tuple(f"__word{number}" for number in range(4)), "__matched"
+# With the first number of keys in a block, one absent key in 2,000 passes. With the second, most do.
+_KEYS_PER_BLOCK, _KEYS_PER_FULL_BLOCK = 8, 128
 
 
 def join_narrow(rows: DataFrame, narrow: Stored, key: str, how: str = "inner") -> DataFrame:
-    """Join to a counted table of fixed-width rows: by broadcast within the bound, else by a skew-safe shuffle."""
+    """Join to a counted table of fixed-width rows: by broadcast within the bound, else by ``join_screened``."""
     if narrow.row_count <= BROADCAST_ROWS:
         return rows.join(F.broadcast(narrow.rows), key, how)
-    return lookup(rows, narrow.rows, key, how)
+    return join_screened(rows, narrow, key, how)
+
+
+def join_screened(rows: DataFrame, table: Stored, key: str, how: str = "inner") -> DataFrame:
+    """An exact inner, left, semi or anti join that shuffles only the rows whose key may be in the table.
+
+    A blocked Bloom filter (Putze et al., 2007) of bounded size tells which those are. Left and anti joins read the
+    rows a second time for the others. A table that would saturate the filter is joined without one. Hot keys are
+    split, and a null key matches nothing.
+    """
+    if table.row_count > FILTER_BLOCKS * _KEYS_PER_FULL_BLOCK:
+        return lookup(rows, table.rows, key, how)
+    suspects, cleared = _screen(rows, table, key)
+    # Spark would move a semi or anti join below the filter, so they are written as an inner and a left one.
+    keys = table.rows.select(key).distinct()
+    if how == "semi":
+        return lookup(suspects, keys, key, "inner")
+    if how == "anti":
+        marked = lookup(suspects, keys.withColumn(_MATCHED, F.lit(True)), key)
+        return marked.where(F.isnull(_MATCHED)).drop(_MATCHED).unionByName(cleared)
+    joined = lookup(suspects, table.rows, key, how)
+    return joined.unionByName(cleared, allowMissingColumns=True) if how == "left" else joined
+
+
+def _screen(rows: DataFrame, table: Stored, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the table, and those whose key certainly is not."""
+    blocks = min(FILTER_BLOCKS, max(1, math.ceil(table.row_count / _KEYS_PER_BLOCK)))
+    hashed = F.xxhash64(key)
+    block = F.shiftrightunsigned(hashed, 6 * len(_WORDS)) % blocks
+    places = {word: F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number, word in enumerate(_WORDS)}
+
+    def bits(word: str) -> Column:
+        return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), places[word])).alias(word)
+
+    bloom = table.rows.groupBy(block.alias(_BLOCK)).agg(*map(bits, _WORDS))
+    probed = rows.join(F.broadcast(bloom), block == F.col(_BLOCK), "left")
+    passes = reduce(operator.and_, (F.getbit(word, places[word]).eqNullSafe(1) for word in _WORDS), F.isnotnull(key))
+    return probed.where(passes).drop(_BLOCK, *_WORDS), probed.where(~passes).drop(_BLOCK, *_WORDS)
