@@ -9,18 +9,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.batches import Batches, as_lists, limit_batches, map_groups
+from skyledger.llm.batches import Batches, limit_batches, map_groups
 from skyledger.llm.linking import TALLIES, TILE_KEYS, Tally, copy_classes, partner_limits, tiled, with_components
+from skyledger.llm.vector_cells import PRODUCT_ROWS, as_matrix, assign_cells
 from skyledger.sources.scratch import materialize, materialize_counted
 
-_ITERATIONS = 8
-# So many vectors at a time are multiplied with all centroids, or with all of a tile.
-_PRODUCT_ROWS = 512
-
 
 def dedup_embeddings(
     embeddings: DataFrame,
@@ -29,109 +25,46 @@ def dedup_embeddings(
     probes: int = 3,
     sample_vectors: int = 65_536,
     slice_vectors: int = 2048,
+    fanout: int = 256,
 ) -> DataFrame:
     """Link rows with the same ``label`` whose ``embedding`` have a cosine of ``min_cosine`` or more, in doubles.
 
     Returns for each row its ``vec_id``, ``n_links`` to other rows, the least id that links lead to as
     ``component_id``, and whether it is that representative (``kept``). There is a cell for every ``cell_vectors``
-    distinct vectors, and each goes to ``probes`` of them. The centroids are fitted on at most ``sample_vectors``,
-    eight or more for each; all rows are then assigned. A cell beyond ``slice_vectors`` is compared in tiles.
+    distinct vectors, and each goes to ``probes`` of them. The first centroids are fitted on at most
+    ``sample_vectors``, eight or more for each; all rows are then assigned. Crowded cells are split again and again,
+    into at most ``fanout`` parts on a sample of about 32 for each. A cell beyond ``slice_vectors`` is compared in tiles.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or holds a null or
     non-finite number. Vectors of different lengths do not link. A repeated row counts as a copy.
     """
-    if not -1 <= min_cosine < 1 or min(cell_vectors, probes, sample_vectors, slice_vectors) < 1:
-        raise ValueError("the cosine must be from -1 to below 1, and all sizes positive")
+    if not -1 <= min_cosine < 1 or min(cell_vectors, probes, sample_vectors, slice_vectors, fanout - 1) < 1:
+        raise ValueError("the cosine must be from -1 to below 1, all sizes positive, and the fanout at least 2")
     limit_batches(embeddings.sparkSession)
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.isnotnull("vec_id") & F.isnotnull("label") & finite & F.exists("embedding", lambda x: x != 0)
     digest = F.when(usable, F.struct(*(F.xxhash64(F.lit(seed), "label", "embedding") for seed in (1, 2))))
     vectors = embeddings.select(F.col("vec_id").cast("long").alias("id"), "label", "embedding", digest.alias("digest"))
     rows = materialize(vectors.select("id", "digest"))
-    classes, count = materialize_counted(copy_classes(vectors, "label", "embedding"))
+    classes = materialize_counted(copy_classes(vectors, "label", "embedding"))
 
-    cells = max(1, min(math.ceil(count / cell_vectors), sample_vectors // 8))
-    centroids = fit_centroids(_sample(classes, count, min(sample_vectors, 256 * cells)), cells)
-    shared = embeddings.sparkSession.sparkContext.broadcast(_thinned(centroids, min_cosine))
-    peers = classes.select("id", "copies", "embedding", F.xxhash64("label", F.size("embedding")).alias("peers"))
-    assigned = peers.mapInArrow(partial(_assign, shared, probes), f"{peers.schema.toDDL()}, cells array<long>")
-    members = materialize(assigned).withColumn("cell", F.explode("cells"))
-    tiles = tiled(members.withColumn("block", F.xxhash64("peers", "cell")), F.lit(1), slice_vectors)
+    placed = assign_cells(classes, min_cosine, cell_vectors, probes, sample_vectors, fanout)
+    members = placed.select("id", "copies", "embedding", "cells", F.explode("cells").alias("block"))
+    members = members.withColumn("cells", F.concat("cells", F.array_repeat("block", probes - F.size("cells"))))
+    tiles = tiled(members, F.lit(1), slice_vectors)
     tallies = map_groups(tiles, TILE_KEYS, partial(_compare_tile, min_cosine), TALLIES)
-    linked = with_components(rows, classes.select("digest", "id", "copies"), tallies)
+    linked = with_components(rows, classes.rows.select("digest", "id", "copies"), tallies)
     return linked.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept")
 
 
-def fit_centroids(sample: np.ndarray, cells: int) -> np.ndarray:
-    """Spherical k-means (Dhillon and Modha, 2001) from the first of some unit vectors in random order."""
-    centroids = sample[:cells].copy()
-    for _ in range(_ITERATIONS):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest(sample, centroids, 1).ravel(), sample)
-        moved = sums.any(axis=1)
-        centroids[moved] = _unit(sums[moved])
-    return centroids
-
-
-def _thinned(centroids: np.ndarray, min_cosine: float) -> np.ndarray:
-    """The centroids without those that lie within two links of one that stays.
-
-    A large group of near copies attracts many centroids, whose borders would cut most of its links.
-    """
-    two_links = math.cos(min(math.pi, 2 * math.acos(min_cosine)))
-    stays = np.ones(len(centroids), bool)
-    for number, centroid in enumerate(centroids):
-        if stays[number]:
-            stays[number + 1 :] &= centroids[number + 1 :] @ centroid < two_links
-    return centroids[stays]
-
-
-def _sample(classes: DataFrame, count: int, size: int) -> np.ndarray:
-    """At most ``size`` unit vectors, drawn by hash and all of the commonest length among them."""
-    draw = F.pmod(F.xxhash64("id"), max(1, count))
-    drawn = classes.where(draw < size).orderBy(draw, "id").limit(size).select("embedding").toArrow()
-    vectors = drawn["embedding"].combine_chunks()
-    return _unit(_matrix(vectors, np.bincount(vectors.value_lengths().to_numpy(), minlength=1).argmax()))
-
-
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """The vectors as rows of doubles, cut or filled to a width, and scaled by powers of two against overflow."""
-    lengths = vectors.value_lengths().to_numpy()
-    columns = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()[columns < width]
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True, initial=0))[1])
-
-
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return (matrix / np.where(norms > 0, norms, 1)).astype(np.float32)
-
-
-def _nearest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    nearest = np.empty((len(vectors), min(count, len(centroids))), np.int64)
-    for start in range(0, len(vectors), _PRODUCT_ROWS):
-        distances = -(vectors[start : start + _PRODUCT_ROWS] @ centroids.T)
-        nearest[start : start + _PRODUCT_ROWS] = np.argpartition(distances, nearest.shape[1] - 1)[:, : nearest.shape[1]]
-    return nearest
-
-
-def _assign(centroids: Broadcast, probes: int, batches: Batches) -> Batches:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _PRODUCT_ROWS):
-            some = batch.slice(start, _PRODUCT_ROWS)
-            cells = _nearest(_unit(_matrix(some["embedding"], centroids.value.shape[1])), centroids.value, probes)
-            yield some.append_column("cells", as_lists(cells.ravel(), [cells.shape[1]] * len(cells)))
-
-
 def _compare_tile(min_cosine: float, tile: pa.RecordBatch) -> Batches:
     tile = tile.sort_by([("second", "ascending"), ("id", "ascending")])
-    vectors = _matrix(tile["embedding"], len(tile["embedding"][0]))
+    vectors = as_matrix(tile["embedding"], len(tile["embedding"][0]))
     squares = np.einsum("ij,ij->i", vectors, vectors)
-    cells, here = tile["cells"].flatten().to_numpy().reshape(tile.num_rows, -1), tile["cell"][0].as_py()
+    cells, here = tile["cells"].flatten().to_numpy().reshape(tile.num_rows, -1), tile["block"][0].as_py()
     limits, tally = partner_limits(tile), Tally(tile["id"].to_numpy(), tile["copies"].to_numpy())
-    for start in range(0, tile.num_rows, _PRODUCT_ROWS):
-        block = slice(start, start + _PRODUCT_ROWS)
+    for start in range(0, tile.num_rows, PRODUCT_ROWS):
+        block = slice(start, start + PRODUCT_ROWS)
         width = limits[block][-1]
         cosines = vectors[block] @ vectors[:width].T / np.sqrt(np.outer(squares[block], squares[:width]))
         close = (cosines >= min_cosine) & (np.arange(width) < limits[block, None])

@@ -7,6 +7,8 @@ import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.embedding_dedup import dedup_embeddings
+from skyledger.llm.vector_cells import assign_cells
+from skyledger.sources.scratch import materialize_counted
 from tests.llm.support import links_and_components
 from tests.support import assert_same_rows, rows
 
@@ -43,6 +45,24 @@ def test_many_cells_from_a_small_sample_still_find_nearly_all_links_and_no_other
         assert group[:, 0].sum() >= 0.95 * group[:, 1].sum()
 
 
+def test_cells_that_are_split_twice_keep_nearly_all_links_and_count_none_twice(table, clustered):
+    found = rows(dedup_embeddings(table(clustered, SCHEMA), cell_vectors=6, sample_vectors=16, fanout=16))
+    links = np.array([(ours[1], true[1]) for ours, true in zip(found, by_brute_force(clustered))])
+    assert (links[:, 0] <= links[:, 1]).all()
+    for group in (links[::3], np.delete(links, np.s_[::3], axis=0)):
+        assert group[:, 0].sum() >= 0.95 * group[:, 1].sum()
+
+
+def test_cells_stay_small_when_the_first_centroids_are_far_too_few(spark):
+    values = np.random.default_rng(2).normal(size=(8000, 24)).tolist()
+    schema = "digest long, embedding array<double>, label int"
+    vectors = materialize_counted(spark.createDataFrame([(n, vector, 0) for n, vector in enumerate(values)], schema))
+    placed = assign_cells(vectors, 0.98, cell_vectors=10, probes=3, sample_vectors=32, fanout=32)
+    cells = np.array([row.cells for row in placed.select("cells").collect()])
+    assert cells.shape == (8000, 3)
+    assert np.unique(cells, return_counts=True)[1].max() <= 150
+
+
 def test_odd_rows(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     vectors = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
