@@ -6,7 +6,7 @@ similarity decides each pair.
 
 Fingerprinting every window at every item size would cost thousands of operations per word. But a window can only
 reach a similarity of t if a share t of its shingles occurs in items of its size, so the others are passed over.
-That changes no result, and of the corpus only the surroundings of such shingles are ever shuffled.
+That changes no result. Of the corpus, only the places of such shingles and the texts with such a window are shuffled.
 """
 
 import itertools
@@ -158,29 +158,30 @@ def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _windows(documents: DataFrame, sizes: Stored, matching: Matching) -> DataFrame:
-    """The ``words`` of every window that holds enough shingles of items of its ``size`` to match one.
+    """The ``words`` of every window that holds enough shingles of items of its ``size`` to match one."""
+    texts = documents.select(document_key().alias("key"), "text")
+    places = _window_places(texts, sizes, matching).groupBy("key")
+    places = materialize_counted(places.agg(F.collect_list(F.struct("size", "first_word", "span")).alias("windows")))
+    suspects = join_narrow(texts, Stored(places.rows.select("key"), places.row_count), "key", "semi").distinct()
+    worded = suspects.join(places.rows, "key").select("key", "windows", _words("text").alias("words"))
+    words = F.slice("words", F.col("first_word") + 1, F.col("span") + matching.shingle_words - 1)
+    return worded.select("key", "words", F.inline("windows")).select("key", "size", "first_word", words.alias("words"))
 
-    Each is cut from the context of its first such shingle, so the documents are read only once.
+
+def _window_places(texts: DataFrame, sizes: Stored, matching: Matching) -> DataFrame:
+    """The ``first_word`` of each such window, and the number of its shingles as ``span``.
+
+    A shingle travels as a few numbers, without its text, also when the benchmark is too large to be broadcast.
     """
-    width = matching.shingle_words
-    texts = documents.select(document_key().alias("key"), _words("text").alias("words"))
-    hits = join_narrow(_shingles(texts, width), sizes, "hash")
+    shingles = _shingles(texts.select("key", _words("text").alias("words")), matching.shingle_words)
+    total = (F.size("words") - matching.shingle_words + 1).alias("total")
+    hits = join_narrow(shingles.select("key", "position", "hash", total), sizes, "hash").drop("hash").distinct()
     position, span, spare = F.col("position"), F.col("span"), F.col("spare")
-    hits = hits.withColumn("span", F.least("size", F.size("words") - width + 1))
+    hits = hits.withColumn("span", F.least("size", "total"))
     hits = hits.withColumn("spare", F.floor(span * (1 - matching.similarity) + 1e-9).cast("int"))
-    hits = hits.withColumn("origin", F.greatest(position - spare, F.lit(0))).select(
-        "key",
-        "size",
-        "position",
-        "span",
-        "spare",
-        "origin",
-        (F.size("words") - width + 1 - span).alias("last_start"),
-        F.array_join(F.slice("words", F.col("origin") + 1, spare + span + width - 1), " ").alias("context"),
-    )
 
     in_order = Window.partitionBy("key", "size").orderBy("position")
-    earliest = F.greatest("origin", F.lag("position").over(in_order) + 1)
+    earliest = F.greatest(position - spare, F.lag("position", default=-1).over(in_order) + 1)
     hits = hits.withColumns({"earliest": earliest, "number": F.row_number().over(in_order)})
     # Hit n and hit n + needed - 1 are neighbours among the hits with the same remainder.
     stride = span - spare - 1
@@ -188,10 +189,9 @@ def _windows(documents: DataFrame, sizes: Stored, matching: Matching) -> DataFra
     last_needed = F.when(stride > 0, F.lead("position").over(strided)).otherwise(position)
     hits = hits.withColumn("last_needed", last_needed).where("last_needed IS NOT NULL")
 
-    first, last = F.greatest("earliest", F.col("last_needed") - span + 1), F.least("position", "last_start")
-    starts = hits.withColumn("first_word", F.explode(F.when(first <= last, F.sequence(first, last))))
-    words = F.slice(F.split("context", " "), F.col("first_word") - F.col("origin") + 1, span + width - 1)
-    return starts.select("key", "size", "first_word", words.alias("words"))
+    first, last = F.greatest("earliest", F.col("last_needed") - span + 1), F.least(position, F.col("total") - span)
+    starts = F.explode(F.when(first <= last, F.sequence(first, last)))
+    return hits.select("key", "size", "span", starts.alias("first_word"))
 
 
 def _fingerprints(shingles: DataFrame, *keys: str) -> DataFrame:
