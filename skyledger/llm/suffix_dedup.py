@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import Batches, as_lists, limit_batches, map_groups, portions, run_starts, runs, utf8
+from skyledger.llm.joins import join_screened
 from skyledger.llm.suffix_bundles import Bundling, content_hashes, multikey_quicksort, split_copies
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_counted
 
 _SAMPLES_PER_BUCKET = 64
 # Bounds the splitters, which every task holds, at 100 MB. Beyond it the buckets grow instead.
@@ -48,7 +49,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, bucket_bytes: int =
     spans = _repeated_spans(searched, Bundling(length), bucket_bytes)
     per_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return texts.join(per_document, "doc_id", "left").mapInArrow(_cut_spans, schema)
+    return join_screened(texts, materialize_counted(per_document), "doc_id", "left").mapInArrow(_cut_spans, schema)
 
 
 def _repeated_spans(texts: DataFrame, bundling: Bundling, bucket_bytes: int) -> DataFrame:
