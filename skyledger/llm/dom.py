@@ -105,6 +105,15 @@ def align(wrapper: Shape, page: Shape) -> dict[Path, Path]:
     return matching
 
 
+def leaves(shape: Shape, path: Path = ()) -> Iterator[tuple[Path, str]]:
+    """The path and label of each node of a shape that holds text, in order."""
+    for place, child in enumerate(shape[1]):
+        if child[1]:
+            yield from leaves(child, (*path, place))
+        else:
+            yield (*path, place), child[0]
+
+
 class _TreeBuilder:
     """Builds the tree of block elements. An end tag closes all that was opened after its start; a stray one nothing."""
 

@@ -1,9 +1,10 @@
 """The main text of web pages, by wrapper induction.
 
-One page of each host gives the wrapper's tree, and every page of the host is aligned with it by simple tree
-matching, which assigns each block of text to a slot. Counts over all pages then tell the slots apart: text that
-stays constant in its slot is the site's template, and what varies is content. Adverts and comments vary too, so of
-the varying slots those go that the markup itself declares as such.
+Each page is parsed once, where it lies, into the shape of its tree and its blocks of text. A host's commonest shape
+is its wrapper, and each of its shapes is aligned with that by simple tree matching, which assigns every block to a
+slot. Counts over all pages then tell the slots apart: text that stays constant in its slot is the site's template, and
+what varies is content. Adverts and comments vary too, so of the varying slots those go that the markup itself declares
+as such. No HTML is shuffled, and of the texts only those of hosts that have a template.
 """
 
 import functools
@@ -17,16 +18,20 @@ from pyspark.sql import functions as F
 from skyledger.llm import dom
 from skyledger.llm.batches import Batches, limit_batches, portions
 from skyledger.llm.columns import or_empty
+from skyledger.llm.joins import join_screened
 from skyledger.operators.joins import lookup
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_counted
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 # How many distinct pages, and more than what share of a host's, must agree on a text to make it template.
 # Within a marked article it takes more, as near copies of one article would pass for template otherwise.
 _EVIDENCE, _EVIDENCE_IN_ARTICLE = (2, 0.5), (5, 0.9)
 
-_BLOCK = pa.struct({"text": pa.string(), "slot_text": pa.int64(), "landmark": pa.int32()})
-_ALIGNED = "page_id long, url string, host string, blocks array<struct<text: string, slot_text: long, landmark: int>>"
+_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "text_hash": pa.int64(), "leaf": pa.int32()}))
+_PARSED = (
+    "page_id long, url string, host string, shape string, landmark int, "
+    "blocks array<struct<text: string, text_hash: long, leaf: int>>"
+)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -41,50 +46,63 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     limit_batches(pages.sparkSession)
     host = F.lower(F.regexp_extract(or_empty("url"), _HOST, 1))
     hosted = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), or_empty("html").alias("html"))
-    aligned = materialize(lookup(hosted, _wrappers(hosted), "host").mapInArrow(_align_pages, _ALIGNED))
+    parsed = materialize(hosted.mapInArrow(_parse_pages, _PARSED).withColumn("layout", F.xxhash64("host", "shape")))
+    slots = materialize(_slots(parsed))
 
     def varies(block: Column) -> Column:
-        return ~F.coalesce(F.array_contains("template", block["slot_text"]), F.lit(False))
+        return ~F.coalesce(F.array_contains("template", _slot_text(block["leaf"], block["text_hash"])), F.lit(False))
 
-    marked = lookup(aligned, materialize(_templates(aligned)), "host")
+    templates = materialize_counted(lookup(slots, _templates(parsed, slots), "host", "inner").drop("host"))
+    marked = join_screened(parsed.select("page_id", "url", "layout", "blocks"), templates, "layout", "left")
     texts = marked.select("page_id", "url", F.array_join(F.filter("blocks", varies)["text"], " ").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _wrappers(pages: DataFrame) -> DataFrame:
-    """For each ``host`` the shape of one of its pages, drawn by hash, as its ``wrapper``."""
-
-    def shapes(batches: Batches) -> Batches:
-        for batch in portions(batches, "html"):
-            wrappers = [json.dumps(dom.parse(page)[0]) for page in batch["html"].to_pylist()]
-            yield pa.record_batch({"host": batch["host"], "wrapper": wrappers})
-
-    drawn = pages.where("html != ''").groupBy("host").agg(F.min_by("html", F.xxhash64("html")).alias("html"))
-    return materialize(drawn.mapInArrow(shapes, "host string, wrapper string"))
-
-
-def _align_pages(batches: Batches) -> Batches:
-    """Each page's blocks that may be content, with one hash of their slot and text."""
+def _parse_pages(batches: Batches) -> Batches:
+    """Each page's ``shape``, its innermost ``landmark``, and the blocks in that which may be content."""
 
     @functools.lru_cache(maxsize=256)
-    def slots(wrapper: str | None, shape: dom.Shape) -> dict[dom.Path, dom.Path]:
-        return dom.align(_as_shape(json.loads(wrapper)), shape) if wrapper else {}
+    def described(shape: dom.Shape) -> tuple[str, dict[dom.Path, int], set[dom.Path]]:
+        labels = dict(dom.leaves(shape))
+        menus = {path for path, label in labels.items() if label == dom.LINKS}
+        return json.dumps(shape, separators=(",", ":")), {path: leaf for leaf, path in enumerate(labels)}, menus
 
-    def candidates(page: str, wrapper: str | None) -> list[tuple[str, int, int]]:
+    def parse(page: str) -> tuple[str, int, list[tuple[str, int, int]]]:
         shape, blocks = dom.parse(page)
-        matching = slots(wrapper, shape)
+        written, leaves, menus = described(shape)
         blocks = [block for block in blocks if not block.furniture]
         innermost = max((block.landmark for block in blocks), default=dom.OUTSIDE)
-        named = {path: _slot(shape, path, matching) for path in {block.path for block in blocks}}
-        return [
-            (text, xxhash.xxh3_64_intdigest(f"{named[path]} {text}".encode()) >> 1, landmark)
+        candidates = [
+            (text, _hash(text), leaves[path])
             for text, path, landmark, _ in blocks
-            if landmark == innermost and (landmark != dom.OUTSIDE or not named[path].endswith(dom.LINKS))
+            if landmark == innermost and (landmark != dom.OUTSIDE or path not in menus)
         ]
+        return written, innermost, candidates
 
     for batch in portions(batches, "html"):
-        blocks = list(map(candidates, batch["html"].to_pylist(), batch["wrapper"].to_pylist()))
-        yield batch.select(["page_id", "url", "host"]).append_column("blocks", pa.array(blocks, pa.list_(_BLOCK)))
+        shapes, landmarks, blocks = zip(*map(parse, batch["html"].to_pylist()))
+        found = {"shape": shapes, "landmark": pa.array(landmarks, pa.int32()), "blocks": pa.array(blocks, _BLOCKS)}
+        yield pa.record_batch({name: batch[name] for name in ("page_id", "url", "host")} | found)
+
+
+def _slots(parsed: DataFrame) -> DataFrame:
+    """For each ``layout``, which is one shape on one ``host``, the ``slots`` of its leaves in the host's wrapper."""
+
+    def slots(wrapper: str, written: str) -> list[int]:
+        shape = _as_shape(json.loads(written))
+        matching = dom.align(_as_shape(json.loads(wrapper)), shape)
+        return [_hash(_slot(shape, path, matching)) for path, _ in dom.leaves(shape)]
+
+    def align(batches: Batches) -> Batches:
+        for batch in portions(batches, "shape"):
+            found = list(map(slots, batch["wrapper"].to_pylist(), batch["shape"].to_pylist()))
+            yield batch.select(["host", "layout"]).append_column("slots", pa.array(found, pa.list_(pa.int64())))
+
+    layouts = parsed.where("host != ''").groupBy("host", "layout", "shape")
+    layouts = materialize(layouts.agg(F.approx_count_distinct(F.xxhash64("blocks.text_hash"), 0.2).alias("pages")))
+    wrappers = layouts.groupBy("host").agg(F.max_by("shape", F.struct("pages", "layout")).alias("wrapper"))
+    paired = lookup(layouts.drop("pages"), wrappers, "host", "inner")
+    return paired.mapInArrow(align, "host string, layout long, slots array<long>")
 
 
 def _slot(shape: dom.Shape, path: dom.Path, matching: dict[dom.Path, dom.Path]) -> str:
@@ -101,10 +119,20 @@ def _as_shape(nested: list) -> dom.Shape:
     return nested[0], tuple(map(_as_shape, nested[1]))
 
 
-def _templates(aligned: DataFrame) -> DataFrame:
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
+def _slot_text(leaf: Column, text_hash: Column) -> Column:
+    """One hash of a block's text and of the slot that ``slots`` gives its leaf."""
+    return F.xxhash64(F.get("slots", leaf), text_hash)
+
+
+def _templates(parsed: DataFrame, slots: DataFrame) -> DataFrame:
     """For each ``host`` its constant blocks. Each is on most pages, so they are fewer than two average pages hold."""
-    distinct = aligned.where("host != '' AND size(blocks.landmark) > 0")
-    distinct = distinct.select("host", "blocks.slot_text", F.array_max("blocks.landmark").alias("landmark")).distinct()
+    filled = parsed.select("layout", "landmark", "blocks.leaf", "blocks.text_hash").where("size(leaf) > 0")
+    slot_texts = F.zip_with("leaf", "text_hash", _slot_text).alias("slot_text")
+    distinct = lookup(filled, slots, "layout", "inner").select("host", slot_texts, "landmark").distinct()
     counts = distinct.select("host", "landmark", F.explode(F.array_distinct("slot_text")).alias("slot_text"))
     counts = counts.groupBy("host", "slot_text").agg(F.count("*").alias("pages"), F.max("landmark").alias("landmark"))
     counts = lookup(counts, distinct.groupBy("host").agg(F.count("*").alias("all_pages")), "host", "inner")

@@ -73,6 +73,15 @@ def test_a_template_is_learnt_without_any_hint_in_the_markup_and_holds_only_for_
     assert extracted(table, pages) == [*map(article, range(8)), *others]
 
 
+def test_copies_of_an_error_page_do_not_become_the_wrapper(table):
+    def page(n, said):
+        return f"<div><p>Gazette</p></div><div><h1>Title {n}</h1><p>{said}</p></div>"
+
+    pages = [page(n, f"Story {n}") for n in range(6)] + [page(6, "Gazette")] + ["<h2>Not found</h2>"] * 40
+    expected = [*(f"Title {n} Story {n}" for n in range(6)), "Title 6 Gazette", *["Not found"] * 40]
+    assert extracted(table, [("http://news.example/", markup) for markup in pages]) == expected
+
+
 def test_a_notice_inside_all_articles_goes_but_copied_articles_stay(table):
     noticed = [("http://a.example/", f"<article><p>Story {n}</p><p>Join us</p></article><p>{n}</p>") for n in range(6)]
     copies = [("http://b.example/", f"<nav>{n}</nav><p>One story</p>") for n in range(30)]
