@@ -22,9 +22,9 @@ def power_cut_before_publishing():
 
 
 def connect(tables: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB session with the archive's tables as views."""
+    """An in-process DuckDB session with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in [*Path(tables).glob("*_feed.parquet"), *Path(tables).glob("*_csv.parquet")]:
+    for table in Path(tables).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
     return connection
