@@ -33,7 +33,7 @@ def dedup_embeddings(
     ``component_id``, and whether it is that representative (``kept``). There is a cell for every ``cell_vectors``
     distinct vectors, and each goes to ``probes`` of them. The first centroids are fitted on at most
     ``sample_vectors``, eight or more for each; all rows are then assigned. Crowded cells are split again and again,
-    into at most ``fanout`` parts on a sample of about 32 for each. A cell beyond ``slice_vectors`` is compared in tiles.
+    into at most ``fanout`` parts, fitted on about 32 for each. A cell beyond ``slice_vectors`` is compared in tiles.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or holds a null or
     non-finite number. Vectors of different lengths do not link. A repeated row counts as a copy.
