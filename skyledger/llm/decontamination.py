@@ -136,7 +136,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
     return scored.where(F.col("similarity") >= matching.similarity).drop("bag", "item_bag")
 
 
-def _words(text: str) -> Column:
+def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
@@ -162,8 +162,10 @@ def _windows(documents: DataFrame, sizes: Stored, matching: Matching) -> DataFra
     texts = documents.select(document_key().alias("key"), "text")
     places = _window_places(texts, sizes, matching).groupBy("key")
     places = materialize_counted(places.agg(F.collect_list(F.struct("size", "first_word", "span")).alias("windows")))
-    suspects = join_narrow(texts, Stored(places.rows.select("key"), places.row_count), "key", "semi").distinct()
-    worded = suspects.join(places.rows, "key").select("key", "windows", _words("text").alias("words"))
+    suspects = join_narrow(texts, Stored(places.rows.select("key"), places.row_count), "key", "semi")
+    # Grouping by the key alone leaves a text's windows in one task, so their many shingles need no shuffle.
+    together = suspects.unionByName(places.rows, allowMissingColumns=True).groupBy("key")
+    worded = together.agg(F.max("windows").alias("windows"), _words(F.max("text")).alias("words"))
     words = F.slice("words", F.col("first_word") + 1, F.col("span") + matching.shingle_words - 1)
     return worded.select("key", "words", F.inline("windows")).select("key", "size", "first_word", words.alias("words"))
 

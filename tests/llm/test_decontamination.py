@@ -7,10 +7,10 @@ from collections import Counter
 
 import pytest
 
-from skyledger.llm import joins, queries
+from skyledger.llm import decontamination, joins, queries
 from skyledger.llm.decontamination import Matching, decontaminate, find_leaks, hamming_index, hamming_probes
 from tests.llm.support import edited, prose
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, final_plan, rows
 
 ITEMS = "item_id long, text string"
 
@@ -100,3 +100,11 @@ def test_empty_tables(table):
 def test_the_query_on_the_sample(spark, sample_tables, sample_documents):
     items = rows(queries.read_corpus_table(spark, sample_tables, "benchmark")["item_id", "text"])
     assert_same_rows(queries.benchmark_leaks(spark, sample_tables), by_brute_force(sample_documents, items))
+
+
+def test_the_shingles_of_windows_are_not_shuffled(table, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    documents, benchmark = table([(1, prose(1, 90))]), table([(1, prose(1, 30))], "item_id long, text string")
+    plan = final_plan(decontamination._matches(documents, benchmark, Matching()))
+    assert "Exchange hashpartitioning(key" in plan
+    assert not re.search("Exchange hashpartitioning.*first_word", plan)
