@@ -17,6 +17,8 @@ from skyledger.llm.columns import excerpts, let, or_empty, running
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 PART = "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
+# A conversation is cut after so many turn numbers, which leaves all but exceptional ones whole.
+SEGMENT_TURNS = 1024
 
 
 @dataclass(frozen=True)
@@ -82,11 +84,20 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
+def segment_of(turn: Column, segment_turns: int | None) -> Column:
+    """The segment in which a turn of this number is formatted."""
+    if segment_turns is None:
+        return F.lit(0).cast("long")
+    if segment_turns < 1:
+        raise ValueError("a segment needs at least one turn")
+    return F.call_function("div", turn, F.lit(segment_turns))
+
+
 def format_conversations(
     turns: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
-    segment_turns: int | None = None,
+    segment_turns: int | None = SEGMENT_TURNS,
 ) -> DataFrame:
     """One row per ``conv_id`` and ``segment`` from rows of ``turn``, ``role`` and ``parts``, an array of ``PART``.
 
@@ -97,9 +108,9 @@ def format_conversations(
     A null role, text, part or list of parts is empty. Turns without a number come last, ties go by the formatted
     turn, and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
 
-    Turns are formatted before the shuffle, but a segment is one string and has to fit in a task's memory. A whole
-    conversation is segment 0, unless ``segment_turns`` starts a new one every so many turn numbers. That spreads a
-    huge conversation over many tasks; its segments' texts in order make up the whole.
+    Turns are formatted before the shuffle, but a segment is one string and has to fit in a task's memory. So a new
+    one starts every ``segment_turns`` turn numbers, which spreads a huge conversation over many tasks. Its segments'
+    texts in order, with the null segment of unnumbered turns last, make up the whole. With None, all is segment 0.
     """
 
     def pieces(role: Column) -> Column:
@@ -113,7 +124,7 @@ def format_conversations(
         return F.concat(F.array(marked(opening, F.lit(False))), content, F.array(marked(closing, F.lit(False))))
 
     turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", pieces(or_empty("role")).alias("pieces"))
-    segment = F.call_function("div", F.col("turn"), F.lit(segment_turns)) if segment_turns else F.lit(0).cast("long")
+    segment = segment_of(F.col("turn"), segment_turns)
     segments = turns.select("conv_id", segment.alias("segment"), turn.alias("turn")).groupBy("conv_id", "segment")
     ordered = segments.agg(F.flatten(F.sort_array(F.collect_list("turn"))["pieces"]).alias("pieces"))
 

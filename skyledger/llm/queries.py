@@ -5,16 +5,25 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.chat_format import format_conversations, read_loss_text, read_turns, text_parts
+from skyledger.llm.chat_format import (
+    SEGMENT_TURNS,
+    format_conversations,
+    read_loss_text,
+    read_turns,
+    segment_of,
+    text_parts,
+)
 from skyledger.llm.decontamination import find_leaks
 from skyledger.llm.embedding_dedup import dedup_embeddings
 from skyledger.llm.html_extraction import extract_main_text
 from skyledger.llm.jaccard_join import jaccard_join
+from skyledger.llm.joins import join_narrow
 from skyledger.llm.packing import pack_sequences
 from skyledger.llm.secret_scan import ENTROPY_KIND, SHAPES, scan_secrets
 from skyledger.llm.suffix_dedup import remove_repeats
 from skyledger.llm.token_counts import count_tokens
 from skyledger.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from skyledger.sources.scratch import materialize_counted
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
@@ -89,25 +98,58 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
-def chat_round_trip(conversations: DataFrame) -> DataFrame:
-    """Format plain-text turns, and return per conversation the counts and digests read back from the output."""
-    chats = format_conversations(conversations.withColumn("parts", text_parts(F.col("text"))))
-    read_back = chats.withColumns(
-        {"turns": read_turns(F.col("text")), "loss_text": read_loss_text(F.col("text"), F.col("loss_spans"))}
+def chat_round_trip(conversations: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+    """Format plain-text turns, and return per conversation the counts and digests read back from the output.
+
+    A conversation of several segments is formatted and read back by many tasks. Only what they read is shuffled
+    again and brought together, as a SHA-256 cannot be computed in parts.
+    """
+    key, parts = F.struct("conv_id").alias("key"), text_parts(F.col("text")).alias("parts")
+    turns = conversations.select(key, "conv_id", "turn", "role", parts)
+    in_first_segment = segment_of(F.col("turn"), segment_turns).eqNullSafe(0)
+    segmented = materialize_counted(turns.where(~in_first_segment).select("key").distinct())
+    whole, segments = (
+        _read_back(format_conversations(join_narrow(turns, segmented, "key", how), segment_turns=segment_turns))
+        for how in ("anti", "semi")
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read_back.select(
+    chats = whole.drop("segment").unionByName(_rejoined(segments)) if segmented.row_count else whole
+    return chats.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        F.sha2("turns_text", 256).alias("turns_sha256"),
         F.length("loss_text").cast("long").alias("loss_chars"),
         F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_attachments",
+        "attachment_tokens",
+    )
+
+
+def _read_back(segments: DataFrame) -> DataFrame:
+    def line(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    return segments.withColumn("turns", read_turns(F.col("text"))).select(
+        "conv_id",
+        "segment",
+        F.array_join(F.transform("turns", line), "").alias("turns_text"),
+        read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss_text"),
+        F.size("turns").cast("long").alias("n_turns"),
         F.length("text").cast("long").alias("formatted_chars"),
         F.size("attachments").cast("long").alias("n_attachments"),
         "attachment_tokens",
     )
 
 
+def _rejoined(segments: DataFrame) -> DataFrame:
+    def in_order(name: str) -> Column:
+        placed = F.struct(F.isnull("segment").alias("unnumbered"), "segment", name)
+        return F.array_join(F.sort_array(F.collect_list(placed))[name], "").alias(name)
+
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars", "n_attachments", "attachment_tokens"))
+    return segments.groupBy("conv_id").agg(in_order("turns_text"), in_order("loss_text"), *sums)
+
+
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector, its links and component among those of its label at a cosine of 0.98, and whether it is kept."""
     return dedup_embeddings(read_corpus_table(spark, folder, "embeddings"), min_cosine=0.98)

@@ -5,6 +5,7 @@ import itertools
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import queries
@@ -100,6 +101,25 @@ def test_segments_bound_a_huge_conversation_and_make_up_the_whole(table):
     assert "".join(segment.text for segment in segments) == format_conversations(turns).first().text
 
 
+@pytest.mark.parametrize("segment_turns", [1, 4])
+def test_the_round_trip_does_not_depend_on_where_segments_are_cut(table, segment_turns):
+    numbers = [*range(-6, 11), 10, None]
+    turns = [(conv_id, turn, "assistant", f"\\|{turn}<") for conv_id in (None, 1) for turn in numbers]
+    turns += [(2, 0, "user", "short"), (3, 9, "assistant", "starts late"), (4, None, None, None)]
+    conversations = table(turns[::-1], PLAIN)
+    found = queries.chat_round_trip(conversations, segment_turns)
+    assert_same_rows(found.select(found.columns[:5]), digests(turns))
+    assert_same_rows(found, rows(queries.chat_round_trip(conversations)))
+
+
+def test_a_huge_conversation_is_segmented_unless_that_is_turned_off(table):
+    turns = table([(1, turn, "user", [{"text": "hi"}]) for turn in (0, 1023, 1024, 5000, None)], TYPED)
+    assert rows(format_conversations(turns).select("segment")) == [(None,), (0,), (1,), (4,)]
+    assert rows(format_conversations(turns, segment_turns=None).select("segment")) == [(0,)]
+    with pytest.raises(ValueError, match="at least one turn"):
+        format_conversations(turns, segment_turns=0)
+
+
 def test_an_empty_table(table):
     assert rows(format_conversations(table([], TYPED))) == []
 
